@@ -1,0 +1,200 @@
+"""From single alerts to incidents: bursts, notifications and correlated alerts."""
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from odoflow import schemas
+from odoflow.functions.counters import maxima_of, sums_of
+from odoflow.functions.rules import DEFAULT_RULES, AlertRules
+from odoflow.functions.times import micros, micros_between, period_no, shifted, utc_date
+from odoflow.operators.codec import decode
+from odoflow.operators.counting import timed_alerts
+from odoflow.operators.lookup import lookup
+from odoflow.operators.spans import SpanRule, merge_spans
+from odoflow.operators.throttle import throttle
+from odoflow.sources.incremental import AppendTable, MergeTable
+from odoflow.sources.scratch import cached, new_table_path
+from odoflow.streaming.replay import replay
+from odoflow.streaming.runtime import LARGE_STATE, RunOptions, start
+
+BURST_GAP = timedelta(minutes=5)
+COOLDOWN = timedelta(minutes=15)
+FOLLOW_UP = timedelta(seconds=60)
+
+
+def _burst_rule(*keys: str) -> SpanRule:
+    measures = sums_of("n_alerts") + maxima_of("maximum_speed", "maximum_rpm")
+    return SpanRule(keys, BURST_GAP, measures=measures)
+
+
+def _daily_bursts_table(spark: SparkSession, path: str) -> MergeTable:
+    schema = (
+        "car_id bigint, event_date date, start timestamp, end timestamp, n_alerts bigint,"
+        " maximum_speed int, maximum_rpm int"
+    )
+    return MergeTable(spark, path, schema, ["car_id", "event_date"], {"day": F.col("event_date")})
+
+
+def start_bursts(messages: DataFrame, options: RunOptions, *, path: str) -> StreamingQuery:
+    """Keep each car's bursts: alerts that follow each other within five minutes.
+
+    Alerts in the same five-minute slot always share a burst, so a batch is first reduced to one
+    row per car and slot. These are merged into the stored bursts of their days, where a late
+    alert may join two. A batch costs only the days that it touches, however late it is.
+    """
+    spark = messages.sparkSession
+    alerts = timed_alerts(messages, "car_id", "speed", "rpm").dropna(subset="car_id")
+    table = _daily_bursts_table(spark, path)
+    rule = _burst_rule(*table.keys)
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        day = utc_date("event_time").alias("event_date")
+        slots = batch.groupBy("car_id", day, period_no("event_time", BURST_GAP).alias("slot")).agg(
+            F.min("event_time").alias("start"),
+            F.max("event_time").alias("end"),
+            F.count("*").alias("n_alerts"),
+            F.max("speed").alias("maximum_speed"),
+            F.max("rpm").alias("maximum_rpm"),
+        )
+        table.merge(
+            merge_spans(slots, rule),
+            lambda stored, new: merge_spans(stored.unionByName(new), rule),
+            batch_no,
+        )
+
+    writer = alerts.select("car_id", "event_time", "speed", "rpm").writeStream.foreachBatch(add)
+    return start(spark, writer, options)
+
+
+def read_bursts(spark: SparkSession, path: str) -> DataFrame:
+    """The bursts kept by `start_bursts`, with those that pass midnight put together."""
+    bursts = merge_spans(_daily_bursts_table(spark, path).read(), _burst_rule("car_id"))
+    return bursts.withColumnsRenamed({"start": "first_alert", "end": "last_alert"})
+
+
+def notifications_table(spark: SparkSession, path: str) -> AppendTable:
+    schema = "message_id bigint, car_id bigint, received_at timestamp, n_suppressed bigint"
+    return AppendTable(spark, f"{path}/notifications", schema)
+
+
+def _waits_table(spark: SparkSession, path: str) -> MergeTable:
+    """Each car's last notification, and how many alerts it stands for so far."""
+    schema = "car_id bigint, received_at timestamp, message_id bigint, n_alerts bigint"
+    return MergeTable(spark, f"{path}/waits", schema, ["car_id"])
+
+
+def start_cooldown(
+    messages: DataFrame, options: RunOptions, *, path: str, cooldown: timedelta = COOLDOWN
+) -> StreamingQuery:
+    """Notify about a car at most once per `cooldown` of arrival time, counting what is held back.
+
+    Notifications are appended to `path/notifications`; the waits survive in `path/waits`.
+    """
+    spark = messages.sparkSession
+    alerts = decode(messages, schemas.ALERT_EVENT, ["car_id"]).dropna(subset="car_id")
+    notifications, waits = notifications_table(spark, path), _waits_table(spark, path)
+    by_car = Window.partitionBy("car_id").orderBy("received_at")
+    outcome = {
+        "n_suppressed": F.lag("n_alerts", default=1).over(by_car) - 1,
+        "is_latest": F.lead("received_at").over(by_car).isNull(),
+    }
+
+    def notify(batch: DataFrame, batch_no: int) -> None:
+        if waits.is_merged(batch_no):
+            return
+        with cached(_instants_with_waits(batch, waits.read())) as instants:
+            passed = throttle(instants, "car_id", "received_at", "n_alerts", cooldown)
+            with cached(passed.withColumns(outcome)) as notified:
+                notifications.append(notified.where(~F.col("was_sent")), batch_no)
+                latest = notified.where("is_latest").select(waits.columns)
+                waits.upsert(latest, batch_no)
+
+    writer = alerts.select("car_id", "received_at", "message_id").writeStream.foreachBatch(notify)
+    return start(spark, writer, options)
+
+
+def _instants_with_waits(alerts: DataFrame, waits: DataFrame) -> DataFrame:
+    """Alerts counted per car and arrival time, each car's last notification among them.
+
+    An alert that a lagging partition delivers after a newer notification is held back by it.
+    """
+    notified_at = waits.select("car_id", F.col("received_at").alias("notified_at"))
+    arrivals = lookup(alerts, notified_at, "car_id", how="left").select(
+        "car_id",
+        F.greatest("received_at", "notified_at").alias("received_at"),
+        "message_id",
+        F.lit(1).alias("n_alerts"),
+        F.lit(False).alias("was_sent"),
+    )
+    return (
+        arrivals.unionByName(waits.withColumn("was_sent", F.lit(True)))
+        .groupBy("car_id", "received_at")
+        .agg(F.min("message_id").alias("message_id"), *sums_of("n_alerts"), *maxima_of("was_sent"))
+    )
+
+
+def overrev_then_speeding(
+    events: DataFrame, rules: AlertRules = DEFAULT_RULES, within: timedelta = FOLLOW_UP
+) -> DataFrame:
+    """Pairs of one car's events in which speeding follows over-revving, in a batch or a stream.
+
+    The join key includes a slot of time as long as `within`, so a busy car is spread over many
+    tasks and an event meets only those of its own and the next slot.
+    """
+    slots = F.sequence(period_no("rpm_time", within), period_no(shifted("rpm_time", within), within))
+    over_revving = events.where(rules.over_revving()).select(
+        F.col("message_id").alias("rpm_message_id"),
+        "car_id",
+        F.col("event_time").alias("rpm_time"),
+        "rpm",
+    )
+    speeding = events.where(rules.speeding()).select(
+        F.col("message_id").alias("speed_message_id"),
+        "car_id",
+        F.col("event_time").alias("speed_time"),
+        "speed",
+        period_no("event_time", within).alias("slot"),
+    )
+    return (
+        over_revving.withColumn("slot", F.explode(slots))
+        .join(speeding, ["car_id", "slot"])
+        .where(micros_between("rpm_time", "speed_time").between(1, micros(within)))
+        .select(
+            "rpm_message_id", "speed_message_id", "car_id", "rpm_time", "speed_time", "rpm", "speed"
+        )
+    )
+
+
+def start_correlation(
+    messages: DataFrame, options: RunOptions, *, path: str, rules: AlertRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Append each pair of over-revving and speeding once both have arrived, however late."""
+    events = decode(messages, schemas.ENRICHED_EVENT, ["car_id", "event_time", "speed", "rpm"])
+    pairs = overrev_then_speeding(events.dropna(subset=["car_id", "event_time"]), rules)
+    writer = pairs.writeStream.format("parquet").option("path", path)
+    return start(messages.sparkSession, writer, options, LARGE_STATE)
+
+
+def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's alerts in the archived alert topic, grouped into bursts."""
+    path = new_table_path(spark, "bursts")
+    replay(spark, data_dir, "alert_messages", partial(start_bursts, path=path))
+    return read_bursts(spark, path)
+
+
+def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notifications for the archived alert topic: at most one per car in 15 minutes."""
+    path = new_table_path(spark, "cooldown")
+    replay(spark, data_dir, "alert_messages", partial(start_cooldown, path=path))
+    return notifications_table(spark, path).read().drop("batch_no")
+
+
+def stream_overrev_then_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over-revving followed by speeding within a minute, in the archived enriched topic."""
+    path = new_table_path(spark, "correlated")
+    replay(spark, data_dir, "enriched_messages", partial(start_correlation, path=path))
+    return spark.read.parquet(path)
