@@ -14,17 +14,11 @@ from pyspark.sql.types import StructType
 
 from odoflow.sources import files
 from odoflow.sources.scratch import cached
-from odoflow.sources.tables import replace_table
+from odoflow.sources.tables import read_or_empty, replace_table
 
 _STAGED_FOR = "_staged_for_"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).where(F.lit(False))
-
-
 def _replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy=list(partition_by))
@@ -42,7 +36,7 @@ class AppendTable:
     def read(self) -> DataFrame:
         """All rows, each with the `batch_no` that added it."""
         schema = f"batch_no int, {self.schema}"
-        return _read(self.spark, self.path, schema).select(StructType.fromDDL(schema).names)
+        return read_or_empty(self.spark, self.path, schema).select(StructType.fromDDL(schema).names)
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         columns = StructType.fromDDL(self.schema).names
@@ -149,7 +143,7 @@ class MergeTable:
 
     def _read_partitioned(self, path: str) -> DataFrame:
         columns = [self.schema, *(f"{name} string" for name in self.partitions)]
-        return _read(self.spark, path, ", ".join(columns))
+        return read_or_empty(self.spark, path, ", ".join(columns))
 
     def _touched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         for name, value in zip(self.partitions, self._partition_values()):

@@ -27,6 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, folder, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a job's output, which has no rows as long as the job has written nothing."""
+    if files.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of the rows, from the files that they are read from."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

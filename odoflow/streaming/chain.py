@@ -1,16 +1,17 @@
 """The whole system: enrichment, alert detection and counting, linked by topics."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.functions.rules import DEFAULT_RULES, AlertRules
 from odoflow.sources.dimensions import Dimensions
-from odoflow.sources.scratch import temporary_folder
-from odoflow.sources.tables import read_table
+from odoflow.sources.scratch import new_table_path, temporary_folder
+from odoflow.sources.tables import read_table, replace_table
 from odoflow.sources.topics import FolderTopic, Topic
 from odoflow.streaming.alerting import start_alert_detection
-from odoflow.streaming.counters import start_counter_board, store_board
+from odoflow.streaming.counters import read_counters, start_counter_board
 from odoflow.streaming.enrichment import start_enrichment
 from odoflow.streaming.replay import replay_options, stream_table
 from odoflow.streaming.runtime import RunOptions, supervise
@@ -51,7 +52,7 @@ def run_chain(
 
 def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counters after the archived sensor topic has passed through all three jobs."""
-    emit, read = store_board(spark)
+    path = new_table_path(spark, "counters")
     with temporary_folder(spark, "chain") as folder:
         run_chain(
             stream_table(spark, data_dir, "sensor_messages"),
@@ -59,6 +60,6 @@ def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
             dimensions=Dimensions.load(spark, data_dir).store(f"{folder}/dimensions"),
             enriched=FolderTopic(f"{folder}/enriched"),
             alerts=FolderTopic(f"{folder}/alerts"),
-            emit=emit,
+            emit=partial(replace_table, path=path),
         )
-    return read()
+    return read_counters(spark, path)

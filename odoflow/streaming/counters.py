@@ -20,7 +20,7 @@ from odoflow.operators.counting import COUNTERS_SCHEMA, timed_alerts, window_cou
 from odoflow.operators.dedup import first_deliveries
 from odoflow.sources.incremental import AppendTable, MergeTable
 from odoflow.sources.scratch import new_folder, new_table_path
-from odoflow.sources.tables import replace_table
+from odoflow.sources.tables import read_or_empty, replace_table
 from odoflow.streaming.replay import by_day, equal_periods, equal_sizes, replay, replay_in_batches
 from odoflow.streaming.runtime import LARGE_STATE, RunOptions, start
 
@@ -47,16 +47,15 @@ def start_counter_board(
     board = window_counters(timed_alerts(messages, *COUNTER_INPUTS), slide=slide)
     writer = board.orderBy("window_start").writeStream.outputMode("complete")
     if emit is None:
-        writer = writer.format("console").option("truncate", "false")
+        writer = writer.format("console").options(truncate=False, numRows=2**31 - 1)
     else:
         writer = writer.foreachBatch(lambda counters, _: emit(counters))
     return start(spark, writer, replace(options, checkpoint=new_folder(spark, "counter-board")))
 
 
-def store_board(spark: SparkSession) -> tuple[Callable[[DataFrame], object], Callable[[], DataFrame]]:
-    """An `emit` that keeps the latest board in a new table, and a function that reads it."""
-    table = MergeTable(spark, new_table_path(spark, "counters"), COUNTERS_SCHEMA)
-    return partial(replace_table, path=table.path), lambda: table.read().orderBy("window_start")
+def read_counters(spark: SparkSession, path: str) -> DataFrame:
+    """Stored counters, in window order."""
+    return read_or_empty(spark, path, COUNTERS_SCHEMA).orderBy("window_start")
 
 
 def _counters_until_closed(messages: DataFrame, lateness: timedelta) -> DataFrame:
@@ -145,19 +144,21 @@ def start_distinct_counters(
     return start(spark, writer, options, LARGE_STATE)
 
 
+def _replay_board(spark: SparkSession, data_dir: str, slide: timedelta | None) -> DataFrame:
+    path = new_table_path(spark, "counters")
+    job = partial(start_counter_board, emit=partial(replace_table, path=path), slide=slide)
+    replay(spark, data_dir, "alert_messages", job)
+    return read_counters(spark, path)
+
+
 def stream_alert_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counters of every 15-minute window of the archived alert topic."""
-    emit, read = store_board(spark)
-    replay(spark, data_dir, "alert_messages", partial(start_counter_board, emit=emit))
-    return read()
+    return _replay_board(spark, data_dir, slide=None)
 
 
 def stream_counters_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counters of 15-minute windows that start every 5 minutes."""
-    emit, read = store_board(spark)
-    job = partial(start_counter_board, emit=emit, slide=5 * MINUTE)
-    replay(spark, data_dir, "alert_messages", job)
-    return read()
+    return _replay_board(spark, data_dir, slide=5 * MINUTE)
 
 
 def stream_counters_closed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +166,7 @@ def stream_counters_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_table_path(spark, "counters")
     job = partial(start_closed_counters, path=path)
     replay_in_batches(spark, data_dir, "alert_messages", by_day, job)
-    return spark.read.schema(COUNTERS_SCHEMA).parquet(path)
+    return read_counters(spark, path)
 
 
 def stream_counter_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
