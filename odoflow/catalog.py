@@ -22,7 +22,7 @@ from odoflow.plans.alerts.sampling import alert_review_sample
 from odoflow.plans.driving.activity import approx_active_cars, car_days_incremental
 from odoflow.plans.driving.manoeuvres import gear_shift_counts, harsh_speed_changes
 from odoflow.plans.driving.scorecards import driver_scorecard, speed_percentiles
-from odoflow.plans.driving.trips import car_trips, speeding_episodes
+from odoflow.plans.driving.trips import car_trips, fleet_peak_usage, speeding_episodes
 from odoflow.plans.enrichment.backfill import enrich_as_of, enrich_backfill, enrich_keep_unmatched
 from odoflow.plans.enrichment.unmatched import enrich_drop_report, retry_unmatched_readings
 from odoflow.plans.fleet.audits import dimension_audit, dimension_key_check
@@ -41,7 +41,12 @@ from odoflow.plans.learning.speeding_risk import speeding_risk_model
 from odoflow.plans.learning.styles import driving_style_clusters
 from odoflow.plans.learning.unusual_trips import unusual_trip_detection
 from odoflow.plans.publishing.sensor_topic import fleet_sample_publish, publish_readings
-from odoflow.plans.quality.delivery import late_alert_audit, lateness_sweep, repeated_event_report
+from odoflow.plans.quality.delivery import (
+    fast_clock_report,
+    late_alert_audit,
+    lateness_sweep,
+    repeated_event_report,
+)
 from odoflow.plans.quality.event_keys import event_surrogate_keys
 from odoflow.plans.quality.payloads import (
     decode_sensor_messages,
@@ -51,7 +56,9 @@ from odoflow.plans.quality.payloads import (
 from odoflow.plans.quality.sensors import fill_missing_measures, sensor_health, stuck_sensor_runs
 from odoflow.streaming.alerting import stream_alerts, stream_alerts_restart, stream_route_by_rule
 from odoflow.streaming.brands import approx_rpm_quantiles, stream_fused_alert_rates
-from odoflow.streaming.chain import stream_chain
+from odoflow.streaming.bursts import stream_alert_bursts
+from odoflow.streaming.chain import stream_chain, stream_fused_counters
+from odoflow.streaming.correlation import stream_overrev_then_speeding
 from odoflow.streaming.counters import (
     stream_alert_counters,
     stream_counter_changelog,
@@ -61,12 +68,8 @@ from odoflow.streaming.counters import (
     stream_counters_upsert,
 )
 from odoflow.streaming.enrichment import stream_enrich, stream_enrich_refresh
-from odoflow.streaming.incidents import (
-    stream_alert_bursts,
-    stream_alert_cooldown,
-    stream_overrev_then_speeding,
-)
 from odoflow.streaming.landing import quarantine_bad_messages, stream_dedup_events
+from odoflow.streaming.notifications import stream_alert_cooldown
 from odoflow.streaming.presence import stream_latest_car_state, stream_silence_gaps
 
 QUERIES = {
@@ -93,6 +96,7 @@ QUERIES = {
         speed_percentiles,
         car_trips,
         speeding_episodes,
+        fleet_peak_usage,
         enrich_backfill,
         enrich_keep_unmatched,
         enrich_as_of,
@@ -118,6 +122,7 @@ QUERIES = {
         publish_readings,
         late_alert_audit,
         lateness_sweep,
+        fast_clock_report,
         repeated_event_report,
         event_surrogate_keys,
         decode_sensor_messages,
@@ -131,7 +136,10 @@ QUERIES = {
         stream_route_by_rule,
         stream_fused_alert_rates,
         approx_rpm_quantiles,
+        stream_alert_bursts,
         stream_chain,
+        stream_fused_counters,
+        stream_overrev_then_speeding,
         stream_alert_counters,
         stream_counters_sliding,
         stream_counters_closed,
@@ -140,11 +148,9 @@ QUERIES = {
         stream_counters_distinct,
         stream_enrich,
         stream_enrich_refresh,
-        stream_alert_bursts,
-        stream_alert_cooldown,
-        stream_overrev_then_speeding,
         quarantine_bad_messages,
         stream_dedup_events,
+        stream_alert_cooldown,
         stream_latest_car_state,
         stream_silence_gaps,
     )

@@ -17,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="odoflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in (*batch.COMMANDS, *streams.COMMANDS):
-        description = inspect.getdoc(command.run)
+        description = inspect.getdoc(command.described_by or command.run)
         subparser = commands.add_parser(
             command.name, help=description.splitlines()[0], description=description
         )

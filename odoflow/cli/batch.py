@@ -18,7 +18,7 @@ from odoflow.plans.publishing.sensor_topic import publish_events, sample_events
 from odoflow.plans.quality.reconciliation import reconcile_topics
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.tables import read_table, replace_table, table_path
-from odoflow.streaming.incidents import read_bursts
+from odoflow.streaming.bursts import read_bursts
 from odoflow.streaming.presence import sightings_table, silences
 
 log = logging.getLogger(__name__)

@@ -11,15 +11,16 @@ from odoflow.catalog import QUERIES
 from odoflow.functions.rules import DEFAULT_RULES, AlertRules
 from odoflow.sources.topics import open_topic
 from odoflow.streaming.counters import ALLOWED_LATENESS
-from odoflow.streaming.incidents import COOLDOWN
+from odoflow.streaming.notifications import COOLDOWN
 
 
 class Command(NamedTuple):
-    """A job and the names of its `OPTIONS`. The docstring of `run` is the help text."""
+    """A job and the names of its `OPTIONS`. Help is the docstring of `run` or `described_by`."""
 
     name: str
     run: Callable[[SparkSession, Namespace], None]
     options: Sequence[str] = ()
+    described_by: Callable | None = None
 
 
 def minutes(text: str) -> timedelta:

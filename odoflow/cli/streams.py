@@ -1,7 +1,6 @@
 """Commands that run a streaming job."""
 
 from argparse import Namespace
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +11,48 @@ from odoflow.cli.options import RULE_OPTIONS, Command, rules_from
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.scratch import new_folder
 from odoflow.sources.tables import replace_table
-from odoflow.streaming import alerting, brands, counters, enrichment, incidents, landing, presence
-from odoflow.streaming.chain import run_chain
+from odoflow.streaming import (
+    alerting,
+    brands,
+    bursts,
+    chain,
+    correlation,
+    counters,
+    enrichment,
+    landing,
+    notifications,
+    presence,
+)
 from odoflow.streaming.runtime import RunOptions, supervise
 
 _RESTART_PAUSE_SECONDS = 10
 _RUN_OPTIONS = ("--follow", "--interval", "--restarts")
+_TO_TOPIC = ("--source", "--target", "--checkpoint")
+_TO_TABLE = ("--source", "--table", "--checkpoint")
+_READINGS_TO_TABLE = ("--readings", "--table", "--checkpoint")
+_CHAIN = ("--source", "--enriched", "--alerts", "--dimensions", "--checkpoint", "--output")
+
+# For each command, the function that starts its job and the options that feed that function.
+JOBS = {
+    "enrich": (enrichment.start_enrichment, (*_TO_TOPIC, "--dimensions")),
+    "detect-alerts": (alerting.start_alert_detection, (*_TO_TOPIC, *RULE_OPTIONS)),
+    "count-alerts": (counters.start_counter_board, ("--source", "--output", "--slide")),
+    "fused": (chain.start_fused_counters, ("--source", "--dimensions", "--output", *RULE_OPTIONS)),
+    "route-alerts": (alerting.start_rule_routing, (*_TO_TOPIC, *RULE_OPTIONS)),
+    "count-closed": (counters.start_closed_counters, (*_TO_TABLE, "--lateness")),
+    "count-changes": (counters.start_counter_changelog, (*_TO_TABLE, "--lateness")),
+    "count-colors": (counters.start_color_counters, _TO_TABLE),
+    "count-distinct": (counters.start_distinct_counters, _TO_TABLE),
+    "alert-rates": (brands.start_alert_rates, (*_TO_TABLE, "--dimensions", *RULE_OPTIONS)),
+    "rpm-quantiles": (brands.start_rpm_quantiles, _TO_TABLE),
+    "validate": (landing.start_validation, _TO_TABLE),
+    "deduplicate": (landing.start_deduplication, _READINGS_TO_TABLE),
+    "track-latest": (presence.start_latest_state, _TO_TABLE),
+    "track-sightings": (presence.start_sightings, _READINGS_TO_TABLE),
+    "track-bursts": (bursts.start_bursts, _TO_TABLE),
+    "notify": (notifications.start_cooldown, (*_TO_TABLE, "--cooldown")),
+    "correlate": (correlation.start_correlation, (*_TO_TABLE, *RULE_OPTIONS)),
+}
 
 
 def _source(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -46,21 +81,19 @@ def _job_parameters(spark: SparkSession, arguments: Namespace) -> dict:
     return parameters
 
 
-def _job(name: str, start_job: Callable[..., StreamingQuery], *options: str) -> Command:
-    def run(spark: SparkSession, arguments: Namespace) -> None:
-        def start() -> StreamingQuery:
-            parameters = _job_parameters(spark, arguments)
-            return start_job(_source(spark, arguments), _run_options(spark, arguments), **parameters)
+def run_job(spark: SparkSession, arguments: Namespace) -> None:
+    start_job, _ = JOBS[arguments.command]
 
-        supervise([start], arguments.restarts, _RESTART_PAUSE_SECONDS)
+    def start() -> StreamingQuery:
+        parameters = _job_parameters(spark, arguments)
+        return start_job(_source(spark, arguments), _run_options(spark, arguments), **parameters)
 
-    run.__doc__ = start_job.__doc__
-    return Command(name, run, [*options, *_RUN_OPTIONS])
+    supervise([start], arguments.restarts, _RESTART_PAUSE_SECONDS)
 
 
-def chain(spark: SparkSession, arguments: Namespace) -> None:
+def run_whole_chain(spark: SparkSession, arguments: Namespace) -> None:
     """Run enrichment, alert detection and counting, linked by topics."""
-    run_chain(
+    chain.run_chain(
         _source(spark, arguments),
         _run_options(spark, arguments),
         restarts=arguments.restarts,
@@ -69,28 +102,10 @@ def chain(spark: SparkSession, arguments: Namespace) -> None:
     )
 
 
-_TO_TOPIC = ("--source", "--target", "--checkpoint")
-_TO_TABLE = ("--source", "--table", "--checkpoint")
-_READINGS_TO_TABLE = ("--readings", "--table", "--checkpoint")
-_CHAIN = ("--source", "--enriched", "--alerts", "--dimensions", "--checkpoint", "--output")
-
 COMMANDS = (
-    _job("enrich", enrichment.start_enrichment, *_TO_TOPIC, "--dimensions"),
-    _job("detect-alerts", alerting.start_alert_detection, *_TO_TOPIC, *RULE_OPTIONS),
-    _job("count-alerts", counters.start_counter_board, "--source", "--output", "--slide"),
-    Command("chain", chain, [*_CHAIN, *RULE_OPTIONS, *_RUN_OPTIONS]),
-    _job("route-alerts", alerting.start_rule_routing, *_TO_TOPIC, *RULE_OPTIONS),
-    _job("count-closed", counters.start_closed_counters, *_TO_TABLE, "--lateness"),
-    _job("count-changes", counters.start_counter_changelog, *_TO_TABLE, "--lateness"),
-    _job("count-colors", counters.start_color_counters, *_TO_TABLE),
-    _job("count-distinct", counters.start_distinct_counters, *_TO_TABLE),
-    _job("alert-rates", brands.start_alert_rates, *_TO_TABLE, "--dimensions", *RULE_OPTIONS),
-    _job("rpm-quantiles", brands.start_rpm_quantiles, *_TO_TABLE),
-    _job("validate", landing.start_validation, *_TO_TABLE),
-    _job("deduplicate", landing.start_deduplication, *_READINGS_TO_TABLE),
-    _job("track-latest", presence.start_latest_state, *_TO_TABLE),
-    _job("track-sightings", presence.start_sightings, *_READINGS_TO_TABLE),
-    _job("track-bursts", incidents.start_bursts, *_TO_TABLE),
-    _job("notify", incidents.start_cooldown, *_TO_TABLE, "--cooldown"),
-    _job("correlate", incidents.start_correlation, *_TO_TABLE, *RULE_OPTIONS),
+    Command("chain", run_whole_chain, [*_CHAIN, *RULE_OPTIONS, *_RUN_OPTIONS]),
+    *(
+        Command(name, run_job, [*options, *_RUN_OPTIONS], described_by=start_job)
+        for name, (start_job, options) in JOBS.items()
+    ),
 )

@@ -53,14 +53,16 @@ def _try_every_state(
 def _carry_states_forward(
     events: DataFrame, states: DataFrame, key: str, time: str, since: str
 ) -> DataFrame:
-    starts = states.select(key, F.col(since).alias(time), since)
+    state = F.struct(since, *(name for name in states.columns if name not in (key, since)))
     instants = (
-        starts.unionByName(events.select(key, time), allowMissingColumns=True)
-        .groupBy(key, time)
-        .agg(F.max(since).alias(since))
+        states.select(key, F.col(since).alias(time), state.alias("_state"))
+        .unionByName(events.select(key, time).distinct(), allowMissingColumns=True)
+        .withColumn("_position", F.struct(time, F.col("_state").isNull()))
     )
-    latest = {"_earlier": Fold(F.max, F.col(since))}
-    in_force = with_running(instants, [key], time, period_no(time, HOUR), before=latest).select(
-        key, time, F.coalesce(since, "_earlier").alias(since)
+    latest = {"_in_force": Fold(F.max, F.col("_state"))}
+    in_force = (
+        with_running(instants, [key], "_position", period_no(time, HOUR), before=latest)
+        .where(F.col("_state").isNull() & F.col("_in_force").isNotNull())
+        .select(key, time, "_in_force.*")
     )
-    return lookup(events.join(in_force, [key, time]), states, key, since)
+    return lookup(events, in_force, key, time)

@@ -20,9 +20,9 @@ def model_names(car_models: DataFrame) -> DataFrame:
     )
 
 
-def with_model(rows: DataFrame, cars: DataFrame) -> DataFrame:
+def with_model(rows: DataFrame, cars: DataFrame, skewed: bool = True) -> DataFrame:
     """The rows of known cars, with the car's `model_id`, which may be null."""
-    return lookup(rows, cars.select("car_id", "model_id"), "car_id")
+    return lookup(rows, cars.select("car_id", "model_id"), "car_id", skewed=skewed)
 
 
 def with_names(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
@@ -32,7 +32,7 @@ def with_names(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> D
 
 
 def describe_cars(
-    rows: DataFrame, dimensions: Dimensions, keep_unmatched: bool = False
+    rows: DataFrame, dimensions: Dimensions, keep_unmatched: bool = False, skewed: bool = True
 ) -> DataFrame:
     """Add the driver, model and color of `car_id`, with their names.
 
@@ -41,7 +41,7 @@ def describe_cars(
     """
     how = "left" if keep_unmatched else "inner"
     cars = dimensions.cars.select(*schemas.CARS.names, F.lit(True).alias("_is_known"))
-    described = with_names(lookup(rows, cars, "car_id", how=how), dimensions, how)
+    described = with_names(lookup(rows, cars, "car_id", how=how, skewed=skewed), dimensions, how)
 
     columns = [*rows.columns, *schemas.CAR_STATE_COLUMNS, *schemas.CAR_NAME_COLUMNS]
     if not keep_unmatched:

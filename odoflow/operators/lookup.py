@@ -1,39 +1,60 @@
 """Joining facts to a dimension of any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.sources.tables import estimated_bytes
 
-SALTS = 32
+# The session setting for the largest dimension that is broadcast, in bytes as stored.
+BROADCAST_SETTING = "spark.odoflow.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 10 << 20
 
+_STREAM_SALTS = 16
+_TRACKED_KEYS = 10_000
 
-def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner", skewed: bool = True
+) -> DataFrame:
     """Join facts, a batch or a stream, to a dimension without sending a hot key to one task.
 
-    The dimension is broadcast only while it is within `spark.sql.autoBroadcastJoinThreshold`.
-    Beyond that both sides are shuffled and adaptive execution splits the hot partitions. Where
-    that is switched off, each key's facts are salted over `SALTS` copies of the dimension.
+    A dimension within `BROADCAST_SETTING` is broadcast. A larger one is shuffled, and the facts
+    of each hot key are salted over copies of its row. Adaptive execution alone is not enough for
+    that: it judges partitions by compressed size, and repeated rows compress to almost nothing.
+
+    Hot keys are found by one pass over the keys of the facts; `skewed=False` saves it for facts
+    that are aggregated by the key already. A stream's hot keys are unknown, so all are salted.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A null key matches nothing, and a key
     that the dimension repeats multiplies its facts.
     """
-    if _fits_broadcast(dimension):
+    conf = facts.sparkSession.conf
+    if estimated_bytes(dimension) <= int(conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    if _splits_hot_partitions(facts):
+
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    if facts.isStreaming:
+        return _salted_join(facts, dimension, keys, how, F.lit(_STREAM_SALTS))
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    hot = _frequent_values(facts, key_hash, partitions) if skewed else []
+    if not hot:
         return facts.join(dimension, list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salts = F.when(key_hash.isin(hot), partitions).otherwise(1)
+    return _salted_join(facts, dimension, keys, how, salts)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def _frequent_values(rows: DataFrame, value: Column, partitions: int) -> list[int]:
+    """The values that would fill a partition on their own, from a sketch of fixed size."""
+    count = F.lit(min(partitions, _TRACKED_KEYS))
+    sketch = F.call_function("approx_top_k", value, count, F.lit(_TRACKED_KEYS))
+    top, total = rows.agg(sketch, F.count("*")).first()
+    return [item for item, estimate in top if estimate * partitions > total]
 
 
-def _splits_hot_partitions(facts: DataFrame) -> bool:
-    switches = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
-    if facts.isStreaming:
-        switches.append("spark.sql.adaptive.streaming.stateless.enabled")
-    return all(facts.sparkSession.conf.get(switch).lower() == "true" for switch in switches)
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: tuple[str, ...], how: str, salts: Column
+) -> DataFrame:
+    # The input partition tells exact copies apart, and is the same when a task is run again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

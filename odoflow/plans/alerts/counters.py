@@ -16,7 +16,7 @@ from odoflow.functions.times import (
     shifted,
 )
 from odoflow.operators.counting import alerts_per_window, timed_alerts, window_counters
-from odoflow.operators.enrich import enrich
+from odoflow.operators.enrich import describe_cars, with_expected_gear
 from odoflow.operators.windows import look_back
 from odoflow.schemas import CAR_NAME_COLUMNS
 from odoflow.sources.dimensions import Dimensions
@@ -43,9 +43,9 @@ BASELINE_WINDOWS = 8
 def count_alerts(
     readings: DataFrame, dimensions: Dimensions, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Enrich, detect and count in one pass, with the counters in window order."""
-    alerts = enrich(readings, dimensions).where(rules.is_alert())
-    return window_counters(alerts).orderBy("window_start")
+    """Enrich, detect and count in one pass, in a batch or a stream. Only alerts are looked up."""
+    alerts = with_expected_gear(readings).where(rules.is_alert())
+    return window_counters(describe_cars(alerts, dimensions))
 
 
 def roll_up(quarter_hours: DataFrame) -> DataFrame:
@@ -113,9 +113,9 @@ def flag_spikes(alerts: DataFrame) -> DataFrame:
 
 
 def alert_counters_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15-minute alert counters of the whole archive of readings."""
+    """The 15-minute alert counters of the whole archive of readings, in window order."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    return count_alerts(readings, Dimensions.load(spark, data_dir))
+    return count_alerts(readings, Dimensions.load(spark, data_dir)).orderBy("window_start")
 
 
 def counters_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:

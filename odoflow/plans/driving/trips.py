@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 from odoflow.functions.counters import maxima_of, sums_of
 from odoflow.functions.rules import DEFAULT_RULES, AlertRules
-from odoflow.functions.times import HOUR, micros, micros_between
+from odoflow.functions.times import (
+    HOUR,
+    MINUTE,
+    micros,
+    micros_between,
+    period_no,
+    period_start,
+    shifted,
+)
 from odoflow.operators.points import speed_points
 from odoflow.operators.spans import SpanRule, as_spans, find_spans
+from odoflow.operators.windows import Fold, with_running
+from odoflow.sources.scratch import materialize
 from odoflow.sources.tables import read_table
 
 TRIP_GAP = timedelta(minutes=5)
@@ -67,6 +77,40 @@ def find_episodes(
     )
 
 
+def busiest_moments(trips: DataFrame) -> DataFrame:
+    """For each UTC hour in which a trip starts: the most trips under way at such a start.
+
+    A trip is under way from its first reading to its last, both included. The count is a running
+    sum of starts and ends, so no trip is ever compared with another.
+    """
+    starts_and_ends = F.create_map(
+        "trip_start", F.lit(1), shifted("trip_end", timedelta.resolution), F.lit(-1)
+    )
+    moments = (
+        trips.select(F.explode(starts_and_ends).alias("moment", "step"))
+        .groupBy("moment")
+        .agg(*sums_of("step"), F.count_if(F.col("step") > 0).alias("n_started"))
+    )
+    running = with_running(
+        materialize(moments, "trip-moments"),
+        [],
+        "moment",
+        period_no("moment", MINUTE),
+        before={"n_before": Fold(F.sum, F.col("step"))},
+    )
+    under_way = (F.zeroifnull("n_before") + F.col("step")).alias("trips")
+    peak = F.max(F.struct(under_way, (-F.unix_micros("moment")).alias("earliness")))
+    return (
+        running.where(F.col("n_started") > 0)
+        .groupBy(period_start("moment", HOUR).alias("hour_start"))
+        .agg(
+            *sums_of("n_started"),
+            peak["trips"].alias("peak_trips"),
+            F.timestamp_micros(-peak["earliness"]).alias("peak_time"),
+        )
+    )
+
+
 def car_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip in the archive, with start, end, distance and top speed."""
     return find_trips(read_table(spark, data_dir, "sensor_readings"))
@@ -75,3 +119,8 @@ def car_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every episode of continuous speeding in the archive."""
     return find_episodes(read_table(spark, data_dir, "sensor_readings"))
+
+
+def fleet_peak_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the trips that start and the most cars on the road at once, to size the fleet."""
+    return busiest_moments(car_trips(spark, data_dir))

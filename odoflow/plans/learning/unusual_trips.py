@@ -37,8 +37,8 @@ def trip_traits(readings: DataFrame, cars: DataFrame) -> DataFrame:
     what the speed calls for, and `rpm_offset` how far rpm is above the model's line for the gear.
     """
     lines = materialize(gear_ratios(engine_readings(readings, cars)), "gear-lines")
-    points = placed_readings(readings).groupBy("car_id", "event_time").agg(*maxima_of(*MEASURES))
-    points = lookup(with_model(points, cars), lines, *MODEL_GEAR, how="left")
+    instants = with_model(placed_readings(readings), cars).groupBy("car_id", "event_time")
+    points = lookup(instants.agg(*maxima_of("model_id", *MEASURES)), lines, *MODEL_GEAR, how="left")
 
     readable = in_normal_range(*MEASURES).eqNullSafe(True)
     state = F.when(readable, F.struct("speed", "rpm"))

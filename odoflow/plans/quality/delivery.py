@@ -1,6 +1,7 @@
 """Late and repeated deliveries, and what they would cost."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from odoflow.functions.times import (
 )
 from odoflow.operators.counting import timed_alerts
 from odoflow.operators.lookup import lookup
+from odoflow.operators.points import placed_readings
 from odoflow.operators.windows import Fold, with_running
 from odoflow.schemas import SENSOR_EVENT
 from odoflow.sources.scratch import materialize
@@ -96,6 +98,26 @@ def sweep_lateness(
     return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def fast_clocks(readings: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
+    """The cars with readings dated more than `tolerance` after their own arrival.
+
+    One such reading moves the watermark for the whole fleet, and so closes windows early.
+    """
+    lead = micros_between("received_at", "event_time")
+    is_ahead = lead > micros(tolerance)
+    return (
+        placed_readings(readings)
+        .groupBy("car_id")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(is_ahead).alias("n_ahead"),
+            (F.max(lead) / 1e6).alias("maximum_lead_seconds"),
+            F.max(F.when(is_ahead, F.col("received_at"))).alias("last_ahead_at"),
+        )
+        .where(F.col("n_ahead") > 0)
+    )
+
+
 def repeated_events(readings: DataFrame) -> DataFrame:
     """The event ids that occur more than once; more than one variant means conflicting values."""
     return (
@@ -127,6 +149,11 @@ def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_lateness(read_table(spark, data_dir, "sensor_readings"))
 
 
+def fast_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cars whose clocks run more than a minute ahead, which closes windows early."""
+    return fast_clocks(read_table(spark, data_dir, "sensor_readings"))
+
+
 def repeated_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's repeated event ids, telling redeliveries from conflicts."""
     return repeated_events(read_table(spark, data_dir, "sensor_readings"))

@@ -1,19 +1,22 @@
 """The whole system: enrichment, alert detection and counting, linked by topics."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from odoflow.functions.rules import DEFAULT_RULES, AlertRules
+from odoflow import schemas
+from odoflow.functions.rules import DEFAULT_RULES, MEASURES, AlertRules
+from odoflow.operators.codec import decode
+from odoflow.plans.alerts.counters import count_alerts
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.scratch import new_table_path, temporary_folder
 from odoflow.sources.tables import read_table, replace_table
 from odoflow.sources.topics import FolderTopic, Topic
 from odoflow.streaming.alerting import start_alert_detection
-from odoflow.streaming.counters import read_counters, start_counter_board
+from odoflow.streaming.counters import Emit, emit_board, read_counters, start_counter_board
 from odoflow.streaming.enrichment import start_enrichment
-from odoflow.streaming.replay import replay_options, stream_table
+from odoflow.streaming.replay import replay, replay_options, stream_table
 from odoflow.streaming.runtime import RunOptions, supervise
 
 
@@ -24,7 +27,7 @@ def run_chain(
     dimensions: Dimensions,
     enriched: Topic,
     alerts: Topic,
-    emit: Callable[[DataFrame], object] | None = None,
+    emit: Emit | None = None,
     rules: AlertRules = DEFAULT_RULES,
     restarts: int = 0,
     pause_seconds: float = 0,
@@ -50,6 +53,22 @@ def run_chain(
     return used
 
 
+def start_fused_counters(
+    messages: DataFrame,
+    options: RunOptions,
+    *,
+    dimensions: Dimensions,
+    emit: Emit | None = None,
+    rules: AlertRules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """Emit the chain's counters straight from the sensor topic, without the topics in between.
+
+    Where nobody else reads those, this parses each message once instead of three times.
+    """
+    events = decode(messages, schemas.SENSOR_EVENT, ["event_time", "car_id", *MEASURES])
+    return emit_board(count_alerts(events, dimensions.snapshot(), rules), options, emit)
+
+
 def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counters after the archived sensor topic has passed through all three jobs."""
     path = new_table_path(spark, "counters")
@@ -63,3 +82,12 @@ def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
             emit=partial(replace_table, path=path),
         )
     return read_counters(spark, path)
+
+
+def stream_fused_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's final counters for the archived sensor topic, computed by a single query."""
+    path = new_table_path(spark, "counters")
+    dimensions, emit = Dimensions.load(spark, data_dir), partial(replace_table, path=path)
+    job = partial(start_fused_counters, dimensions=dimensions, emit=emit)
+    replay(spark, data_dir, "sensor_messages", job)
+    return read_counters(spark, path)

@@ -24,6 +24,8 @@ from odoflow.sources.tables import read_or_empty, replace_table
 from odoflow.streaming.replay import by_day, equal_periods, equal_sizes, replay, replay_in_batches
 from odoflow.streaming.runtime import LARGE_STATE, RunOptions, start
 
+Emit = Callable[[DataFrame], object]
+
 ALLOWED_LATENESS = timedelta(minutes=15)
 
 # By default a batch is tested for lateness against the watermark of the batch before, which only
@@ -35,21 +37,26 @@ def start_counter_board(
     messages: DataFrame,
     options: RunOptions,
     *,
-    emit: Callable[[DataFrame], object] | None = None,
+    emit: Emit | None = None,
     slide: timedelta | None = None,
 ) -> StreamingQuery:
-    """After each batch, pass all counters in window order to `emit`, or print them.
+    """Count the alert topic, and emit all counters in window order after each batch.
 
     Alerts count however late they are. The job keeps one row of state per window and no progress
     between runs: each start recounts the topic from its beginning.
     """
-    spark = messages.sparkSession
-    board = window_counters(timed_alerts(messages, *COUNTER_INPUTS), slide=slide)
-    writer = board.orderBy("window_start").writeStream.outputMode("complete")
+    counters = window_counters(timed_alerts(messages, *COUNTER_INPUTS), slide=slide)
+    return emit_board(counters, options, emit)
+
+
+def emit_board(counters: DataFrame, options: RunOptions, emit: Emit | None) -> StreamingQuery:
+    """After each batch, pass the whole of a stream of counters to `emit`, or print it."""
+    spark = counters.sparkSession
+    writer = counters.orderBy("window_start").writeStream.outputMode("complete")
     if emit is None:
         writer = writer.format("console").options(truncate=False, numRows=2**31 - 1)
     else:
-        writer = writer.foreachBatch(lambda counters, _: emit(counters))
+        writer = writer.foreachBatch(lambda board, _: emit(board))
     return start(spark, writer, replace(options, checkpoint=new_folder(spark, "counter-board")))
 
 

@@ -3,14 +3,15 @@
 import logging
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from odoflow.settings import session_settings
+
 log = logging.getLogger(__name__)
 
 # For state that grows with the data: kept on disk, and saved as changes instead of snapshots.
@@ -55,26 +56,11 @@ def start(
     """Start a query. `defaults` are the job's own settings, which `options` may override."""
     trigger = {"processingTime": options.interval} if options.follow else {"availableNow": True}
     writer = writer.option("checkpointLocation", options.checkpoint).trigger(**trigger)
-    with _starting, _session_settings(spark, {**(defaults or {}), **options.settings}):
+    # A query copies the session's settings when it starts, and keeps them.
+    with _starting, session_settings(spark, {**(defaults or {}), **options.settings}):
         return writer.start()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A query copies the session's settings when it starts."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def supervise(
     jobs: Sequence[Callable[[], StreamingQuery]], restarts: int = 0, pause_seconds: float = 0
 ) -> int:

@@ -2,7 +2,6 @@
 
 import json
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,8 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from odoflow import schemas
+from odoflow.operators.lookup import BROADCAST_SETTING
+from odoflow.streaming.runtime import RunOptions
 
 MIDNIGHT = datetime(2025, 3, 9)
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SQL_TYPES = {
     "BIGINT": "bigint",
@@ -99,14 +101,32 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a block."""
-    earlier = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+class Feed:
+    """Runs a streaming job on one batch after another, restarting it for each."""
+
+    def __init__(self, spark, folder, job, schema=schemas.MESSAGE):
+        self.inbox, self.progress = folder / "inbox", folder / "progress"
+        self.inbox.mkdir()
+        self.job, self.schema, self.n_sent = job, schema, 0
+        self.stream = spark.readStream.schema(schema).parquet(str(self.inbox))
+
+    def deliver(self, *rows):
+        unfinished = self.inbox / "_unfinished"
+        write_rows(unfinished, self.schema, rows)
+        unfinished.rename(self.inbox / f"{self.n_sent}.parquet")
+        self.n_sent += 1
+
+    def start(self, follow=False):
+        settings = {"spark.sql.shuffle.partitions": "3"}
+        return self.job(self.stream, RunOptions(str(self.progress), follow, settings=settings))
+
+    def send(self, *rows):
+        self.deliver(*rows)
+        query = self.start()
+        query.awaitTermination()
+        return query
+
+    def lose_last_commit(self):
+        """As if the job had died after writing its output and before saving its progress."""
+        for name in (f"{self.n_sent - 1}", f".{self.n_sent - 1}.crc"):
+            (self.progress / "commits" / name).unlink()

@@ -3,12 +3,42 @@
 import pytest
 
 from odoflow.catalog import QUERIES
+from odoflow.settings import session_settings
 from odoflow.specs import has_spec, spec_sql
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of
 
+STATED = [name for name in QUERIES if has_spec(name)]
+OPEN_ENDED = [name for name in QUERIES if not has_spec(name)]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_spec(name)])
+
+@pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["fleet", "awkward", "empty"])
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), spec_sql(name), data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, spec_sql(name), data_dir)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan_of(result)
+
+
+@pytest.mark.parametrize("name", OPEN_ENDED)
+def test_open_ended_query_returns_nothing_for_empty_tables(spark, empty, name):
+    assert QUERIES[name](spark, empty).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "driver_car_pools",
+        "driver_scorecard",
+        "enrich_as_of",
+        "enrich_keep_unmatched",
+        "rolling_car_alerts",
+        "stream_enrich",
+        "stream_fused_counters",
+        "stream_overrev_then_speeding",
+    ],
+)
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward, name):
+    with session_settings(spark, NO_BROADCASTS):
+        assert_matches_sql(QUERIES[name](spark, awkward), spec_sql(name), awkward)
