@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odoflow.functions.times import HOUR, period_no
+from odoflow.functions.times import period_no
 from odoflow.operators.lookup import lookup
-from odoflow.operators.windows import Fold, with_running
+from odoflow.operators.windows import TIME_SLICE, Fold, with_running
 from odoflow.sources.scratch import materialize
 
 FEW_STATES = 32
@@ -61,7 +61,7 @@ def _carry_states_forward(
     )
     latest = {"_in_force": Fold(F.max, F.col("_state"))}
     in_force = (
-        with_running(instants, [key], "_position", period_no(time, HOUR), before=latest)
+        with_running(instants, [key], "_position", period_no(time, TIME_SLICE), before=latest)
         .where(F.col("_state").isNull() & F.col("_in_force").isNotNull())
         .select(key, time, "_in_force.*")
     )

@@ -18,7 +18,7 @@ _STRICT_JSON = {
 # The two ways to write a time as text, and the range of epoch seconds in the years 1 to 9999.
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _UTC_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
-_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -81,23 +81,25 @@ def _is_time(field: StructField) -> bool:
 
 
 def _field_value(field: StructField) -> Column:
-    value = F.col(f"_payload.{field.name}")
+    value, token = f"_payload.`{field.name}`", f"_tokens.`{field.name}`"
     if isinstance(field.dataType, StringType):
-        return value
+        return F.expr(value)
 
-    token = F.col(f"_tokens.{field.name}")
-    token_type = F.schema_of_variant(token)
     if _is_time(field):
-        seconds = F.when(token_type == "BIGINT", token.cast("long"))
-        return (
-            F.when(value.rlike(_ZONED_TIME), value.try_cast("timestamp"))
-            .when(value.rlike(_UTC_TIME), F.concat(value, F.lit("Z")).try_cast("timestamp"))
-            .when(seconds.between(*_EPOCH_SECONDS), F.timestamp_seconds(seconds))
-        )
+        return F.expr(f"""CASE
+            WHEN {value} RLIKE r'{_ZONED_TIME}' THEN try_cast({value} AS timestamp)
+            WHEN {value} RLIKE r'{_UTC_TIME}' THEN try_cast({value} || 'Z' AS timestamp)
+            WHEN schema_of_variant({token}) = 'BIGINT'
+                AND try_cast({token} AS bigint) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
+                THEN timestamp_seconds(try_cast({token} AS bigint))
+        END""")
 
     accepted = "BIGINT" if isinstance(field.dataType, IntegralType) else "BIGINT|DECIMAL|DOUBLE"
-    checked = F.when(token_type.rlike(f"^({accepted})"), token.try_cast(field.dataType))
-    return F.when(F.col("_tokens").isNull(), value).otherwise(checked)
+    return F.expr(f"""CASE
+        WHEN _tokens IS NULL THEN {value}
+        WHEN schema_of_variant({token}) RLIKE '^({accepted})'
+            THEN try_cast({token} AS {field.dataType.simpleString()})
+    END""")
 
 
 def payload(*fields: Column | str) -> Column:

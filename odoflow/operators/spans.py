@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from odoflow.functions.times import HOUR, micros, micros_between, period_no
+from odoflow.functions.times import micros, micros_between, period_no
+from odoflow.operators.windows import TIME_SLICE
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,10 @@ def merge_spans(spans: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def find_spans(
-    spans: DataFrame, rule: SpanRule, keep: Column | None = None, slice_length: timedelta = HOUR
+    spans: DataFrame,
+    rule: SpanRule,
+    keep: Column | None = None,
+    slice_length: timedelta = TIME_SLICE,
 ) -> DataFrame:
     """Merge points, or spans that do not overlap, however many of them one key has.
 

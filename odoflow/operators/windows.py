@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from odoflow.functions.times import micros, micros_between, period_no, period_start, shifted
 
-# A slice is this many times as long as the reach, so about one row in so many is copied.
-_REACHES_PER_SLICE = 16
+# Short enough to cut a busy car's week into 2,016 tasks, and long enough to hold most of a trip.
+TIME_SLICE = timedelta(minutes=5)
+# When looking back a slice is so many times the reach, and one row in so many is copied.
+_REACHES_PER_SLICE = 10
 
 
 class Fold(NamedTuple):

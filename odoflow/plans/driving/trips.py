@@ -7,18 +7,10 @@ from pyspark.sql import functions as F
 
 from odoflow.functions.counters import maxima_of, sums_of
 from odoflow.functions.rules import DEFAULT_RULES, AlertRules
-from odoflow.functions.times import (
-    HOUR,
-    MINUTE,
-    micros,
-    micros_between,
-    period_no,
-    period_start,
-    shifted,
-)
+from odoflow.functions.times import HOUR, micros, micros_between, period_no, period_start, shifted
 from odoflow.operators.points import speed_points
 from odoflow.operators.spans import SpanRule, as_spans, find_spans
-from odoflow.operators.windows import Fold, with_running
+from odoflow.operators.windows import TIME_SLICE, Fold, with_running
 from odoflow.sources.scratch import materialize
 from odoflow.sources.tables import read_table
 
@@ -95,7 +87,7 @@ def busiest_moments(trips: DataFrame) -> DataFrame:
         materialize(moments, "trip-moments"),
         [],
         "moment",
-        period_no("moment", MINUTE),
+        period_no("moment", TIME_SLICE),
         before={"n_before": Fold(F.sum, F.col("step"))},
     )
     under_way = (F.zeroifnull("n_before") + F.col("step")).alias("trips")

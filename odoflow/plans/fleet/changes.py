@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoflow import schemas
-from odoflow.functions.times import HOUR, period_no
+from odoflow.functions.times import period_no
 from odoflow.operators.lookup import lookup
 from odoflow.operators.spans import SpanRule, as_spans, find_spans
-from odoflow.operators.windows import Fold, with_running
+from odoflow.operators.windows import TIME_SLICE, Fold, with_running
 from odoflow.schemas import CAR_STATE_COLUMNS
 from odoflow.sources.incremental import MergeTable
 from odoflow.sources.scratch import materialize, new_table_path
@@ -68,7 +68,7 @@ def car_versions(cars: DataFrame, changes: DataFrame) -> DataFrame:
         materialize(turns, "car-versions"),
         ["car_id"],
         "start",
-        period_no("start", HOUR),
+        period_no("start", TIME_SLICE),
         before={"n_earlier": Fold(F.sum, in_fleet.cast("long"))},
         after={"valid_to": Fold(F.min, F.col("start"))},
     )

@@ -1,11 +1,12 @@
 """Grouping cars by how they are driven."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoflow.functions.rules import MEASURES, expected_gear, in_normal_range
+from odoflow.session import side_by_side
 from odoflow.sources.scratch import materialize
 from odoflow.sources.tables import read_table
 
@@ -49,10 +50,11 @@ def cluster_styles(cars: DataFrame, styles: int = STYLES, starts: int = 4, seed:
         return cars.withColumn("style", F.lit(1))
 
     points = cars.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (
-        KMeans(k=styles, seed=seed + start, initSteps=4, maxIter=100, tol=1e-3).fit(points)
-        for start in range(starts)
-    )
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=styles, seed=seed + start, initSteps=4, maxIter=100, tol=1e-3).fit(points)
+
+    fits = side_by_side(cars.sparkSession, fit, range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])

@@ -30,6 +30,19 @@ UNUSUAL_SCORE = 4.0
 _FLEET_TRIPS = 2
 
 
+def _step(window: WindowSpec) -> dict[str, Column]:
+    """What the step from one point to the next adds to a trip, if both are readable."""
+    speed_change, rpm_change = (
+        F.col(f"first_{name}") - F.lag(f"last_{name}").over(window) for name in ("speed", "rpm")
+    )
+    amounts = {
+        "n_steps": speed_change.isNotNull(),
+        "step_total": F.abs(speed_change),
+        "n_frozen": (speed_change == 0) & (rpm_change == 0) & (F.col("first_speed") > 0),
+    }
+    return {name: F.zeroifnull(amount.cast("int")) for name, amount in amounts.items()}
+
+
 def trip_traits(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """The `TRAITS` of every trip of a known car that has at least `MIN_POINTS` points.
 
@@ -41,7 +54,6 @@ def trip_traits(readings: DataFrame, cars: DataFrame) -> DataFrame:
     points = lookup(instants.agg(*maxima_of("model_id", *MEASURES)), lines, *MODEL_GEAR, how="left")
 
     readable = in_normal_range(*MEASURES).eqNullSafe(True)
-    state = F.when(readable, F.struct("speed", "rpm"))
     amounts = {
         "n_points": F.lit(1),
         "n_readable": readable.cast("int"),
@@ -51,25 +63,15 @@ def trip_traits(readings: DataFrame, cars: DataFrame) -> DataFrame:
         "offset_total": F.when(readable, rpm_error()),
         **dict.fromkeys(["n_steps", "step_total", "n_frozen"], F.lit(0)),
     }
+    measures = sums_of(*amounts)
+    for name in ("speed", "rpm"):
+        for end, pick in (("first", F.min_by), ("last", F.max_by)):
+            amounts[f"{end}_{name}"] = F.when(readable, F.col(name))
+            measures.append(pick(f"{end}_{name}", "start").alias(f"{end}_{name}"))
 
-    def step(window: WindowSpec) -> dict[str, Column]:
-        before, after = F.lag("last_state").over(window), F.col("first_state")
-        amounts = {
-            "n_steps": before.isNotNull() & after.isNotNull(),
-            "step_total": F.abs(after["speed"] - before["speed"]),
-            "n_frozen": (before == after) & (after["speed"] > 0),
-        }
-        return {name: F.coalesce(value.cast("int"), F.lit(0)) for name, value in amounts.items()}
-
-    measures = [
-        *sums_of(*amounts),
-        F.min_by("first_state", "start").alias("first_state"),
-        F.max_by("last_state", "start").alias("last_state"),
-    ]
-    spans = points.withColumns({"first_state": state, "last_state": state, **amounts})
     trips = find_spans(
-        as_spans(spans, "event_time"),
-        SpanRule(["car_id"], TRIP_GAP, measures=measures, bridge=step),
+        as_spans(points.withColumns(amounts), "event_time"),
+        SpanRule(["car_id"], TRIP_GAP, measures=measures, bridge=_step),
         keep=F.col("n_points") >= MIN_POINTS,
     )
     gears_above = F.col("gear_total") - F.col("speed_total") / KMH_PER_GEAR

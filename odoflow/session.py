@@ -1,11 +1,22 @@
-"""Spark settings that apply to one job only."""
+"""Sharing one Spark session between jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
+    """Like `map`, for a few independent Spark actions that would each leave most cores idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [
+            pool.submit(inheritable_thread_target(spark)(action), *each) for each in zip(*arguments)
+        ]
+    return [future.result() for future in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings for a block, and put them back afterwards."""

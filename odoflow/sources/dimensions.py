@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from odoflow.session import side_by_side
 from odoflow.sources.scratch import new_folder
 from odoflow.sources.tables import read_table, replace_table, table_path
 
@@ -26,7 +27,7 @@ class Dimensions(NamedTuple):
         """Replace the dimensions stored in a folder, and read them back."""
         spark = self.cars.sparkSession
         paths = (table_path(spark, folder, name) for name in self._fields)
-        return Dimensions(*map(replace_table, self, paths))
+        return Dimensions(*side_by_side(spark, replace_table, self, paths))
 
     def snapshot(self) -> Dimensions:
         """A private copy, which stays as it is when the stored dimensions are replaced."""

@@ -24,6 +24,11 @@ def _replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.parquet(path, partitionBy=list(partition_by))
 
 
+def id_ranges(key: str) -> dict[str, Column]:
+    """Partitions for a table keyed by id: runs of about a million ids, in at most 1,024 folders."""
+    return {"id_range": F.pmod(F.shiftright(key, 20), F.lit(1024))}
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that grows by numbered batches. A batch written again replaces itself."""

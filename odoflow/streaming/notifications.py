@@ -12,7 +12,7 @@ from odoflow.functions.counters import maxima_of, sums_of
 from odoflow.operators.codec import decode
 from odoflow.operators.lookup import lookup
 from odoflow.operators.throttle import throttle
-from odoflow.sources.incremental import AppendTable, MergeTable
+from odoflow.sources.incremental import AppendTable, MergeTable, id_ranges
 from odoflow.sources.scratch import cached, new_table_path
 from odoflow.streaming.replay import replay
 from odoflow.streaming.runtime import RunOptions, start
@@ -28,7 +28,7 @@ def notifications_table(spark: SparkSession, path: str) -> AppendTable:
 def _waits_table(spark: SparkSession, path: str) -> MergeTable:
     """Each car's last notification, and how many alerts it stands for so far."""
     schema = "car_id bigint, received_at timestamp, message_id bigint, n_alerts bigint"
-    return MergeTable(spark, f"{path}/waits", schema, ["car_id"])
+    return MergeTable(spark, f"{path}/waits", schema, ["car_id"], id_ranges("car_id"))
 
 
 def start_cooldown(

@@ -12,7 +12,7 @@ from odoflow.functions.counters import sums_of
 from odoflow.functions.rules import MEASURES
 from odoflow.functions.times import DAY, micros, micros_between, utc_date
 from odoflow.operators.codec import decode
-from odoflow.sources.incremental import MergeTable
+from odoflow.sources.incremental import MergeTable, id_ranges
 from odoflow.sources.scratch import new_table_path
 from odoflow.streaming.replay import equal_periods, replay, replay_in_batches
 from odoflow.streaming.runtime import RunOptions, start
@@ -23,7 +23,7 @@ def latest_state_table(spark: SparkSession, path: str) -> MergeTable:
         "car_id bigint, message_id bigint, event_time timestamp, speed int, rpm int, gear int,"
         " n_messages bigint"
     )
-    return MergeTable(spark, path, schema, ["car_id"])
+    return MergeTable(spark, path, schema, ["car_id"], id_ranges("car_id"))
 
 
 def start_latest_state(messages: DataFrame, options: RunOptions, *, path: str) -> StreamingQuery:

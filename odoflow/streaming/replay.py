@@ -17,7 +17,7 @@ from odoflow.streaming.runtime import RunOptions
 
 Job = Callable[[DataFrame, RunOptions], StreamingQuery]
 
-_INPUT_BYTES_PER_PARTITION = 1 << 20
+_LEAST_TASK_BYTES = 1 << 20
 
 
 class Batches(NamedTuple):
@@ -60,19 +60,18 @@ def equal_sizes(messages: DataFrame, count: int) -> Batches:
     return Batches(sum((flag.cast("int") for flag in passed), F.lit(0)), range(count))
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer for a small table.
+def replay_options(rows: DataFrame, folder: str) -> RunOptions:
+    """Options for a replay of these rows that saves its progress in the folder.
 
-    Adaptive execution cannot merge the partitions of a stateful query, and each of them writes
-    its own files in every batch.
+    A small table gets fewer shuffle partitions than the session has: adaptive execution cannot
+    merge those of a stateful query, and each of them writes its own files in every batch.
     """
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, estimated_bytes(rows) // _INPUT_BYTES_PER_PARTITION + 2)
-
-
-def replay_options(rows: DataFrame, folder: str) -> RunOptions:
-    """Options for a replay of these rows that saves its progress in the folder."""
-    settings = {"spark.sql.shuffle.partitions": str(partitions_for(rows))}
+    partitions = min(configured, estimated_bytes(rows) // _LEAST_TASK_BYTES + 2)
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.openCostInBytes": str(_LEAST_TASK_BYTES),
+    }
     return RunOptions(f"{folder}/progress", settings=settings)
 
 
@@ -109,7 +108,9 @@ def replay_in_batches(
     batches = cut(rows)
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        rows.withColumn("batch", batches.number).write.partitionBy("batch").parquet(waiting)
+        # Small row groups let all cores share a batch that came from a few input files.
+        writer = rows.withColumn("batch", batches.number).write.partitionBy("batch")
+        writer.option("parquet.block.size", 2 * _LEAST_TASK_BYTES).parquet(waiting)
         filled = set(map(int, files.suffixes(spark, waiting, "batch=")))
         *earlier, last = sorted(filled.union(batches.required)) or [0]
         files.make_folder(spark, inbox)

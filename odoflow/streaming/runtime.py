@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from odoflow.settings import session_settings
+from odoflow.session import session_settings
 
 log = logging.getLogger(__name__)
 

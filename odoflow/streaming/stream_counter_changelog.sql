@@ -2,11 +2,15 @@ WITH batched AS (
     SELECT *, 8 * (row_number() OVER (ORDER BY received_at, message_id) - 1) // count(*) OVER ()
                   AS batch_no
     FROM {{alert_events}}
+), seen AS (
+    SELECT batch_no, max(max(event_time)) OVER earlier AS latest_before
+    FROM batched
+    GROUP BY batch_no
+    WINDOW earlier AS (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), counted AS (
-    SELECT * FROM batched
+    SELECT * FROM batched JOIN seen USING (batch_no)
     WHERE event_time IS NOT NULL
-    WINDOW earlier AS (ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-    QUALIFY coalesce(max(event_time) OVER earlier < window_start + INTERVAL 30 MINUTE, true)
+      AND coalesce(latest_before < window_start + INTERVAL 30 MINUTE, true)
 )
 SELECT DISTINCT
     batch_no::INTEGER AS batch_no, window_start, window_start + INTERVAL 15 MINUTE AS window_end,

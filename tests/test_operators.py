@@ -16,7 +16,7 @@ from odoflow.operators.ranking import number_rows, top_rows
 from odoflow.operators.spans import SpanRule, as_spans, find_spans, merge_spans
 from odoflow.operators.throttle import throttle
 from odoflow.operators.windows import Fold, consecutive_pairs, trailing_totals, with_running
-from odoflow.settings import session_settings
+from odoflow.session import session_settings
 from tests.support import NO_BROADCASTS, at, in_order, plan_of, rows_of
 
 POINTS = "key long, time timestamp, value long"

@@ -3,7 +3,7 @@
 import pytest
 
 from odoflow.catalog import QUERIES
-from odoflow.settings import session_settings
+from odoflow.session import session_settings
 from odoflow.specs import has_spec, spec_sql
 from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of
 
