@@ -17,7 +17,7 @@ from odoflow.plans.fleet.dimensions import generate_cars, starter_catalogue, sto
 from odoflow.plans.publishing.sensor_topic import publish_events, sample_events
 from odoflow.plans.quality.reconciliation import reconcile_topics
 from odoflow.sources.dimensions import Dimensions
-from odoflow.sources.tables import read_table, replace_table, table_path
+from odoflow.sources.tables import read_table, table_path
 from odoflow.streaming.bursts import read_bursts
 from odoflow.streaming.presence import sightings_table, silences
 
@@ -30,7 +30,7 @@ def _readings(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
-        replace_table(result, arguments.output)
+        result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 

@@ -56,7 +56,9 @@ OPTIONS = {
     "--changes": _required("PATH", "Parquet table of fleet changes"),
     "--table": _required("DIR", "folder of the table that the job keeps"),
     "--catalogue": {"metavar": "PATH", "help": "Parquet catalogue (default: the built-in one)"},
-    "--output": {"metavar": "DIR", "help": "replace this Parquet table instead of printing"},
+    "--output": {"metavar": "DIR", "help": "write a new Parquet table here instead of printing"},
+    "--board": {"metavar": "DIR", "help": "keep the counters in this table instead of printing"},
+    "--fleet": {"metavar": "DIR", "help": "first store the dimensions found in this folder"},
     "--preview": {"action": "store_true", "help": "print up to 20 rows"},
     "--count": _number(20, "number of cars"),
     "--seed": _number(0, "seed of the drawn values"),

@@ -30,14 +30,14 @@ _RUN_OPTIONS = ("--follow", "--interval", "--restarts")
 _TO_TOPIC = ("--source", "--target", "--checkpoint")
 _TO_TABLE = ("--source", "--table", "--checkpoint")
 _READINGS_TO_TABLE = ("--readings", "--table", "--checkpoint")
-_CHAIN = ("--source", "--enriched", "--alerts", "--dimensions", "--checkpoint", "--output")
+_CHAIN = ("--source", "--enriched", "--alerts", "--dimensions", "--checkpoint", "--board")
 
 # For each command, the function that starts its job and the options that feed that function.
 JOBS = {
     "enrich": (enrichment.start_enrichment, (*_TO_TOPIC, "--dimensions")),
     "detect-alerts": (alerting.start_alert_detection, (*_TO_TOPIC, *RULE_OPTIONS)),
-    "count-alerts": (counters.start_counter_board, ("--source", "--output", "--slide")),
-    "fused": (chain.start_fused_counters, ("--source", "--dimensions", "--output", *RULE_OPTIONS)),
+    "count-alerts": (counters.start_counter_board, ("--source", "--board", "--slide")),
+    "fused": (chain.start_fused_counters, ("--source", "--dimensions", "--board", *RULE_OPTIONS)),
     "route-alerts": (alerting.start_rule_routing, (*_TO_TOPIC, *RULE_OPTIONS)),
     "count-closed": (counters.start_closed_counters, (*_TO_TABLE, "--lateness")),
     "count-changes": (counters.start_counter_changelog, (*_TO_TABLE, "--lateness")),
@@ -76,8 +76,8 @@ def _job_parameters(spark: SparkSession, arguments: Namespace) -> dict:
         parameters["dimensions"] = Dimensions.load(spark, arguments.dimensions)
     if "speed_limit" in arguments:
         parameters["rules"] = rules_from(arguments)
-    if getattr(arguments, "output", None):
-        parameters["emit"] = partial(replace_table, path=arguments.output)
+    if getattr(arguments, "board", None):
+        parameters["emit"] = partial(replace_table, path=arguments.board)
     return parameters
 
 
@@ -92,7 +92,9 @@ def run_job(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def run_whole_chain(spark: SparkSession, arguments: Namespace) -> None:
-    """Run enrichment, alert detection and counting, linked by topics."""
+    """Store the dimensions, then run enrichment, alert detection and counting."""
+    if arguments.fleet:
+        Dimensions.load(spark, arguments.fleet).store(arguments.dimensions)
     chain.run_chain(
         _source(spark, arguments),
         _run_options(spark, arguments),
@@ -103,7 +105,7 @@ def run_whole_chain(spark: SparkSession, arguments: Namespace) -> None:
 
 
 COMMANDS = (
-    Command("chain", run_whole_chain, [*_CHAIN, *RULE_OPTIONS, *_RUN_OPTIONS]),
+    Command("chain", run_whole_chain, [*_CHAIN, "--fleet", *RULE_OPTIONS, *_RUN_OPTIONS]),
     *(
         Command(name, run_job, [*options, *_RUN_OPTIONS], described_by=start_job)
         for name, (start_job, options) in JOBS.items()

@@ -23,7 +23,7 @@ def test_the_seven_jobs_run_one_by_one(spark, run, tmp_path, capsys):
         "publish-sample --dimensions ~/dims --target ~/sensor --time 2025-05-15T10:20+02:00",
         "enrich --dimensions ~/dims --source ~/sensor --target ~/enriched --checkpoint ~/a",
         "detect-alerts --source ~/enriched --target ~/alerts --checkpoint ~/b",
-        "count-alerts --source ~/alerts --output ~/counters",
+        "count-alerts --source ~/alerts --board ~/counters",
         "count-alerts --source ~/alerts",
         "reconcile --dimensions ~/dims --source ~/sensor --enriched ~/enriched --alerts ~/alerts"
         " --output ~/report",
@@ -39,11 +39,9 @@ def test_the_seven_jobs_run_one_by_one(spark, run, tmp_path, capsys):
 
 
 def test_the_chain_can_be_run_again(spark, run, awkward, tmp_path):
-    topics = (
-        f"--dimensions {awkward} --source {awkward}/sensor_messages.* --enriched ~/e --alerts ~/a"
-    )
+    topics = f"--dimensions ~/d --source {awkward}/sensor_messages.* --enriched ~/e --alerts ~/a"
     for _ in range(2):
-        assert run(f"chain {topics} --checkpoint ~/progress --output ~/counters") == 0
+        assert run(f"chain {topics} --fleet {awkward} --checkpoint ~/c --board ~/counters") == 0
     counters = spark.read.parquet(str(tmp_path / "counters"))
     assert_matches_sql(counters, spec_sql("stream_chain"), awkward)
 
