@@ -77,20 +77,22 @@ def _map_groups(
 ) -> DataFrame:
     """Apply `step` to frames of many whole groups, sorted by time, with each group's first row.
 
-    Most groups are tiny, and `applyInPandas` would call Python once for each of them.
+    Most groups are tiny, and `applyInPandas` would call Python once for each of them. A window
+    brings each group together: adaptive execution may drop a `repartition` that follows a join.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in _whole_groups(frames, list(keys)):
-            yield step(frame, ~frame.duplicated(list(keys)).to_numpy())
+        for frame in _whole_groups(frames):
+            yield step(frame.drop(columns="_is_first"), frame["_is_first"].to_numpy())
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, "_at").mapInPandas(run, rows.schema)
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("_at")) == 1
+    return rows.withColumn("_is_first", is_first).mapInPandas(run, rows.schema)
 
 
-def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+def _whole_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     pending = []
     for frame in frames:
-        last_group = np.flatnonzero(~frame.duplicated(keys))[-1]
+        last_group = np.flatnonzero(frame["_is_first"]).max(initial=0)
         if last_group > 0:
             yield pd.concat([*pending, frame.iloc[:last_group]], ignore_index=True)
             pending = []

@@ -21,6 +21,12 @@ from tests.support import NO_BROADCASTS, at, in_order, plan_of, rows_of
 
 POINTS = "key long, time timestamp, value long"
 FIXED_PARTITIONS = {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}
+# Joins are planned as shuffles and become broadcasts at run time, which moves rows between tasks.
+LATE_BROADCASTS = {
+    **NO_BROADCASTS,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
@@ -164,7 +170,8 @@ def test_join_as_of(spark, points, few_states):
 
 
 @pytest.mark.parametrize("intervals_per_block", [1, 3, 1000])
-def test_throttle(spark, points, intervals_per_block):
+@pytest.mark.parametrize("planning", [{}, LATE_BROADCASTS])
+def test_throttle(spark, points, intervals_per_block, planning):
     passed = []
     for key, time, value in points:
         if passed and passed[-1][0] == key and time < passed[-1][1] + MINUTE:
@@ -172,8 +179,8 @@ def test_throttle(spark, points, intervals_per_block):
         else:
             passed.append([key, time, value])
 
-    frame = spark.createDataFrame(points, POINTS)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+    frame = spark.createDataFrame(random.Random(1).sample(points, len(points)), POINTS)
+    with session_settings(spark, planning | {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         result = throttle(frame, "key", "time", "value", MINUTE, intervals_per_block)
         assert rows_of(result) == in_order(passed)
 
