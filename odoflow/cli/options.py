@@ -72,6 +72,7 @@ OPTIONS = {
     "--follow": {"action": "store_true", "help": "keep running after catching up"},
     "--interval": {"default": "0 seconds", "help": "time between batches when following"},
     "--restarts": _number(0, "restarts from saved progress before a failure ends the job"),
+    "--hot-cars": {"type": int, "nargs": "+", "metavar": "ID", "help": "ids that flood the topic"},
     "--speed-limit": _number(DEFAULT_RULES.speed_limit, "greatest speed that is no alert"),
     "--rpm-limit": _number(DEFAULT_RULES.rpm_limit, "greatest rpm that is no alert"),
     "--gear-slack": _number(DEFAULT_RULES.gear_slack, "allowed distance from the expected gear"),

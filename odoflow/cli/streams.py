@@ -30,14 +30,15 @@ _RUN_OPTIONS = ("--follow", "--interval", "--restarts")
 _TO_TOPIC = ("--source", "--target", "--checkpoint")
 _TO_TABLE = ("--source", "--table", "--checkpoint")
 _READINGS_TO_TABLE = ("--readings", "--table", "--checkpoint")
-_CHAIN = ("--source", "--enriched", "--alerts", "--dimensions", "--checkpoint", "--board")
+_FLEET = ("--dimensions", "--hot-cars")
+_CHAIN = ("--source", "--enriched", "--alerts", *_FLEET, "--checkpoint", "--board")
 
 # For each command, the function that starts its job and the options that feed that function.
 JOBS = {
-    "enrich": (enrichment.start_enrichment, (*_TO_TOPIC, "--dimensions")),
+    "enrich": (enrichment.start_enrichment, (*_TO_TOPIC, *_FLEET)),
     "detect-alerts": (alerting.start_alert_detection, (*_TO_TOPIC, *RULE_OPTIONS)),
     "count-alerts": (counters.start_counter_board, ("--source", "--board", "--slide")),
-    "fused": (chain.start_fused_counters, ("--source", "--dimensions", "--board", *RULE_OPTIONS)),
+    "fused": (chain.start_fused_counters, ("--source", *_FLEET, "--board", *RULE_OPTIONS)),
     "route-alerts": (alerting.start_rule_routing, (*_TO_TOPIC, *RULE_OPTIONS)),
     "count-closed": (counters.start_closed_counters, (*_TO_TABLE, "--lateness")),
     "count-changes": (counters.start_counter_changelog, (*_TO_TABLE, "--lateness")),
@@ -68,7 +69,7 @@ def _run_options(spark: SparkSession, arguments: Namespace) -> RunOptions:
 
 def _job_parameters(spark: SparkSession, arguments: Namespace) -> dict:
     """The keyword arguments of a job, from the options that its command has."""
-    passed_on = ("target", "enriched", "alerts", "slide", "lateness", "cooldown")
+    passed_on = ("target", "enriched", "alerts", "hot_cars", "slide", "lateness", "cooldown")
     parameters = {name: getattr(arguments, name) for name in passed_on if name in arguments}
     if "table" in arguments:
         parameters["path"] = arguments.table

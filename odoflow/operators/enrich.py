@@ -1,5 +1,7 @@
 """Adding car, model, color and expected gear to sensor events, in a batch or a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from odoflow.functions.rules import expected_gear
 from odoflow.operators.lookup import lookup
 from odoflow.sources.dimensions import Dimensions
 
+# The car ids to salt if the fleet is too large to broadcast; None has `lookup` find them.
+HotCars = Sequence[int] | None
+
 
 def with_expected_gear(events: DataFrame) -> DataFrame:
     return events.withColumn("expected_gear", expected_gear())
@@ -20,9 +25,9 @@ def model_names(car_models: DataFrame) -> DataFrame:
     )
 
 
-def with_model(rows: DataFrame, cars: DataFrame, skewed: bool = True) -> DataFrame:
+def with_model(rows: DataFrame, cars: DataFrame, hot_cars: HotCars = None) -> DataFrame:
     """The rows of known cars, with the car's `model_id`, which may be null."""
-    return lookup(rows, cars.select("car_id", "model_id"), "car_id", skewed=skewed)
+    return lookup(rows, cars.select("car_id", "model_id"), "car_id", hot_keys=hot_cars)
 
 
 def with_names(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
@@ -32,7 +37,7 @@ def with_names(rows: DataFrame, dimensions: Dimensions, how: str = "inner") -> D
 
 
 def describe_cars(
-    rows: DataFrame, dimensions: Dimensions, keep_unmatched: bool = False, skewed: bool = True
+    rows: DataFrame, dimensions: Dimensions, keep_unmatched: bool = False, hot_cars: HotCars = None
 ) -> DataFrame:
     """Add the driver, model and color of `car_id`, with their names.
 
@@ -41,7 +46,7 @@ def describe_cars(
     """
     how = "left" if keep_unmatched else "inner"
     cars = dimensions.cars.select(*schemas.CARS.names, F.lit(True).alias("_is_known"))
-    described = with_names(lookup(rows, cars, "car_id", how=how, skewed=skewed), dimensions, how)
+    described = with_names(lookup(rows, cars, "car_id", how=how, hot_keys=hot_cars), dimensions, how)
 
     columns = [*rows.columns, *schemas.CAR_STATE_COLUMNS, *schemas.CAR_NAME_COLUMNS]
     if not keep_unmatched:
@@ -55,6 +60,11 @@ def describe_cars(
     return described.select(*columns, reason.alias("unmatched_reason"))
 
 
-def enrich(events: DataFrame, dimensions: Dimensions, keep_unmatched: bool = False) -> DataFrame:
+def enrich(
+    events: DataFrame,
+    dimensions: Dimensions,
+    keep_unmatched: bool = False,
+    hot_cars: HotCars = None,
+) -> DataFrame:
     """Describe each event's car and add the gear that its speed calls for."""
-    return with_expected_gear(describe_cars(events, dimensions, keep_unmatched))
+    return with_expected_gear(describe_cars(events, dimensions, keep_unmatched, hot_cars))

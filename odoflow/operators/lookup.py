@@ -1,60 +1,66 @@
 """Joining facts to a dimension of any size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odoflow.session import shuffle_partitions
 from odoflow.sources.tables import estimated_bytes
 
 # The session setting for the largest dimension that is broadcast, in bytes as stored.
 BROADCAST_SETTING = "spark.odoflow.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 10 << 20
 
-_STREAM_SALTS = 16
 _TRACKED_KEYS = 10_000
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "inner", skewed: bool = True
+    facts: DataFrame,
+    dimension: DataFrame,
+    *keys: str,
+    how: str = "inner",
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Join facts, a batch or a stream, to a dimension without sending a hot key to one task.
 
     A dimension within `BROADCAST_SETTING` is broadcast. A larger one is shuffled, and the facts
-    of each hot key are salted over copies of its row. Adaptive execution alone is not enough for
-    that: it judges partitions by compressed size, and repeated rows compress to almost nothing.
+    of each hot key are salted over copies of its row. Adaptive execution is only the second line
+    of defence: it judges by compressed size, and repeated rows compress to almost nothing.
 
-    Hot keys are found by one pass over the keys of the facts; `skewed=False` saves it for facts
-    that are aggregated by the key already. A stream's hot keys are unknown, so all are salted.
+    The hot keys of a batch are found by one pass over its keys. `hot_keys` names them instead, as
+    values of the first key: for a stream, or as `()` for facts already aggregated by the key.
+    Spark pushes no filter below a salted join, so filter the facts first.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A null key matches nothing, and a key
     that the dimension repeats multiplies its facts.
     """
-    conf = facts.sparkSession.conf
-    if estimated_bytes(dimension) <= int(conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    if facts.isStreaming:
-        return _salted_join(facts, dimension, keys, how, F.lit(_STREAM_SALTS))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    hot = _frequent_values(facts, key_hash, partitions) if skewed else []
-    if not hot:
+    key = F.col(keys[0])
+    if hot_keys is None and not facts.isStreaming:
+        key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in keys))
+        hot_keys = hot_values(facts, key)
+    if not hot_keys:
         return facts.join(dimension, list(keys), how)
-    salts = F.when(key_hash.isin(hot), partitions).otherwise(1)
-    return _salted_join(facts, dimension, keys, how, salts)
+
+    salts = F.when(key.isin(*hot_keys), shuffle_partitions(facts.sparkSession)).otherwise(1)
+    # The input partition tells exact copies apart, and is the same when a task is run again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    return estimated_bytes(rows) <= int(limit)
 
 
-def _frequent_values(rows: DataFrame, value: Column, partitions: int) -> list[int]:
-    """The values that would fill a partition on their own, from a sketch of fixed size."""
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The values that would fill a shuffle partition on their own, from a sketch of fixed size."""
+    partitions = shuffle_partitions(rows.sparkSession)
     count = F.lit(min(partitions, _TRACKED_KEYS))
     sketch = F.call_function("approx_top_k", value, count, F.lit(_TRACKED_KEYS))
     top, total = rows.agg(sketch, F.count("*")).first()
     return [item for item, estimate in top if estimate * partitions > total]
-
-
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: tuple[str, ...], how: str, salts: Column
-) -> DataFrame:
-    # The input partition tells exact copies apart, and is the same when a task is run again.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

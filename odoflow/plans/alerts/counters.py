@@ -16,7 +16,7 @@ from odoflow.functions.times import (
     shifted,
 )
 from odoflow.operators.counting import alerts_per_window, timed_alerts, window_counters
-from odoflow.operators.enrich import describe_cars, with_expected_gear
+from odoflow.operators.enrich import HotCars, describe_cars, with_expected_gear
 from odoflow.operators.windows import look_back
 from odoflow.schemas import CAR_NAME_COLUMNS
 from odoflow.sources.dimensions import Dimensions
@@ -41,11 +41,14 @@ BASELINE_WINDOWS = 8
 
 
 def count_alerts(
-    readings: DataFrame, dimensions: Dimensions, rules: AlertRules = DEFAULT_RULES
+    readings: DataFrame,
+    dimensions: Dimensions,
+    rules: AlertRules = DEFAULT_RULES,
+    hot_cars: HotCars = None,
 ) -> DataFrame:
     """Enrich, detect and count in one pass, in a batch or a stream. Only alerts are looked up."""
     alerts = with_expected_gear(readings).where(rules.is_alert())
-    return window_counters(describe_cars(alerts, dimensions))
+    return window_counters(describe_cars(alerts, dimensions, hot_cars=hot_cars))
 
 
 def roll_up(quarter_hours: DataFrame) -> DataFrame:

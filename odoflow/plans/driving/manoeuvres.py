@@ -42,7 +42,7 @@ def shifts_by_model(
         .agg(F.count("*").alias("n_shifts"), F.sum("previous_rpm").alias("rpm_total"))
     )
     return (
-        with_model(per_car, cars, skewed=False)
+        with_model(per_car, cars, hot_cars=())
         .groupBy("model_id", "from_gear", "to_gear")
         .agg(
             *sums_of("n_shifts"),

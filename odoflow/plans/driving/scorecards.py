@@ -31,7 +31,7 @@ def score_drivers(
     per_car = with_expected_gear(readings).groupBy("car_id")
     per_car = per_car.agg(*(count.alias(name) for name, count in counts.items()))
     scores = (
-        lookup(per_car, cars.select("car_id", "driver_id").dropna(), "car_id", skewed=False)
+        lookup(per_car, cars.select("car_id", "driver_id").dropna(), "car_id", hot_keys=())
         .groupBy("driver_id")
         .agg(F.count("*").alias("n_cars"), *sums_of(*counts))
         .withColumn("alert_rate", F.col("n_alerts") / F.col("n_readings"))

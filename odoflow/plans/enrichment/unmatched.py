@@ -27,7 +27,7 @@ def dropped_by_car(
             F.max("event_time").alias("last_event"),
         )
     )
-    described = describe_cars(per_car, dimensions, keep_unmatched=True, skewed=False)
+    described = describe_cars(per_car, dimensions, keep_unmatched=True, hot_cars=())
     reason = F.col("unmatched_reason").alias("reason")
     return described.select("car_id", reason, *per_car.columns[1:]).dropna(subset="reason")
 

@@ -30,7 +30,7 @@ def apply_changes(cars: DataFrame, changes: DataFrame) -> DataFrame:
     `changed_at` is the time of that change.
     """
     latest = _deciding_changes(changes, "car_id")
-    unchanged = lookup(cars, latest.select("car_id"), "car_id", how="left_anti", skewed=False)
+    unchanged = lookup(cars, latest.select("car_id"), "car_id", how="left_anti", hot_keys=())
     present = latest.where(~F.col("retired")).select(*schemas.CARS.names, "changed_at")
     return unchanged.unionByName(present, allowMissingColumns=True)
 

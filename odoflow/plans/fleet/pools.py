@@ -27,7 +27,7 @@ def car_pools(assignments: DataFrame) -> DataFrame:
         .groupBy("car_id")
         .agg(F.sum("n_drivers").alias("n_drivers"))
     )
-    members = lookup(cars, components, "car_id", how="left", skewed=False)
+    members = lookup(cars, components, "car_id", how="left", hot_keys=())
     members = materialize(members.withColumn("component", F.coalesce("component", "car_id")), "pools")
     pools = members.groupBy("component").agg(
         F.min("car_id").alias("pool_id"),

@@ -105,16 +105,16 @@ def anomalies(rows: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     )
 
 
-def read_engine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_engine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_table(spark, data_dir, "sensor_readings")
     return engine_readings(readings, read_table(spark, data_dir, "cars"))
 
 
 def rpm_speed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's gear ratios, as a line of rpm against speed in every gear."""
-    return gear_ratios(read_engine_readings(spark, data_dir))
+    return gear_ratios(_read_engine_readings(spark, data_dir))
 
 
 def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose speed and rpm are unusual together for their model and gear."""
-    return anomalies(read_engine_readings(spark, data_dir))
+    return anomalies(_read_engine_readings(spark, data_dir))

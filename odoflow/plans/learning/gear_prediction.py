@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odoflow.functions.rules import MEASURES, NORMAL_RANGES, expected_gear
+from odoflow.functions.rules import MEASURES, NORMAL_RANGES, expected_gear, in_normal_range
 from odoflow.functions.times import DAY, period_no
+from odoflow.operators.enrich import with_model
 from odoflow.operators.lookup import lookup
 from odoflow.plans.learning.gear_lines import (
     MODEL_GEAR,
+    engine_readings,
     fit_lines,
-    read_engine_readings,
     speed_cells,
     squared_distance,
 )
 from odoflow.sources.scratch import materialize
+from odoflow.sources.tables import read_table
 
 # Degrees of freedom of each gear's Student distribution; few make it tolerant of stray readings.
 _TAIL = 4
@@ -54,7 +56,7 @@ def predict_gears(inputs: DataFrame, model: DataFrame) -> DataFrame:
 
     density = F.log(F.col("weight") / (F.col("speed_spread") * F.col("rmse")))
     likelihood = density - (_TAIL + 2) / 2 * F.log1p(squared_distance() / _TAIL)
-    best = F.max(F.struct(likelihood, "candidate"))["candidate"]
+    best = F.max_by("candidate", likelihood)
     by_speed = F.least(expected_gear().cast("int"), F.lit(NORMAL_RANGES["gear"][1]))
     return (
         lookup(inputs, own_lines, "model_id", how="left")
@@ -64,13 +66,16 @@ def predict_gears(inputs: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def predict_last_day(rows: DataFrame) -> DataFrame:
+def predict_last_day(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """Train on all UTC event days but the last, and predict that day's distinct readings."""
     day = period_no("event_time", DAY)
-    last_day = F.lit(rows.agg(F.max(day)).first()[0])
-    model = train_gear_model(rows.where(day < last_day))
+    per_car = readings.where(in_normal_range(*MEASURES)).groupBy("car_id")
+    last_days = with_model(per_car.agg(F.max(day).alias("day")), cars, hot_cars=())
+    last_day = F.lit(last_days.dropna().agg(F.max("day")).first()[0])
+
+    model = train_gear_model(engine_readings(readings.where(day < last_day), cars))
     held_out = (
-        rows.where(day == last_day)
+        engine_readings(readings.where(day == last_day), cars)
         .groupBy("model_id", *MEASURES)
         .agg(F.count("*").alias("n_readings"), expected_gear().cast("int").alias("rule_gear"))
     )
@@ -79,4 +84,5 @@ def predict_last_day(rows: DataFrame) -> DataFrame:
 
 def gear_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's gears as driven, as the speed rule expects them, and as learned."""
-    return predict_last_day(read_engine_readings(spark, data_dir))
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return predict_last_day(readings, read_table(spark, data_dir, "cars"))

@@ -29,7 +29,7 @@ def clipped_rpm_limits(readings: DataFrame, cars: DataFrame) -> DataFrame:
     The readings are scanned once, into a histogram. Clipping then works on one row per distinct
     rpm value, at most 65,536 for a 16-bit sensor, however many readings a model has.
     """
-    values = with_model(readings, cars).dropna(subset=["model_id", "rpm"])
+    values = with_model(readings.dropna(subset="rpm"), cars).dropna(subset="model_id")
     histogram = values.groupBy("model_id", "rpm").count()
     return histogram.groupBy("model_id").applyInPandas(_clip, _LIMITS_SCHEMA)
 

@@ -94,7 +94,7 @@ def daily_funnel(
         F.sum(F.when(is_matched, F.col(name)).otherwise(0)).alias(name)
         for name in ("n_enriched", "n_alerts", "n_counted")
     )
-    described = describe_cars(per_car, dimensions, keep_unmatched=True, skewed=False)
+    described = describe_cars(per_car, dimensions, keep_unmatched=True, hot_cars=())
     return described.groupBy("received_date").agg(*sums_of("n_messages", "n_decoded"), *if_matched)
 
 

@@ -8,6 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
     """Like `map`, for a few independent Spark actions that would each leave most cores idle."""
     with ThreadPoolExecutor() as pool:

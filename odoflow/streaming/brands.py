@@ -11,7 +11,8 @@ from odoflow.functions.counters import sums_of
 from odoflow.functions.rules import DEFAULT_RULES, MEASURES, AlertRules
 from odoflow.functions.times import QUARTER_HOUR, period_start, utc_date
 from odoflow.operators.codec import decode
-from odoflow.operators.enrich import enrich
+from odoflow.operators.enrich import describe_cars, with_expected_gear
+from odoflow.operators.points import placed_readings
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.incremental import MergeTable
 from odoflow.sources.scratch import new_table_path
@@ -42,21 +43,27 @@ def start_alert_rates(
 ) -> StreamingQuery:
     """Keep alert rates per window and brand straight from the sensor topic, in one query.
 
-    The counts are kept in the table instead of in stream state. That lets events be as late as
-    they like, and leaves adaptive execution on for the join with a large fleet.
+    Each batch is counted per window and car before the cars are looked up, so the join is small
+    and has no hot key. The counts are kept in the table, which lets events be arbitrarily late.
     """
     spark = messages.sparkSession
     events = decode(messages, schemas.SENSOR_EVENT, ["event_time", "car_id", *MEASURES])
-    judged = enrich(events.dropna(subset="event_time"), dimensions.snapshot()).select(
+    judged = with_expected_gear(placed_readings(events)).select(
         period_start("event_time", QUARTER_HOUR).alias("window_start"),
-        "brand_name",
-        F.lit(1).alias("n_events"),
-        F.when(rules.is_alert(), 1).otherwise(0).alias("n_alerts"),
+        "car_id",
+        rules.is_alert().alias("is_alert"),
     )
-    table = alert_rates_table(spark, path)
+    fleet, table = dimensions.snapshot(), alert_rates_table(spark, path)
     rate = F.sum("n_alerts") / F.sum("n_events")
     totals = [*sums_of("n_events", "n_alerts"), rate.alias("alert_rate")]
-    return start(spark, judged.writeStream.foreachBatch(table.accumulator(totals)), options)
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        per_car = batch.groupBy("window_start", "car_id").agg(
+            F.count("*").alias("n_events"), F.count_if("is_alert").alias("n_alerts")
+        )
+        table.accumulator(totals)(describe_cars(per_car, fleet, hot_cars=()), batch_no)
+
+    return start(spark, judged.writeStream.foreachBatch(add), options)
 
 
 def rpm_quantiles_table(spark: SparkSession, path: str) -> MergeTable:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from odoflow import schemas
 from odoflow.functions.rules import DEFAULT_RULES, MEASURES, AlertRules
 from odoflow.operators.codec import decode
+from odoflow.operators.enrich import HotCars
 from odoflow.plans.alerts.counters import count_alerts
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.scratch import new_table_path, temporary_folder
@@ -15,7 +16,7 @@ from odoflow.sources.tables import read_table, replace_table
 from odoflow.sources.topics import FolderTopic, Topic
 from odoflow.streaming.alerting import start_alert_detection
 from odoflow.streaming.counters import Emit, emit_board, read_counters, start_counter_board
-from odoflow.streaming.enrichment import start_enrichment
+from odoflow.streaming.enrichment import read_hot_cars, start_enrichment
 from odoflow.streaming.replay import replay, replay_options, stream_table
 from odoflow.streaming.runtime import RunOptions, supervise
 
@@ -29,6 +30,7 @@ def run_chain(
     alerts: Topic,
     emit: Emit | None = None,
     rules: AlertRules = DEFAULT_RULES,
+    hot_cars: HotCars = (),
     restarts: int = 0,
     pause_seconds: float = 0,
 ) -> int:
@@ -40,7 +42,11 @@ def run_chain(
     spark = sensor_messages.sparkSession
     jobs = [
         lambda: start_enrichment(
-            sensor_messages, options.for_job("enrichment"), dimensions=dimensions, target=enriched
+            sensor_messages,
+            options.for_job("enrichment"),
+            dimensions=dimensions,
+            target=enriched,
+            hot_cars=hot_cars,
         ),
         lambda: start_alert_detection(
             enriched.stream(spark), options.for_job("alerts"), target=alerts, rules=rules
@@ -60,13 +66,14 @@ def start_fused_counters(
     dimensions: Dimensions,
     emit: Emit | None = None,
     rules: AlertRules = DEFAULT_RULES,
+    hot_cars: HotCars = (),
 ) -> StreamingQuery:
     """Emit the chain's counters straight from the sensor topic, without the topics in between.
 
     Where nobody else reads those, this parses each message once instead of three times.
     """
     events = decode(messages, schemas.SENSOR_EVENT, ["event_time", "car_id", *MEASURES])
-    return emit_board(count_alerts(events, dimensions.snapshot(), rules), options, emit)
+    return emit_board(count_alerts(events, dimensions.snapshot(), rules, hot_cars), options, emit)
 
 
 def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +87,7 @@ def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
             enriched=FolderTopic(f"{folder}/enriched"),
             alerts=FolderTopic(f"{folder}/alerts"),
             emit=partial(replace_table, path=path),
+            hot_cars=read_hot_cars(spark, data_dir),
         )
     return read_counters(spark, path)
 
@@ -87,7 +95,11 @@ def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fused_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's final counters for the archived sensor topic, computed by a single query."""
     path = new_table_path(spark, "counters")
-    dimensions, emit = Dimensions.load(spark, data_dir), partial(replace_table, path=path)
-    job = partial(start_fused_counters, dimensions=dimensions, emit=emit)
+    job = partial(
+        start_fused_counters,
+        dimensions=Dimensions.load(spark, data_dir),
+        emit=partial(replace_table, path=path),
+        hot_cars=read_hot_cars(spark, data_dir),
+    )
     replay(spark, data_dir, "sensor_messages", job)
     return read_counters(spark, path)

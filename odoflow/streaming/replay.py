@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from odoflow.functions.times import DAY, period_no
 from odoflow.operators.ranking import number_rows
+from odoflow.session import shuffle_partitions
 from odoflow.sources import files
 from odoflow.sources.scratch import temporary_folder
 from odoflow.sources.tables import estimated_bytes, read_table, table_path
@@ -66,8 +67,8 @@ def replay_options(rows: DataFrame, folder: str) -> RunOptions:
     A small table gets fewer shuffle partitions than the session has: adaptive execution cannot
     merge those of a stateful query, and each of them writes its own files in every batch.
     """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(configured, estimated_bytes(rows) // _LEAST_TASK_BYTES + 2)
+    worthwhile = estimated_bytes(rows) // _LEAST_TASK_BYTES + 2
+    partitions = min(shuffle_partitions(rows.sparkSession), worthwhile)
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.openCostInBytes": str(_LEAST_TASK_BYTES),

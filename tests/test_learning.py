@@ -28,8 +28,8 @@ def frame_of(result):
     return pd.DataFrame(result.collect(), columns=result.columns)
 
 
-def engine_row(speed, rpm, gear=1, model_id=1, day=0):
-    return None, at(days=day), 1, speed, rpm, gear, model_id
+def engine_row(speed, rpm):
+    return None, None, 1, speed, rpm, 1, 1
 
 
 def test_points_on_a_line_fit_exactly_and_are_never_anomalies(spark):
@@ -69,16 +69,22 @@ def test_learned_gears_halve_the_errors_of_the_speed_rule(spark, request, tables
 
 
 def test_gears_are_predicted_for_unseen_models_and_not_learned_from_the_last_day(spark):
+    cars = spark.createDataFrame([(1, None, 1, None), (2, None, 9, None)], schemas.CARS)
+
+    def predict(rows):
+        return predict_last_day(spark.createDataFrame(rows, schemas.SENSOR_EVENT), cars)
+
     history = [
-        engine_row(speed, 800 + speed * ratio, gear)
+        (None, at(), 1, speed, 800 + speed * ratio, gear)
         for gear, ratio in [(1, 90), (2, 40)]
         for speed in range(30, 60)
     ]
-    last_day = [engine_row(45, 4850, 6, day=1)] * 500 + [engine_row(44, 2560, 0, 9, day=1)]
-    predicted = predict_last_day(spark.createDataFrame(history + last_day, ENGINE))
+    last_day = [(None, at(days=1), 1, 45, 4850, 6)] * 500 + [(None, at(days=1), 2, 44, 2560, 0)]
+    unusable = [(None, at(days=2), 3, 45, 900, 1), (None, at(days=2), 1, 255, 900, 1)]
+    predicted = predict(history + last_day + unusable)
     assert rows_of(predicted["model_id", "predicted_gear"]) == [(1, 1), (9, 2)]
 
-    untrained = predict_last_day(spark.createDataFrame([engine_row(199, 5000)], ENGINE))
+    untrained = predict([(None, at(), 1, 199, 5000, 1)])
     assert rows_of(untrained["rule_gear", "predicted_gear"]) == [(7, 6)]
 
 
