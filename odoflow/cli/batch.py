@@ -117,9 +117,10 @@ def show_silences(spark: SparkSession, arguments: Namespace) -> None:
 
 def reconcile(spark: SparkSession, arguments: Namespace) -> None:
     """Count the messages that the enriched and alert topics lack or repeat."""
-    topics = (topic.read(spark) for topic in (arguments.source, arguments.enriched, arguments.alerts))
+    topics = (arguments.source, arguments.enriched, arguments.alerts)
+    logs = (topic.read(spark) for topic in topics)
     dimensions = Dimensions.load(spark, arguments.dimensions)
-    _deliver(reconcile_topics(*topics, dimensions, rules_from(arguments)), arguments)
+    _deliver(reconcile_topics(*logs, dimensions, rules_from(arguments)), arguments)
 
 
 def query(spark: SparkSession, arguments: Namespace) -> None:

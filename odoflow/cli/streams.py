@@ -63,7 +63,7 @@ def _source(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _run_options(spark: SparkSession, arguments: Namespace) -> RunOptions:
-    checkpoint = arguments.checkpoint if "checkpoint" in arguments else new_folder(spark, "progress")
+    checkpoint = getattr(arguments, "checkpoint", None) or new_folder(spark, "progress")
     return RunOptions(checkpoint, arguments.follow, arguments.interval)
 
 

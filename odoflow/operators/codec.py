@@ -15,9 +15,11 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_misfit",
 }
 
-# The two ways to write a time as text, and the range of epoch seconds in the years 1 to 9999.
-_ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_UTC_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+# The ways to write a time as text, and the range of epoch seconds in the years 1 to 9999.
+_DATE, _ZONE = r"\d{4}-\d\d-\d\d", r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ZONED_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
+_ZONED_MINUTE = rf"\A{_DATE}T\d\d:\d\d{_ZONE}\z"
+_UTC_TIME = rf"\A{_DATE} \d\d:\d\d:\d\d(?:\.\d{{1,6}})?\z"
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
@@ -89,6 +91,8 @@ def _field_value(field: StructField) -> Column:
         return F.expr(f"""CASE
             WHEN {value} RLIKE r'{_ZONED_TIME}' THEN try_cast({value} AS timestamp)
             WHEN {value} RLIKE r'{_UTC_TIME}' THEN try_cast({value} || 'Z' AS timestamp)
+            WHEN {value} RLIKE r'{_ZONED_MINUTE}'
+                THEN try_cast(left({value}, 16) || ':00' || substr({value}, 17) AS timestamp)
             WHEN schema_of_variant({token}) = 'BIGINT'
                 AND try_cast({token} AS bigint) BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
                 THEN timestamp_seconds(try_cast({token} AS bigint))

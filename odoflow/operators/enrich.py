@@ -46,7 +46,8 @@ def describe_cars(
     """
     how = "left" if keep_unmatched else "inner"
     cars = dimensions.cars.select(*schemas.CARS.names, F.lit(True).alias("_is_known"))
-    described = with_names(lookup(rows, cars, "car_id", how=how, hot_keys=hot_cars), dimensions, how)
+    with_cars = lookup(rows, cars, "car_id", how=how, hot_keys=hot_cars)
+    described = with_names(with_cars, dimensions, how)
 
     columns = [*rows.columns, *schemas.CAR_STATE_COLUMNS, *schemas.CAR_NAME_COLUMNS]
     if not keep_unmatched:

@@ -116,26 +116,32 @@ def trailing_totals(
     quadratic for a busy key. With periods of the frame's length, a frame is the start of its own
     period plus the rest of the one before, and both are running aggregates.
     """
-    own = F.col("_shift") == 0
+    own, offset = F.col("_shift") == 0, micros_between(period_start(time, length), time)
+    # Each point appears in its own period and in the next, there just ahead of any equal offset.
     spread = points.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
         {
             "_period": period_no(time, length) + F.col("_shift"),
-            "_offset": micros_between(period_start(time, length), time),
+            "_position": offset * 2 - F.col("_shift"),
         }
     )
-    period = Window.partitionBy(*keys, "_period").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = period.orderBy("_offset")
-    rest = period.orderBy(F.desc("_offset"), "_shift")
-
-    def parts(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
-        return (
-            aggregate(F.when(own, F.col(name))).over(so_far),
-            aggregate(F.when(~own, F.col(name))).over(rest),
-        )
-
-    def added(recent: Column, older: Column) -> Column:
-        return F.coalesce(recent + older, recent, older)
-
-    totals = {name: added(*parts(F.sum, name)) for name in sums}
-    totals |= {name: F.greatest(*parts(F.max, name)) for name in maxima}
-    return spread.withColumns(totals).where(own).select(points.columns)
+    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+
+    def folds(prefix: str, applies: Column) -> dict[str, Fold]:
+        return {
+            f"{prefix}_{name}": Fold(aggregate, F.when(applies, F.col(name)))
+            for name, aggregate in aggregates.items()
+        }
+
+    running = with_running(
+        spread,
+        [*keys, "_period"],
+        "_position",
+        F.floor(offset / micros(TIME_SLICE / 2)),
+        before=folds("_recent", own),
+        after=folds("_older", ~own),
+    )
+    totals = {}
+    for name in aggregates:
+        parts = (name, f"_recent_{name}", f"_older_{name}")
+        totals[name] = sum(map(F.zeroifnull, parts)) if name in sums else F.greatest(*parts)
+    return running.where(own).withColumns(totals).select(points.columns)

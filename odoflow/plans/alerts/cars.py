@@ -59,7 +59,12 @@ def with_recent_alerts(alerts: DataFrame, length: timedelta = QUARTER_HOUR) -> D
         F.count("*").alias("n_recent"), F.max("speed").alias("recent_maximum_speed")
     )
     recent = trailing_totals(
-        instants, ["car_id"], "event_time", length, sums=["n_recent"], maxima=["recent_maximum_speed"]
+        instants,
+        ["car_id"],
+        "event_time",
+        length,
+        sums=["n_recent"],
+        maxima=["recent_maximum_speed"],
     )
     return lookup(alerts, recent, *instant).select("message_id", *recent.columns)
 

@@ -42,7 +42,9 @@ def rule_outcomes(messages: DataFrame, rules: AlertRules = DEFAULT_RULES) -> Dat
     return counts.withColumn("message_share", F.col("n_messages") / total)
 
 
-def sweep_rules(readings: DataFrame, candidates: Sequence[AlertRules] = CANDIDATE_RULES) -> DataFrame:
+def sweep_rules(
+    readings: DataFrame, candidates: Sequence[AlertRules] = CANDIDATE_RULES
+) -> DataFrame:
     """The alerts and cars that each set of limits would flag, all counted in one scan."""
     counts = {f"n_{index}": rules for index, rules in enumerate(candidates)}
     per_car = (

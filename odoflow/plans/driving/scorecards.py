@@ -20,7 +20,7 @@ _RATE_SLICES = 4096
 def score_drivers(
     readings: DataFrame, cars: DataFrame, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each driver's broken rules and alert rate, ranked from the highest rate; ties share a rank."""
+    """Each driver's broken rules and alert rate, ranked from the highest; ties share a rank."""
     counts = {
         "n_readings": F.count("*"),
         "n_speed": F.count_if(rules.speeding()),

@@ -51,7 +51,7 @@ def _catalogue_findings(catalogue: DataFrame, table: str, cars: DataFrame) -> Da
 
 
 def audit_dimensions(dimensions: Dimensions) -> DataFrame:
-    """One row per finding: cars with missing links, and unused or twice-listed catalogue entries."""
+    """One row per finding: cars with missing links, and unused or repeated catalogue entries."""
     cars = dimensions.cars
     car_problems = {
         "no_driver": F.col("driver_id").isNull(),

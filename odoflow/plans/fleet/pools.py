@@ -28,7 +28,8 @@ def car_pools(assignments: DataFrame) -> DataFrame:
         .agg(F.sum("n_drivers").alias("n_drivers"))
     )
     members = lookup(cars, components, "car_id", how="left", hot_keys=())
-    members = materialize(members.withColumn("component", F.coalesce("component", "car_id")), "pools")
+    component = F.coalesce("component", "car_id")
+    members = materialize(members.withColumn("component", component), "pool-members")
     pools = members.groupBy("component").agg(
         F.min("car_id").alias("pool_id"),
         F.count("*").alias("pool_cars"),

@@ -55,7 +55,11 @@ def fit_lines(cells: DataFrame, *keys: str) -> DataFrame:
         F.sum("yy").alias("yy"),
     )
     centred = sums.withColumns(
-        {"xx": n * F.col("xx") - x * x, "xy": n * F.col("xy") - x * y, "yy": n * F.col("yy") - y * y}
+        {
+            "xx": n * F.col("xx") - x * x,
+            "xy": n * F.col("xy") - x * y,
+            "yy": n * F.col("yy") - y * y,
+        }
     ).withColumn("determinant", product_difference("xx", "yy", "xy", "xy"))
 
     n, x, y, xx, xy = (F.col(name).cast("double") for name in ("n", "x", "y", "xx", "xy"))

@@ -31,7 +31,9 @@ def style_features(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_styles(cars: DataFrame, styles: int = STYLES, starts: int = 4, seed: int = 0) -> DataFrame:
+def cluster_styles(
+    cars: DataFrame, styles: int = STYLES, starts: int = 4, seed: int = 0
+) -> DataFrame:
     """Add a `style` from 1, by k-means on the features scaled to unit variance.
 
     K-means can settle in a poor optimum, so the best of several starts is kept. Styles are

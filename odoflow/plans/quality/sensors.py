@@ -46,9 +46,8 @@ def frozen_runs(readings: DataFrame, minimum_points: int = 5) -> DataFrame:
         SpanRule(["car_id"], same=frozen, measures=sums_of("n_points")),
         keep=(F.col("n_points") >= minimum_points) & (F.col("speed") > 0),
     )
-    return runs.select(
-        "car_id", F.col("start").alias("run_start"), F.col("end").alias("run_end"), "n_points", *frozen
-    )
+    bounds = F.col("start").alias("run_start"), F.col("end").alias("run_end")
+    return runs.select("car_id", *bounds, "n_points", *frozen)
 
 
 def fill_dropouts(readings: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:

@@ -163,5 +163,9 @@ class MergeTable:
         files.make_folder(self.spark, f"{self._staging}/{_STAGED_FOR}{label}")
 
     def _publish(self, label: object) -> None:
-        _replace_partitions(self._read_partitioned(self._staging), self.path, *self.partitions)
+        rows = self._read_partitioned(self._staging)
+        if self.partitions and self.spark.conf.get("spark.sql.adaptive.enabled") == "true":
+            # A few files per partition instead of one from every task; large ones are still split.
+            rows = rows.hint("rebalance", *self.partitions)
+        _replace_partitions(rows, self.path, *self.partitions)
         files.make_folder(self.spark, self._record(label))

@@ -85,8 +85,8 @@ def start_correlation(
     def correlate(batch: DataFrame, batch_no: int) -> None:
         candidates.append(batch, batch_no)
         stored, is_new = candidates.read(), F.col("batch_no") == batch_no
-        days = [row[0] for row in stored.where(is_new).select(F.explode(reach)).distinct().collect()]
-        near = stored.where(F.col("day").isin(days))
+        days = stored.where(is_new).select(F.explode(reach)).distinct().collect()
+        near = stored.where(F.col("day").isin([row[0] for row in days]))
         over_revving, speeding = near.where(rules.over_revving()), near.where(rules.speeding())
         with_new_cause = follow_ups(over_revving.where(is_new), speeding)
         with_old_cause = follow_ups(over_revving.where(~is_new), speeding.where(is_new))

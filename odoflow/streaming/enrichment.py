@@ -43,7 +43,8 @@ def read_hot_cars(spark: SparkSession, data_dir: str) -> list[int]:
     """The `hot_cars` of the archived sensor topic. A fleet that is broadcast needs none."""
     if fits_broadcast(read_table(spark, data_dir, "cars")):
         return []
-    events = decode(read_table(spark, data_dir, "sensor_messages"), schemas.SENSOR_EVENT, ["car_id"])
+    messages = read_table(spark, data_dir, "sensor_messages")
+    events = decode(messages, schemas.SENSOR_EVENT, ["car_id"])
     return hot_values(events.dropna(subset="car_id"), F.col("car_id"))
 
 

@@ -38,9 +38,12 @@ _DELAY_MINUTES = [0, 0, 0, 0, 0, 0, 1, 5, 15, 30, 60, 360, 1440, 3000, -20]
 _SPEEDS = [None, -15, 0, 14, 15, 45, 90, 91, 100, 120, 121, 121, 140, 151, 151, 199, 200, 255]
 _RPMS = [None, -1, 0, 2000, 3000, 5000, 6000, 6001, 7000, 7999, 8000]
 _GEARS = [None, -1, 0, 1, 3, 4, 4, 5, 6, 7]
+# The last two sort differently by code point and by UTF-16 unit.
+_ID_PREFIXES = ["e", "e", "E", "é", "\U0001f697", "\uff45"]
 
 # Deliberately corrupted payloads, made up for the tests.
 _BROKEN = [None, "", " ", "unit reboot", "null", "7", '"text"', "[]", "{", "{'speed': 130}"]
+_STRAY_NAMES = ["speed", "rpm", "car_id", "event_time", "SPEED", r"na\u00efve \"x\""]
 _MISTYPED = ['"87"', "87.5", "3.0", "1e2", "true", "[1]", '{"speed":1}', str(2**31), str(2**70)]
 
 
@@ -81,14 +84,15 @@ def _readings(rng):
     rows = []
     for _ in range(70):
         car = HOT_CAR if rng.random() < 0.4 else rng.choice([None, *CARS])
-        time = at(hours=rng.choice([0, 1, 2, 6, 24, 25, 48, 72, 96]), minutes=-rng.randrange(0, 20, 5))
+        hour = rng.choice([0, 1, 2, 6, 24, 25, 48, 72, 96])
+        time = at(hours=hour, minutes=-rng.randrange(0, 20, 5))
         measures = None
         for _ in range(rng.randrange(1, 25)):
             if measures is None or rng.random() < 0.45:
                 measures = rng.choice(_SPEEDS), rng.choice(_RPMS), rng.choice(_GEARS)
             event_time = time + timedelta(microseconds=rng.choice([0, 0, 0, 0, 1, -1]))
             received_at = time + timedelta(minutes=rng.choice(_DELAY_MINUTES))
-            event_id = rng.choice(["e", "e", "E", "é", "\U0001f697", "\uff45"]) + str(rng.randrange(400))
+            event_id = rng.choice(_ID_PREFIXES) + str(rng.randrange(400))
             if rng.random() < 0.04:
                 event_id = rng.choice([None, "", " "])
             if rng.random() < 0.04:
@@ -133,12 +137,13 @@ def _payload(rng, reading, with_names):
 
     pairs = [pair for pair in tokens.items() if pair[1] != "null" or rng.random() < 0.5]
     if rng.random() < 0.15:
-        name = rng.choice(["speed", "rpm", "car_id", "event_time", "SPEED", "na\\u00efve \\\"x\\\""])
+        name = rng.choice(_STRAY_NAMES)
         pairs.append((name, rng.choice(_MISTYPED[:7] if name == "event_time" else _MISTYPED)))
     rng.shuffle(pairs)
     text = "{" + rng.choice([",", ",\n "]).join(f'"{name}": {token}' for name, token in pairs) + "}"
     if rng.random() < 0.06:
-        return rng.choice([*_BROKEN, text[:-1], text[:25], f"[{text}]", text + " x", text * 2, "{}"])
+        damaged = [text[:-1], text[:25], f"[{text}]", text + " x", text * 2]
+        return rng.choice([*_BROKEN, *damaged, "{}"])
     return text
 
 

@@ -68,12 +68,13 @@ def test_generated_cars_are_consecutive_uniform_and_repeatable(spark):
 
 def test_the_built_dimension_is_as_large_as_the_fleet(spark, fleet):
     size = read_table(spark, fleet, "cars").count()
-    assert rows_of(QUERIES["cars_dimension_build"](spark, fleet)) == rows_of(generate_cars(spark, size))
+    built = QUERIES["cars_dimension_build"](spark, fleet)
+    assert rows_of(built) == rows_of(generate_cars(spark, size))
 
 
 def test_every_car_gets_one_sample_event(spark, awkward):
     events = QUERIES["fleet_sample_publish"](spark, awkward)
-    assert rows_of(events.select("car_id")) == rows_of(read_table(spark, awkward, "cars")[["car_id"]])
+    assert rows_of(events[["car_id"]]) == rows_of(read_table(spark, awkward, "cars")[["car_id"]])
     for event in events.collect():
         assert UUID.fullmatch(event.event_id)
         assert event.event_time.replace(tzinfo=UTC) == SAMPLE_TIME
@@ -95,7 +96,8 @@ def test_merging_a_feed_again_changes_nothing(spark, awkward, tmp_path):
     changes = read_table(spark, awkward, "car_changes")
     is_early = F.col("changed_at") < at(hours=50)
     merge_changes(changes.where(is_early), path)
-    assert_matches_sql(merge_changes(changes.where(~is_early), path), spec_sql("cars_upsert"), awkward)
+    merged = merge_changes(changes.where(~is_early), path)
+    assert_matches_sql(merged, spec_sql("cars_upsert"), awkward)
     assert_matches_sql(merge_changes(changes, path), spec_sql("cars_upsert"), awkward)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from odoflow import schemas
 from odoflow.functions.rules import DEFAULT_RULES
 from odoflow.operators.codec import decode, payload, sensor_payload
+from odoflow.plans.quality.payloads import profile_fields
 from odoflow.sources.tables import read_table
 from tests.support import plan_of, rows_of
 
@@ -74,6 +75,8 @@ def test_time_formats(spark):
         '"2024-01-01 10:00:00.000123"': TEN.replace(microsecond=123),
         '"2024-01-01T10:00:00.5Z"': TEN.replace(microsecond=500_000),
         '"2024-01-01T15:30:00+05:30"': TEN,
+        '"2024-01-01T07:00-0300"': TEN,
+        '"2024-01-01T11:00:00.000000999+01"': TEN,
         "1704103200": TEN,
         "-1": datetime(1969, 12, 31, 23, 59, 59),
         '"1704103200"': None,
@@ -88,6 +91,14 @@ def test_time_formats(spark):
     assert decoded(spark, expected, "event_time") == expected
 
 
+def test_long_payloads_are_read_to_their_end(spark):
+    value = json.dumps({"trace": 'a "quoted": \\ line\n' * 100_000, "speed": 87})
+    messages = spark.createDataFrame([("t", TEN, value)], ["topic", "received_at", "value"])
+    assert decode(messages, schemas.SENSOR_EVENT).first().speed == 87
+    fields = rows_of(profile_fields(messages)["field_name", "json_type"])
+    assert fields == [("speed", "integer"), ("trace", "string")]
+
+
 def test_binary_values_are_read_as_utf8(spark):
     messages = spark.createDataFrame([('{"event_id":"é"}'.encode(),)], "value binary")
     assert decode(messages, schemas.SENSOR_EVENT).first().event_id == "é"

@@ -38,7 +38,8 @@ def test_active_cars(spark, data_dir):
         ) GROUP BY ALL
         """,
     )
-    estimates = {row[:2]: row[2:] for row in rows_of(QUERIES["approx_active_cars"](spark, data_dir))}
+    result = QUERIES["approx_active_cars"](spark, data_dir)
+    estimates = {row[:2]: row[2:] for row in rows_of(result)}
     assert len(estimates) == len(exact)
     for grain, start, n_readings, *cars in exact:
         assert estimates[grain, start][0] == n_readings
@@ -88,7 +89,8 @@ def assert_finds_heavy_cars(found, counts):
 
 
 def test_heavy_cars(spark, data_dir):
-    sql = f"SELECT car_id, count(*) FROM ({spec_sql('alert_events')}) WHERE car_id NOTNULL GROUP BY 1"
+    alerts = spec_sql("alert_events")
+    sql = f"SELECT car_id, count(*) FROM ({alerts}) WHERE car_id IS NOT NULL GROUP BY car_id"
     found = QUERIES["approx_heavy_alert_cars"](spark, data_dir).collect()
     assert_finds_heavy_cars(found, dict(exactly(data_dir, sql)))
 

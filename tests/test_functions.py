@@ -46,7 +46,8 @@ def test_colors_ignore_ascii_case_and_nothing_else(spark):
 def test_periods_are_utc_and_hold_before_1970(spark):
     times = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2025, 3, 9, 0, 15)]
     frame = spark.createDataFrame([(time,) for time in times], "t timestamp")
-    parts = frame.select(period_start("t", QUARTER_HOUR), utc_date("t"), utc_hour("t"), utc_text("t"))
+    quarter_hour = period_start("t", QUARTER_HOUR)
+    parts = frame.select(quarter_hour, utc_date("t"), utc_hour("t"), utc_text("t"))
     assert list(map(tuple, parts.collect())) == [
         (datetime(1969, 12, 31, 23, 45), date(1969, 12, 31), 23, "1969-12-31 23:59:59.999999"),
         (times[1], date(2025, 3, 9), 0, "2025-03-09 00:15:00"),

@@ -57,7 +57,8 @@ def test_learned_gears_halve_the_errors_of_the_speed_rule(spark, request, tables
     data_dir = request.getfixturevalue(tables)
     result = QUERIES["gear_classifier"](spark, data_dir)
     held_out = f"""
-        SELECT model_id, speed, rpm, gear, count(*) AS n_readings, round(speed / 30)::INT AS rule_gear
+        SELECT model_id, speed, rpm, gear, count(*) AS n_readings,
+               round(speed / 30)::INT AS rule_gear
         FROM (FROM ({spec_sql("engine_readings")})
               QUALIFY event_time::DATE = max(event_time::DATE) OVER ())
         GROUP BY ALL
@@ -207,7 +208,8 @@ def test_planted_trips_are_flagged_with_their_likely_cause(spark):
                     rpm += rng.randrange(100)
                 if (car, trip) == (8, 0) and point % 2:
                     rpm = rng.choice([None, 65535])
-                rows.append((None, at(hours=5 * trip, seconds=10 * point - 90), car, speed, rpm, gear))
+                time = at(hours=5 * trip, seconds=10 * point - 90)
+                rows.append((None, time, car, speed, rpm, gear))
     rows += [(None, None, 1, 50, 900, 1), (None, at(), None, 50, 900, 1), *rows[:30]]
 
     readings = spark.createDataFrame(rows, schemas.SENSOR_EVENT)

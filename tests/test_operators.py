@@ -43,7 +43,8 @@ def points():
 @pytest.fixture(scope="module")
 def one_busy_key(spark):
     time = F.timestamp_seconds(F.col("id") * 10).alias("time")
-    return spark.range(0, 40_000, 1, 16).select(F.lit(1).alias("key"), time, F.lit(1).alias("value"))
+    rows = spark.range(0, 40_000, 1, 16)
+    return rows.select(F.lit(1).alias("key"), time, F.lit(1).alias("value"))
 
 
 def largest_partition_share(frame):
@@ -55,7 +56,8 @@ def largest_partition_share(frame):
 def test_salted_lookup_equals_a_plain_join(spark, how):
     keys = [1] * 60 + [None] * 40 + [9] * 40 + [2, 2, 3, 4]
     facts = spark.createDataFrame([(key, "x") for key in keys], "key long, fact string")
-    dimension = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, d string")
+    entries = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    dimension = spark.createDataFrame(entries, "key int, name string")
     with session_settings(spark, NO_BROADCASTS):
         joined = lookup(facts, dimension, "key", how=how)
         assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
@@ -90,7 +92,8 @@ def test_time_series_operators_spread_a_single_key(spark, one_busy_key):
 
 def test_consecutive_pairs(spark, points):
     within = timedelta(seconds=15)
-    pairs = consecutive_pairs(spark.createDataFrame(points, POINTS), ["key"], "time", within, "value")
+    frame = spark.createDataFrame(points, POINTS)
+    pairs = consecutive_pairs(frame, ["key"], "time", within, "value")
     expected = [
         (*point, *before[1:])
         for before, point in zip(points, points[1:])

@@ -9,7 +9,15 @@ from odoflow import schemas
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.topics import FolderTopic
 from odoflow.specs import spec_sql
-from odoflow.streaming import brands, bursts, correlation, counters, landing, notifications, presence
+from odoflow.streaming import (
+    brands,
+    bursts,
+    correlation,
+    counters,
+    landing,
+    notifications,
+    presence,
+)
 from odoflow.streaming.alerting import start_alert_detection
 from odoflow.streaming.enrichment import start_enrichment
 from odoflow.streaming.forwarding import read_published
@@ -145,5 +153,6 @@ def test_rpm_quantiles_count_every_message_once(spark, awkward, tmp_path):
     job = partial(brands.start_rpm_quantiles, path=path)
     run_with_mishaps(spark, tmp_path, awkward, "enriched_messages", job)
     events = connect(awkward).sql(spec_sql("enriched_events"))
-    counted = sum(row.n_messages for row in brands.rpm_quantiles_table(spark, path).read().collect())
+    groups = brands.rpm_quantiles_table(spark, path).read().collect()
+    counted = sum(group.n_messages for group in groups)
     assert counted == len(events.filter("event_time IS NOT NULL AND rpm IS NOT NULL"))

@@ -18,7 +18,8 @@ COUNTS = "part int, key string, n bigint"
 
 @pytest.fixture
 def counts(spark, tmp_path):
-    return MergeTable(spark, str(tmp_path / "counts"), COUNTS, ["part", "key"], {"p": F.col("part")})
+    partitions = {"p": F.col("part")}
+    return MergeTable(spark, str(tmp_path / "counts"), COUNTS, ["part", "key"], partitions)
 
 
 def add(table, label, *rows):
