@@ -1,4 +1,5 @@
 import os
+import sys
 import time
 
 import pytest
@@ -7,6 +8,18 @@ from pyspark.sql import SparkSession
 from tests import awkward_fleet
 from tests.support import write_tables
 
+# With tiny tables the time goes into compiling, allocating and Hadoop's calls to `chmod`.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m"
+        + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,9 +29,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("odoflow-tests")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_ON_SMALL_DATA)
         .config("spark.sql.shuffle.partitions", "8")
         # Not UTC, and not a whole number of hours from it: no result may depend on this.
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -3,7 +3,7 @@
 import pytest
 
 from odoflow.catalog import QUERIES
-from odoflow.session import session_settings
+from odoflow.session import session_settings, side_by_side
 from odoflow.specs import has_spec, spec_sql
 from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of
 
@@ -12,13 +12,14 @@ OPEN_ENDED = [name for name in QUERIES if not has_spec(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["fleet", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, spec_sql(name), data_dir)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+def test_query_matches_its_sql(spark, fleet, awkward, empty, name):
+    def check(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, spec_sql(name), data_dir)
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan_of(result)
+
+    side_by_side(spark, check, [fleet, awkward, empty])
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
