@@ -8,8 +8,11 @@ from math import isqrt, sqrt
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from odoflow.functions.exact import WHOLE
 from odoflow.operators.enrich import with_model
+from odoflow.sources.scratch import materialize
 from odoflow.sources.tables import read_table
 
 # The clipping helper travels with the tasks, so executors need no copy of the package.
@@ -17,48 +20,67 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEVIATIONS = 3
 
+# Rpm values fall into zones of 2^16. Zone 0 holds everything that a 16-bit sensor can report.
+_ZONE_BITS = 16
 _LIMITS_SCHEMA = (
     "model_id bigint, n_readings bigint, n_kept bigint, n_rounds int,"
-    " mean_rpm double, rpm_limit double"
+    " mean_rpm double, rpm_limit double, zone_to_open string"
 )
 
 
 def clipped_rpm_limits(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """Drop each model's rpm values beyond three deviations until none is left; report the rest.
 
-    The readings are scanned once, into a histogram. Clipping then works on one row per distinct
-    rpm value, at most 65,536 for a 16-bit sensor, however many readings a model has.
+    The readings are scanned once, into a histogram, and each model is clipped on a summary of it
+    that stays small for any values: one cell per value in zone 0, and one per zone elsewhere. In
+    the rare case that a limit falls inside such a zone, it is opened up and the clipping redone.
     """
     values = with_model(readings.dropna(subset="rpm"), cars).dropna(subset="model_id")
-    histogram = values.groupBy("model_id", "rpm").count()
-    return histogram.groupBy("model_id").applyInPandas(_clip, _LIMITS_SCHEMA)
+    histogram = materialize(values.groupBy("model_id", "rpm").count(), "rpm-histogram")
+    open_zones = []
+    while True:
+        by_model = _cells(histogram, open_zones).groupBy("model_id")
+        limits = materialize(by_model.applyInPandas(_clip, _LIMITS_SCHEMA), "limits")
+        wanted = limits.select("zone_to_open").dropna().collect()
+        if not wanted:
+            return limits.drop("zone_to_open")
+        open_zones += [row.zone_to_open for row in wanted]
+
 
+def _cells(histogram: DataFrame, open_zones: list[str]) -> DataFrame:
+    rpm, count, zone = F.col("rpm"), F.col("count").cast(WHOLE), F.shiftright("rpm", _ZONE_BITS)
+    is_open = (zone == 0) | F.concat_ws(":", "model_id", zone).isin(open_zones)
+    cell = zone.alias("zone"), F.when(is_open, rpm).alias("value")
+    return histogram.groupBy("model_id", *cell).agg(
+        F.min(rpm).alias("least"),
+        F.max(rpm).alias("greatest"),
+        F.sum(count).alias("n"),
+        F.sum(count * rpm).alias("total"),
+        F.sum(count * rpm * rpm).alias("squares"),
+    )
 
-def _clip(histogram: pd.DataFrame) -> pd.DataFrame:
+
+def _clip(cells: pd.DataFrame) -> pd.DataFrame:
     """Clip in whole numbers of any size, so that a value exactly on the limit always stays."""
-    histogram = histogram.sort_values("rpm")
-    values, counts = histogram["rpm"].tolist(), histogram["count"].tolist()
-    moments = [
-        [0, *accumulate(count * value**power for value, count in zip(values, counts))]
-        for power in range(3)
-    ]
-
-    low, high, passes = 0, len(values), 0
+    cells, model_id = cells.sort_values("least"), cells["model_id"].iloc[0]
+    least, greatest = cells["least"].tolist(), cells["greatest"].tolist()
+    moments = [[0, *accumulate(map(int, cells[name]))] for name in ("n", "total", "squares")]
+
+    start, stop, passes = 0, len(cells), 0
     while True:
-        n, total, squares = (moment[high] - moment[low] for moment in moments)
+        n, total, squares = (moment[stop] - moment[start] for moment in moments)
         spread = n * squares - total**2
         reach = isqrt(DEVIATIONS**2 * spread)
-        kept = (
-            bisect_left(values, -((reach - total) // n), low, high),
-            bisect_right(values, (total + reach) // n, low, high),
-        )
-        if kept == (low, high):
+        low, high = -((reach - total) // n), (total + reach) // n
+        kept = bisect_left(greatest, low, start, stop), bisect_right(least, high, start, stop)
+        split = [end for end in (least[kept[0]], greatest[kept[1] - 1]) if not low <= end <= high]
+        if split or kept == (start, stop):
             break
-        (low, high), passes = kept, passes + 1
+        (start, stop), passes = kept, passes + 1
 
-    mean = total / n
-    limit = mean + DEVIATIONS * sqrt(spread) / n
-    return pd.DataFrame([(histogram["model_id"].iloc[0], sum(counts), n, passes, mean, limit)])
+    limit = (total + DEVIATIONS * sqrt(spread)) / n
+    zone_to_open = f"{model_id}:{split[0] >> _ZONE_BITS}" if split else None
+    return pd.DataFrame([(model_id, moments[0][-1], n, passes, total / n, limit, zone_to_open)])
 
 
 def rpm_limits_clipped(spark: SparkSession, data_dir: str) -> DataFrame:

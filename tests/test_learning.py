@@ -52,6 +52,17 @@ def test_a_value_exactly_three_deviations_out_is_kept(spark):
     assert [row[:4] for row in limits] == [(1, 10, 10, 0), (2, 11, 10, 1), (3, 3, 3, 0)]
 
 
+def test_clipping_is_exact_for_values_far_beyond_a_sensor(spark):
+    values = (np.random.default_rng(4).standard_t(3, 2000) * 200_000).astype(int)
+    readings = spark.createDataFrame([(1, int(rpm)) for rpm in values], "car_id long, rpm int")
+    cars = spark.createDataFrame([(1, -5)], "car_id long, model_id long")
+    passes = 0
+    while (beyond := abs(values - values.mean()) > 3 * values.std()).any():
+        values, passes = values[~beyond], passes + 1
+    expected = -5, 2000, len(values), passes, values.mean(), values.mean() + 3 * values.std()
+    assert_same_rows(clipped_rpm_limits(readings, cars).collect(), [expected])
+
+
 @pytest.mark.parametrize("tables", ["fleet", "large_fleet"])
 def test_learned_gears_halve_the_errors_of_the_speed_rule(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
