@@ -21,7 +21,11 @@ from odoflow.plans.alerts.rules import (
 from odoflow.plans.alerts.sampling import alert_review_sample
 from odoflow.plans.driving.activity import approx_active_cars, car_days_incremental
 from odoflow.plans.driving.manoeuvres import gear_shift_counts, harsh_speed_changes
-from odoflow.plans.driving.scorecards import driver_scorecard, speed_percentiles
+from odoflow.plans.driving.scorecards import (
+    driver_scorecard,
+    driver_scorecard_as_of,
+    speed_percentiles,
+)
 from odoflow.plans.driving.trips import car_trips, fleet_peak_usage, speeding_episodes
 from odoflow.plans.enrichment.backfill import enrich_as_of, enrich_backfill, enrich_keep_unmatched
 from odoflow.plans.enrichment.unmatched import enrich_drop_report, retry_unmatched_readings
@@ -93,6 +97,7 @@ QUERIES = {
         harsh_speed_changes,
         gear_shift_counts,
         driver_scorecard,
+        driver_scorecard_as_of,
         speed_percentiles,
         car_trips,
         speeding_episodes,

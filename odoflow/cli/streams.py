@@ -83,6 +83,7 @@ def _job_parameters(spark: SparkSession, arguments: Namespace) -> dict:
 
 
 def run_job(spark: SparkSession, arguments: Namespace) -> None:
+    """Run one of the `JOBS`, reloading its dimensions whenever it has to be restarted."""
     start_job, _ = JOBS[arguments.command]
 
     def start() -> StreamingQuery:

@@ -23,7 +23,7 @@ def maxima() -> list[Column]:
     return [F.max(measure).alias(name) for measure, name in zip(PEAK_MEASURES, MAXIMUM_COLUMNS)]
 
 
-def counters() -> list[Column]:
+def alert_counters() -> list[Column]:
     """All counters of a group of alerts."""
     counts = [F.count("*"), *(F.count_if(has_color(color)) for color in COUNTED_COLORS)]
     return [count.alias(name) for count, name in zip(counts, COUNT_COLUMNS)] + maxima()

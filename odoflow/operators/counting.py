@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoflow import schemas
-from odoflow.functions.counters import COUNT_COLUMNS, MAXIMUM_COLUMNS, counters
+from odoflow.functions.counters import COUNT_COLUMNS, MAXIMUM_COLUMNS, alert_counters
 from odoflow.functions.times import QUARTER_HOUR, interval_text, period_start
 from odoflow.operators.codec import decode
 
@@ -40,7 +40,7 @@ def window_counters(
     window = F.window("event_time", interval_text(length), interval_text(slide or length))
     return (
         alerts.groupBy(window)
-        .agg(*counters())
+        .agg(*alert_counters())
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),

@@ -15,6 +15,7 @@ HotCars = Sequence[int] | None
 
 
 def with_expected_gear(events: DataFrame) -> DataFrame:
+    """Add `expected_gear`, which the gear rule compares with the gear in use."""
     return events.withColumn("expected_gear", expected_gear())
 
 

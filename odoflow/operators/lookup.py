@@ -53,6 +53,7 @@ def lookup(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within `BROADCAST_SETTING`. Rows of unknown size are not."""
     limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     return estimated_bytes(rows) <= int(limit)
 

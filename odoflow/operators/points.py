@@ -25,7 +25,8 @@ def greatest_points(readings: DataFrame, major: str, minor: str) -> DataFrame:
 
     The pair is packed into a bigint: Spark aggregates that by hashing, but a struct by sorting.
     """
-    packed = F.shiftleft(F.col(major).cast("long"), 32) + (F.col(minor).cast("long") + 2**31)
+    unsigned_minor = F.col(minor).cast("long") + 2**31
+    packed = F.shiftleft(F.col(major).cast("long"), 32).bitwiseOR(unsigned_minor)
     return (
         placed_readings(readings)
         .where(F.col(major).isNotNull() & F.col(minor).isNotNull())

@@ -1,6 +1,6 @@
 """Alert counters in batch: backfills, roll-ups and spikes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from odoflow.functions.counters import COUNTER_INPUTS, combined_counters, maxima_of, sums_of
@@ -83,11 +83,11 @@ def break_down(alerts: DataFrame) -> DataFrame:
         )
         for level, kept in CUBE_LEVELS.items()
     )
-    totals = [*sums_of("num_of_rows"), *maxima_of("maximum_speed")]
+    n_cars = F.count_distinct("car_id").alias("n_cars")
     return (
         per_car.select(F.inline(F.array(*groups)), "car_id", "num_of_rows", "maximum_speed")
         .groupBy("grouping_level", *CAR_NAME_COLUMNS)
-        .agg(totals[0], F.count_distinct("car_id").alias("n_cars"), totals[1])
+        .agg(*sums_of("num_of_rows"), n_cars, *maxima_of("maximum_speed"))
     )
 
 
@@ -99,7 +99,7 @@ def flag_spikes(alerts: DataFrame) -> DataFrame:
     counts = materialize(alerts_per_window(alerts), "alert-counts")
     reach = QUARTER_HOUR * BASELINE_WINDOWS
 
-    def recent_alerts(window):
+    def recent_alerts(window: WindowSpec) -> dict[str, Column]:
         earlier = window.orderBy(period_no("window_start", QUARTER_HOUR))
         return {"recent": F.sum("num_of_rows").over(earlier.rangeBetween(-BASELINE_WINDOWS, -1))}
 

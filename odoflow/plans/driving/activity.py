@@ -20,6 +20,7 @@ _SKETCH_BITS = 14
 
 
 def car_days_table(spark: SparkSession, path: str) -> MergeTable:
+    """The table that `load_car_days` keeps, with speed as a total so that increments add up."""
     schema = (
         "car_id bigint, event_date date, n_readings bigint, n_alerts bigint, n_speeds bigint,"
         " speed_total bigint, maximum_speed int, maximum_rpm int, last_load date"

@@ -1,10 +1,2 @@
-SELECT driver_id, count(DISTINCT car_id) AS n_cars, count(*) AS n_readings,
-       count(*) FILTER (speed_rule) AS n_speed,
-       count(*) FILTER (rpm_rule) AS n_rpm,
-       count(*) FILTER (gear_rule) AS n_gear,
-       count(*) FILTER (is_alert) AS n_alerts,
-       n_alerts / n_readings AS alert_rate,
-       rank() OVER (ORDER BY alert_rate DESC) AS fleet_rank
-FROM {{utc_readings}} JOIN cars USING (car_id)
-WHERE driver_id IS NOT NULL
-GROUP BY driver_id
+WITH driven AS (SELECT * FROM {{utc_readings}} JOIN cars USING (car_id))
+SELECT * FROM {{driver_ranks}}

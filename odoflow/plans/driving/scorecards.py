@@ -10,6 +10,7 @@ from odoflow.operators.enrich import with_expected_gear, with_model
 from odoflow.operators.lookup import lookup
 from odoflow.operators.points import placed_readings
 from odoflow.operators.windows import Fold, with_running
+from odoflow.plans.enrichment.backfill import enrich_as_of
 from odoflow.sources.scratch import materialize
 from odoflow.sources.tables import read_table
 
@@ -17,23 +18,32 @@ SPEED_PERCENTS = (50, 85, 99)
 _RATE_SLICES = 4096
 
 
-def score_drivers(
-    readings: DataFrame, cars: DataFrame, rules: AlertRules = DEFAULT_RULES
+def count_broken_rules(
+    readings: DataFrame, *keys: str, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each driver's broken rules and alert rate, ranked from the highest; ties share a rank."""
-    counts = {
-        "n_readings": F.count("*"),
-        "n_speed": F.count_if(rules.speeding()),
-        "n_rpm": F.count_if(rules.over_revving()),
-        "n_gear": F.count_if(rules.wrong_gear()),
-        "n_alerts": F.count_if(rules.is_alert()),
-    }
-    per_car = with_expected_gear(readings).groupBy("car_id")
-    per_car = per_car.agg(*(count.alias(name) for name, count in counts.items()))
+    """Per key, the readings, those that break each rule, and those that break any."""
+    return (
+        with_expected_gear(readings)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(rules.speeding()).alias("n_speed"),
+            F.count_if(rules.over_revving()).alias("n_rpm"),
+            F.count_if(rules.wrong_gear()).alias("n_gear"),
+            F.count_if(rules.is_alert()).alias("n_alerts"),
+        )
+    )
+
+
+def rank_drivers(counts: DataFrame) -> DataFrame:
+    """Totals and alert rate per driver, ranked from the highest rate; ties share a rank.
+
+    `counts` has the `count_broken_rules` of each `driver_id` and `car_id`.
+    """
     scores = (
-        lookup(per_car, cars.select("car_id", "driver_id").dropna(), "car_id", hot_keys=())
+        counts.dropna(subset="driver_id")
         .groupBy("driver_id")
-        .agg(F.count("*").alias("n_cars"), *sums_of(*counts))
+        .agg(F.count("*").alias("n_cars"), *sums_of(*counts.drop("driver_id", "car_id").columns))
         .withColumn("alert_rate", F.col("n_alerts") / F.col("n_readings"))
     )
     scores = materialize(scores, "scores")
@@ -80,8 +90,14 @@ def hourly_speeds(
 
 def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All drivers, ranked by the share of their readings that raise an alert."""
-    readings = read_table(spark, data_dir, "sensor_readings")
-    return score_drivers(readings, read_table(spark, data_dir, "cars"))
+    per_car = count_broken_rules(read_table(spark, data_dir, "sensor_readings"), "car_id")
+    drivers = read_table(spark, data_dir, "cars").select("car_id", "driver_id")
+    return rank_drivers(lookup(per_car, drivers, "car_id", hot_keys=()))
+
+
+def driver_scorecard_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranking, charging each reading to whoever had the car at that moment."""
+    return rank_drivers(count_broken_rules(enrich_as_of(spark, data_dir), "driver_id", "car_id"))
 
 
 def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

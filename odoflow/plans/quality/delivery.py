@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoflow.functions.times import (
@@ -82,7 +82,7 @@ def sweep_lateness(
         ),
     )
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("window_no").isNotNull(), F.col(name))))
 
     results = (

@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -33,3 +33,14 @@ def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
+def is_read_by(rows: DataFrame, path: str) -> bool:
+    """Whether any input file of the rows lies at or under the path."""
+    spark = rows.sparkSession
+    file_system, location = locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    target = f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}/"
+    # Joined in the JVM, because fetching a long list from it costs a call for every file.
+    inputs = spark._jvm.org.apache.hadoop.util.StringUtils.join("/\n", rows._jdf.inputFiles())
+    return target in f"{inputs}/"

@@ -63,6 +63,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store the rows in place of whatever the path held, and read them back."""
+    if files.is_read_by(rows, path):
+        raise WriteFailed(f"{path} would be cleared before the rows are read from it")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     try:
         writer.parquet(path, partitionBy=list(partition_by))

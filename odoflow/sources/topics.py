@@ -26,6 +26,8 @@ _MAX_WRITE_TASKS = 2**22
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the beginning unless saved progress says otherwise."""
 

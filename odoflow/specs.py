@@ -15,6 +15,7 @@ def _spec_files() -> dict[str, Path]:
 
 
 def has_spec(name: str) -> bool:
+    """Whether SQL states the result; it does not for draws, estimates and fitted models."""
     return name in _spec_files()
 
 

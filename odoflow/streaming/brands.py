@@ -25,6 +25,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def alert_rates_table(spark: SparkSession, path: str) -> MergeTable:
+    """The table that `start_alert_rates` keeps at a path."""
     schema = (
         "window_start timestamp, brand_name string, n_events bigint, n_alerts bigint,"
         " alert_rate double"
@@ -67,6 +68,7 @@ def start_alert_rates(
 
 
 def rpm_quantiles_table(spark: SparkSession, path: str) -> MergeTable:
+    """The table that `start_rpm_quantiles` keeps at a path."""
     quantiles = ", ".join(f"{name} int" for name in RPM_QUANTILES)
     schema = f"brand_name string, event_date date, n_messages bigint, {quantiles}"
     days = {"day": F.col("event_date")}

@@ -70,7 +70,8 @@ def start_fused_counters(
 ) -> StreamingQuery:
     """Emit the chain's counters straight from the sensor topic, without the topics in between.
 
-    Where nobody else reads those, this parses each message once instead of three times.
+    Where nobody else reads those, this parses each message once instead of three times. Like the
+    counter job, it recounts from the beginning of the topic when it is started again.
     """
     events = decode(messages, schemas.SENSOR_EVENT, ["event_time", "car_id", *MEASURES])
     return emit_board(count_alerts(events, dimensions.snapshot(), rules, hot_cars), options, emit)

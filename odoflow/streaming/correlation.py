@@ -51,6 +51,7 @@ def follow_ups(over_revving: DataFrame, speeding: DataFrame) -> DataFrame:
 
 
 def pairs_table(spark: SparkSession, path: str) -> AppendTable:
+    """The pairs that `start_correlation` writes at a path."""
     schema = (
         "rpm_message_id bigint, speed_message_id bigint, car_id bigint,"
         " rpm_time timestamp, speed_time timestamp, rpm int, speed int"

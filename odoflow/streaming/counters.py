@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odoflow import schemas
-from odoflow.functions.counters import COUNTER_INPUTS, combined_counters, maxima
-from odoflow.functions.times import MINUTE, QUARTER_HOUR, interval_text, period_start, utc_date
+from odoflow.functions.counters import COUNTER_INPUTS, alert_counters, combined_counters, maxima
+from odoflow.functions.times import (
+    MINUTE,
+    QUARTER_HOUR,
+    interval_text,
+    period_start,
+    shifted,
+    utc_date,
+)
 from odoflow.operators.codec import decode
 from odoflow.operators.counting import COUNTERS_SCHEMA, timed_alerts, window_counters
 from odoflow.operators.dedup import first_deliveries
@@ -66,8 +73,21 @@ def read_counters(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _counters_until_closed(messages: DataFrame, lateness: timedelta) -> DataFrame:
-    alerts = timed_alerts(messages, *COUNTER_INPUTS).select(*COUNTER_INPUTS)
-    return window_counters(alerts.withWatermark("event_time", interval_text(lateness)))
+    # The watermark starts at 1970. Earlier alerts wait there, so as not to be late at once.
+    clock = F.greatest("event_time", F.timestamp_seconds(F.lit(0)))
+    window_start = period_start("event_time", QUARTER_HOUR)
+    return (
+        timed_alerts(messages, *COUNTER_INPUTS)
+        .select(*COUNTER_INPUTS, clock.alias("clock"))
+        .withWatermark("clock", interval_text(lateness))
+        .groupBy(
+            F.window("clock", interval_text(QUARTER_HOUR)),
+            window_start.alias("window_start"),
+            shifted(window_start, QUARTER_HOUR).alias("window_end"),
+        )
+        .agg(*alert_counters())
+        .drop("window")
+    )
 
 
 def start_closed_counters(
@@ -83,6 +103,7 @@ def start_closed_counters(
 
 
 def changelog_table(spark: SparkSession, path: str) -> AppendTable:
+    """The log that `start_counter_changelog` writes at a path."""
     return AppendTable(spark, path, COUNTERS_SCHEMA)
 
 
@@ -97,6 +118,7 @@ def start_counter_changelog(
 
 
 def color_counters_table(spark: SparkSession, path: str) -> MergeTable:
+    """The table that `start_color_counters` keeps at a path."""
     schema = (
         "window_start timestamp, color string, num_of_rows bigint,"
         " maximum_speed int, maximum_gear int, maximum_rpm int"
@@ -122,6 +144,7 @@ def start_color_counters(messages: DataFrame, options: RunOptions, *, path: str)
 
 
 def distinct_counters_table(spark: SparkSession, path: str) -> MergeTable:
+    """The table that `start_distinct_counters` keeps at a path."""
     days = {"day": utc_date("window_start")}
     return MergeTable(spark, path, COUNTERS_SCHEMA, ["window_start", "window_end"], days)
 

@@ -37,6 +37,7 @@ def validate(messages: DataFrame) -> DataFrame:
 
 
 def landed_table(spark: SparkSession, path: str) -> AppendTable:
+    """The accepted messages that `start_validation` writes at a path."""
     schema = (
         f"message_id bigint, received_at timestamp, {schemas.SENSOR_EVENT.toDDL()}, event_date date"
     )
@@ -44,6 +45,7 @@ def landed_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
+    """The rejected messages that `start_validation` writes at a path."""
     schema = "message_id bigint, reason string, bad_field string, value string"
     return AppendTable(spark, f"{path}/quarantine", schema)
 

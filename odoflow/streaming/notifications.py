@@ -21,6 +21,7 @@ COOLDOWN = timedelta(minutes=15)
 
 
 def notifications_table(spark: SparkSession, path: str) -> AppendTable:
+    """The notifications that `start_cooldown` writes at a path."""
     schema = "message_id bigint, car_id bigint, received_at timestamp, n_suppressed bigint"
     return AppendTable(spark, f"{path}/notifications", schema)
 

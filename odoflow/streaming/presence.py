@@ -19,6 +19,7 @@ from odoflow.streaming.runtime import RunOptions, start
 
 
 def latest_state_table(spark: SparkSession, path: str) -> MergeTable:
+    """The table that `start_latest_state` keeps at a path."""
     schema = (
         "car_id bigint, message_id bigint, event_time timestamp, speed int, rpm int, gear int,"
         " n_messages bigint"
@@ -42,6 +43,7 @@ def start_latest_state(messages: DataFrame, options: RunOptions, *, path: str) -
 
 
 def sightings_table(spark: SparkSession, path: str) -> MergeTable:
+    """The table that `start_sightings` keeps at a path."""
     schema = "car_id bigint, event_date date, first_seen timestamp, last_seen timestamp"
     return MergeTable(spark, path, schema, ["car_id", "event_date"], {"day": F.col("event_date")})
 

@@ -54,7 +54,8 @@ def equal_sizes(messages: DataFrame, count: int) -> Batches:
     order = ["received_at", "message_id"]
     numbered = number_rows(messages.select(order), order, "i")
     total = messages.count()
-    first_rows = [-(-batch * total // count) for batch in range(1, count)]
+    first_rows = [(batch * total + count - 1) // count for batch in range(1, count)]
+    # Only the first message of each batch is looked up, so the payloads are never sorted.
     position = F.array(F.unix_micros("received_at"), "message_id")
     starts = dict(numbered.where(F.col("i").isin(first_rows)).select("i", position).collect())
     passed = (position >= F.lit(starts[i]).cast("array<long>") for i in first_rows if i in starts)

@@ -7,12 +7,13 @@ keys repeat, and one car holds a large share of everything.
 
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import product
 
 from tests.support import at
 
 HOT_CAR = 1
-CARS = [HOT_CAR, *range(2, 13), 2**40]
+CARS = [HOT_CAR, *range(2, 13), 2**63 - 1]
 
 MODELS = [
     (1, "Arvo", "041"),
@@ -100,11 +101,20 @@ def _readings(rng):
             rows.append((event_id, event_time, car, *measures, received_at))
             time += timedelta(seconds=rng.choice(_GAP_SECONDS))
     conflicts = [(*row[:3], rng.choice(_SPEEDS), None, *row[5:]) for row in rng.sample(rows, 30)]
-    rows += conflicts + rng.sample(rows, 40)
+    rows += conflicts + rng.sample(rows, 40) + _extremes()
     rng.shuffle(rows)
     return rows
 
 
+def _extremes():
+    """Readings at the limits of their types, from a clock that is set before 1970."""
+    limits = product([-(2**31), 2**31 - 1], repeat=3)
+    return [
+        (None, datetime(1969, 12, 31, 23, 59, second), CARS[-1], *measures, at(hours=-1))
+        for second, measures in enumerate(limits)
+    ]
+
+
 def _engine_runs(rng):
     """Readings near a line of rpm against speed, with strays and fault codes among them."""
     pairs = [(speed, 800 + 40 * speed + rng.randrange(50)) for speed in range(30, 90)]

@@ -19,7 +19,7 @@ from odoflow.plans.publishing.sensor_topic import SAMPLE_TIME, sample_events
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.tables import SchemaViolation, WriteFailed, read_table, replace_table
 from odoflow.specs import spec_sql
-from tests.support import assert_matches_sql, at, plan_of, rows_of
+from tests.support import assert_matches_sql, at, plan_of, rows_of, write_tables
 
 UUID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 
@@ -46,6 +46,19 @@ def test_a_load_replaces_the_dimension_and_can_show_it(spark, tmp_path, capsys):
     assert len(re.findall(r"^\|10000\d\d", capsys.readouterr().out, re.MULTILINE)) == 20
 
 
+def test_a_dimension_is_not_lost_by_loading_it_onto_itself(spark, tmp_path):
+    stored = store_dimension(generate_cars(spark, 5), tmp_path / "the fleet", "cars")
+    with pytest.raises(WriteFailed):
+        store_dimension(stored, tmp_path / "the fleet", "cars")
+    assert read_table(spark, tmp_path / "the fleet", "cars").count() == 5
+    assert replace_table(stored, str(tmp_path / "the fleet" / "car")).count() == 5
+
+    single_files = write_tables(tmp_path / "files", cars=[(1, 2, 3, 4)])
+    with pytest.raises(WriteFailed):
+        Dimensions.load(spark, single_files).store(single_files)
+    assert read_table(spark, single_files, "cars").count() == 1
+
+
 def test_a_failed_write_is_reported(spark, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(WriteFailed, match="file/cars"):

@@ -63,6 +63,14 @@ def test_a_window_closes_once_and_is_forgotten(spark, tmp_path, output):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_times_before_1970_count_until_their_window_closes(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path, partial(counters.start_closed_counters, path=output))
+    feed.send(message(1, event_time=-1), message(2, event_time=0), alert(3))
+    feed.send(message(4, event_time=-1))
+    closed = counters.read_counters(spark, output).collect()
+    assert [(row.window_start.year, row.num_of_rows) for row in closed] == [(1969, 1), (1970, 1)]
+
+
 def test_the_changelog_keeps_its_numbers_when_batches_are_empty(spark, tmp_path):
     data_dir = write_tables(tmp_path, alert_messages=[alert(1), alert(2), alert(40)])
     changelog = QUERIES["stream_counter_changelog"](spark, data_dir)
