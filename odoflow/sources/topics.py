@@ -158,13 +158,16 @@ class KafkaTopic:
 def open_topic(address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name` or at a folder's path or URI.
 
-    Either form may end in `?option=value&...`.
+    Either form may end in `?option=value&...`. The option `channel` selects one channel.
     """
     location, _, query = address.partition("?")
     options = dict(parse_qsl(query))
+    channel = options.pop("channel", None)
     parts = urlsplit(location)
     if parts.scheme != "kafka":
-        return FolderTopic(location, options)
-    if not parts.netloc or not parts.path.strip("/"):
+        topic = FolderTopic(location, options)
+    elif parts.netloc and parts.path.strip("/"):
+        topic = KafkaTopic(parts.netloc, parts.path.strip("/"), options)
+    else:
         raise ValueError(f"expected kafka://host:port/topic, not {location}")
-    return KafkaTopic(parts.netloc, parts.path.strip("/"), options)
+    return topic.channel(channel) if channel else topic

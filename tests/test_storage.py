@@ -9,7 +9,7 @@ from odoflow.functions.counters import sums_of
 from odoflow.sources import incremental
 from odoflow.sources.incremental import AppendTable, MergeTable
 from odoflow.sources.scratch import materialize, shared_folder, temporary_folder
-from odoflow.sources.tables import WriteFailed
+from odoflow.sources.tables import WriteFailed, read_table
 from odoflow.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.support import at, rows_of
 
@@ -70,6 +70,12 @@ def test_an_appended_batch_replaces_itself(spark, tmp_path):
     assert rows_of(table.read()) == [(0, 5, "a", 1), (1, 5, "a", 1)]
 
 
+def test_dimensions_stored_with_32_bit_ids_can_be_read(spark, tmp_path):
+    narrow = ", ".join(f"{name} int" for name in schemas.CARS.names)
+    spark.createDataFrame([(1, 2, 3, None)], narrow).write.parquet(str(tmp_path / "cars"))
+    assert rows_of(read_table(spark, tmp_path, "cars")) == [(1, 2, 3, None)]
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     kept = materialize(spark.range(3), "numbers")
@@ -109,6 +115,8 @@ def test_topic_addresses():
         "maxOffsetsPerTrigger": "10",
     }
     assert open_topic("hdfs://a/topics/alerts") == FolderTopic("hdfs://a/topics/alerts")
+    assert open_topic("/alerts?channel=rpm") == FolderTopic("/alerts").channel("rpm")
+    assert open_topic("kafka://a:9092/alerts?channel=rpm") == KafkaTopic("a:9092", "alerts-rpm")
     with pytest.raises(ValueError):
         open_topic("kafka://a:9092")
 
