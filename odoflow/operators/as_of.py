@@ -65,4 +65,4 @@ def _carry_states_forward(
         .where(F.col("_state").isNull() & F.col("_in_force").isNotNull())
         .select(key, time, "_in_force.*")
     )
-    return lookup(events, in_force, key, time)
+    return lookup(events, materialize(in_force, "states-in-force"), key, time)
