@@ -25,12 +25,15 @@ def reconcile_topics(
     """
     due = F.create_map(
         F.lit("enriched"),
-        payload(*schemas.ENRICHED_EVENT.names),
+        F.col("enriched_payload"),
         F.lit("alerts"),
         F.when(rules.is_alert(), payload(*schemas.ALERT_EVENT.names)),
     )
     expected = (
         enrich(decode(sensor, schemas.SENSOR_EVENT), dimensions)
+        .withColumn("enriched_payload", payload(*schemas.ENRICHED_EVENT.names))
+        # The alert job reads the expected gear as a float, and judges and publishes it as one.
+        .withColumn("expected_gear", F.col("expected_gear").cast("float"))
         .select(F.explode(due).alias("topic", "value"), F.lit(True).alias("is_due"))
         .dropna(subset="value")
     )
