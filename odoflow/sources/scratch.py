@@ -52,14 +52,14 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table and read that.
 
     This cuts the lineage, pins values that depend on partitioning, and gives the planner the
     true size of the rows for the joins that follow.
     """
     path = new_table_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
