@@ -2,7 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,8 +18,15 @@ from odoflow.llm.words import chunks, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 4 << 20
-_MEMO_BYTES = 48 << 20
+_CHUNK_BYTES = 1 << 20
+# The memo holds so many words, each of at most so many bytes.
+_MEMO_WORDS, _MEMO_WORD_BYTES = 400_000, 32
+_MARKS = b".,;:!?"
+# A run of Latin or Cyrillic letters needs no further splitting, and goes straight to the model.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+# Byte-level vocabularies spell the unprintable bytes with the letters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 @dataclass(frozen=True)
@@ -45,54 +54,74 @@ class Encoding:
 class MemoizedTokenizer:
     """Gives a tokenizer's own ids, but asks it only once for each different word.
 
-    Byte-level BPE never merges across a space that follows a visible character, so texts can be
-    cut there. Any other kind of tokenizer is given whole texts.
+    Byte-level BPE never merges across the cuts of `_word_starts`. Any other kind of tokenizer is
+    given whole texts.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
-        self.by_word = _stops_at_spaces(json.loads(definition))
-        self._forget()
+        self.model = self.tokenizer.model
+        self.by_word = _splits_into_words(json.loads(definition))
+        self.memo: dict[bytes, bytes] = {}
 
     def encode(self, chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a chunk, and the bounds of the texts in them."""
         data, bounds = text_bytes(chunk)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.by_word:
-            ascii_visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
-            two_byte_visible = (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
-            is_cut[2:-1] = (data[2:] == 0x20) & (ascii_visible | two_byte_visible)
+            is_cut[:-1] = _word_starts(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
-        ids = self._ids_of(words)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self.words.nbytes + self.ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        n_known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        new = self.tokenizer.encode_batch_fast(
-            coded.dictionary[n_known:].to_pylist(), add_special_tokens=False
-        )
-        self.words = coded.dictionary
-        self.ids = pa.concat_arrays([self.ids, pa.array([e.ids for e in new], self.ids.type)])
-        return self.ids.take(coded.indices[n_known:])
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.large_string())
-        self.ids = pa.array([], pa.list_(pa.uint32()))
-
-
-def _stops_at_spaces(definition: dict) -> bool:
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
+        id_bytes, word_bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids = id_bytes.view(np.uintc)
+        return ids, word_bounds[np.searchsorted(cuts, bounds)] // ids.itemsize
+
+    def _ids_of(self, words: Sequence[bytes]) -> list[bytes]:
+        # The oldest entries are mostly common words, so room is made among the newest.
+        if len(self.memo) > _MEMO_WORDS:
+            for _ in range(len(self.memo) - _MEMO_WORDS * 3 // 4):
+                self.memo.popitem()
+        return [ids or self._learn(word) for word, ids in zip(words, map(self.memo.get, words))]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self.by_word and _PLAIN_WORD.fullmatch(text):
+            spelled = word.decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(word) <= _MEMO_WORD_BYTES:
+            self.memo[word] = packed
+        return packed
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The bytes before which the byte-level splitting pattern always starts anew.
+
+    Those are a space or line break after a visible character, a visible character after such a
+    line break, and a mark after an ASCII letter.
+    """
+
+    def after(flags: np.ndarray) -> np.ndarray:
+        return np.concatenate([[False], flags])[:-1]
+
+    one_byte, two_bytes = (data > 0x20) & (data < 0x7F), (data > 0xC2) & (data < 0xE0)
+    after_visible = after(one_byte | after(two_bytes))
+    breaks = after_visible & (data == 0x0A)
+    letters = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    marks = np.logical_or.reduce([data == mark for mark in _MARKS])
+    spaces = after_visible & (data == 0x20)
+    return spaces | breaks | (after(breaks) & (one_byte | two_bytes)) | (after(letters) & marks)
+
+
+def _splits_into_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
     return (
@@ -100,7 +129,8 @@ def _stops_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(set(token["content"].encode()).isdisjoint(b" \n" + _MARKS) for token in added)
     )
 
 
