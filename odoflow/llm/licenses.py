@@ -22,7 +22,7 @@ KNOWN_SCHEMA = "license string, terms string, text string"
 # From the freest to the strictest. Any other value counts as stricter still.
 TERMS = ("public_domain", "permissive", "copyleft", "restricted")
 
-# Spellings that mean the same in a licence, without spaces, each with the form that replaces it.
+# Spellings that mean the same in a licence, each with the form that replaces it.
 _SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
@@ -31,7 +31,6 @@ _SPELLINGS = {
     "authoris": "authoriz",
     "behaviour": "behavior",
     "catalogue": "catalog",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
@@ -51,7 +50,7 @@ _COPYRIGHT = (
 )
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h+\p{L})"
 _LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n(©]*+(?:{_COPYRIGHT}|\(?{_LIST_NUMBER})"
-_FILLER = r"[^a-z\p{L}\p{N}&\n]++"
+_FILLER = r"[^a-z\p{L}\p{N}\n]++"
 _RESERVATION = "allrightsreserved"
 
 
@@ -72,10 +71,10 @@ def read_license_folder(spark: SparkSession, folder: str, terms: str) -> DataFra
 def canonical_lines(text: Column) -> Column:
     """The canonical form of a text, but still with its line breaks."""
     text = F.lower(F.concat_ws("", F.lit("\n"), text))
-    text = F.regexp_replace(F.regexp_replace(text, _LINE_OPENING, "\n"), _FILLER, "")
+    text = F.regexp_replace(text, _LINE_OPENING, "\n")
     for variant, usual in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
-    return text
+    return F.regexp_replace(text, _FILLER, "")
 
 
 def scan_licenses(
@@ -123,6 +122,7 @@ def scan_licenses(
 
 def _digest(lines: Column) -> Column:
     text = F.replace(lines, F.lit("\n"), F.lit(""))
+    text = F.replace(text, F.lit("copyrightowner"), F.lit("copyrightholder"))
     # Beside other terms the reservation belongs to the copyright line; alone it is a notice.
     rest = F.replace(text, F.lit(_RESERVATION), F.lit(""))
     return F.unhex(F.sha2(F.when(text == _RESERVATION, text).otherwise(rest), 256))
