@@ -20,8 +20,9 @@ _ENDS_OPEN = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
-# Runs of these siblings are one node, so that a long article has the shape of a short one.
-_REPEATING = {"p", "li", "tr", "td", "th"}
+# In a run of equal siblings, those after so many share one node. A long article or table thus has
+# the shape of a short one.
+_RUN_LENGTHS, _LONGEST_RUN = {"p": 1, "li": 1, "tr": 6, "td": 6}, 24
 # Deeper elements count as part of their ancestor at this depth.
 _MAX_DEPTH = 100
 
@@ -34,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Inline elements with these names interrupt a block without being part of it.
+_MUTING_NAME = re.compile(r"\b(?:ads?|advert\w*|sponsor\w*|promo|hidden)\b")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -66,38 +69,55 @@ class Page:
     def __init__(self, html: str):
         self.root, self.blocks = Node("page"), []
         self._open, self._pieces, self._n_linked = [self.root], [], 0
-        parts, in_link = _MARKUP.split(html), False
+        self._in_link, self._muted = False, []
+        parts = _MARKUP.split(html)
         self._pieces.append(parts[0])
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closing, tag, attributes, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
             if tag:
                 tag = tag.lower()
-                if tag not in _INLINE:
-                    self._end_block()
-                    self._close(tag) if closing else self._start(tag, attributes)
-                elif tag == "a":
-                    in_link = not closing and "href" in attributes.lower()
-            if text:
+                if tag in _INLINE:
+                    self._inline(tag, attributes, closing)
+                elif closing:
+                    self._close(tag)
+                else:
+                    self._start(tag, attributes)
+            if text and not self._muted:
                 self._pieces.append(text)
-                self._n_linked += len(text) * in_link
+                self._n_linked += len(text) * self._in_link
         self._end_block()
 
+    def _inline(self, tag: str, attributes: str, closing: str) -> None:
+        if tag == "a":
+            self._in_link = not closing and "href" in attributes.lower()
+        if closing:
+            if tag in self._muted:
+                self._muted.pop()
+        elif self._muted:
+            self._muted += [tag] * (tag in self._muted)
+        elif tag not in _VOID and attributes and _MUTING_NAME.search(_label(tag, attributes)):
+            self._muted.append(tag)
+
     def _end_block(self) -> None:
+        self._muted.clear()
         if self._pieces:
             if text := " ".join("".join(map(unescape, self._pieces)).split()):
                 self.blocks.append((self._open[-1], text, min(self._n_linked, len(text))))
             self._pieces, self._n_linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
+        self._end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         while self._open[-1].tag in _ENDS_OPEN.get(tag, ("p",)):
             self._open.pop()
         if len(self._open) < _MAX_DEPTH:
             parent, label = self._open[-1], _label(tag, attributes) if attributes else tag
-            repeats = tag in _REPEATING and parent.children and parent.children[-1].label == label
-            self._open.append(parent.children[-1] if repeats else Node(label, parent))
+            longest = _RUN_LENGTHS.get(tag, _LONGEST_RUN)
+            run = [node for node in parent.children[-longest:] if node.label == label]
+            self._open.append(run[-1] if len(run) == longest else Node(label, parent))
 
     def _close(self, tag: str) -> None:
+        self._end_block()
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag == tag:
                 del self._open[depth:]

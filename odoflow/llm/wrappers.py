@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import islice
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import xxhash
 
@@ -12,19 +13,21 @@ from odoflow.llm.dom import Node, Page, match_trees, merge_into
 MAX_SLOTS = 2000
 
 # Elements, and words in class, id and role names, that by convention surround an article.
-_FURNITURE_TAGS = {"nav", "aside", "footer", "form", "button", "dialog", "menu"}
+_FURNITURE_TAGS = {"nav", "header", "aside", "footer", "form", "button", "dialog", "menu"}
 _FURNITURE_NAME = re.compile(
     r" (?!(?:has|with|no|tag|category)-)(?:[a-z]+-)*"
     r"(?:ad|advert|advertisement|advertising|sponsor|sponsored|promo|banner|cookie|consent|gdpr"
     r"|notice|alert|popup|modal|dialog|newsletter|subscribe|signup|share|sharing|social|related"
     r"|recommended|comment|reply|replie|discussion|sidebar|aside|widget|complementary|menu|nav"
-    r"|navbar|navigation|breadcrumb|pagination|masthead|topbar|footer|contentinfo|hidden)s?\b"
+    r"|navbar|navigation|breadcrumb|pagination|header|masthead|topbar|footer|contentinfo|hidden"
+    r"|disqus|respond|kommentare|commentaire|comentario|werbung|publicidad)s?\b"
 )
-_HEADER = re.compile(r"\bheader\b")
 _ARTICLE = re.compile(r"(^| )article( |$)")
 _MAIN = re.compile(r"(^| )main( |$)")
 # Elements that are parts of a run of prose, and so never enclose an article on their own.
 _PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
+# How many times more prose counts if it has the headline, or the page marks it as its article.
+_MARK_WEIGHT = 4
 
 
 def text_key(text: str) -> int:
@@ -105,40 +108,64 @@ class Wrapper:
         )
 
 
-def _within(node: Node | None, label: re.Pattern) -> Node | None:
-    while node and not label.search(node.label):
+def _within(node: Node, label: re.Pattern) -> Node | None:
+    return next((each for each in _lineage(node) if label.search(each.label)), None)
+
+
+def _lineage(node: Node | None) -> Iterator[Node]:
+    while node:
+        yield node
         node = node.parent
-    return node
 
 
 def _furniture(page: Page) -> set[Node]:
-    """The nodes in and below marked menus, adverts and the like, unless they hold the headline."""
-    spine = set()
-    headlines = [node for node, _, _ in page.blocks if node.tag == "h1"]
-    landmark = next((node for node in headlines if _within(node, _ARTICLE)), None)
-    landmark = landmark or next((node for node in page.root.walk() if node.tag == "main"), None)
-    landmark = landmark or next((node for node in headlines if not _within(node, _HEADER)), None)
-    while landmark:
-        spine.add(landmark)
-        landmark = landmark.parent
-
-    found = set()
-    for node in page.root.walk():
-        marked = node.tag in _FURNITURE_TAGS or _FURNITURE_NAME.search(node.label)
-        marked = marked or _HEADER.search(node.label)
-        if node.parent in found or marked and node not in spine:
-            found.add(node)
-    return found
+    """The nodes in and below marked menus, adverts and the like.
+
+    Such a mark on an element around the article, as in `layout-sidebar`, only describes the layout.
+    """
+    nodes = list(page.root.walk())
+    marked = {
+        node
+        for node in nodes
+        if node.tag in _FURNITURE_TAGS or " " in node.label and _FURNITURE_NAME.search(node.label)
+    }
+    headlines = [node for node in nodes if node.tag == "h1"]
+    landmarks = chain(
+        (node for node in headlines if _within(node, _ARTICLE)),
+        (node for node in nodes if node.tag == "main"),
+        _framed([node for node in nodes if node.tag in ("h1", "article")], nodes, marked),
+    )
+    landmark = next(landmarks, None)
+    marked -= set(_lineage(landmark))
+    for node in nodes:
+        if node.parent in marked:
+            marked.add(node)
+    return marked
+
+
+def _framed(candidates: list[Node], nodes: list[Node], marked: set[Node]) -> Iterator[Node]:
+    """The candidates whose one marked ancestor has all paragraphs that no other mark claims."""
+    claims = [marked.intersection(_lineage(node)) for node in nodes if node.tag == "p"]
+    if all(claims):
+        frames = {frame for claim in claims if len(claim) == 1 for frame in claim}
+        for node in candidates:
+            claim = marked.intersection(_lineage(node))
+            if len(claim) == 1 and claim <= frames:
+                yield node
 
 
 def _region(weights: dict[Node, float]) -> set[Node]:
     """The nodes of the article: around the element whose paragraphs weigh most."""
-    holders = Counter()
+    holders, headed = Counter(), set()
     for node, weight in weights.items():
-        holder = node if node.children or node.label != node.tag else node.parent
-        while holder and holder.tag in _PROSE_TAGS:
+        holder = node if node.children or node.label != "div" else node.parent
+        while holder.tag in _PROSE_TAGS:
             holder = holder.parent
-        holders[holder or node] += weight
+        holders[holder] += weight
+        if node.tag == "h1":
+            headed.add(holder)
+    for holder in headed:
+        holders[holder] *= _MARK_WEIGHT
     if not holders:
         return set()
 
@@ -148,9 +175,14 @@ def _region(weights: dict[Node, float]) -> set[Node]:
         inside = max((h for h in holders if _within(h, label)), key=holders.get, default=None)
         if inside:
             nodes = set(_within(inside, label).walk())
-            if 4 * holders[inside] >= holders[heaviest] or any(n.tag == "h1" for n in nodes):
+            if _MARK_WEIGHT * holders[inside] >= holders[heaviest] or nodes & headed:
                 return nodes
 
+    # An element that interrupts a run of paragraphs is only a part of the article.
+    while (parent := heaviest.parent) and parent.parent:
+        if not any(node.tag == "p" and node in weights for node in parent.children):
+            break
+        heaviest = parent
     parts = [heaviest]
     if heaviest.parent and heaviest.label not in ("div", "td"):
         parts = [node for node in heaviest.parent.children if node.label == heaviest.label]
