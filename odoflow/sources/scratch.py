@@ -6,14 +6,23 @@ folders are the only ones that the library ever removes.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.sources import files
 
+_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="odoflow-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -23,19 +32,38 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="odoflow-")).as_uri())
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder that lasts until the application ends."""
+    """Make an empty folder that lasts until its owner, by default the application, ends."""
     folder = f"{shared_folder(spark)}/odoflow-{label}-{uuid.uuid4().hex}"
     files.make_folder(spark, folder)
     file_system, location = files.locate(spark, folder)
     file_system.deleteOnExit(location)
+    if (owner := _owner.get()) is not None:
+        owner.callback(file_system.cancelDeleteOnExit, location)
+        owner.callback(file_system.delete, location, True)
     return folder
 
 
+@contextmanager
+def owned_by(owner: ExitStack) -> Iterator[None]:
+    """The scratch folders that this thread makes in the block last until the owner is closed."""
+    token = _owner.set(owner)
+    try:
+        yield
+    finally:
+        _owner.reset(token)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """The scratch folders that this thread makes in the block last until it ends."""
+    with ExitStack() as owner, owned_by(owner):
+        yield
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """An unused path for a table or topic that lasts until the application ends."""
     return f"{new_folder(spark, name)}/{name}"
@@ -44,12 +72,10 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make an empty folder that lasts until the block ends."""
-    folder = new_folder(spark, label)
-    try:
+    with ExitStack() as owner:
+        with owned_by(owner):
+            folder = new_folder(spark, label)
         yield folder
-    finally:
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
@@ -63,6 +89,14 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keep_only(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what a function returns, and release the scratch data that it needed."""
+    with ExitStack() as owner:
+        with owned_by(owner):
+            rows = compute()
+        return materialize(rows, label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions in a block. Lost blocks are recomputed from the lineage."""
