@@ -16,9 +16,14 @@ from odoflow.llm.corpus import read_corpus
 from odoflow.llm.pack_plan import Pattern, plan_patterns
 from odoflow.llm.running import random_slice, with_preceding
 from odoflow.llm.tokenizing import Encoding, tokenize_pieces
+from odoflow.session import session_settings
 from odoflow.sources.scratch import materialize
 
 WINDOW = 2048
+DEPTH = 3
+
+# Python workers hold a tokenizer and its memo, so they are handed little text at a time.
+_SHORT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _PLACE_COLUMNS = (
     "length",
@@ -31,35 +36,14 @@ _PLACE_COLUMNS = (
 )
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> DataFrame:
+def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) -> DataFrame:
     """Add `sequence_id`, `offset`, `sequence_tokens` and `padded_length` to `tokenize_pieces` rows.
 
     Sequence ids run from 0, and offsets leave no gaps. A sequence is padded to the window unless
     its length is a power of two. Repeated pieces each get a place, and no pieces give no rows.
     Sequences of one pattern have neighbouring ids, so shuffle them for training.
     """
-    pieces = materialize(pieces, "pieces", compression="zstd")
-    histogram = np.zeros(window + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        if not 0 < length <= window:
-            raise ValueError(f"a piece of {length} ids does not fit a window of {window}")
-        histogram[length] = count
-
-    n_alike = F.get(F.lit(histogram), F.col("length").cast("int"))
-    sliced = pieces.withColumn("slice", random_slice(n_alike, "doc_id", "start"))
-    ranked = with_preceding(sliced, "length", ["doc_id", "start", "doc_tokens"], rank=F.lit(1))
-
-    # Patterns use up lengths one after another, so the window alone bounds this table.
-    places = F.broadcast(_places(pieces.sparkSession, plan_patterns(histogram, depth)))
-    placed = ranked.join(places, "length").where("rank BETWEEN first_rank AND last_rank")
-    tokens = F.col("sequence_tokens")
-    return placed.select(
-        *pieces.columns,
-        F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
-        F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
-        tokens,
-        F.when(F.bit_count(tokens) == 1, tokens).otherwise(window).alias("padded_length"),
-    )
+    return _place(_stored(pieces), window, depth)
 
 
 def pack_documents(
@@ -70,16 +54,26 @@ def pack_documents(
     `ids` holds little-endian unsigned integers of `encoding.id_bytes`. The arrays `doc_ids`,
     `starts` and `lengths` describe the pieces in order, for attention masks and provenance. A null
     or empty text packs as its end id, and a repeated row is packed each time.
+
+    A piece that fills the window is a sequence as it stands, and is never shuffled. Sequence ids
+    are therefore unique but not consecutive: odd for those, and even for the others.
     """
-    placed = place_pieces(tokenize_pieces(docs, window, encoding), window)
+    pieces = tokenize_pieces(docs, window, encoding)
+    pieces = _stored(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    is_full = F.col("length") == window
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    sequences = placed.groupBy("sequence_id", "sequence_tokens", "padded_length").agg(
-        F.sort_array(F.collect_list(piece)).alias("pieces")
+    shared = (
+        _place(pieces.where(~is_full), window, DEPTH)
+        .withColumn("sequence_id", 2 * F.col("sequence_id"))
+        .groupBy("sequence_id", "sequence_tokens", "padded_length")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     )
+    alone = pieces.where(is_full).withColumn("offset", F.lit(0).cast("long"))
+    alone = alone.select(2 * F.col("serial") + 1, "length", "length", F.array(piece))
     padding = F.lit(pad_id.to_bytes(encoding.id_bytes, "little") * window)
     ids = F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), padding)
     n_bytes = (F.col("padded_length") * encoding.id_bytes).cast("int")
-    return sequences.select(
+    return shared.union(alone).select(
         "sequence_id",
         F.col("sequence_tokens").alias("n_tokens"),
         F.substring(ids, 1, n_bytes).alias("ids"),
@@ -89,6 +83,35 @@ def pack_documents(
     )
 
 
+def _stored(pieces: DataFrame) -> DataFrame:
+    with session_settings(pieces.sparkSession, _SHORT_BATCHES):
+        return materialize(pieces, "pieces", compression="zstd")
+
+
+def _place(pieces: DataFrame, window: int, depth: int) -> DataFrame:
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in pieces.groupBy("length").count().collect():
+        if not 0 < length <= window:
+            raise ValueError(f"a piece of {length} ids does not fit a window of {window}")
+        histogram[length] = count
+
+    n_alike = F.get(F.lit(histogram), F.col("length").cast("int"))
+    sliced = pieces.withColumn("slice", random_slice(n_alike, "doc_id", "start"))
+    ranked = with_preceding(sliced, "length", ["doc_id", "start", "doc_tokens"], rank=F.lit(1))
+
+    # Patterns use up lengths one after another, so the window alone bounds this table.
+    places = F.broadcast(_places(pieces.sparkSession, plan_patterns(histogram, depth)))
+    placed = ranked.join(places, "length").where("rank BETWEEN first_rank AND last_rank")
+    tokens = F.col("sequence_tokens")
+    return placed.select(
+        *pieces.columns,
+        F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
+        F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
+        tokens,
+        F.when(F.bit_count(tokens) == 1, tokens).otherwise(window).alias("padded_length"),
+    )
+
+
 def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     """For each length in each pattern, the ranks that it takes and where the first one goes."""
     rows, n_placed, n_sequences = [], Counter(), 0
