@@ -24,7 +24,7 @@ from odoflow.llm.tiles import LEFT, RIGHT, deal_tiles, map_tiles, open_pairs, sh
 from odoflow.llm.union_find import components, unite
 from odoflow.llm.words import from_binary, per_text, to_binary
 from odoflow.operators.lookup import lookup
-from odoflow.sources.scratch import materialize
+from odoflow.sources.scratch import keep_only, materialize
 
 # A signature keeps the low 16 bits of each slot.
 _SLOT_TYPE, _SLOT_BYTES = "<u2", 2
@@ -71,7 +71,7 @@ def near_duplicate_groups(
     share an id are one document. A row without an id links with nothing and is kept.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return _groups(one_row_per_id(docs, "id"), similarity)
+    return keep_only(lambda: _groups(one_row_per_id(docs, "id"), similarity), "groups")
 
 
 def drop_near_duplicates(
@@ -82,8 +82,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of each group, unchanged; see `near_duplicate_groups`."""
     rows = boxed(one_row_per_id(docs, id_column), id=F.col(id_column).cast("long"))
-    groups = _groups(rows.select("id", F.col("row")[text_column].alias("text")), similarity)
-    dropped = materialize(groups.where(~F.col("kept")).select("doc_id").toDF("id"), "dropped")
+    texts = rows.select("id", F.col("row")[text_column].alias("text"))
+    dropped = keep_only(
+        lambda: _groups(texts, similarity).where("NOT kept").select("doc_id").toDF("id"), "dropped"
+    )
     return lookup(rows, dropped, "id", how="left_anti").select("row.*")
 
 

@@ -27,7 +27,7 @@ from odoflow.llm.pu_learning import (
 from odoflow.llm.text_features import FEATURE_TYPE, N_FEATURES, Baseline, text_features
 from odoflow.llm.words import from_binary, per_text, to_binary
 from odoflow.operators.lookup import lookup
-from odoflow.sources.scratch import materialize
+from odoflow.sources.scratch import materialize, scratch_scope
 
 SAMPLE_SIZE = 10_000
 LEAST_SCORE = 0.7
@@ -67,7 +67,12 @@ def train_quality_model(
     At most `sample_size` texts of each kind are collected, as features. If either kind has no
     rows, nothing can be learned and the model accepts everything.
     """
-    texts = materialize(_distinct_features(positives, unlabelled, text_column), "features", "zstd")
+    with scratch_scope():
+        texts = _distinct_features(positives, unlabelled, text_column)
+        return _fit(materialize(texts, "features", compression="zstd"), sample_size)
+
+
+def _fit(texts: DataFrame, sample_size: int) -> QualityModel:
     n_trusted, n_web = texts.agg(F.count_if("trusted"), F.count_if("web")).first()
     if not n_trusted or not n_web:
         return QualityModel()
