@@ -6,6 +6,8 @@ given. Nulls, repeated rows and empty tables are treated as each operator descri
 empty texts end at the first stage, and repeated rows at the third.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from odoflow.llm.corpus import read_corpus
@@ -15,7 +17,7 @@ from odoflow.llm.packing import pack_documents
 from odoflow.llm.quality_classifier import drop_low_quality, train_on_labels
 from odoflow.llm.quality_rules import drop_failing
 from odoflow.llm.tokenizing import Encoding
-from odoflow.sources.scratch import materialize
+from odoflow.sources.scratch import keep_only
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = keep_only(partial(stage, spark, docs, sf_dir), name)
     return docs
