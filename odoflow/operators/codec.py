@@ -1,5 +1,6 @@
 """JSON payloads to typed columns and back, for batches and streams."""
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_misfit",
 }
 
+# A field name that no sender can know, and that never leaves the parser.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 # The ways to write a time as text, and the range of epoch seconds in the years 1 to 9999.
 _DATE, _ZONE = r"\d{4}-\d\d-\d\d", r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ZONED_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
@@ -32,16 +36,21 @@ def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct)))
 
 
-def parse_objects(messages: DataFrame, text: Column, payload_type: str) -> DataFrame:
-    """Add `_payload`, the text parsed as a struct or map, null unless it is one JSON object.
+def parse_objects(messages: DataFrame, text: Column, fields: str | None = None) -> DataFrame:
+    """Add `_payload`, null unless the text is exactly one JSON object.
+
+    It is a struct of the declared `fields`, or else a map of strings. Also adds `_misfit`, which
+    is not null where any part failed to parse.
 
-    Also adds `_misfit`, which is not null where any part failed to parse. The text is parsed
-    inside a wrapper, because `from_json` overlooks whatever follows the first complete value.
+    `from_json` overlooks whatever follows the first complete value. The text is therefore parsed
+    as the first item of an array, and counts only if the seal then arrives as the second.
     """
-    wrapped = F.concat(F.lit('{"_payload":'), text, F.lit(',"_whole":true}'))
-    wrapper_type = f"_payload {payload_type}, _whole boolean, _misfit string"
+    item_type = f"struct<{fields}, {_SEAL}: string>" if fields else "map<string, string>"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    wrapper_type = f"{_SEAL} array<{item_type}>, _misfit string"
     parsed = _with_fields(messages, F.from_json(wrapped, wrapper_type, _STRICT_JSON))
-    return parsed.withColumn("_payload", F.when(F.col("_whole"), F.col("_payload"))).drop("_whole")
+    is_sealed = F.get(_SEAL, 1)[_SEAL].isNotNull()
+    return parsed.withColumn("_payload", F.when(is_sealed, F.get(_SEAL, 0))).drop(_SEAL)
 
 
 def decode(
@@ -61,7 +70,7 @@ def decode(
         f"{field.name}: {'string' if _is_time(field) else field.dataType.simpleString()}"
         for field in fields
     )
-    parsed = parse_objects(messages, F.col("value").cast("string"), f"struct<{first_pass}>")
+    parsed = parse_objects(messages, F.col("value").cast("string"), first_pass)
 
     # The first pass does not tell a number from quoted digits in a time, and it lets a repeated
     # name keep its earlier value if the last is mistyped. Only such payloads are parsed again.

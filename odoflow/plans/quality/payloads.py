@@ -42,7 +42,7 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     """
     marked = F.regexp_replace("value", _JSON_STRING, f'"{_STRING_MARK}$1')
     layouts = (
-        parse_objects(messages, marked, "map<string,string>")
+        parse_objects(messages, marked)
         .dropna(subset="_payload")
         .groupBy(
             "topic",

@@ -4,11 +4,12 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from odoflow import schemas
+from odoflow.catalog import QUERIES
 from odoflow.functions.rules import DEFAULT_RULES
 from odoflow.operators.codec import decode, payload, sensor_payload
 from odoflow.plans.quality.payloads import profile_fields
 from odoflow.sources.tables import read_table
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, write_tables
 
 TEN = datetime(2024, 1, 1, 10)
 
@@ -41,6 +42,28 @@ def test_anything_but_one_json_object_is_broken(spark):
     assert decoded(spark, broken, "is_object", "speed") == dict.fromkeys(broken, (False, None))
 
 
+def test_a_payload_cannot_pass_by_closing_the_text_around_it(spark, tmp_path):
+    # Deliberately corrupted payloads, made up for the test.
+    forged = [
+        '{"speed":130},"x":1',
+        'null,"_payload":{"speed":130}',
+        '{"speed":130},"_whole":true} junk',
+        '{"speed":130},{"speed":131}',
+        '{"speed":130}],"x":[1',
+        '{"speed":130},{"seal":""}]} junk',
+        '{"speed":130},{"x":',
+    ]
+    data_dir = write_tables(tmp_path, sensor_messages=[(n, TEN, v) for n, v in enumerate(forged)])
+
+    def result(name):
+        return QUERIES[name](spark, data_dir).collect()
+
+    assert {row.speed for row in result("decode_sensor_messages")} == {None}
+    assert [row.reason for row in result("quarantine_bad_messages")] == ["broken"] * len(forged)
+    assert [row.n_decoded for row in result("stage_funnel")] == [0]
+    assert result("payload_field_profile") == []
+
+
 def test_a_mistyped_field_is_null_and_the_others_stay(spark):
     speeds = {
         '{"speed":87,"rpm":1}': 87,
