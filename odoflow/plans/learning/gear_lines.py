@@ -69,6 +69,7 @@ def fit_lines(cells: DataFrame, *keys: str) -> DataFrame:
         F.col("n").cast("long").alias("n_readings"),
         "n_speeds",
         (x / n).alias("mean_speed"),
+        (y / n).alias("mean_rpm"),
         (F.sqrt(xx) / n).alias("speed_spread"),
         slope.alias("slope"),
         ((y - slope * x) / n).alias("intercept"),

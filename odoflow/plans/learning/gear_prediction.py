@@ -28,7 +28,8 @@ def train_gear_model(rows: DataFrame) -> DataFrame:
     """Discriminant analysis: a distribution of speed and rpm, with a weight, per model and gear.
 
     Rows with a null `model_id` describe the whole fleet. They weigh as much as a few readings, so
-    they decide only for models and gears of which little or nothing was seen.
+    they decide only for models and gears of which little or nothing was seen. A gear seen at one
+    speed only, as when idling, gets a level line through its mean rpm and the prior spreads.
     """
     own_and_fleet = F.explode(F.array("model_id", F.lit(None)))
     lines = fit_lines(speed_cells(rows).withColumn("model_id", own_and_fleet), *MODEL_GEAR)
@@ -38,7 +39,11 @@ def train_gear_model(rows: DataFrame) -> DataFrame:
         for name, prior in _PRIOR_SPREADS.items()
     }
     weight = F.when(F.col("model_id").isNull(), _PRIOR_READINGS).otherwise(n)
-    model = materialize(lines, "gear-model").dropna(subset="slope")
+    level = {"slope": 0.0, "intercept": F.col("mean_rpm"), **_PRIOR_SPREADS}
+    one_speed = F.col("n_speeds") == 1
+    model = materialize(lines, "gear-model").withColumns(
+        {name: F.when(one_speed, value).otherwise(F.col(name)) for name, value in level.items()}
+    )
     return model.withColumns({"weight": weight, **spreads})
 
 

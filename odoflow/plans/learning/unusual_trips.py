@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from odoflow.functions.counters import maxima_of, sums_of
 from odoflow.functions.rules import KMH_PER_GEAR, MEASURES, in_normal_range
-from odoflow.operators.enrich import with_model
 from odoflow.operators.lookup import lookup
 from odoflow.operators.points import placed_readings
 from odoflow.operators.spans import SpanRule, as_spans, find_spans
@@ -23,11 +22,12 @@ TRAITS = {
     "frozen_share": ("fault", 0.05),
     "unreadable_share": ("fault", 0.05),
 }
-MIN_POINTS = 8
 UNUSUAL_SCORE = 4.0
 
 # The fleet's habits count as this many trips in every car's baseline.
 _FLEET_TRIPS = 2
+# A trip of fewer points weighs less in baselines, and is allowed a wider spread, in proportion.
+_FULL_TRIP_POINTS = 8
 
 
 def _step(window: WindowSpec) -> dict[str, Column]:
@@ -44,14 +44,16 @@ def _step(window: WindowSpec) -> dict[str, Column]:
 
 
 def trip_traits(readings: DataFrame, cars: DataFrame) -> DataFrame:
-    """The `TRAITS` of every trip of a known car that has at least `MIN_POINTS` points.
+    """The `TRAITS` of every trip, however short; null where its points cannot show one.
 
     `speed_step` is the mean change of speed between points, `gear_bias` how far the gear is above
     what the speed calls for, and `rpm_offset` how far rpm is above the model's line for the gear.
+    An unregistered car has no model, and so no `rpm_offset`.
     """
     lines = materialize(gear_ratios(engine_readings(readings, cars)), "gear-lines")
-    instants = with_model(placed_readings(readings), cars).groupBy("car_id", "event_time")
-    points = lookup(instants.agg(*maxima_of("model_id", *MEASURES)), lines, *MODEL_GEAR, how="left")
+    instants = placed_readings(readings).groupBy("car_id", "event_time").agg(*maxima_of(*MEASURES))
+    points = lookup(instants, cars.select("car_id", "model_id"), "car_id", how="left")
+    points = lookup(points, lines, *MODEL_GEAR, how="left")
 
     readable = in_normal_range(*MEASURES).eqNullSafe(True)
     amounts = {
@@ -72,7 +74,6 @@ def trip_traits(readings: DataFrame, cars: DataFrame) -> DataFrame:
     trips = find_spans(
         as_spans(points.withColumns(amounts), "event_time"),
         SpanRule(["car_id"], TRIP_GAP, measures=measures, bridge=_step),
-        keep=F.col("n_points") >= MIN_POINTS,
     )
     gears_above = F.col("gear_total") - F.col("speed_total") / KMH_PER_GEAR
     return trips.select(
@@ -89,38 +90,46 @@ def trip_traits(readings: DataFrame, cars: DataFrame) -> DataFrame:
     )
 
 
-def _surprise(trait: str, fleet_mean: float, fleet_variance: float) -> Column:
+def _surprise(trait: str, fleet_mean: float, fleet_square: float) -> Column:
     """How many deviations a trait lies from the car's other trips, padded with fleet-like trips.
 
     The trip is left out of its own baseline, so a single odd trip cannot hide itself.
     """
-    value = F.col(trait)
-    n = F.col(f"{trait}_n") - 1 + _FLEET_TRIPS
-    mean = (F.col(f"{trait}_sum") - value + _FLEET_TRIPS * fleet_mean) / n
-    fleet_squares = _FLEET_TRIPS * (fleet_variance + fleet_mean**2)
-    variance = (F.col(f"{trait}_squares") - value * value + fleet_squares) / n - mean * mean
+    value, weight = F.col(trait), F.col("weight")
+    n = F.col(f"{trait}_n") - weight + _FLEET_TRIPS
+    mean = (F.col(f"{trait}_sum") - weight * value + _FLEET_TRIPS * fleet_mean) / n
+    squares = F.col(f"{trait}_squares") - weight * value * value
+    variance = (squares + _FLEET_TRIPS * fleet_square) / n - mean * mean
     least_spread = TRAITS[trait][1]
-    return F.abs(value - mean) / F.sqrt(variance * (1 + 1 / n) + least_spread**2)
+    return F.abs(value - mean) / F.sqrt((variance * (1 + 1 / n) + least_spread**2) / weight)
 
 
 def score_trips(trips: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
     """Score `trip_traits` by their most surprising trait, and say what an unusual one suggests."""
-    trips = materialize(trips, "trips")
-    fleet = trips.agg(*(F.array(F.avg(name), F.var_pop(name)) for name in TRAITS)).first()
+    columns, weight = trips.columns, F.col("weight")
+    trips = materialize(trips, "trips").withColumn(
+        "weight", F.least(F.col("n_points") / _FULL_TRIP_POINTS, F.lit(1))
+    )
     moments = []
     for name in TRAITS:
+        value = F.col(name)
         moments += [
-            F.count(name).alias(f"{name}_n"),
-            F.sum(name).alias(f"{name}_sum"),
-            F.sum(F.col(name) * F.col(name)).alias(f"{name}_squares"),
+            F.sum(F.when(value.isNotNull(), weight)).alias(f"{name}_n"),
+            F.sum(weight * value).alias(f"{name}_sum"),
+            F.sum(weight * value * value).alias(f"{name}_squares"),
         ]
+    fleet = trips.agg(*moments).first()
+
+    def fleet_mean(name: str, moment: str) -> float:
+        return fleet[f"{name}_{moment}"] / fleet[f"{name}_n"] if fleet[f"{name}_n"] else 0.0
+
     surprises = (
         F.struct(
-            _surprise(name, mean or 0.0, variance or 0.0).alias("score"),
+            _surprise(name, fleet_mean(name, "sum"), fleet_mean(name, "squares")).alias("score"),
             F.lit(name).alias("trait"),
             F.lit(TRAITS[name][0]).alias("suspect"),
         )
-        for name, (mean, variance) in zip(TRAITS, fleet)
+        for name in TRAITS
     )
     baselines = trips.groupBy("car_id").agg(*moments)
     is_unusual = F.col("top.score") > unusual_score
@@ -128,7 +137,7 @@ def score_trips(trips: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataF
         lookup(trips, baselines, "car_id")
         .withColumn("top", F.greatest(*surprises))
         .select(
-            *trips.columns,
+            *columns,
             "top.score",
             "top.trait",
             is_unusual.alias("is_unusual"),
@@ -138,6 +147,6 @@ def score_trips(trips: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataF
 
 
 def unusual_trip_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every longer trip, flagged where it suggests a fault or another driver."""
+    """Every trip, flagged where it suggests a fault or another driver."""
     readings = read_table(spark, data_dir, "sensor_readings")
     return score_trips(trip_traits(readings, read_table(spark, data_dir, "cars")))

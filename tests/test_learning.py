@@ -100,6 +100,15 @@ def test_gears_are_predicted_for_unseen_models_and_not_learned_from_the_last_day
     assert rows_of(untrained["rule_gear", "predicted_gear"]) == [(7, 6)]
 
 
+def test_an_idle_gear_is_learned(spark):
+    cars = spark.createDataFrame([(1, None, 1, None)], schemas.CARS)
+    idling = [(None, at(), 1, 0, 790 + n % 20, 0) for n in range(1000)]
+    driving = [(None, at(), 1, speed, 800 + 90 * speed, 1) for speed in range(1, 40)]
+    last_day = [(None, at(days=1), 1, 0, 800, 0), (None, at(days=1), 1, 20, 2600, 1)]
+    readings = spark.createDataFrame(idling + driving + last_day, schemas.SENSOR_EVENT)
+    assert rows_of(predict_last_day(readings, cars)["gear", "predicted_gear"]) == [(0, 0), (1, 1)]
+
+
 def least_cost_found(points, starts=40):
     rng = np.random.default_rng(0)
     costs = []
@@ -222,11 +231,15 @@ def test_planted_trips_are_flagged_with_their_likely_cause(spark):
                 time = at(hours=5 * trip, seconds=10 * point - 90)
                 rows.append((None, time, car, speed, rpm, gear))
     rows += [(None, None, 1, 50, 900, 1), (None, at(), None, 50, 900, 1), *rows[:30]]
+    # Three points of a racing engine, a single ordinary point, and an unregistered car.
+    planted[2, 31] = "fault"
+    rows += [(None, at(hours=155, seconds=10 * n - 90), 2, 50 + n, 5000, 2) for n in range(3)]
+    rows += [(None, at(hours=160), 2, 58, 3450, 2), (None, at(), 99, 60, 3500, 2)]
 
     readings = spark.createDataFrame(rows, schemas.SENSOR_EVENT)
     cars = spark.createDataFrame([(car, None, 1, 1) for car in range(12)], schemas.CARS)
     trips = score_trips(trip_traits(readings, cars)).collect()
-    assert len(trips) == 12 * 30
+    assert len(trips) == 12 * 30 + 3
     flagged = {(trip.car_id, trip.trip_start): trip.suspect for trip in trips if trip.is_unusual}
     assert flagged == {
         (car, at(hours=5 * trip, seconds=-90)): cause for (car, trip), cause in planted.items()
