@@ -1,34 +1,23 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odoflow.operators.lookup import lookup
 from odoflow.sources.scratch import materialize
 
-# The array helper travels with its task, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# 4 MB of ids: below this, another distributed pass costs more than all the remaining work.
-SMALL_GRAPH_EDGES = 250_000
-
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for every `node` that the bigint edges (`a`, `b`) link to another.
 
     In each pass every node joins the neighbour, or itself, with the least hash. That removes a
     constant share of the nodes whatever the graph's shape, so a chain of n nodes takes about
     log n passes, and a hub costs only a partial aggregate. Each pass is stored, and the passes
-    end when at most `small_graph_edges` edges are counted, which one task then finishes.
+    end when no edge is left.
     """
     passes = []
     edges = _stored_without_repeats(edges)
-    while edges.count() > small_graph_edges:
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
         passes.append(leaders)
         for end in ("a", "b"):
@@ -36,8 +25,7 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
             edges = edges.drop("leader")
         edges = _stored_without_repeats(edges)
 
-    labels = edges.groupBy().applyInPandas(_label_small_graph, "node long, component long")
-    labels = materialize(labels, "components")
+    labels = edges.toDF("node", "component")
     for leaders in reversed(passes):
         joined = lookup(leaders, labels.toDF("leader", "component"), "leader", how="left")
         component = F.coalesce("component", "leader").alias("component")
@@ -59,14 +47,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("leader"))
     )
-
-
-def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})

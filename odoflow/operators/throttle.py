@@ -1,32 +1,26 @@
 """Letting a key's events through at most once per interval.
 
-Which event passes depends on the one that passed before it, so the rule is sequential. To spread
-a busy key over many tasks, its time is cut into blocks and the work done in three steps:
+Which event passes depends on the one that passed before it, so the rule is sequential. Yet no step
+here gathers a key's events:
 
-1. Each block works out, for every instant at which it could be entered, the last instant that
-   would pass in it.
-2. These short summaries are chained per key, which tells every block when it is really entered.
-3. Each block picks its instants from there.
+1. Every instant finds its successor, the first one an interval later, within short slices of time.
+2. The instants that pass are the path of successors from the key's first. It is marked by pointer
+   doubling, in joins by instant whose number is the logarithm of the path's length.
+3. Every instant adds its weight to the one that holds it back, in a partial aggregate.
 """
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
-from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odoflow.functions.times import micros, period_no
+from odoflow.functions.counters import maxima_of, sums_of
+from odoflow.functions.times import micros, micros_between, period_no, shifted
+from odoflow.operators.lookup import lookup
+from odoflow.operators.windows import Fold, with_running
+from odoflow.sources.scratch import materialize
 
-# The array helpers travel with the tasks, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-INTERVALS_PER_BLOCK = 24
-_ALWAYS, _NEVER = -(2**63), 2**63 - 1
+THROTTLE_SLICE = timedelta(seconds=5)
 
 
 def throttle(
@@ -35,117 +29,59 @@ def throttle(
     time: str,
     weight: str,
     interval: timedelta,
-    intervals_per_block: int = INTERVALS_PER_BLOCK,
+    slice_length: timedelta = THROTTLE_SLICE,
 ) -> DataFrame:
     """A key's first instant, and each later one at least `interval` after the last that passed.
 
-    `instants` has one row per key and time, no nulls, and is read twice. In the result `weight`
-    is the sum over the instant that passed and those held back until the next.
+    `instants` has one row per key and time, no nulls, and is read several times. In the result
+    `weight` is the sum over the instant that passed and those held back until the next.
     """
-    gap = micros(interval)
-    block = [key, "_block"]
-    rows = instants.withColumns(
-        {"_block": period_no(time, interval * intervals_per_block), "_at": F.unix_micros(time)}
-    ).drop(time)
-
-    exits = _map_groups(
-        rows.select(*block, "_at", F.col("_at").alias("_exit")), block, partial(_exits, gap=gap)
-    )
-    taken = _map_groups(exits, [key], partial(_chain, gap=gap))
-    opens = taken.select(*block, F.col("_at").alias("_opens"))
-    entered = rows.join(opens, block, "left").withColumns(
-        {"_opens": F.coalesce("_opens", F.lit(_NEVER)), "_passes": F.lit(False)}
+    points = instants.select(key, time, weight).toDF("key", "time", "weight")
+    passed = _path_from_first(successors(points, interval, slice_length))
+
+    period = period_no("passed_at", interval)
+    waits = passed.toDF("key", "passed_at")
+    waits = waits.withColumn("period", F.explode(F.array(period, period + 1)))
+    totals = (
+        lookup(points.withColumn("period", period_no("time", interval)), waits, "key", "period")
+        .where(micros_between("passed_at", "time").between(0, micros(interval) - 1))
+        .groupBy("key", "passed_at")
+        .agg(*sums_of("weight"))
+        .toDF(key, time, weight)
     )
-    pieces = _map_groups(entered, block, partial(_pieces, gap=gap, weight=weight))
-
-    # A key has at most one piece per interval and one per block, however many events it has.
-    newest_first = Window.partitionBy(key).orderBy(F.desc("_at"))
-    from_here = F.sum(weight).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
-    until_next = F.col("_from_here") - F.lag("_from_here", default=0).over(newest_first)
-    return (
-        pieces.withColumn("_from_here", from_here)
-        .where("_passes")
-        .withColumns({weight: until_next, time: F.timestamp_micros("_at")})
-        .select(instants.columns)
+    return instants.drop(weight).join(totals, [key, time]).select(instants.columns)
+
+
+def successors(points: DataFrame, interval: timedelta, slice_length: timedelta) -> DataFrame:
+    """Each `key` and `time` with the `next` time an interval or more later, and `is_first`."""
+    time = F.col("time")
+    # Each point asks from just before the instant at which its wait would end.
+    itself = F.struct(time.alias("at"), F.lit(True).alias("is_real"))
+    question = F.struct(shifted(time, interval).alias("at"), F.lit(False).alias("is_real"))
+    line = points.select("key", "time", F.explode(F.array(itself, question)).alias("place"))
+    is_real = F.col("place.is_real")
+    answered = with_running(
+        line,
+        ["key"],
+        "place",
+        period_no("place.at", slice_length),
+        before={"earlier": Fold(F.max, F.when(~is_real, time))},
+        after={"next": Fold(F.min, F.when(is_real, time))},
     )
-
-
-def _map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    step: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame],
-) -> DataFrame:
-    """Apply `step` to frames of many whole groups, sorted by time, with each group's first row.
-
-    Most groups are tiny, and `applyInPandas` would call Python once for each of them. A window
-    brings each group together: adaptive execution may drop a `repartition` that follows a join.
-    """
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in _whole_groups(frames):
-            yield step(frame.drop(columns="_is_first"), frame["_is_first"].to_numpy())
-
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("_at")) == 1
-    return rows.withColumn("_is_first", is_first).mapInPandas(run, rows.schema)
-
-
-def _whole_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pending = []
-    for frame in frames:
-        last_group = np.flatnonzero(frame["_is_first"]).max(initial=0)
-        if last_group > 0:
-            yield pd.concat([*pending, frame.iloc[:last_group]], ignore_index=True)
-            pending = []
-        pending.append(frame.iloc[last_group:])
-    if pending:
-        yield pd.concat(pending, ignore_index=True)
-
-
-def _successors(is_first: np.ndarray, at: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """For each row, its group's first row at or after the wanted time; itself if none is."""
-    group = np.cumsum(is_first)
-    times, rank = np.unique(at, return_inverse=True)
-    base = group * (len(times) + 1)
-    found = np.searchsorted(base + rank, base + np.searchsorted(times, wanted))
-    return np.where(np.append(group, -1)[found] == group, found, np.arange(len(at)))
-
-
-def _reached(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    reached = np.zeros(len(successors), dtype=bool)
-    front = np.flatnonzero(starts)
-    while front.size:
-        reached[front] = True
-        front = successors[front]
-        front = front[~reached[front]]
-    return reached
-
-
-def _exits(frame: pd.DataFrame, is_first: np.ndarray, gap: int) -> pd.DataFrame:
-    """Of the entries that lead to the same last instant of a block, the latest one."""
-    at = frame["_at"].to_numpy()
-    last = _successors(is_first, at, at + gap)
-    while not np.array_equal(last[last], last):
-        last = last[last]
-    # Whatever passed before the block, the wait is over within one interval of its first row.
-    block_start = at[is_first][np.cumsum(is_first) - 1]
-    entries = np.flatnonzero(is_first | (np.roll(at, 1) < block_start + gap))
-    entries = entries[np.append(np.diff(last[entries]) != 0, True)]
-    return frame.iloc[entries].assign(_exit=at[last[entries]])
-
-
-def _chain(frame: pd.DataFrame, is_first: np.ndarray, gap: int) -> pd.DataFrame:
-    """The blocks that are entered, with `_at` set to the time at which the wait ends."""
-    reopens = frame["_exit"].to_numpy() + gap
-    taken = _reached(is_first, _successors(is_first, frame["_at"].to_numpy(), reopens))
-    return frame[taken].assign(_at=np.where(is_first[taken], _ALWAYS, np.roll(reopens[taken], 1)))
-
-
-def _pieces(frame: pd.DataFrame, is_first: np.ndarray, gap: int, weight: str) -> pd.DataFrame:
-    """Blocks cut at every instant that passes, with the total weight of each piece."""
-    at = frame["_at"].to_numpy()
-    is_open = at >= frame["_opens"].to_numpy()
-    entries = is_open & (is_first | ~np.roll(is_open, 1))
-    passes = _reached(entries, _successors(is_first, at, at + gap))
-    cuts = np.flatnonzero(is_first | passes)
-    weights = np.add.reduceat(frame[weight].to_numpy(), cuts)
-    return frame.iloc[cuts].assign(_passes=passes[cuts], **{weight: weights})
+    is_first = F.col("earlier").isNull().alias("is_first")
+    return answered.where(~is_real).select("key", "time", "next", is_first)
+
+
+def _path_from_first(links: DataFrame) -> DataFrame:
+    """After k passes, `next` leaps 2^k steps and the first 2^k points of each path are marked."""
+    links = materialize(links.withColumnRenamed("is_first", "passes"), "successors")
+    while not links.where("passes AND next IS NOT NULL").isEmpty():
+        # A point that is neither marked nor leapt to is on no path, and is dropped.
+        landings = links.dropna(subset="next").select("key", F.col("next").alias("time"), "passes")
+        marks = landings.unionByName(links.where("passes").drop("next"))
+        marks = marks.groupBy("key", "time").agg(*maxima_of("passes"))
+        kept = links.drop("passes").join(marks, ["key", "time"])
+        leaps = links.select("key", "time", "next").toDF("key", "next", "beyond")
+        doubled = lookup(kept, leaps, "key", "next", how="left").withColumn("next", F.col("beyond"))
+        links = materialize(doubled.select(links.columns), "successors")
+    return links.where("passes").select("key", "time")

@@ -14,7 +14,7 @@ from odoflow.operators.components import connected_components
 from odoflow.operators.lookup import lookup
 from odoflow.operators.ranking import number_rows, top_rows
 from odoflow.operators.spans import SpanRule, as_spans, find_spans, merge_spans
-from odoflow.operators.throttle import throttle
+from odoflow.operators.throttle import THROTTLE_SLICE, successors, throttle
 from odoflow.operators.windows import Fold, consecutive_pairs, trailing_totals, with_running
 from odoflow.session import session_settings
 from tests.support import NO_BROADCASTS, at, in_order, plan_of, rows_of
@@ -172,9 +172,11 @@ def test_join_as_of(spark, points, few_states):
     assert rows_of(joined) == in_order(expected)
 
 
-@pytest.mark.parametrize("intervals_per_block", [1, 3, 1000])
-@pytest.mark.parametrize("planning", [{}, LATE_BROADCASTS])
-def test_throttle(spark, points, intervals_per_block, planning):
+@pytest.mark.parametrize(
+    "slice_length, planning",
+    [(timedelta(seconds=5), {}), (timedelta(seconds=7), LATE_BROADCASTS), (1000 * MINUTE, {})],
+)
+def test_throttle(spark, points, slice_length, planning):
     passed = []
     for key, time, value in points:
         if passed and passed[-1][0] == key and time < passed[-1][1] + MINUTE:
@@ -183,11 +185,24 @@ def test_throttle(spark, points, intervals_per_block, planning):
             passed.append([key, time, value])
 
     frame = spark.createDataFrame(random.Random(1).sample(points, len(points)), POINTS)
-    with session_settings(spark, planning | {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        result = throttle(frame, "key", "time", "value", MINUTE, intervals_per_block)
+    with session_settings(spark, planning):
+        result = throttle(frame, "key", "time", "value", MINUTE, slice_length)
         assert rows_of(result) == in_order(passed)
 
 
+def test_no_task_of_a_throttle_holds_a_flood(spark):
+    # A third of the rows are one key's, within one interval.
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
+    time = F.timestamp_millis(F.col("id") * 30).alias("time")
+    flood = spark.range(0, 30_000, 1, 16).select(key, time, F.lit(1).alias("value"))
+    with session_settings(spark, FIXED_PARTITIONS):
+        links = successors(flood, 15 * MINUTE, THROTTLE_SLICE)
+        assert largest_partition_share(links.where("key = -1")) < 0.25
+    passed = throttle(flood, "key", "time", "value", 15 * MINUTE)
+    assert [row.value for row in passed.where("key = -1").collect()] == [10_000]
+    assert "Pandas" not in plan_of(passed)
+
+
 def test_number_rows_counts_across_ranges(spark, points):
     with session_settings(spark, FIXED_PARTITIONS):
         numbered = number_rows(spark.createDataFrame(points[::-1], POINTS), ["key", "time"], "n", 5)
@@ -200,11 +215,10 @@ def test_top_rows_are_limited_before_the_shuffle(spark, points):
     assert "row_number(), 2, Partial" in plan_of(top)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 40, 10_000])
-def test_connected_components(spark, small_graph_edges):
+def test_connected_components(spark):
     nodes = random.Random(5).sample(range(-(2**40), 2**40), 122)
     chain, star, pair = nodes[:70], nodes[70:120], nodes[120:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1], (7, 7)]
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), small_graph_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in groups) == sorted(map(sorted, (chain, star, pair)))
