@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoflow import schemas
-from odoflow.functions.counters import PEAK_MEASURES, maxima_of
+from odoflow.functions.counters import PEAK_MEASURES
 from odoflow.functions.times import HOUR, QUARTER_HOUR, period_start
 from odoflow.operators.codec import decode
 from odoflow.operators.counting import timed_alerts
@@ -35,18 +35,16 @@ def peak_alerts(alerts: DataFrame) -> DataFrame:
     """Each window's greatest speed, gear and rpm, with the earliest alert that reached it."""
     identity = ["event_time", "message_id", "car_id"]
     window_start = period_start("event_time", QUARTER_HOUR).alias("window_start")
-    alerts = materialize(alerts.select(window_start, *identity, *PEAK_MEASURES), "alerts")
-    values = alerts.unpivot(["window_start", *identity], PEAK_MEASURES, "measure", "peak_value")
-    peaks = (
-        alerts.groupBy("window_start")
-        .agg(*maxima_of(*PEAK_MEASURES))
-        .unpivot("window_start", PEAK_MEASURES, "measure", "peak_value")
-    )
-    return (
-        lookup(values, materialize(peaks, "peaks"), *peaks.columns)
-        .groupBy(*peaks.columns)
+    group = ["window_start", "measure"]
+    values = (
+        alerts.select(window_start, *identity, *PEAK_MEASURES)
+        .unpivot(["window_start", *identity], PEAK_MEASURES, "measure", "peak_value")
+        .dropna(subset="peak_value")
+        .groupBy(*group, "peak_value")
         .agg(F.count("*").alias("n_at_peak"), F.min(F.struct(*identity)).alias("first"))
-        .select(*peaks.columns, "n_at_peak", "first.message_id", "first.event_time", "first.car_id")
+    )
+    return top_rows(values, group, [F.desc("peak_value")], 1, "place").select(
+        *group, "peak_value", "n_at_peak", "first.message_id", "first.event_time", "first.car_id"
     )
 
 

@@ -54,18 +54,20 @@ def find_episodes(
     readings: DataFrame, rules: AlertRules = DEFAULT_RULES, max_gap: timedelta = EPISODE_GAP
 ) -> DataFrame:
     """Stretches of unbroken speeding, with their top speed and when it was first reached."""
-    peak = F.struct("speed", (-F.unix_micros("event_time")).alias("earliness"))
     points = speed_points(readings).withColumns(
-        {"is_speeding": rules.speeding(), "n_points": F.lit(1), "peak": peak}
+        {"is_speeding": rules.speeding(), "n_points": F.lit(1), "peak_time": F.col("event_time")}
     )
-    rule = SpanRule(["car_id"], max_gap, ["is_speeding"], sums_of("n_points") + maxima_of("peak"))
+    # Faster first, then earlier. Spark aggregates a number by hashing, but a struct by sorting.
+    height = F.col("speed").cast("decimal(3)") * 2**62 - F.unix_micros("peak_time")
+    peak = [*maxima_of("speed"), F.max_by("peak_time", height).alias("peak_time")]
+    rule = SpanRule(["car_id"], max_gap, ["is_speeding"], sums_of("n_points") + peak)
     return find_spans(as_spans(points, "event_time"), rule, keep=F.col("is_speeding")).select(
         "car_id",
         F.col("start").alias("episode_start"),
         F.col("end").alias("episode_end"),
         "n_points",
-        F.col("peak.speed").alias("maximum_speed"),
-        F.timestamp_micros(-F.col("peak.earliness")).alias("peak_time"),
+        F.col("speed").alias("maximum_speed"),
+        "peak_time",
     )
 
 
