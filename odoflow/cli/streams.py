@@ -31,14 +31,15 @@ _TO_TOPIC = ("--source", "--target", "--checkpoint")
 _TO_TABLE = ("--source", "--table", "--checkpoint")
 _READINGS_TO_TABLE = ("--readings", "--table", "--checkpoint")
 _FLEET = ("--dimensions", "--hot-cars")
-_CHAIN = ("--source", "--enriched", "--alerts", *_FLEET, "--checkpoint", "--board")
+_FUSED = ("--source", *_FLEET, "--checkpoint", "--board")
+_CHAIN = (*_FUSED, "--enriched", "--alerts")
 
 # For each command, the function that starts its job and the options that feed that function.
 JOBS = {
     "enrich": (enrichment.start_enrichment, (*_TO_TOPIC, *_FLEET)),
     "detect-alerts": (alerting.start_alert_detection, (*_TO_TOPIC, *RULE_OPTIONS)),
     "count-alerts": (counters.start_counter_board, ("--source", "--board", "--slide")),
-    "fused": (chain.start_fused_counters, ("--source", *_FLEET, "--board", *RULE_OPTIONS)),
+    "fused": (chain.start_fused_counters, (*_FUSED, *RULE_OPTIONS)),
     "route-alerts": (alerting.start_rule_routing, (*_TO_TOPIC, *RULE_OPTIONS)),
     "count-closed": (counters.start_closed_counters, (*_TO_TABLE, "--lateness")),
     "count-changes": (counters.start_counter_changelog, (*_TO_TABLE, "--lateness")),

@@ -10,7 +10,7 @@ from odoflow.functions.rules import expected_gear
 from odoflow.operators.lookup import lookup
 from odoflow.sources.dimensions import Dimensions
 
-# The car ids to salt if the fleet is too large to broadcast; None has `lookup` find them.
+# The car ids to salt if the fleet is too large to broadcast; None leaves that to `lookup`.
 HotCars = Sequence[int] | None
 
 

@@ -12,6 +12,10 @@ from odoflow.sources.tables import estimated_bytes
 BROADCAST_SETTING = "spark.odoflow.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 10 << 20
 
+# The session setting for the number of tasks that share each key of a stream.
+FAN_OUT_SETTING = "spark.odoflow.streamFanOut"
+_DEFAULT_FAN_OUT = 8
+
 _TRACKED_KEYS = 10_000
 
 
@@ -28,9 +32,10 @@ def lookup(
     of each hot key are salted over copies of its row. Adaptive execution is only the second line
     of defence: it judges by compressed size, and repeated rows compress to almost nothing.
 
-    The hot keys of a batch are found by one pass over its keys. `hot_keys` names them instead, as
-    values of the first key: for a stream, or as `()` for facts already aggregated by the key.
-    Spark pushes no filter below a salted join, so filter the facts first.
+    The hot keys of a batch are found by one pass over its keys. A stream cannot look ahead, so
+    all its keys are salted, over `FAN_OUT_SETTING` copies. `hot_keys` names the hot values of the
+    first key instead, or is `()` for facts already aggregated by the key. Spark pushes no filter
+    below a salted join, so filter the facts first.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A null key matches nothing, and a key
     that the dimension repeats multiplies its facts.
@@ -38,16 +43,21 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
 
-    key = F.col(keys[0])
+    spark, key = facts.sparkSession, F.col(keys[0])
     if hot_keys is None and not facts.isStreaming:
         key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in keys))
         hot_keys = hot_values(facts, key)
-    if not hot_keys:
+    if hot_keys is None:
+        salts = F.lit(int(spark.conf.get(FAN_OUT_SETTING, str(_DEFAULT_FAN_OUT))))
+    elif hot_keys:
+        salts = F.when(key.isin(*hot_keys), shuffle_partitions(spark)).otherwise(1)
+    else:
         return facts.join(dimension, list(keys), how)
 
-    salts = F.when(key.isin(*hot_keys), shuffle_partitions(facts.sparkSession)).otherwise(1)
-    # The input partition tells exact copies apart, and is the same when a task is run again.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    # Both are the same when a task is run again. The input partition tells exact copies apart;
+    # a micro-batch may have only one, but its messages differ.
+    origin = F.xxhash64(*facts.columns) if facts.isStreaming else F.spark_partition_id()
+    salted = facts.withColumn("_salt", F.pmod(origin, salts).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

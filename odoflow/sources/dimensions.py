@@ -31,4 +31,9 @@ class Dimensions(NamedTuple):
 
     def snapshot(self) -> Dimensions:
         """A private copy, which stays as it is when the stored dimensions are replaced."""
-        return self.store(new_folder(self.cars.sparkSession, "dimensions"))
+        return _Snapshot(*self.store(new_folder(self.cars.sparkSession, "dimensions")))
+
+
+class _Snapshot(Dimensions):
+    def snapshot(self) -> Dimensions:
+        return self

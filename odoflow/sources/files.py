@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,6 +21,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file. False if it exists, so that of several callers only one succeeds."""
+    file_system, location = locate(spark, path)
+    try:
+        return file_system.createNewFile(location)
+    except Py4JJavaError:
+        if file_system.exists(location):
+            return False
+        raise
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = locate(spark, path)
     if not file_system.rename(location, locate(spark, new_path)[1]):

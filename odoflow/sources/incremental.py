@@ -1,10 +1,10 @@
 """Plain Parquet tables that are updated batch by batch, each batch taking effect exactly once.
 
-Both kinds expect one writer at a time.
+All kinds expect one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from odoflow.sources import files
 from odoflow.sources.scratch import cached
-from odoflow.sources.tables import read_or_empty, replace_table
+from odoflow.sources.tables import no_rows, read_or_empty, replace_table
 
 _STAGED_FOR = "_staged_for_"
+_FINISHED = "_finished"
 
 
 def _replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -24,11 +25,6 @@ def _replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.parquet(path, partitionBy=list(partition_by))
 
 
-def id_ranges(key: str) -> dict[str, Column]:
-    """Partitions for a table keyed by id: runs of about a million ids, in at most 1,024 folders."""
-    return {"id_range": F.pmod(F.shiftright(key, 20), F.lit(1024))}
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A table that grows by numbered batches. A batch written again replaces itself."""
@@ -43,12 +39,85 @@ class AppendTable:
         schema = f"batch_no int, {self.schema}"
         return read_or_empty(self.spark, self.path, schema).select(StructType.fromDDL(schema).names)
 
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """Like `read`, for some values of the first partition column. No other folder is listed."""
+        schema = f"batch_no int, {self.schema}"
+        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return reader.parquet(*present) if present else no_rows(self.spark, schema)
+
     def append(self, rows: DataFrame, batch_no: int) -> None:
         columns = StructType.fromDDL(self.schema).names
         numbered = rows.select(*columns, F.lit(batch_no).alias("batch_no"))
         _replace_partitions(numbered, self.path, *self.partition_by, "batch_no")
 
 
+@dataclass(frozen=True)
+class SummaryTable:
+    """A table to which each batch adds only its own summary. Reading combines the summaries.
+
+    `combine` merges rows of the schema, and may be applied again to its own results. Every
+    `fan_in` batches are compacted into one folder, every `fan_in` of those into one, and so on.
+    A row is therefore rewritten, and a reader opens folders, only about log(batches) times.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
+    fan_in: int = 16
+
+    def add(self, summary: DataFrame, batch_no: int) -> None:
+        """Store the summary of a batch. Batches count from 0; one written again replaces itself."""
+        end, width = batch_no + 1, 1
+        replace_table(self._conformed(summary), self._folder(batch_no, 1))
+        while end % (wider := width * self.fan_in) == 0:
+            parts = [self._folder(first, width) for first in range(end - wider, end, width)]
+            replace_table(self._combined(parts), self._folder(end - wider, wider))
+            width = wider
+        files.make_folder(self.spark, f"{self._folder(batch_no, 1)}/{_FINISHED}")
+
+    def read(self) -> DataFrame:
+        """The combined summaries of all finished batches."""
+        return self._combined(self.live_folders(self.n_batches()))
+
+    def parts(self, n_batches: int) -> DataFrame:
+        """The summaries of the first batches, not yet combined, so that they can be filtered."""
+        return self._scan(self.live_folders(n_batches))
+
+    def n_batches(self) -> int:
+        """How many batches are finished."""
+        numbers = sorted(map(int, files.suffixes(self.spark, f"{self.path}/by_1", "from_")))
+        while numbers and not files.exists(
+            self.spark, f"{self._folder(numbers[-1], 1)}/{_FINISHED}"
+        ):
+            numbers.pop()
+        return numbers[-1] + 1 if numbers else 0
+
+    def live_folders(self, n_batches: int) -> list[str]:
+        """The fewest folders that hold the first batches."""
+        folders, width = [], 1
+        while n_batches:
+            start = n_batches - n_batches % (width * self.fan_in)
+            folders += [self._folder(first, width) for first in range(start, n_batches, width)]
+            n_batches, width = start, width * self.fan_in
+        return folders
+
+    def _folder(self, first: int, width: int) -> str:
+        return f"{self.path}/by_{width}/from_{first}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*folders) if folders else no_rows(self.spark, self.schema)
+
+    def _combined(self, folders: list[str]) -> DataFrame:
+        return self._conformed(self.combine(self._scan(folders)))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """A table whose rows change. A merge rewrites only the partitions that it touches.
@@ -75,11 +144,14 @@ class MergeTable:
 
     def is_merged(self, label: object) -> bool:
         """Whether the merge with this label has taken effect. Completes an interrupted merge."""
-        for staged in files.suffixes(self.spark, self._staging, _STAGED_FOR):
-            if not files.exists(self.spark, self._record(staged)):
-                self._publish(staged)
+        self._complete()
         return files.exists(self.spark, self._record(label))
 
+    def merged_labels(self) -> list[str]:
+        """The labels of all merges that have taken effect. Completes an interrupted merge."""
+        self._complete()
+        return files.suffixes(self.spark, self._record(""), "")
+
     def rewrite(self, update: Callable[[DataFrame], DataFrame], label: object = None) -> bool:
         """Store `update(stored rows)`, in place of the partitions for which it has rows.
 
@@ -130,12 +202,6 @@ class MergeTable:
 
         return self.merge(rows, add, label)
 
-    def accumulator(self, totals: Sequence[Column]) -> Callable[[DataFrame, int], object]:
-        """A `foreachBatch` function that reduces each batch with `totals` and accumulates it."""
-        return lambda batch, batch_no: self.accumulate(
-            batch.groupBy(*self.keys).agg(*totals), totals, batch_no
-        )
-
     @property
     def _staging(self) -> str:
         return f"{self.path.rstrip('/')}_merges/staged"
@@ -143,6 +209,11 @@ class MergeTable:
     def _record(self, label: object) -> str:
         return f"{self.path.rstrip('/')}_merges/finished/{label}"
 
+    def _complete(self) -> None:
+        for staged in files.suffixes(self.spark, self._staging, _STAGED_FOR):
+            if not files.exists(self.spark, self._record(staged)):
+                self._publish(staged)
+
     def _partition_values(self) -> list[Column]:
         return [value.cast("string").alias(name) for name, value in self.partitions.items()]
 

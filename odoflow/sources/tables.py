@@ -27,11 +27,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, folder, name))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the planner knows to be empty."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a job's output, which has no rows as long as the job has written nothing."""
     if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).where(F.lit(False))
+    return no_rows(spark, schema)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -6,6 +6,7 @@ Either kind is read as rows of `schemas.MESSAGE`, so a job runs unchanged on bot
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from itertools import count
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -22,11 +23,19 @@ from odoflow.sources.tables import WriteFailed
 _OFFSET_BITS = 48
 # `monotonically_increasing_id` counts a task's rows in its low bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
-_MAX_WRITE_TASKS = 2**22
+# Each append to a folder reserves ids for so many tasks, each of up to a billion messages.
+_APPEND_TASKS = 2**13
+_APPEND_BITS = 43
+
+# A backlog is worked off in batches of at most this size, unless a topic's options say otherwise.
+BYTES_PER_BATCH = 1 << 30
+RECORDS_PER_BATCH = 10_000_000
 
 
 class Topic(Protocol):
-    """What the jobs need of a topic."""
+    """What the jobs need of a topic. `path` is its folder, if it is kept in one."""
+
+    path: str | None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the beginning unless saved progress says otherwise."""
@@ -57,7 +66,9 @@ class FolderTopic:
     only_channel: str | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.readStream.options(**self.options))
+        by_files = "maxfilespertrigger" in map(str.lower, self.options)
+        pace = {} if by_files else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        return self._messages(spark.readStream.options(**pace | self.options))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._messages(spark.read)
@@ -67,11 +78,13 @@ class FolderTopic:
         if files.exists(spark, f"{self.path}/_spark_metadata"):
             raise WriteFailed(f"{self.path} is fed by a stream; readers would not see a batch")
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-        message_id = row_in_task * _MAX_WRITE_TASKS + F.spark_partition_id() + self._next_id(spark)
-        messages = payloads.select(
-            message_id.alias("message_id"), F.current_timestamp().alias("received_at"), "value"
-        )
+        place = row_in_task * _APPEND_TASKS + F.spark_partition_id()
         try:
+            messages = payloads.coalesce(_APPEND_TASKS).select(
+                (place + self._reserve_ids(spark)).alias("message_id"),
+                F.current_timestamp().alias("received_at"),
+                "value",
+            )
             messages.write.mode("append").parquet(self.path)
         except Exception as error:
             raise WriteFailed(f"could not publish to {self.path}") from error
@@ -90,10 +103,16 @@ class FolderTopic:
         messages = reader.schema(schema).parquet(self.path)
         return messages.where(F.col("channel") == self.only_channel).drop("channel")
 
-    def _next_id(self, spark: SparkSession) -> int:
-        if not files.exists(spark, self.path):
-            return 0
-        return self.read(spark).agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).first()[0]
+    def _reserve_ids(self, spark: SparkSession) -> int:
+        """The first id of a range that no other publisher gets, even one that runs meanwhile."""
+        folder = f"{self.path}/_id_ranges"
+        last = max(map(int, files.suffixes(spark, folder, "range_")), default=-1)
+        if last < 0 and files.exists(spark, self.path):
+            # The folder began as a copy of some log, whose ids have to be passed once.
+            greatest = F.greatest(F.max("message_id"), F.lit(-1))
+            last = self.read(spark).agg(greatest).first()[0] >> _APPEND_BITS
+        free = (n for n in count(last + 1) if files.claim(spark, f"{folder}/range_{n}"))
+        return next(free) << _APPEND_BITS
 
 
 @dataclass(frozen=True)
@@ -107,6 +126,7 @@ class KafkaTopic:
     brokers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    path = None
 
     @property
     def source_options(self) -> dict[str, str]:
@@ -117,12 +137,16 @@ class KafkaTopic:
             **self.options,
         }
 
+    @property
+    def stream_options(self) -> dict[str, str]:
+        return {"maxOffsetsPerTrigger": str(RECORDS_PER_BATCH), **self.source_options}
+
     @property
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.messages_from(spark.readStream.load(format="kafka", **self.source_options))
+        return self.messages_from(spark.readStream.load(format="kafka", **self.stream_options))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.messages_from(spark.read.load(format="kafka", **self.source_options))

@@ -62,9 +62,10 @@ def start_alert_rates(
         per_car = batch.groupBy("window_start", "car_id").agg(
             F.count("*").alias("n_events"), F.count_if("is_alert").alias("n_alerts")
         )
-        table.accumulator(totals)(describe_cars(per_car, fleet, hot_cars=()), batch_no)
+        per_brand = describe_cars(per_car, fleet, hot_cars=()).groupBy(*table.keys).agg(*totals)
+        table.accumulate(per_brand, totals, batch_no)
 
-    return start(spark, judged.writeStream.foreachBatch(add), options)
+    return start(spark, judged.writeStream.foreachBatch(add), options, output=path)
 
 
 def rpm_quantiles_table(spark: SparkSession, path: str) -> MergeTable:
@@ -93,7 +94,8 @@ def start_rpm_quantiles(messages: DataFrame, options: RunOptions, *, path: str)
     )
     table = rpm_quantiles_table(spark, path)
     writer = quantiles.writeStream.outputMode("update")
-    return start(spark, writer.foreachBatch(lambda changed, _: table.upsert(changed)), options)
+    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed))
+    return start(spark, writer, options, output=path)
 
 
 def stream_fused_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odoflow.functions.counters import maxima_of, sums_of
-from odoflow.functions.times import period_no, utc_date
+from odoflow.functions.times import period_no
 from odoflow.operators.counting import timed_alerts
 from odoflow.operators.spans import SpanRule, merge_spans
-from odoflow.sources.incremental import MergeTable
+from odoflow.sources.incremental import SummaryTable
 from odoflow.sources.scratch import new_table_path
 from odoflow.streaming.replay import replay
 from odoflow.streaming.runtime import RunOptions, start
@@ -19,53 +19,44 @@ from odoflow.streaming.runtime import RunOptions, start
 BURST_GAP = timedelta(minutes=5)
 
 
-def _burst_rule(*keys: str) -> SpanRule:
-    measures = sums_of("n_alerts") + maxima_of("maximum_speed", "maximum_rpm")
-    return SpanRule(keys, BURST_GAP, measures=measures)
-
-
-def _daily_bursts_table(spark: SparkSession, path: str) -> MergeTable:
+def _bursts_table(spark: SparkSession, path: str) -> SummaryTable:
     schema = (
-        "car_id bigint, event_date date, start timestamp, end timestamp, n_alerts bigint,"
+        "car_id bigint, start timestamp, end timestamp, n_alerts bigint,"
         " maximum_speed int, maximum_rpm int"
     )
-    return MergeTable(spark, path, schema, ["car_id", "event_date"], {"day": F.col("event_date")})
+    measures = sums_of("n_alerts") + maxima_of("maximum_speed", "maximum_rpm")
+    rule = SpanRule(["car_id"], BURST_GAP, measures=measures)
+    return SummaryTable(spark, path, schema, partial(merge_spans, rule=rule))
 
 
 def start_bursts(messages: DataFrame, options: RunOptions, *, path: str) -> StreamingQuery:
     """Keep each car's bursts: alerts that follow each other within five minutes.
 
     Alerts in the same five-minute slot always share a burst, so a batch is first reduced to one
-    row per car and slot. These are merged into the stored bursts of their days, where a late
-    alert may join two. A batch costs only the days that it touches, however late it is.
+    row per car and slot. It stores only its own bursts, however late they are. Reading joins them
+    with those of other batches.
     """
     spark = messages.sparkSession
     alerts = timed_alerts(messages, "car_id", "speed", "rpm").dropna(subset="car_id")
-    table = _daily_bursts_table(spark, path)
-    rule = _burst_rule(*table.keys)
+    table = _bursts_table(spark, path)
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        day = utc_date("event_time").alias("event_date")
-        slots = batch.groupBy("car_id", day, period_no("event_time", BURST_GAP).alias("slot")).agg(
+        slots = batch.groupBy("car_id", period_no("event_time", BURST_GAP).alias("slot")).agg(
             F.min("event_time").alias("start"),
             F.max("event_time").alias("end"),
             F.count("*").alias("n_alerts"),
             F.max("speed").alias("maximum_speed"),
             F.max("rpm").alias("maximum_rpm"),
         )
-        table.merge(
-            merge_spans(slots, rule),
-            lambda stored, new: merge_spans(stored.unionByName(new), rule),
-            batch_no,
-        )
+        table.add(table.combine(slots), batch_no)
 
     writer = alerts.select("car_id", "event_time", "speed", "rpm").writeStream.foreachBatch(add)
-    return start(spark, writer, options)
+    return start(spark, writer, options, output=path)
 
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:
-    """The bursts kept by `start_bursts`, with those that pass midnight put together."""
-    bursts = merge_spans(_daily_bursts_table(spark, path).read(), _burst_rule("car_id"))
+    """The bursts kept by `start_bursts`."""
+    bursts = _bursts_table(spark, path).read()
     return bursts.withColumnsRenamed({"start": "first_alert", "end": "last_alert"})
 
 

@@ -11,13 +11,13 @@ from odoflow.operators.codec import decode
 from odoflow.operators.enrich import HotCars
 from odoflow.plans.alerts.counters import count_alerts
 from odoflow.sources.dimensions import Dimensions
-from odoflow.sources.scratch import new_table_path, temporary_folder
-from odoflow.sources.tables import read_table, replace_table
+from odoflow.sources.scratch import new_folder, new_table_path, scratch_scope
+from odoflow.sources.tables import replace_table
 from odoflow.sources.topics import FolderTopic, Topic
 from odoflow.streaming.alerting import start_alert_detection
 from odoflow.streaming.counters import Emit, emit_board, read_counters, start_counter_board
-from odoflow.streaming.enrichment import read_hot_cars, start_enrichment
-from odoflow.streaming.replay import replay, replay_options, stream_table
+from odoflow.streaming.enrichment import start_enrichment
+from odoflow.streaming.replay import replay, stream_table
 from odoflow.streaming.runtime import RunOptions, supervise
 
 
@@ -30,7 +30,7 @@ def run_chain(
     alerts: Topic,
     emit: Emit | None = None,
     rules: AlertRules = DEFAULT_RULES,
-    hot_cars: HotCars = (),
+    hot_cars: HotCars = None,
     restarts: int = 0,
     pause_seconds: float = 0,
 ) -> int:
@@ -66,12 +66,12 @@ def start_fused_counters(
     dimensions: Dimensions,
     emit: Emit | None = None,
     rules: AlertRules = DEFAULT_RULES,
-    hot_cars: HotCars = (),
+    hot_cars: HotCars = None,
 ) -> StreamingQuery:
     """Emit the chain's counters straight from the sensor topic, without the topics in between.
 
-    Where nobody else reads those, this parses each message once instead of three times. Like the
-    counter job, it recounts from the beginning of the topic when it is started again.
+    Where nobody else reads those, this parses each message once instead of three times. Started
+    again, it goes on from its saved counters and reads only the new messages.
     """
     events = decode(messages, schemas.SENSOR_EVENT, ["event_time", "car_id", *MEASURES])
     return emit_board(count_alerts(events, dimensions.snapshot(), rules, hot_cars), options, emit)
@@ -80,15 +80,15 @@ def start_fused_counters(
 def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counters after the archived sensor topic has passed through all three jobs."""
     path = new_table_path(spark, "counters")
-    with temporary_folder(spark, "chain") as folder:
+    with scratch_scope():
+        folder = new_folder(spark, "chain")
         run_chain(
             stream_table(spark, data_dir, "sensor_messages"),
-            replay_options(read_table(spark, data_dir, "sensor_messages"), folder),
-            dimensions=Dimensions.load(spark, data_dir).store(f"{folder}/dimensions"),
+            RunOptions(f"{folder}/progress"),
+            dimensions=Dimensions.load(spark, data_dir).snapshot(),
             enriched=FolderTopic(f"{folder}/enriched"),
             alerts=FolderTopic(f"{folder}/alerts"),
             emit=partial(replace_table, path=path),
-            hot_cars=read_hot_cars(spark, data_dir),
         )
     return read_counters(spark, path)
 
@@ -100,7 +100,6 @@ def stream_fused_counters(spark: SparkSession, data_dir: str) -> DataFrame:
         start_fused_counters,
         dimensions=Dimensions.load(spark, data_dir),
         emit=partial(replace_table, path=path),
-        hot_cars=read_hot_cars(spark, data_dir),
     )
     replay(spark, data_dir, "sensor_messages", job)
     return read_counters(spark, path)

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from odoflow import schemas
 from odoflow.functions.rules import DEFAULT_RULES, AlertRules
-from odoflow.functions.times import micros, micros_between, period_no, shifted, utc_date
+from odoflow.functions.times import HOUR, micros, micros_between, period_no, shifted
 from odoflow.operators.codec import decode
 from odoflow.operators.lookup import lookup
 from odoflow.sources.incremental import AppendTable
-from odoflow.sources.scratch import new_table_path
+from odoflow.sources.scratch import materialize, new_table_path, scratch_scope
 from odoflow.streaming.replay import replay
 from odoflow.streaming.runtime import RunOptions, start
 
@@ -60,8 +60,21 @@ def pairs_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def _candidates_table(spark: SparkSession, path: str) -> AppendTable:
-    schema = "message_id bigint, car_id bigint, event_time timestamp, speed int, rpm int, day date"
-    return AppendTable(spark, f"{path}/candidates", schema, ["day"])
+    schema = "message_id long, car_id long, event_time timestamp, speed int, rpm int, hour long"
+    return AppendTable(spark, f"{path}/candidates", schema, ["hour"])
+
+
+def _waiting_near(candidates: AppendTable, batch: DataFrame, batch_no: int) -> DataFrame:
+    """The candidates of earlier batches that lie within a slot of a new event of their car."""
+    slot = period_no("event_time", FOLLOW_UP)
+    reached = batch.select("car_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    reached = materialize(reached.distinct(), "slots")
+    # One value per folder of candidates, whatever the size of the batch.
+    hours = reached.select(F.floor(F.col("slot") / (HOUR // FOLLOW_UP))).distinct().collect()
+    waiting = candidates.read_partitions(row[0] for row in hours)
+    waiting = waiting.where(F.col("batch_no") < batch_no).withColumn("slot", slot)
+    near = lookup(waiting, reached, "car_id", "slot", how="left_semi")
+    return materialize(near.select(batch.columns), "waiting")
 
 
 def start_correlation(
@@ -69,31 +82,30 @@ def start_correlation(
 ) -> StreamingQuery:
     """Append each pair of over-revving and speeding once both have arrived, however late.
 
-    Pairs go to `path/pairs`. Events that may still pair wait in `path/candidates`, split by day,
-    where a join of two streams without a watermark would hold them in state for good.
+    Pairs go to `path/pairs`. Events that may still pair wait in `path/candidates`, split by hour,
+    where a join of two streams without a watermark would hold them in state for good. A batch
+    opens only the hours that it touches, and joins only what lies near its own events.
     """
     spark = messages.sparkSession
     events = (
         decode(messages, schemas.ENRICHED_EVENT, ["car_id", "event_time", "speed", "rpm"])
         .dropna(subset=["car_id", "event_time"])
         .where(rules.over_revving() | rules.speeding())
-        .withColumn("day", utc_date("event_time"))
-        .drop("value")
+        .select("message_id", "car_id", "event_time", "speed", "rpm")
     )
     candidates, pairs = _candidates_table(spark, path), pairs_table(spark, path)
-    reach = F.array(*(utc_date(shifted("event_time", by)) for by in (-FOLLOW_UP, FOLLOW_UP)))
 
     def correlate(batch: DataFrame, batch_no: int) -> None:
-        candidates.append(batch, batch_no)
-        stored, is_new = candidates.read(), F.col("batch_no") == batch_no
-        days = stored.where(is_new).select(F.explode(reach)).distinct().collect()
-        near = stored.where(F.col("day").isin([row[0] for row in days]))
-        over_revving, speeding = near.where(rules.over_revving()), near.where(rules.speeding())
-        with_new_cause = follow_ups(over_revving.where(is_new), speeding)
-        with_old_cause = follow_ups(over_revving.where(~is_new), speeding.where(is_new))
-        pairs.append(with_new_cause.unionByName(with_old_cause), batch_no)
-
-    return start(spark, events.writeStream.foreachBatch(correlate), options)
+        with scratch_scope():
+            new = materialize(batch, "candidates")
+            old = _waiting_near(candidates, new, batch_no)
+            causes, effects = rules.over_revving(), rules.speeding()
+            with_new_cause = follow_ups(new.where(causes), new.union(old).where(effects))
+            with_old_cause = follow_ups(old.where(causes), new.where(effects))
+            pairs.append(with_new_cause.unionByName(with_old_cause), batch_no)
+            candidates.append(new.withColumn("hour", period_no("event_time", HOUR)), batch_no)
+
+    return start(spark, events.writeStream.foreachBatch(correlate), options, output=path)
 
 
 def stream_overrev_then_speeding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,18 +53,18 @@ def start_counter_board(
     between runs: each start recounts the topic from its beginning.
     """
     counters = window_counters(timed_alerts(messages, *COUNTER_INPUTS), slide=slide)
-    return emit_board(counters, options, emit)
+    progress = new_folder(messages.sparkSession, "counter-board")
+    return emit_board(counters, replace(options, checkpoint=progress), emit)
 
 
 def emit_board(counters: DataFrame, options: RunOptions, emit: Emit | None) -> StreamingQuery:
     """After each batch, pass the whole of a stream of counters to `emit`, or print it."""
-    spark = counters.sparkSession
     writer = counters.orderBy("window_start").writeStream.outputMode("complete")
     if emit is None:
         writer = writer.format("console").options(truncate=False, numRows=2**31 - 1)
     else:
         writer = writer.foreachBatch(lambda board, _: emit(board))
-    return start(spark, writer, replace(options, checkpoint=new_folder(spark, "counter-board")))
+    return start(counters.sparkSession, writer, options)
 
 
 def read_counters(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +99,7 @@ def start_closed_counters(
     """
     writer = _counters_until_closed(messages, lateness).writeStream.outputMode("append")
     writer = writer.format("parquet").option("path", path)
-    return start(messages.sparkSession, writer, options, _PROMPT_WATERMARK)
+    return start(messages.sparkSession, writer, options, _PROMPT_WATERMARK, output=path)
 
 
 def changelog_table(spark: SparkSession, path: str) -> AppendTable:
@@ -114,7 +114,7 @@ def start_counter_changelog(
     spark = messages.sparkSession
     writer = _counters_until_closed(messages, lateness).writeStream.outputMode("update")
     writer = writer.foreachBatch(changelog_table(spark, path).append)
-    return start(spark, writer, options, _PROMPT_WATERMARK)
+    return start(spark, writer, options, _PROMPT_WATERMARK, output=path)
 
 
 def color_counters_table(spark: SparkSession, path: str) -> MergeTable:
@@ -140,7 +140,8 @@ def start_color_counters(messages: DataFrame, options: RunOptions, *, path: str)
     )
     table = color_counters_table(spark, path)
     writer = counters.writeStream.outputMode("update")
-    return start(spark, writer.foreachBatch(lambda changed, _: table.upsert(changed)), options)
+    writer = writer.foreachBatch(lambda changed, _: table.upsert(changed))
+    return start(spark, writer, options, output=path)
 
 
 def distinct_counters_table(spark: SparkSession, path: str) -> MergeTable:
@@ -171,7 +172,7 @@ def start_distinct_counters(
             batch.write.format("noop").mode("append").save()
 
     writer = firsts.writeStream.outputMode("update").foreachBatch(count)
-    return start(spark, writer, options, LARGE_STATE)
+    return start(spark, writer, options, LARGE_STATE, output=path)
 
 
 def _replay_board(spark: SparkSession, data_dir: str, slide: timedelta | None) -> DataFrame:

@@ -3,13 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odoflow import schemas
 from odoflow.operators.codec import decode
 from odoflow.operators.enrich import HotCars, enrich
-from odoflow.operators.lookup import fits_broadcast, hot_values
 from odoflow.plans.fleet.changes import apply_changes
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.scratch import new_table_path, temporary_folder
@@ -26,33 +24,24 @@ def start_enrichment(
     *,
     dimensions: Dimensions,
     target: Topic,
-    hot_cars: HotCars = (),
+    hot_cars: HotCars = None,
     run_no: int | None = None,
 ) -> StreamingQuery:
     """Publish the sensor events of known cars with their driver, model, color and expected gear.
 
-    A run keeps the dimensions that it started with; restart the job to refresh them.
-    `hot_cars` are ids that flood the topic, which matter once the fleet is too large to broadcast.
+    A run keeps the dimensions that it started with; restart the job to refresh them. If the fleet
+    is too large to broadcast, every car is spread over several tasks. Naming the `hot_cars` that
+    flood the topic spreads only those, which is cheaper.
     """
     events = decode(messages, schemas.SENSOR_EVENT)
     enriched = enrich(events, dimensions.snapshot(), hot_cars=hot_cars)
     return forward(enriched, schemas.ENRICHED_EVENT, target, options, run_no)
 
 
-def read_hot_cars(spark: SparkSession, data_dir: str) -> list[int]:
-    """The `hot_cars` of the archived sensor topic. A fleet that is broadcast needs none."""
-    if fits_broadcast(read_table(spark, data_dir, "cars")):
-        return []
-    messages = read_table(spark, data_dir, "sensor_messages")
-    events = decode(messages, schemas.SENSOR_EVENT, ["car_id"])
-    return hot_values(events.dropna(subset="car_id"), F.col("car_id"))
-
-
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """What enrichment publishes for the archived sensor topic, decoded."""
     target = FolderTopic(new_table_path(spark, "enriched"))
-    dimensions, hot_cars = Dimensions.load(spark, data_dir), read_hot_cars(spark, data_dir)
-    job = partial(start_enrichment, dimensions=dimensions, target=target, hot_cars=hot_cars)
+    job = partial(start_enrichment, dimensions=Dimensions.load(spark, data_dir), target=target)
     replay(spark, data_dir, "sensor_messages", job)
     published = read_published(spark, target, schemas.ENRICHED_EVENT)
     return published.select(schemas.ENRICHED_EVENT.names)
@@ -62,7 +51,7 @@ def stream_enrich_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrichment stopped before the last day, and resumed with the fleet changes applied."""
     target = FolderTopic(new_table_path(spark, "enriched"))
     original = Dimensions.load(spark, data_dir)
-    job = partial(start_enrichment, target=target, hot_cars=read_hot_cars(spark, data_dir))
+    job = partial(start_enrichment, target=target)
 
     with temporary_folder(spark, "dimensions") as folder:
 

@@ -28,7 +28,8 @@ def forward(
     stamp = [] if run_no is None else [F.lit(run_no).alias("run_no")]
     envelope = [name for name in _ENVELOPE if name in events.columns]
     messages = events.select(*envelope, payload(*schema.names, *stamp))
-    return start(events.sparkSession, target.writer(messages).outputMode("append"), options)
+    writer = target.writer(messages).outputMode("append")
+    return start(events.sparkSession, writer, options, output=target.path)
 
 
 def read_published(

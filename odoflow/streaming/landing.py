@@ -64,7 +64,7 @@ def start_validation(messages: DataFrame, options: RunOptions, *, path: str) ->
             landed.append(batch.where(~rejected), batch_no)
             quarantine.append(batch.where(rejected), batch_no)
 
-    return start(spark, checked.writeStream.foreachBatch(write), options)
+    return start(spark, checked.writeStream.foreachBatch(write), options, output=path)
 
 
 def deduplicated_table(spark: SparkSession, path: str) -> AppendTable:
@@ -85,7 +85,7 @@ def start_deduplication(readings: DataFrame, options: RunOptions, *, path: str)
     output = firsts.unionByName(readings.where(~has_id).select(firsts.columns))
     writer = output.withColumn("has_id", has_id).writeStream.outputMode("update")
     writer = writer.foreachBatch(deduplicated_table(spark, path).append)
-    return start(spark, writer, options, LARGE_STATE)
+    return start(spark, writer, options, LARGE_STATE, output=path)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from odoflow.functions.counters import maxima_of, sums_of
 from odoflow.operators.codec import decode
 from odoflow.operators.lookup import lookup
 from odoflow.operators.throttle import throttle
-from odoflow.sources.incremental import AppendTable, MergeTable, id_ranges
-from odoflow.sources.scratch import cached, new_table_path
+from odoflow.sources.incremental import AppendTable, SummaryTable
+from odoflow.sources.scratch import materialize, new_table_path, scratch_scope
 from odoflow.streaming.replay import replay
 from odoflow.streaming.runtime import RunOptions, start
 
@@ -26,10 +26,15 @@ def notifications_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, f"{path}/notifications", schema)
 
 
-def _waits_table(spark: SparkSession, path: str) -> MergeTable:
+def _last_waits(waits: DataFrame) -> DataFrame:
+    last = F.max(F.struct("received_at", "n_alerts", "message_id")).alias("last")
+    return waits.groupBy("car_id").agg(last).select("car_id", "last.*")
+
+
+def _waits_table(spark: SparkSession, path: str) -> SummaryTable:
     """Each car's last notification, and how many alerts it stands for so far."""
     schema = "car_id bigint, received_at timestamp, message_id bigint, n_alerts bigint"
-    return MergeTable(spark, f"{path}/waits", schema, ["car_id"], id_ranges("car_id"))
+    return SummaryTable(spark, f"{path}/waits", schema, _last_waits)
 
 
 def start_cooldown(
@@ -43,23 +48,20 @@ def start_cooldown(
     alerts = decode(messages, schemas.ALERT_EVENT, ["car_id"]).dropna(subset="car_id")
     notifications, waits = notifications_table(spark, path), _waits_table(spark, path)
     by_car = Window.partitionBy("car_id").orderBy("received_at")
-    outcome = {
-        "n_suppressed": F.lag("n_alerts", default=1).over(by_car) - 1,
-        "is_latest": F.lead("received_at").over(by_car).isNull(),
-    }
+    n_suppressed = F.lag("n_alerts", default=1).over(by_car) - 1
 
     def notify(batch: DataFrame, batch_no: int) -> None:
-        if waits.is_merged(batch_no):
-            return
-        with cached(batch), cached(_instants_with_waits(batch, waits.read())) as instants:
+        with scratch_scope():
+            # Only the waits of earlier batches are read, so a repeated batch decides alike.
+            instants = _instants_with_waits(materialize(batch, "alerts"), waits.parts(batch_no))
+            instants = materialize(instants, "instants")
             passed = throttle(instants, "car_id", "received_at", "n_alerts", cooldown)
-            with cached(passed.withColumns(outcome)) as notified:
-                notifications.append(notified.where(~F.col("was_sent")), batch_no)
-                latest = notified.where("is_latest").select(waits.columns)
-                waits.upsert(latest, batch_no)
+            notified = materialize(passed.withColumn("n_suppressed", n_suppressed), "notified")
+            notifications.append(notified.where(~F.col("was_sent")), batch_no)
+            waits.add(_last_waits(notified), batch_no)
 
     writer = alerts.select("car_id", "received_at", "message_id").writeStream.foreachBatch(notify)
-    return start(spark, writer, options)
+    return start(spark, writer, options, output=path)
 
 
 def _instants_with_waits(alerts: DataFrame, waits: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def _instants_with_waits(alerts: DataFrame, waits: DataFrame) -> DataFrame:
 
     An alert that a lagging partition delivers after a newer notification is held back by it.
     """
-    waits = waits.join(alerts.select("car_id").distinct(), "car_id", "left_semi")
+    waits = _last_waits(waits.join(alerts.select("car_id").distinct(), "car_id", "left_semi"))
     notified_at = waits.select("car_id", F.col("received_at").alias("notified_at"))
     arrivals = lookup(alerts, notified_at, "car_id", how="left").select(
         "car_id",

@@ -3,49 +3,60 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from odoflow import schemas
-from odoflow.functions.counters import sums_of
 from odoflow.functions.rules import MEASURES
 from odoflow.functions.times import DAY, micros, micros_between, utc_date
 from odoflow.operators.codec import decode
-from odoflow.sources.incremental import MergeTable, id_ranges
+from odoflow.sources.incremental import SummaryTable
 from odoflow.sources.scratch import new_table_path
 from odoflow.streaming.replay import equal_periods, replay, replay_in_batches
-from odoflow.streaming.runtime import RunOptions, start
+from odoflow.streaming.runtime import LARGE_STATE, RunOptions, start
 
+_READING = ("event_time", "message_id", *MEASURES)
 
-def latest_state_table(spark: SparkSession, path: str) -> MergeTable:
+
+def _newest(readings: DataFrame, n_messages: Column) -> DataFrame:
+    newest = F.max(F.struct(*_READING)).alias("newest")
+    per_car = readings.groupBy("car_id").agg(newest, n_messages.alias("n_messages"))
+    return per_car.select("car_id", "newest.*", "n_messages")
+
+
+def latest_state_table(spark: SparkSession, path: str) -> SummaryTable:
     """The table that `start_latest_state` keeps at a path."""
     schema = (
         "car_id bigint, message_id bigint, event_time timestamp, speed int, rpm int, gear int,"
         " n_messages bigint"
     )
-    return MergeTable(spark, path, schema, ["car_id"], id_ranges("car_id"))
+    return SummaryTable(spark, path, schema, partial(_newest, n_messages=F.max("n_messages")))
 
 
 def start_latest_state(messages: DataFrame, options: RunOptions, *, path: str) -> StreamingQuery:
-    """Keep a table of each car's newest sensor message by event time, and its message count."""
+    """Keep a table of each car's newest sensor message by event time, and its message count.
+
+    Spark's state holds the cars, and a batch writes only those that it changed.
+    """
     spark = messages.sparkSession
-    reading = ["event_time", "message_id", *MEASURES]
-    events = (
-        decode(messages, schemas.SENSOR_EVENT, ["car_id", "event_time", *MEASURES])
-        .dropna(subset=["car_id", "event_time"])
-        .select("car_id", *reading, F.lit(1).alias("n_messages"))
+    events = decode(messages, schemas.SENSOR_EVENT, ["car_id", "event_time", *MEASURES])
+    states = _newest(events.dropna(subset=["car_id", "event_time"]), F.count("*"))
+    writer = states.writeStream.outputMode("update")
+    writer = writer.foreachBatch(latest_state_table(spark, path).add)
+    return start(spark, writer, options, LARGE_STATE, output=path)
+
+
+def _daily_extremes(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("car_id", "event_date").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
-    table = latest_state_table(spark, path)
-    newest = F.max(F.struct(*reading))
-    totals = [*(newest[name].alias(name) for name in reading), *sums_of("n_messages")]
-    return start(spark, events.writeStream.foreachBatch(table.accumulator(totals)), options)
 
 
-def sightings_table(spark: SparkSession, path: str) -> MergeTable:
+def sightings_table(spark: SparkSession, path: str) -> SummaryTable:
     """The table that `start_sightings` keeps at a path."""
     schema = "car_id bigint, event_date date, first_seen timestamp, last_seen timestamp"
-    return MergeTable(spark, path, schema, ["car_id", "event_date"], {"day": F.col("event_date")})
+    return SummaryTable(spark, path, schema, _daily_extremes)
 
 
 def start_sightings(readings: DataFrame, options: RunOptions, *, path: str) -> StreamingQuery:
@@ -61,9 +72,11 @@ def start_sightings(readings: DataFrame, options: RunOptions, *, path: str) -> S
         F.col("event_time").alias("first_seen"),
         F.col("event_time").alias("last_seen"),
     )
-    totals = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    add = sightings_table(spark, path).accumulator(totals)
-    return start(spark, sightings.writeStream.foreachBatch(add), options)
+    table = sightings_table(spark, path)
+    writer = sightings.writeStream.foreachBatch(
+        lambda batch, batch_no: table.add(_daily_extremes(batch), batch_no)
+    )
+    return start(spark, writer, options, output=path)
 
 
 def silences(sightings: DataFrame, longer_than: timedelta = DAY) -> DataFrame:

@@ -10,16 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from odoflow.functions.times import DAY, period_no
 from odoflow.operators.ranking import number_rows
-from odoflow.session import shuffle_partitions
 from odoflow.sources import files
 from odoflow.sources.scratch import temporary_folder
-from odoflow.sources.tables import estimated_bytes, read_table, table_path
+from odoflow.sources.tables import read_table, table_path
 from odoflow.streaming.runtime import RunOptions
 
 Job = Callable[[DataFrame, RunOptions], StreamingQuery]
 
-_LEAST_TASK_BYTES = 1 << 20
-
 
 class Batches(NamedTuple):
     """Each row's batch number, and the batches that run even if no row is in them."""
@@ -62,21 +59,6 @@ def equal_sizes(messages: DataFrame, count: int) -> Batches:
     return Batches(sum((flag.cast("int") for flag in passed), F.lit(0)), range(count))
 
 
-def replay_options(rows: DataFrame, folder: str) -> RunOptions:
-    """Options for a replay of these rows that saves its progress in the folder.
-
-    A small table gets fewer shuffle partitions than the session has: adaptive execution cannot
-    merge those of a stateful query, and each of them writes its own files in every batch.
-    """
-    worthwhile = estimated_bytes(rows) // _LEAST_TASK_BYTES + 2
-    partitions = min(shuffle_partitions(rows.sparkSession), worthwhile)
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.openCostInBytes": str(_LEAST_TASK_BYTES),
-    }
-    return RunOptions(f"{folder}/progress", settings=settings)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream that delivers it in one batch, from where it lies."""
     folder, _, entry = table_path(spark, data_dir, name).rpartition("/")
@@ -88,7 +70,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def replay(spark: SparkSession, data_dir: str, name: str, job: Job) -> None:
     """Run a job over a table as its backlog, until it has caught up."""
     with temporary_folder(spark, "replay") as folder:
-        options = replay_options(read_table(spark, data_dir, name), folder)
+        options = RunOptions(f"{folder}/progress")
         job(stream_table(spark, data_dir, name), options).awaitTermination()
 
 
@@ -110,9 +92,7 @@ def replay_in_batches(
     batches = cut(rows)
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        # Small row groups let all cores share a batch that came from a few input files.
-        writer = rows.withColumn("batch", batches.number).write.partitionBy("batch")
-        writer.option("parquet.block.size", 2 * _LEAST_TASK_BYTES).parquet(waiting)
+        rows.withColumn("batch", batches.number).write.parquet(waiting, partitionBy="batch")
         filled = set(map(int, files.suffixes(spark, waiting, "batch=")))
         *earlier, last = sorted(filled.union(batches.required)) or [0]
         files.make_folder(spark, inbox)
@@ -123,11 +103,11 @@ def replay_in_batches(
             files.rename(spark, f"{waiting}/batch={batch}", f"{inbox}/{batch}")
 
         stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-        options = replay_options(rows, folder)
+        options = RunOptions(f"{folder}/progress")
         if earlier:
             # The next batch is always waiting, so none is needed just to move the watermark.
             busy = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-            query = job(stream, replace(options, follow=True, settings=options.settings | busy))
+            query = job(stream, replace(options, follow=True, settings=busy))
             try:
                 for batch in earlier:
                     deliver(batch)

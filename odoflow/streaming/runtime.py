@@ -3,7 +3,9 @@
 import logging
 import threading
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from odoflow.session import session_settings
+from odoflow.sources import files
+from odoflow.sources.scratch import owned_by
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +28,14 @@ LARGE_STATE = {
 }
 
 _POLL_SECONDS = 1
+_PAIRING = "_paired_"
 _starting = threading.Lock()
 
 
+class CheckpointMismatch(ValueError):
+    """A job's checkpoint does not describe the output that it was told to write."""
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """How a streaming job runs.
@@ -52,8 +61,14 @@ def start(
     writer: DataStreamWriter,
     options: RunOptions,
     defaults: Mapping[str, str] | None = None,
+    output: str | None = None,
 ) -> StreamingQuery:
-    """Start a query. `defaults` are the job's own settings, which `options` may override."""
+    """Start a query. `defaults` are the job's own settings, which `options` may override.
+
+    `output` is the folder that the query writes, if it has to go on from what that holds.
+    """
+    if output:
+        _pair(spark, options.checkpoint, output)
     trigger = {"processingTime": options.interval} if options.follow else {"availableNow": True}
     writer = writer.option("checkpointLocation", options.checkpoint).trigger(**trigger)
     # A query copies the session's settings when it starts, and keeps them.
@@ -61,19 +76,45 @@ def start(
         return writer.start()
 
 
+def _pair(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Mark both folders with one id, and refuse folders that went with others before.
+
+    Batch numbers count from 0 in every checkpoint. Under a new one an old output would skip or
+    replace its batches, and under an old one a new output would lack all earlier messages.
+    """
+    ours, theirs = (files.suffixes(spark, folder, _PAIRING) for folder in (checkpoint, output))
+    if ours == theirs != []:
+        return
+    if theirs or ours and files.suffixes(spark, f"{checkpoint}/offsets", ""):
+        raise CheckpointMismatch(
+            f"the checkpoint {checkpoint} does not belong to {output}; keep or replace both"
+        )
+    pair_id = ours[0] if ours else uuid.uuid4().hex
+    for folder in (checkpoint, output):
+        files.make_folder(spark, f"{folder}/{_PAIRING}{pair_id}")
+
+
 def supervise(
     jobs: Sequence[Callable[[], StreamingQuery]], restarts: int = 0, pause_seconds: float = 0
 ) -> int:
     """Run jobs side by side until all have ended, and return how many restarts that took.
 
     A job that fails is started again from its saved progress. After `restarts` restarts, the next
-    failure stops the other jobs and is raised.
+    failure stops the other jobs and is raised. The scratch data that a start made, such as its
+    copy of the dimensions, is released when that run is over.
     """
     running: dict[int, StreamingQuery] = {}
+    scratch = [ExitStack() for _ in jobs]
+
+    def launch(index: int) -> None:
+        scratch[index].close()
+        with owned_by(scratch[index]):
+            running[index] = jobs[index]()
+
     used = 0
     try:
-        for index, job in enumerate(jobs):
-            running[index] = job()
+        for index in range(len(jobs)):
+            launch(index)
         while running:
             for index, query in list(running.items()):
                 try:
@@ -85,8 +126,10 @@ def supervise(
                     used += 1
                     log.warning("restart %d of %d: %s", used, restarts, str(error).splitlines()[0])
                     time.sleep(pause_seconds)
-                    running[index] = jobs[index]()
+                    launch(index)
     finally:
         for query in running.values():
             query.stop()
+        for owner in scratch:
+            owner.close()
     return used

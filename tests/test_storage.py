@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from odoflow import schemas
 from odoflow.functions.counters import sums_of
 from odoflow.sources import incremental
-from odoflow.sources.incremental import AppendTable, MergeTable
+from odoflow.sources.incremental import AppendTable, MergeTable, SummaryTable
 from odoflow.sources.scratch import materialize, shared_folder, temporary_folder
 from odoflow.sources.tables import WriteFailed, read_table
 from odoflow.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -70,6 +70,19 @@ def test_an_appended_batch_replaces_itself(spark, tmp_path):
     assert rows_of(table.read()) == [(0, 5, "a", 1), (1, 5, "a", 1)]
 
 
+def test_summaries_are_compacted_and_an_unfinished_batch_is_not_read(spark, tmp_path):
+    def combine(rows):
+        return rows.groupBy("part", "key").agg(*sums_of("n"))
+
+    table = SummaryTable(spark, str(tmp_path / "totals"), COUNTS, combine, fan_in=2)
+    assert table.read().collect() == []
+    for batch_no in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.add(spark.createDataFrame([(1, None, 2**batch_no)], COUNTS), batch_no)
+    spark.createDataFrame([(1, None, 128)], COUNTS).write.parquet(f"{table.path}/by_1/from_7")
+    assert rows_of(table.read()) == [(1, None, 127)]
+    assert [row.n for row in table.parts(7).orderBy("n").collect()] == [15, 48, 64]
+
+
 def test_dimensions_stored_with_32_bit_ids_can_be_read(spark, tmp_path):
     narrow = ", ".join(f"{name} int" for name in schemas.CARS.names)
     spark.createDataFrame([(1, 2, 3, None)], narrow).write.parquet(str(tmp_path / "cars"))
@@ -114,6 +127,8 @@ def test_topic_addresses():
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "10",
     }
+    assert topic.stream_options == topic.source_options
+    assert "maxOffsetsPerTrigger" in KafkaTopic("a:9092", "alerts").stream_options
     assert open_topic("hdfs://a/topics/alerts") == FolderTopic("hdfs://a/topics/alerts")
     assert open_topic("/alerts?channel=rpm") == FolderTopic("/alerts").channel("rpm")
     assert open_topic("kafka://a:9092/alerts?channel=rpm") == KafkaTopic("a:9092", "alerts-rpm")

@@ -3,24 +3,36 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from odoflow import schemas
 from odoflow.catalog import QUERIES
+from odoflow.session import session_settings
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.topics import FolderTopic
 from odoflow.specs import spec_sql
-from odoflow.streaming import bursts, counters, notifications
-from odoflow.streaming.alerting import start_rule_routing
-from odoflow.streaming.chain import run_chain
+from odoflow.streaming import bursts, correlation, counters, notifications, presence
+from odoflow.streaming.alerting import start_alert_detection, start_rule_routing
+from odoflow.streaming.chain import run_chain, start_fused_counters
 from odoflow.streaming.enrichment import start_enrichment
 from odoflow.streaming.forwarding import read_published
-from odoflow.streaming.runtime import RunOptions, start, supervise
+from odoflow.streaming.runtime import CheckpointMismatch, RunOptions, start, supervise
 from tests.awkward_fleet import HOT_CAR
-from tests.support import Feed, assert_matches_sql, at, message, rows_of, write_tables
+from tests.support import (
+    NO_BROADCASTS,
+    Feed,
+    assert_matches_sql,
+    at,
+    message,
+    rows_of,
+    write_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -168,3 +180,92 @@ def test_a_failing_job_is_restarted_until_the_allowance_is_used(spark, tmp_path)
     assert supervise([feed.start], restarts=5) == 1
     assert seen == [1]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(
+    "start_job",
+    [
+        presence.start_latest_state,
+        presence.start_sightings,
+        bursts.start_bursts,
+        notifications.start_cooldown,
+        correlation.start_correlation,
+    ],
+)
+def test_a_batch_writes_only_what_it_holds(spark, tmp_path, output, start_job):
+    is_typed = start_job is presence.start_sightings
+
+    def row(car, minute):
+        time = at(minutes=minute)
+        if is_typed:
+            return None, time, car, 130, 900, 4, time
+        return message(100 * car + minute, time, car_id=car, event_time=time, speed=130)
+
+    schema = schemas.SENSOR_READINGS if is_typed else schemas.MESSAGE
+    feed = Feed(spark, tmp_path, partial(start_job, path=output), schema)
+    feed.send(*(row(car, 0) for car in range(40_000)))
+    before = set(Path(output).rglob("*.parquet"))
+    feed.send(row(7, 20))
+    after = set(Path(output).rglob("*.parquet"))
+    assert before < after
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) <= 2
+
+
+def test_a_checkpoint_and_its_output_are_only_used_together(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path, partial(presence.start_latest_state, path=output))
+    feed.send(alert(1))
+    new_checkpoint = RunOptions(str(tmp_path / "new"))
+    old_checkpoint = RunOptions(str(feed.progress))
+    with pytest.raises(CheckpointMismatch):
+        presence.start_latest_state(feed.stream, new_checkpoint, path=output)
+    with pytest.raises(CheckpointMismatch):
+        presence.start_latest_state(feed.stream, old_checkpoint, path=str(tmp_path / "other"))
+    with pytest.raises(CheckpointMismatch):
+        start_alert_detection(feed.stream, new_checkpoint, target=FolderTopic(output))
+    feed.send(alert(2))
+    assert presence.latest_state_table(spark, output).read().first().n_messages == 2
+
+
+def test_live_enrichment_spreads_a_flooding_car_unasked(spark, awkward, tmp_path, output):
+    dimensions = Dimensions.load(spark, awkward)
+    flood = [message(n, car_id=HOT_CAR) for n in range(2000)]
+    write_rows(tmp_path / "sensor" / "flood.parquet", schemas.MESSAGE, flood)
+    fixed = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, NO_BROADCASTS | fixed):
+        start_enrichment(
+            FolderTopic(str(tmp_path / "sensor")).stream(spark),
+            RunOptions(str(tmp_path / "progress")),
+            dimensions=dimensions,
+            target=FolderTopic(output),
+        ).awaitTermination()
+    per_task = [pq.read_metadata(path).num_rows for path in Path(output).glob("*.parquet")]
+    assert sum(per_task) == 2000 and max(per_task) < 700
+
+
+def test_fused_counters_pace_a_backlog_and_resume(spark, awkward, tmp_path):
+    topic, totals = FolderTopic(str(tmp_path / "sensor"), {"maxBytesPerTrigger": "1"}), []
+
+    def run(*minutes):
+        for minute in minutes:
+            write_rows(f"{topic.path}/{minute}.parquet", schemas.MESSAGE, [alert(minute)])
+        query = start_fused_counters(
+            topic.stream(spark),
+            RunOptions(str(tmp_path / "progress")),
+            dimensions=Dimensions.load(spark, awkward),
+            emit=lambda board: totals.append(sum(row.num_of_rows for row in board.collect())),
+        )
+        query.awaitTermination()
+        return [progress.numInputRows for progress in query.recentProgress]
+
+    assert (run(1, 2), run(3)) == ([1, 1], [1])
+    assert totals == [1, 2, 3]
+
+
+def test_a_supervised_run_releases_its_copy_of_the_dimensions(spark, awkward, tmp_path, output):
+    dimensions, target = Dimensions.load(spark, awkward), FolderTopic(output)
+    feed = Feed(spark, tmp_path, partial(start_enrichment, dimensions=dimensions, target=target))
+    feed.deliver(alert(1))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    supervise([feed.start])
+    assert target.read(spark).count() == 1 and set(shared.iterdir()) == before
