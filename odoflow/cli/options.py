@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -64,6 +64,7 @@ OPTIONS = {
     "--seed": _number(0, "seed of the drawn values"),
     "--number": _required("N", "number of this run; a finished one is not repeated", type=int),
     "--time": {"type": instant, "help": "ISO event time, UTC unless it has a zone (default: now)"},
+    "--through": _required("DATE", "last UTC day that has fully arrived", type=date.fromisoformat),
     "--source": _topic("topic to read"),
     "--target": _topic("topic to write"),
     "--enriched": _topic("enriched topic"),
@@ -72,7 +73,7 @@ OPTIONS = {
     "--follow": {"action": "store_true", "help": "keep running after catching up"},
     "--interval": {"default": "0 seconds", "help": "time between batches when following"},
     "--restarts": _number(0, "restarts from saved progress before a failure ends the job"),
-    "--hot-cars": {"type": int, "nargs": "+", "metavar": "ID", "help": "ids that flood the topic"},
+    "--hot-cars": {"type": int, "nargs": "+", "metavar": "ID", "help": "salt only these car ids"},
     "--speed-limit": _number(DEFAULT_RULES.speed_limit, "greatest speed that is no alert"),
     "--rpm-limit": _number(DEFAULT_RULES.rpm_limit, "greatest rpm that is no alert"),
     "--gear-slack": _number(DEFAULT_RULES.gear_slack, "allowed distance from the expected gear"),

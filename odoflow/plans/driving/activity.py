@@ -10,7 +10,6 @@ from odoflow.functions.rules import DEFAULT_RULES, AlertRules
 from odoflow.functions.times import DAY, QUARTER_HOUR, period_start, utc_date
 from odoflow.operators.enrich import with_expected_gear
 from odoflow.operators.points import placed_readings
-from odoflow.sources import files
 from odoflow.sources.incremental import MergeTable
 from odoflow.sources.scratch import new_table_path, temporary_folder
 from odoflow.sources.tables import read_table, replace_table
@@ -19,6 +18,10 @@ from odoflow.sources.tables import read_table, replace_table
 _SKETCH_BITS = 14
 
 
+class DayChanged(ValueError):
+    """A day of arrival that was loaded as complete has come back with other readings."""
+
+
 def car_days_table(spark: SparkSession, path: str) -> MergeTable:
     """The table that `load_car_days` keeps, with speed as a total so that increments add up."""
     schema = (
@@ -28,13 +31,21 @@ def car_days_table(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, schema, ["car_id", "event_date"], {"day": F.col("event_date")})
 
 
-def load_car_days(readings: DataFrame, path: str, rules: AlertRules = DEFAULT_RULES) -> list[date]:
+def load_car_days(
+    readings: DataFrame, path: str, rules: AlertRules = DEFAULT_RULES, through: date | None = None
+) -> list[date]:
     """Merge readings into the daily summary per car, one increment per UTC day of arrival.
 
-    Give it whole days. Days loaded before are skipped, so a stopped load is resumed by running it
-    again; the days loaded now are returned. The readings are scanned once however many days they
-    cover, and an increment rewrites only the event days for which it has readings.
+    `through` is the last day whose readings have all arrived; without it the archive is taken to
+    be closed. Days loaded before are skipped, so a stopped load is resumed by running it again;
+    the days loaded now are returned. If a loaded day has another number of readings by now,
+    `DayChanged` is raised and nothing is loaded.
+
+    The readings are scanned once however many days they cover, and an increment rewrites only the
+    event days for which it has readings.
     """
+    if through:
+        readings = readings.where(utc_date("received_at") <= through)
     spark = readings.sparkSession
     table = car_days_table(spark, path)
     increments = (
@@ -60,8 +71,13 @@ def load_car_days(readings: DataFrame, path: str, rules: AlertRules = DEFAULT_RU
     loaded = []
     with temporary_folder(spark, "increments") as folder:
         increments = replace_table(increments, folder, "last_load")
-        for day in sorted(map(date.fromisoformat, files.suffixes(spark, folder, "last_load="))):
-            if table.accumulate(increments.where(F.col("last_load") == day), totals, day):
+        sizes = sorted(increments.groupBy("last_load").sum("n_readings").collect())
+        before = dict(label.split("_") for label in table.merged_labels())
+        changed = [str(day) for day, n in sizes if int(before.get(str(day), n)) != n]
+        if changed:
+            raise DayChanged(f"readings that arrived on {', '.join(changed)} differ from {path}")
+        for day, n in sizes:
+            if table.accumulate(increments.where(F.col("last_load") == day), totals, f"{day}_{n}"):
                 loaded.append(day)
     return loaded
 

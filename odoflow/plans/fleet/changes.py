@@ -38,11 +38,16 @@ def apply_changes(cars: DataFrame, changes: DataFrame) -> DataFrame:
 def merge_changes(changes: DataFrame, path: str) -> DataFrame:
     """Apply a feed to the cars dimension stored at a path, and return it as stored.
 
-    Feeds are to be merged in the order in which they were cut. Merging one again changes nothing.
+    Feeds may come in any order and more than once. For that, each car's deciding change so far,
+    a retirement too, is kept in the table `<path>_decisions`, and only a greater one displaces it.
     """
-    schema = f"{schemas.CARS.toDDL()}, changed_at timestamp"
-    table = MergeTable(changes.sparkSession, path, schema)
-    table.rewrite(lambda cars: apply_changes(cars, changes))
+    spark, changes = changes.sparkSession, changes.select(schemas.CAR_CHANGES.names)
+    decisions = MergeTable(spark, f"{path.rstrip('/')}_decisions", schemas.CAR_CHANGES.toDDL())
+    decisions.rewrite(lambda stored: _deciding_changes(stored.unionByName(changes), "car_id"))
+    deciding = decisions.read().join(changes.select("car_id").distinct(), "car_id", "left_semi")
+
+    table = MergeTable(spark, path, f"{schemas.CARS.toDDL()}, changed_at timestamp")
+    table.rewrite(lambda cars: apply_changes(cars, deciding))
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from odoflow import schemas
 from odoflow.catalog import QUERIES
 from odoflow.functions.rules import NORMAL_RANGES
-from odoflow.plans.driving.activity import load_car_days, read_car_days
+from odoflow.plans.driving.activity import DayChanged, load_car_days, read_car_days
 from odoflow.plans.enrichment.backfill import store_enriched
 from odoflow.plans.enrichment.unmatched import HoldingArea
 from odoflow.plans.fleet.changes import apply_changes, merge_changes
@@ -114,6 +114,24 @@ def test_merging_a_feed_again_changes_nothing(spark, awkward, tmp_path):
     assert_matches_sql(merge_changes(changes, path), spec_sql("cars_upsert"), awkward)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 0, 1, 1)])
+def test_feeds_may_be_merged_in_any_order(spark, fleet, tmp_path, order):
+    path = str(tmp_path / "cars")
+    replace_table(read_table(spark, fleet, "cars"), path)
+    changes = read_table(spark, fleet, "car_changes")
+    for feed in order:
+        merged = merge_changes(changes.where(F.pmod("change_id", F.lit(3)) == feed), path)
+    assert_matches_sql(merged, spec_sql("cars_upsert"), fleet)
+
+
+def test_a_long_chain_of_handovers_is_one_pool(spark, tmp_path):
+    cars = [(car, car, 1, 1) for car in range(300)] + [(1000, None, 1, 1)]
+    handovers = [(car, car, at(), False, car + 1, 1, 1) for car in range(299)]
+    data_dir = write_tables(tmp_path, cars=cars, car_changes=handovers)
+    pools = rows_of(QUERIES["driver_car_pools"](spark, data_dir))
+    assert pools == [(car, 0, 300, 300) for car in range(300)] + [(1000, 1000, 1, 0)]
+
+
 def test_a_backfill_replaces_all_earlier_days(spark, awkward, tmp_path):
     readings = read_table(spark, awkward, "sensor_readings")
     dimensions = Dimensions.load(spark, awkward)
@@ -147,6 +165,20 @@ def test_daily_loads_resume_and_skip_finished_days(spark, awkward, tmp_path):
     assert_matches_sql(read_car_days(spark, path), spec_sql("car_days_incremental"), awkward)
 
 
+def test_a_day_that_is_still_arriving_is_left_or_refused(spark, tmp_path):
+    rows = [(None, at(), 1, 50, 900, 2, at(hours=3 * n)) for n in range(16)]
+    early, whole = (spark.createDataFrame(rows[:n], schemas.SENSOR_READINGS) for n in (10, 16))
+    patient, hasty = str(tmp_path / "patient"), str(tmp_path / "hasty")
+
+    assert load_car_days(early, patient, through=at().date()) == [at().date()]
+    load_car_days(whole, patient)
+    assert read_car_days(spark, patient).first().n_readings == 16
+
+    load_car_days(early, hasty)
+    with pytest.raises(DayChanged, match="2025-03-10"):
+        load_car_days(whole, hasty)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, small_fleet):
     plan = plan_of(QUERIES["car_trips"](spark, small_fleet))
     assert "ReadSchema: struct<event_time:timestamp,car_id:bigint,speed:int>" in plan
@@ -157,3 +189,35 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_fleet):
 def test_counters_come_in_window_order(spark, small_fleet, name):
     starts = [row.window_start for row in QUERIES[name](spark, small_fleet).collect()]
     assert starts and starts == sorted(starts)
+
+
+def reading(car, minute, speed=60, arrival=None):
+    time = at(minutes=minute)
+    return None, time, car, speed, 2000, round(speed / 30), arrival or time
+
+
+def test_a_clock_counts_as_fast_beyond_one_minute(spark, tmp_path):
+    readings = [reading(1, minute, arrival=at()) for minute in (0, 1, 3)]
+    readings += [reading(1, 12, arrival=at(minutes=10)), reading(2, 1, arrival=at())]
+    report = QUERIES["fast_clock_report"](spark, write_tables(tmp_path, sensor_readings=readings))
+    assert rows_of(report) == [(1, 4, 2, 180.0, at(minutes=10))]
+
+
+def test_peak_usage_counts_a_trip_through_its_last_reading(spark, tmp_path):
+    minutes = {1: (50, 54, 58, 62), 2: (40, 44), 3: (52, 54), 4: (54,), 5: (62,), 6: (70,)}
+    readings = [reading(car, minute) for car, each in minutes.items() for minute in each]
+    usage = QUERIES["fleet_peak_usage"](spark, write_tables(tmp_path, sensor_readings=readings))
+    assert rows_of(usage) == [(at(), 4, 3, at(minutes=54)), (at(hours=1), 2, 2, at(minutes=62))]
+
+
+def test_alerts_after_a_handover_go_to_the_new_driver(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        cars=[(1, 100, 1, 1)],
+        car_changes=[(1, 1, at(minutes=10), False, 200, 1, 1), (2, 1, at(hours=1), True, 0, 1, 1)],
+        sensor_readings=[reading(1, 9), reading(1, 10, 150), reading(1, 11), reading(1, 60, 150)],
+    )
+    assert rows_of(QUERIES["driver_scorecard_as_of"](spark, data_dir)) == [
+        (100, 1, 1, 0, 0, 0, 0, 0.0, 2),
+        (200, 1, 2, 1, 0, 0, 1, 0.5, 1),
+    ]
