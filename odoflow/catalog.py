@@ -52,11 +52,13 @@ from odoflow.plans.quality.delivery import (
     repeated_event_report,
 )
 from odoflow.plans.quality.event_keys import event_surrogate_keys
+from odoflow.plans.quality.latency import chain_latency
 from odoflow.plans.quality.payloads import (
     decode_sensor_messages,
     payload_field_profile,
     stage_funnel,
 )
+from odoflow.plans.quality.reconciliation import topic_reconciliation, topic_repair
 from odoflow.plans.quality.sensors import fill_missing_measures, sensor_health, stuck_sensor_runs
 from odoflow.streaming.alerting import stream_alerts, stream_alerts_restart, stream_route_by_rule
 from odoflow.streaming.brands import approx_rpm_quantiles, stream_fused_alert_rates
@@ -133,6 +135,9 @@ QUERIES = {
         decode_sensor_messages,
         payload_field_profile,
         stage_funnel,
+        chain_latency,
+        topic_reconciliation,
+        topic_repair,
         sensor_health,
         stuck_sensor_runs,
         fill_missing_measures,

@@ -15,7 +15,8 @@ from odoflow.plans.enrichment.unmatched import HoldingArea
 from odoflow.plans.fleet.changes import merge_changes
 from odoflow.plans.fleet.dimensions import generate_cars, starter_catalogue, store_dimension
 from odoflow.plans.publishing.sensor_topic import publish_events, sample_events
-from odoflow.plans.quality.reconciliation import reconcile_topics
+from odoflow.plans.quality.latency import hourly_latency
+from odoflow.plans.quality.reconciliation import chain_messages, reconcile_topics, repair_topics
 from odoflow.sources.dimensions import Dimensions
 from odoflow.sources.tables import read_table, table_path
 from odoflow.streaming.bursts import read_bursts
@@ -23,11 +24,18 @@ from odoflow.streaming.presence import sightings_table, silences
 
 log = logging.getLogger(__name__)
 
+_TOPICS = ("--source", "--enriched", "--alerts")
+
 
 def _readings(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return spark.read.schema(schemas.SENSOR_READINGS).parquet(arguments.readings)
 
 
+def _chain(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    topics = (arguments.source, arguments.enriched, arguments.alerts)
+    return chain_messages(*(topic.read(spark) for topic in topics))
+
+
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -96,7 +104,8 @@ def retry(spark: SparkSession, arguments: Namespace) -> None:
 
 def load_days(spark: SparkSession, arguments: Namespace) -> None:
     """Merge new days of readings into the daily summary per car."""
-    days = load_car_days(_readings(spark, arguments), arguments.table, rules_from(arguments))
+    readings, rules = _readings(spark, arguments), rules_from(arguments)
+    days = load_car_days(readings, arguments.table, rules, arguments.through)
     log.info("days loaded: %s", ", ".join(map(str, days)) or "none")
 
 
@@ -116,11 +125,22 @@ def show_silences(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def reconcile(spark: SparkSession, arguments: Namespace) -> None:
-    """Count the messages that the enriched and alert topics lack or repeat."""
-    topics = (arguments.source, arguments.enriched, arguments.alerts)
-    logs = (topic.read(spark) for topic in topics)
-    dimensions = Dimensions.load(spark, arguments.dimensions)
-    _deliver(reconcile_topics(*logs, dimensions, rules_from(arguments)), arguments)
+    """Count the messages that the enriched and alert topics lack, repeat or should not hold."""
+    dimensions, rules = Dimensions.load(spark, arguments.dimensions), rules_from(arguments)
+    _deliver(reconcile_topics(_chain(spark, arguments), dimensions, rules), arguments)
+
+
+def repair(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish again the messages that the enriched and alert topics lost."""
+    dimensions, rules = Dimensions.load(spark, arguments.dimensions), rules_from(arguments)
+    sensor = arguments.source.read(spark)
+    n_sent = repair_topics(sensor, arguments.enriched, arguments.alerts, dimensions, rules)
+    log.info("messages published again: %s", n_sent)
+
+
+def latency(spark: SparkSession, arguments: Namespace) -> None:
+    """Report hour by hour how long events took through enrichment and alert detection."""
+    _deliver(hourly_latency(_chain(spark, arguments)), arguments)
 
 
 def query(spark: SparkSession, arguments: Namespace) -> None:
@@ -144,15 +164,13 @@ COMMANDS = (
     Command("backfill", backfill, ["--readings", "--dimensions", "--table"]),
     Command("park-unmatched", park, ["--readings", "--dimensions", "--table", "--number"]),
     Command("retry-unmatched", retry, ["--dimensions", "--table", "--number"]),
-    Command("load-car-days", load_days, ["--readings", "--table", *RULE_OPTIONS]),
+    Command("load-car-days", load_days, ["--readings", "--table", "--through", *RULE_OPTIONS]),
     Command("show-car-days", show_car_days, ["--table", "--output"]),
     Command("show-bursts", show_bursts, ["--table", "--output"]),
     Command("show-silences", show_silences, ["--table", "--output"]),
-    Command(
-        "reconcile",
-        reconcile,
-        ["--source", "--enriched", "--alerts", "--dimensions", "--output", *RULE_OPTIONS],
-    ),
+    Command("reconcile", reconcile, [*_TOPICS, "--dimensions", "--output", *RULE_OPTIONS]),
+    Command("repair", repair, [*_TOPICS, "--dimensions", *RULE_OPTIONS]),
+    Command("latency", latency, [*_TOPICS, "--output"]),
     Command("query", query, ["name", "--data", "--output"]),
     Command("queries", list_queries),
 )

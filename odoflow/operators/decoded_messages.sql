@@ -1,4 +1,4 @@
--- The messages of all three topics with their payload fields typed.
+-- The messages of all topics with their payload fields typed.
 WITH typed AS (
     SELECT topic, message_id, name,
            token::JSON ->> '$' AS text,

@@ -6,4 +6,5 @@ SELECT topic, name AS field_name,
        count(*) AS n_messages,
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM {{payload_fields}}
+WHERE topic IN ('sensor_messages', 'enriched_messages', 'alert_messages')
 GROUP BY ALL

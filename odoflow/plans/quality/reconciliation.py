@@ -1,57 +1,144 @@
-"""Proving that the streaming chain delivered everything, for example after an outage."""
+"""Proving that the streaming chain delivered everything, and sending again what it lost.
 
-from pyspark.sql import DataFrame
+A broker gives a message a new address on every hop, and one event may be written in many ways.
+Messages are therefore compared by their six sensor fields, with the time cut to milliseconds.
+"""
+
+from collections.abc import Mapping
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoflow import schemas
 from odoflow.functions.counters import sums_of
 from odoflow.functions.rules import DEFAULT_RULES, AlertRules
+from odoflow.functions.times import QUARTER_HOUR, period_start
 from odoflow.operators.codec import decode, payload
 from odoflow.operators.enrich import enrich
 from odoflow.sources.dimensions import Dimensions
+from odoflow.sources.scratch import materialize, new_table_path, scratch_scope
+from odoflow.sources.tables import read_table, replace_table
+from odoflow.sources.topics import FolderTopic, Topic
 
+SENSOR, ENRICHED, ALERTS = CHAIN = ("sensor_messages", "enriched_log", "alert_log")
+DELIVERY_COUNTS = ("n_expected", "n_found", "n_missing", "n_repeated", "n_unexpected")
 
-def reconcile_topics(
-    sensor: DataFrame,
-    enriched: DataFrame,
-    alerts: DataFrame,
-    dimensions: Dimensions,
-    rules: AlertRules = DEFAULT_RULES,
+# The lost copies of one message are rebuilt in lots of this size.
+_LOT = 10_000
+
+
+def chain_messages(sensor: DataFrame, enriched: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The messages of the chain's three topics together, each with its `topic`."""
+    logs = zip(CHAIN, (sensor, enriched, alerts))
+    named = (log.select(F.lit(name).alias("topic"), *schemas.MESSAGE.names) for name, log in logs)
+    return reduce(DataFrame.unionByName, named)
+
+
+def read_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `chain_messages` of the archived sensor topic and the two logs that it fed."""
+    return chain_messages(*(read_table(spark, data_dir, name) for name in CHAIN))
+
+
+def delivery_ledger(
+    messages: DataFrame, dimensions: Dimensions, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Compare the enriched and alert topics with what the sensor topic should have produced.
+    """Each different event of the `chain_messages`, enriched, with its counts in each later topic.
 
-    There is one row per topic. Delivery was at least once if `n_missing` is 0, and exactly once
-    if `n_surplus` is too. Payloads are compared by digest, as a broker gives them new addresses.
+    One aggregate meets all three topics, so repeats collapse before the only shuffle.
     """
-    due = F.create_map(
-        F.lit("enriched"),
-        F.col("enriched_payload"),
-        F.lit("alerts"),
-        F.when(rules.is_alert(), payload(*schemas.ALERT_EVENT.names)),
+    in_millis = period_start("event_time", timedelta(milliseconds=1))
+    events = (
+        decode(messages, schemas.SENSOR_EVENT)
+        .withColumn("event_time", in_millis)
+        .groupBy(schemas.SENSOR_EVENT.names)
+        .agg(*(F.count_if(F.col("topic") == name).alias(name) for name in CHAIN))
     )
-    expected = (
-        enrich(decode(sensor, schemas.SENSOR_EVENT), dimensions)
-        .withColumn("enriched_payload", payload(*schemas.ENRICHED_EVENT.names))
-        # The alert job reads the expected gear as a float, and judges and publishes it as one.
-        .withColumn("expected_gear", F.col("expected_gear").cast("float"))
-        .select(F.explode(due).alias("topic", "value"), F.lit(True).alias("is_due"))
-        .dropna(subset="value")
+    is_matched = F.col("unmatched_reason").isNull()
+    per_topic = (
+        F.struct(
+            F.lit(topic).alias("topic"),
+            F.when(is_due, F.col(SENSOR)).otherwise(0).alias("n_expected"),
+            F.col(topic).alias("n_found"),
+        )
+        for topic, is_due in {ENRICHED: is_matched, ALERTS: is_matched & rules.is_alert()}.items()
     )
-    ledger = expected
-    for topic, messages in {"enriched": enriched, "alerts": alerts}.items():
-        ledger = ledger.union(messages.select(F.lit(topic), "value", F.lit(False)))
-
-    shortfall = F.col("n_expected") - F.col("n_delivered")
+    expected, found = F.col("n_expected"), F.col("n_found")
+    surplus = F.greatest(found - expected, F.lit(0))
     return (
-        ledger.groupBy("topic", F.unhex(F.md5("value")))
-        .agg(
-            F.count_if("is_due").alias("n_expected"),
-            F.count_if(~F.col("is_due")).alias("n_delivered"),
-        )
-        .groupBy("topic")
-        .agg(
-            *sums_of("n_expected", "n_delivered"),
-            F.sum(F.greatest(shortfall, F.lit(0))).alias("n_missing"),
-            F.sum(F.greatest(-shortfall, F.lit(0))).alias("n_surplus"),
+        enrich(events, dimensions, keep_unmatched=True)
+        .select(*schemas.ENRICHED_EVENT.names, F.inline(F.array(*per_topic)))
+        .where(expected + found > 0)
+        .withColumns(
+            {
+                "n_missing": F.greatest(expected - found, F.lit(0)),
+                "n_repeated": F.when(expected > 0, surplus).otherwise(0),
+                "n_unexpected": F.when(expected == 0, surplus).otherwise(0),
+            }
         )
     )
+
+
+def reconcile_topics(
+    messages: DataFrame, dimensions: Dimensions, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per topic and quarter hour of event time, the messages that are lost, repeated or strays.
+
+    Delivery was at least once where `n_missing` is 0, and exactly once if `n_repeated` is too.
+    """
+    window_start = period_start("event_time", QUARTER_HOUR).alias("window_start")
+    ledger = delivery_ledger(messages, dimensions, rules)
+    return ledger.groupBy("topic", window_start).agg(*sums_of(*DELIVERY_COUNTS))
+
+
+def repair_topics(
+    sensor: DataFrame,
+    enriched: Topic,
+    alerts: Topic,
+    dimensions: Dimensions,
+    rules: AlertRules = DEFAULT_RULES,
+) -> Mapping[str, int]:
+    """Append to both topics the messages that they lack, and return how many those were.
+
+    Nothing already there is touched, so an interrupted repair is finished by running it again.
+    Run it while the chain is stopped or has caught up: a message still under way looks lost.
+    """
+    spark, n_sent = sensor.sparkSession, {}
+    messages = chain_messages(sensor, enriched.read(spark), alerts.read(spark))
+    targets = {ENRICHED: (enriched, schemas.ENRICHED_EVENT), ALERTS: (alerts, schemas.ALERT_EVENT)}
+    with scratch_scope():
+        lost = delivery_ledger(messages, dimensions, rules).where(F.col("n_missing") > 0)
+        still_lost = F.explode(F.sequence("n_missing", F.lit(1), F.lit(-_LOT)))
+        lots = lost.withColumn("n", still_lost).withColumn("n", F.least("n", F.lit(_LOT)))
+        lots = materialize(lots, "lost-messages")
+        for name, (topic, schema) in targets.items():
+            own = lots.where(F.col("topic") == name)
+            copies = own.withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
+            n_sent[name] = copies.count()
+            if n_sent[name]:
+                topic.append(copies.select(payload(*schema.names)))
+    return n_sent
+
+
+def topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter hour, what the enriched and alert logs lack, repeat or should not hold."""
+    return reconcile_topics(read_chain(spark, data_dir), Dimensions.load(spark, data_dir))
+
+
+def topic_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a repair appends to copies of the enriched and alert logs, decoded."""
+    logs = {name: read_table(spark, data_dir, name) for name in (ENRICHED, ALERTS)}
+    copies = {name: FolderTopic(new_table_path(spark, name)) for name in logs}
+    for name, log in logs.items():
+        replace_table(log, copies[name].path)
+    sensor = read_table(spark, data_dir, SENSOR)
+    repair_topics(sensor, *copies.values(), Dimensions.load(spark, data_dir))
+
+    def appended(name: str) -> DataFrame:
+        last_id = logs[name].agg(F.coalesce(F.max("message_id"), F.lit(-1))).first()[0]
+        new = copies[name].read(spark).where(F.col("message_id") > last_id)
+        return new.withColumn("topic", F.lit(name))
+
+    events = decode(appended(ENRICHED).union(appended(ALERTS)), schemas.ENRICHED_EVENT)
+    return events.select("topic", *schemas.ENRICHED_EVENT.names)

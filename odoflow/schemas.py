@@ -70,4 +70,6 @@ TABLES = {
     "sensor_messages": MESSAGE,
     "enriched_messages": MESSAGE,
     "alert_messages": MESSAGE,
+    "enriched_log": MESSAGE,
+    "alert_log": MESSAGE,
 }

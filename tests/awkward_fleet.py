@@ -50,7 +50,7 @@ _MISTYPED = ['"87"', "87.5", "3.0", "1e2", "true", "[1]", '{"speed":1}', str(2**
 
 def tables(seed):
     rng = random.Random(seed)
-    return {
+    fleet = {
         "car_models": MODELS,
         "car_colors": COLORS,
         "cars": [(HOT_CAR, 100, 1, 1), *((car, *_car_state(rng)) for car in [*CARS[3:], 50])],
@@ -60,6 +60,16 @@ def tables(seed):
         "enriched_messages": _messages(rng, with_names=True),
         "alert_messages": _messages(rng, with_names=True),
     }
+    fleet["enriched_log"] = _relayed(rng, fleet["sensor_messages"])
+    fleet["alert_log"] = _relayed(rng, fleet["enriched_log"])
+    return fleet
+
+
+def _relayed(rng, messages):
+    """What a careless job passes on: everything, but some never, some again, and some too early."""
+    delays = [timedelta(microseconds=n) for n in (-1, 0, 999, 1000, 2_000_000, 4_000_000_000)]
+    sent = [row for row in messages for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))]
+    return [(i, time + rng.choice(delays), value) for i, (_, time, value) in enumerate(sent, -5)]
 
 
 def _car_state(rng):

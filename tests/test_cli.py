@@ -1,11 +1,19 @@
 import inspect
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import odoflow
+from odoflow import schemas
 from odoflow.catalog import QUERIES
 from odoflow.cli import main, streams
+from odoflow.functions.counters import sums_of
+from odoflow.plans.quality.reconciliation import DELIVERY_COUNTS
 from odoflow.specs import spec_sql
-from tests.support import assert_matches_sql, message, rows_of, write_tables
+from tests.support import assert_matches_sql, at, message, write_rows, write_tables
 
 
 @pytest.fixture
@@ -14,6 +22,11 @@ def run(spark, tmp_path):
     return lambda line: main(line.replace("~", str(tmp_path)).split())
 
 
+def delivery_totals(spark, report):
+    windows = spark.read.parquet(str(report))
+    return sorted(windows.groupBy("topic").agg(*sums_of(*DELIVERY_COUNTS)).collect())
+
+
 def test_the_seven_jobs_run_one_by_one(spark, run, tmp_path, capsys):
     lines = [
         "load-models --dimensions ~/dims",
@@ -34,8 +47,10 @@ def test_the_seven_jobs_run_one_by_one(spark, run, tmp_path, capsys):
     counters = spark.read.parquet(str(tmp_path / "counters")).collect()
     assert sorted(f"{row.window_start:%H:%M}" for row in counters) == ["08:00", "08:15"]
     n_alerts = sum(row.num_of_rows for row in counters)
-    report = rows_of(spark.read.parquet(str(tmp_path / "report")))
-    assert report == [("alerts", n_alerts, n_alerts, 0, 0), ("enriched", 400, 400, 0, 0)]
+    assert delivery_totals(spark, tmp_path / "report") == [
+        ("alert_log", n_alerts, n_alerts, 0, 0, 0),
+        ("enriched_log", 400, 400, 0, 0, 0),
+    ]
 
 
 def test_the_chain_can_be_run_again(spark, run, awkward, tmp_path):
@@ -46,9 +61,29 @@ def test_the_chain_can_be_run_again(spark, run, awkward, tmp_path):
     assert_matches_sql(counters, spec_sql("stream_chain"), awkward)
 
     assert run(f"reconcile {topics} --speed-limit 80 --output ~/report") == 0
-    alerts, enriched = spark.read.parquet(str(tmp_path / "report")).orderBy("topic").collect()
-    assert (enriched.n_missing, enriched.n_surplus, alerts.n_surplus) == (0, 0, 0)
-    assert alerts.n_missing == alerts.n_expected - alerts.n_delivered > 0
+    alerts, enriched = delivery_totals(spark, tmp_path / "report")
+    assert enriched[3:] == (0, 0, 0) and (alerts.n_repeated, alerts.n_unexpected) == (0, 0)
+    assert alerts.n_missing == alerts.n_expected - alerts.n_found > 0
+
+
+def test_the_board_prints_every_window_in_full(tmp_path):
+    alerts = [message(n, event_time=at(hours=30 - n), color_name="Black") for n in range(25)]
+    write_rows(tmp_path / "alerts" / "part.parquet", schemas.MESSAGE, alerts)
+    # The console belongs to the JVM, so the command runs in a process of its own.
+    settings = ("ui.enabled=false", "sql.session.timeZone=UTC", "sql.shuffle.partitions=2")
+    options = " ".join(f"--conf spark.{setting}" for setting in settings)
+    printed = subprocess.run(
+        [sys.executable, "-m", "odoflow", "count-alerts", "--source", str(tmp_path / "alerts")],
+        cwd=Path(odoflow.__file__).parent.parent,
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell"},
+        capture_output=True,
+        text=True,
+        check=True,
+    ).stdout
+    rows = [line.replace(" ", "").split("|")[1:5] for line in printed.splitlines() if "|" in line]
+    assert rows[0] == ["window_start", "window_end", "num_of_rows", "num_of_black"]
+    hours = [f"{at(hours=n):%Y-%m-%d%H}" for n in range(6, 31)]
+    assert rows[1:] == [[f"{hour}:00:00", f"{hour}:15:00", "1", "1"] for hour in hours]
 
 
 def test_the_batch_commands(run, awkward, tmp_path):
@@ -61,12 +96,15 @@ def test_the_batch_commands(run, awkward, tmp_path):
         f"backfill {readings} --dimensions ~/dims --table ~/enriched",
         f"park-unmatched {readings} --dimensions {awkward} --table ~/holding --number 1",
         "retry-unmatched --dimensions ~/dims --table ~/holding --number 1",
-        f"load-car-days {readings} --table ~/days",
+        f"load-car-days {readings} --table ~/days --through 2025-03-10",
         "show-car-days --table ~/days",
         f"track-sightings {readings} --table ~/sightings --checkpoint ~/a",
         "show-silences --table ~/sightings",
         "track-bursts --source ~/sensor --table ~/bursts --checkpoint ~/b",
         "show-bursts --table ~/bursts",
+        f"publish-readings {readings} --target ~/relayed",
+        f"repair --source ~/sensor --enriched ~/relayed --alerts ~/relayed --dimensions {awkward}",
+        "latency --source ~/sensor --enriched ~/relayed --alerts ~/relayed",
         f"query sensor_health --data {awkward} --output ~/health",
     ]
     assert [run(line) for line in lines] == [0] * len(lines)

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state returns exactly that."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from odoflow.catalog import QUERIES
 from odoflow.session import session_settings, side_by_side
@@ -11,13 +12,30 @@ STATED = [name for name in QUERIES if has_spec(name)]
 OPEN_ENDED = [name for name in QUERIES if not has_spec(name)]
 
 
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+@pytest.fixture(autouse=True)
+def check_stored_plans(monkeypatch):
+    """A job that stores its rows returns only a scan, so the plan of every write is checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, fleet, awkward, empty, name):
     def check(data_dir):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, spec_sql(name), data_dir)
-        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert operator not in plan_of(result)
+        assert_scalable(result)
 
     side_by_side(spark, check, [fleet, awkward, empty])
 
