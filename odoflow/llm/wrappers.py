@@ -22,6 +22,11 @@ _FURNITURE_NAME = re.compile(
     r"|navbar|navigation|breadcrumb|pagination|header|masthead|topbar|footer|contentinfo|hidden"
     r"|disqus|respond|kommentare|commentaire|comentario|werbung|publicidad)s?\b"
 )
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies|responses|related (articles|links|posts|stories)"
+    r"|advertisement|sponsored( links)?|leave a (comment|reply))[ :(\d)]*",
+    re.IGNORECASE,
+)
 _ARTICLE = re.compile(r"(^| )article( |$)")
 _MAIN = re.compile(r"(^| )main( |$)")
 # Elements that are parts of a run of prose, and so never enclose an article on their own.
@@ -100,7 +105,7 @@ class Wrapper:
             prose[node] += len(text) - n_linked
             linked[node] += n_linked
         weights = {node: n + self.prose.get(slots.get(node), n) for node, n in prose.items()}
-        region = _region(weights)
+        region = _region(weights, _paragraph_boxes(Counter(node for node, _, _ in blocks)))
         return " ".join(
             text
             for node, text, _ in blocks
@@ -129,6 +134,10 @@ def _furniture(page: Page) -> set[Node]:
         for node in nodes
         if node.tag in _FURNITURE_TAGS or " " in node.label and _FURNITURE_NAME.search(node.label)
     }
+    for node, text, _ in page.blocks:
+        opens_box = node.parent and node.parent.parent and node.parent.children[0] is node
+        if opens_box and node.tag in ("h2", "h3", "h4") and _FURNITURE_HEADING.fullmatch(text):
+            marked.add(node.parent)
     headlines = [node for node in nodes if node.tag == "h1"]
     landmarks = chain(
         (node for node in headlines if _within(node, _ARTICLE)),
@@ -154,13 +163,24 @@ def _framed(candidates: list[Node], nodes: list[Node], marked: set[Node]) -> Ite
                 yield node
 
 
-def _region(weights: dict[Node, float]) -> set[Node]:
+def _paragraph_boxes(n_blocks: Counter) -> set[Node]:
+    """The `div`s that serve as paragraphs: those of one block, beside an equal one or a heading."""
+    totals = Counter()
+    for node, n in n_blocks.items():
+        for each in _lineage(node):
+            totals[each] += n
+    single = [node for node, n in totals.items() if n == 1 and node.tag == "div"]
+    single = [node for node in single if node.parent.parent]
+    alike = Counter((node.parent, node.label) for node in single)
+    headed = {node.parent for node in n_blocks if node.tag == "h1"}
+    return {node for node in single if alike[node.parent, node.label] > 1 or node.parent in headed}
+
+
+def _region(weights: dict[Node, float], boxes: set[Node]) -> set[Node]:
     """The nodes of the article: around the element whose paragraphs weigh most."""
     holders, headed = Counter(), set()
     for node, weight in weights.items():
-        holder = node if node.children or node.label != "div" else node.parent
-        while holder.tag in _PROSE_TAGS:
-            holder = holder.parent
+        holder = next(n for n in _lineage(node) if n.tag not in _PROSE_TAGS and n not in boxes)
         holders[holder] += weight
         if node.tag == "h1":
             headed.add(holder)
@@ -184,7 +204,7 @@ def _region(weights: dict[Node, float]) -> set[Node]:
             break
         heaviest = parent
     parts = [heaviest]
-    if heaviest.parent and heaviest.label not in ("div", "td"):
+    if heaviest.parent and (heaviest.label not in ("div", "td") or heaviest.parent in headed):
         parts = [node for node in heaviest.parent.children if node.label == heaviest.label]
     nodes = {node for part in parts for node in part.walk()}
     headlines = [node for node in weights if node.tag == "h1"]

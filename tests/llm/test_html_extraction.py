@@ -16,7 +16,7 @@ from tests.support import in_order, rows_of
 
 PAGES = "page_id long, url string, html string"
 
-# `title` and `body` are the article. `short` and `long` vary by page, `legal` is the same on all.
+# The article is `title` with `body` or `boxes`. `short` and `long` vary by page; `legal` does not.
 MARKED_LAYOUTS = {
     "semantic": """<body class="has-sidebar"><header><h1>Site</h1><nav>{menu}</nav></header>
         <div class="cookie-notice">{legal}</div><main><article><header><h1>{title}</h1></header>
@@ -34,6 +34,8 @@ UNMARKED_LAYOUTS = {
         <div><div><p>{short}</p></div><div><p>{short}</p></div></div></div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{short}
         <tr><td colspan=3>{legal}</table>""",
+    "boxes": """<div class="a1">{short}</div><div class="b2"><div class="c3">{title}</div>{boxes}
+        <div><h3>12 Comments</h3><p>{long}</p></div></div><div class="d4">{legal}</div>""",
 }
 
 
@@ -47,6 +49,7 @@ def site(rng, name, layout, n_pages):
         html = layout.format(
             title=title,
             body="".join(f"<p>{escape(paragraph)}</p>" for paragraph in paragraphs),
+            boxes="".join(f'<div class="c3">{escape(each)}</div>' for each in paragraphs),
             menu="".join(f'<li><a href="/{k}">{prose(rng, 2)}</a>' for k in range(n % 4 + 2)),
             short=prose(rng, 9),
             long=prose(rng, 300),
