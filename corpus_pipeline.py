@@ -6,6 +6,7 @@ given. Nulls, repeated rows and empty tables are treated as each operator descri
 empty texts end at the first stage, and repeated rows at the third.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = keep_only(partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of the documents and labels tables")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
