@@ -107,11 +107,12 @@ def _summarise(distinct: DataFrame, findings: DataFrame) -> DataFrame:
     cliques = materialize(cliques.where("n > 1"), "cliques")
 
     n_links = F.coalesce("size", "copies") - 1 + F.coalesce("beyond", F.lit(0))
+    component = F.coalesce("component", "id")
     return (
         lookup(distinct, cliques, "group", how="left")
         .join(beyond, "id", "left")
         .join(labels, "id", "left")
-        .select("digest", n_links.alias("n_links"), F.coalesce("component", "id").alias("component"))
+        .select("digest", n_links.alias("n_links"), component.alias("component"))
         .where(F.col("n_links") > 0)
     )
 

@@ -44,7 +44,7 @@ def fit_ranker(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among unlabelled rows, from both kinds' histograms of a held-out score.
+    """The share of positives among unlabelled rows, from two histograms of a held-out score.
 
     Above a high enough score only positives remain, so the ratio of the two tails is the prior.
     The tail is chosen as in best bin estimation (Garg et al., NeurIPS 2021). The estimate is then

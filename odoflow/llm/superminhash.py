@@ -1,4 +1,4 @@
-"""Shingle sets and their SuperMinHash signatures (Ertl, arXiv:1706.05698), for many texts at once."""
+"""Shingle sets and their SuperMinHash signatures (Ertl, arXiv:1706.05698), in batches."""
 
 import numpy as np
 import pyarrow as pa

@@ -46,7 +46,8 @@ def run_on(spark, folder, docs):
 def test_odd_rows(spark, tmp_path):
     good, long = prose(random.Random(16), 80), prose(random.Random(17), 40_000)
     texts, ids = [*ODD_TEXTS, good, good, good, long, good], [*range(6), 7, 7, 8, 9, None]
-    sequences = run_on(spark, tmp_path, with_clashing_columns(documents(spark, texts, (None,), ids)))
+    docs = with_clashing_columns(documents(spark, texts, (None,), ids))
+    sequences = run_on(spark, tmp_path, docs)
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == {7, 9}
 
 
