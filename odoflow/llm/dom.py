@@ -11,14 +11,14 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = "script|style|title|textarea|noscript|template|iframe|svg|select"
-# The open elements that a start tag ends, as HTML allows their end tags to be left out.
-_ENDS_OPEN = {
-    "li": ("p", "li"),
-    "dd": ("p", "dd", "dt"),
-    "dt": ("p", "dd", "dt"),
-    "td": ("p", "td", "th"),
-    "th": ("p", "td", "th"),
-    "tr": ("p", "td", "th", "tr"),
+# HTML lets these end tags be left out: a start tag ends such open elements within its container.
+_IMPLIED_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu", "table")),
+    "dd": (("dd", "dt"), ("dl",)),
+    "dt": (("dd", "dt"), ("dl",)),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("tr", "td", "th"), ("table",)),
 }
 # In a run of equal siblings, those after so many share one node. A long article or table thus has
 # the shape of a short one.
@@ -60,8 +60,12 @@ class Node:
             waiting += reversed(node.children)
 
 
+# A run of text: its node, the text, and how many of its characters are in links.
+Block = tuple[Node, str, int]
+
+
 class Page:
-    """A parsed page: its `root`, and its `blocks` of text as (node, text, characters in links).
+    """A parsed page: its `root`, and its `blocks` of text in order.
 
     Parsing forgives missing and stray end tags. References are decoded and white space collapsed.
     """
@@ -108,14 +112,23 @@ class Page:
         self._end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        while self._open[-1].tag in _ENDS_OPEN.get(tag, ("p",)):
+        if self._open[-1].tag == "p":
             self._open.pop()
+        if tag in _IMPLIED_ENDS:
+            self._end_within(*_IMPLIED_ENDS[tag])
         if len(self._open) < _MAX_DEPTH:
             parent, label = self._open[-1], _label(tag, attributes) if attributes else tag
             longest = _RUN_LENGTHS.get(tag, _LONGEST_RUN)
             run = [node for node in parent.children[-longest:] if node.label == label]
             self._open.append(run[-1] if len(run) == longest else Node(label, parent))
 
+    def _end_within(self, ended: tuple[str, ...], containers: tuple[str, ...]) -> None:
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth].tag in containers:
+                return
+            if self._open[depth].tag in ended:
+                del self._open[depth:]
+
     def _close(self, tag: str) -> None:
         self._end_block()
         for depth in range(len(self._open) - 1, 0, -1):

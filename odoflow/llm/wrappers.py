@@ -7,7 +7,7 @@ from itertools import chain, islice
 
 import xxhash
 
-from odoflow.llm.dom import Node, Page, match_trees, merge_into
+from odoflow.llm.dom import Block, Node, Page, match_trees, merge_into
 
 # A skeleton stops growing at this size; the nodes of a page beyond it are judged on their own.
 MAX_SLOTS = 2000
@@ -93,11 +93,7 @@ class Wrapper:
             for node, text, n_linked in blocks
             if not (known := self.constants.get(slots.get(node))) or text_key(text) not in known
         ]
-        # Where a host repeats one article under many urls, constancy says nothing.
-        copied = not any(_within(node, _ARTICLE) for node, _, _ in varying) and any(
-            _within(node, _ARTICLE) for node, _, _ in blocks
-        )
-        if varying and not copied:
+        if not self._mirrors_one_article(blocks, varying):
             blocks = varying
 
         prose, linked = Counter(), Counter()
@@ -112,11 +108,25 @@ class Wrapper:
             if node in region and not _is_menu(node, prose[node], linked[node])
         )
 
+    def _mirrors_one_article(self, blocks: list[Block], varying: list[Block]) -> bool:
+        """Where a host repeats one article under many urls, constancy does not mean template."""
+        hardly_varies = 8 * sum(self.prose.values()) < _n_chars(blocks) - _n_chars(varying)
+        return hardly_varies or 3 * _n_chars(_in_article(varying)) < _n_chars(_in_article(blocks))
+
 
 def _within(node: Node, label: re.Pattern) -> Node | None:
     return next((each for each in _lineage(node) if label.search(each.label)), None)
 
 
+def _in_article(blocks: list[Block]) -> list[Block]:
+    inside = {node for node in {node for node, _, _ in blocks} if _within(node, _ARTICLE)}
+    return [block for block in blocks if block[0] in inside]
+
+
+def _n_chars(blocks: list[Block]) -> int:
+    return sum(len(text) - n_linked for _, text, n_linked in blocks)
+
+
 def _lineage(node: Node | None) -> Iterator[Node]:
     while node:
         yield node
@@ -189,14 +199,18 @@ def _region(weights: dict[Node, float], boxes: set[Node]) -> set[Node]:
     if not holders:
         return set()
 
-    # The page's own marks narrow the choice, unless what they mark is negligible.
+    # The page's own marks narrow the choice, unless they mark only a row of teasers.
     heaviest = max(holders, key=holders.get)
     for label in (_ARTICLE, _MAIN):
-        inside = max((h for h in holders if _within(h, label)), key=holders.get, default=None)
-        if inside:
-            nodes = set(_within(inside, label).walk())
-            if _MARK_WEIGHT * holders[inside] >= holders[heaviest] or nodes & headed:
+        marks = {holder: mark for holder in holders if (mark := _within(holder, label))}
+        if not marks:
+            continue
+        inside = max(marks, key=holders.get)
+        nodes, is_alone = set(marks[inside].walk()), len(set(marks.values())) == 1
+        if is_alone or nodes & headed or _MARK_WEIGHT * holders[inside] >= holders[heaviest]:
+            if label is _ARTICLE or marks[inside] in headed:
                 return nodes
+            heaviest = inside
 
     # An element that interrupts a run of paragraphs is only a part of the article.
     while (parent := heaviest.parent) and parent.parent:
@@ -212,4 +226,4 @@ def _region(weights: dict[Node, float], boxes: set[Node]) -> set[Node]:
 
 
 def _is_menu(node: Node, n_prose: int, n_linked: int) -> bool:
-    return node.tag in ("li", "div") and n_linked > 4 * n_prose
+    return node.tag in ("li", "div") and n_linked > 2 * n_prose

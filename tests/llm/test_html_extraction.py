@@ -67,6 +67,9 @@ def test_articles_are_told_from_templates(spark, settings):
     pages = [page for plan in plans for page in site(rng, *plan)]
     # One article under many addresses.
     pages += [(f"https://mirror.example/{n}", *pages[0][1:]) for n in range(9)]
+    # A page of nothing but its host's template.
+    url, html, _ = next(page for page in pages if "table20" in page[0])
+    pages.append((f"{url}/gone", "<table><tr><td>" + html[html.rindex("<tr>") :], ""))
     frame = table(spark, [(n, url, html) for n, (url, html, _) in enumerate(pages)], PAGES)
     with session_settings(spark, settings):
         found = dict(extract_main_text(frame)["url", "text"].collect())
