@@ -36,6 +36,13 @@ def test_each_stage_takes_effect(spark, fleet):
     assert len(found) > 0.99 * 2048 * len(packed)
 
 
+def test_the_classifier_drops_junk_that_reaches_it(spark, fleet):
+    docs, labels = (read_corpus(spark, fleet, name) for name in ("documents", "labels"))
+    kept = labels.join(corpus_pipeline.apply_quality_classifier(spark, docs, fleet), "doc_id")
+    before, after = (Counter(row.quality for row in rows.collect()) for rows in (labels, kept))
+    assert after[0] < 0.05 * before[0] and after[1] > 0.99 * before[1]
+
+
 def run_on(spark, folder, docs):
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = table(spark, [(None, None)], "doc_id long, quality int")
