@@ -1,5 +1,7 @@
 """Flagging trips that do not look like their car's other trips."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ TRAITS = {
 }
 UNUSUAL_SCORE = 4.0
 
-# The fleet's habits count as this many trips in every car's baseline.
-_FLEET_TRIPS = 2
+# The spread that cars usually have counts as this many trips in every car's own.
+_FLEET_TRIPS = 4
 # A trip of fewer points weighs less in baselines, and is allowed a wider spread, in proportion.
 _FULL_TRIP_POINTS = 8
 
@@ -90,48 +92,69 @@ def trip_traits(readings: DataFrame, cars: DataFrame) -> DataFrame:
     )
 
 
-def _surprise(trait: str, fleet_mean: float, fleet_square: float) -> Column:
-    """How many deviations a trait lies from the car's other trips, padded with fleet-like trips.
+class _Habits(NamedTuple):
+    """A trait's mean over the fleet, and its variance within a car and between cars."""
 
-    The trip is left out of its own baseline, so a single odd trip cannot hide itself.
-    """
+    mean: float
+    within: float
+    between: float
+
+
+def _moments(trait: str) -> Column:
     value, weight = F.col(trait), F.col("weight")
-    n = F.col(f"{trait}_n") - weight + _FLEET_TRIPS
-    mean = (F.col(f"{trait}_sum") - weight * value + _FLEET_TRIPS * fleet_mean) / n
-    squares = F.col(f"{trait}_squares") - weight * value * value
-    variance = (squares + _FLEET_TRIPS * fleet_square) / n - mean * mean
-    least_spread = TRAITS[trait][1]
-    return F.abs(value - mean) / F.sqrt((variance * (1 + 1 / n) + least_spread**2) / weight)
+    return F.struct(
+        F.count(value).alias("trips"),
+        F.sum(F.when(value.isNotNull(), weight)).alias("n"),
+        F.sum(weight * value).alias("sum"),
+        F.sum(weight * value * value).alias("squares"),
+    ).alias(f"{trait}_moments")
+
+
+def _fleet_habits(baselines: DataFrame) -> list[_Habits]:
+    def habits(trait: str) -> Column:
+        car = F.col(f"{trait}_moments")
+        mean, square = (F.try_divide(F.sum(car[m]), F.sum(car["n"])) for m in ("sum", "squares"))
+        scatter = F.sum(car["squares"] - car["sum"] * car["sum"] / car["n"])
+        repeats, overall = F.sum(F.greatest(car["trips"] - 1, F.lit(0))), square - mean * mean
+        within = F.coalesce(F.try_divide(scatter, repeats), overall)
+        least = F.lit(TRAITS[trait][1] ** 2 / 100)
+        variances = (F.greatest(each, least) for each in (within, overall - within))
+        return F.array(F.zeroifnull(mean), *variances)
+
+    return [_Habits(*each) for each in baselines.agg(*map(habits, TRAITS)).first()]
+
+
+def _surprise(trait: str, fleet: _Habits) -> Column:
+    """How many deviations a trait lies from the car's other trips.
+
+    The trip is left out of its own baseline, so a single odd trip cannot hide itself. The fewer
+    other trips there are, and the more alike cars are, the more the fleet's habits stand in.
+    """
+    value, weight, car = F.col(trait), F.col("weight"), F.col(f"{trait}_moments")
+    n, total = car["n"] - weight, car["sum"] - weight * value
+    pull = fleet.within / fleet.between
+    mean = (total + pull * fleet.mean) / (n + pull)
+
+    scatter = car["squares"] - weight * value * value - F.try_divide(total * total, n)
+    evidence = F.greatest(scatter, F.lit(0)) + _FLEET_TRIPS * fleet.within
+    spread = evidence / (F.greatest(n - 1, F.lit(0)) + _FLEET_TRIPS)
+    variance = (spread + TRAITS[trait][1] ** 2) / weight + fleet.within / (n + pull)
+    return F.abs(value - mean) / F.sqrt(variance)
 
 
 def score_trips(trips: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
     """Score `trip_traits` by their most surprising trait, and say what an unusual one suggests."""
-    columns, weight = trips.columns, F.col("weight")
-    trips = materialize(trips, "trips").withColumn(
-        "weight", F.least(F.col("n_points") / _FULL_TRIP_POINTS, F.lit(1))
-    )
-    moments = []
-    for name in TRAITS:
-        value = F.col(name)
-        moments += [
-            F.sum(F.when(value.isNotNull(), weight)).alias(f"{name}_n"),
-            F.sum(weight * value).alias(f"{name}_sum"),
-            F.sum(weight * value * value).alias(f"{name}_squares"),
-        ]
-    fleet = trips.agg(*moments).first()
-
-    def fleet_mean(name: str, moment: str) -> float:
-        return fleet[f"{name}_{moment}"] / fleet[f"{name}_n"] if fleet[f"{name}_n"] else 0.0
-
+    columns, weight = trips.columns, F.least(F.col("n_points") / _FULL_TRIP_POINTS, F.lit(1))
+    trips = materialize(trips, "trips").withColumn("weight", weight)
+    baselines = materialize(trips.groupBy("car_id").agg(*map(_moments, TRAITS)), "baselines")
     surprises = (
         F.struct(
-            _surprise(name, fleet_mean(name, "sum"), fleet_mean(name, "squares")).alias("score"),
+            _surprise(name, fleet).alias("score"),
             F.lit(name).alias("trait"),
             F.lit(TRAITS[name][0]).alias("suspect"),
         )
-        for name in TRAITS
+        for name, fleet in zip(TRAITS, _fleet_habits(baselines))
     )
-    baselines = trips.groupBy("car_id").agg(*moments)
     is_unusual = F.col("top.score") > unusual_score
     return (
         lookup(trips, baselines, "car_id")

@@ -244,3 +244,19 @@ def test_planted_trips_are_flagged_with_their_likely_cause(spark):
     assert flagged == {
         (car, at(hours=5 * trip, seconds=-90)): cause for (car, trip), cause in planted.items()
     }
+
+
+def test_flagged_trips_agree_with_the_reviews(spark, large_fleet):
+    def table(name):
+        return spark.read.parquet(f"{large_fleet}/{name}.parquet")
+
+    next_week = table("followup_readings")
+    readings = table("sensor_readings").select(next_week.columns).union(next_week)
+    trips = score_trips(trip_traits(readings, table("cars")))
+    reviewed = trips.join(table("trip_reviews"), "car_id")
+    reviewed = frame_of(reviewed.where("driven_at BETWEEN trip_start AND trip_end"))
+    latest = reviewed.sort_values("review_id").groupby(["car_id", "trip_start"]).tail(1)
+    flagged = latest.groupby("finding").is_unusual.mean()
+    assert flagged["fault"] > 0.6 and flagged["other_driver"] > 0.2 and flagged["normal"] < 0.03
+    found = latest[latest.is_unusual & (latest.finding != "normal")]
+    assert (found.suspect == found.finding).mean() > 0.9
