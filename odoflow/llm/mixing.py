@@ -21,6 +21,7 @@ from odoflow.llm.corpus import SPACE, WORD, boxed, one_row_per_id, read_corpus
 from odoflow.llm.running import random_slice, with_preceding
 from odoflow.operators.lookup import lookup
 from odoflow.operators.ranking import number_rows
+from odoflow.session import shuffle_partitions
 from odoflow.sources.scratch import materialize
 
 _SWAPS = 24
@@ -144,6 +145,11 @@ def _div(left: Column | str, right: Column | int) -> Column:
     return F.call_function("div", left, F.lit(right))
 
 
+def _join_key(value: Column) -> Column:
+    """Declared not null, or a join would compute it a second time just to test that."""
+    return F.coalesce(value, F.lit(0))
+
+
 def _covered(first: Column, length: Column, width: int) -> Column:
     """One row for each cell of the given width that a range touches."""
     return F.explode(F.sequence(_div(first, width), _div(first + length - 1, width)))
@@ -243,7 +249,7 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
         _div("id", recipe.shard_blocks).alias("shard"),
         permuted(F.col("id"), F.lit(n_slots), F.lit(recipe.seed)).alias("ticket"),
     )
-    slots = slots.withColumn("range", _div(ticket, width))
+    slots = slots.withColumn("range", _join_key(_div(ticket, width)))
     drawn = lookup(slots, materialize(ranges, "tickets"), "range", hot_keys=())
     counts = drawn.where(ticket.between(low, low + quota - 1)).groupBy("shard", "rank").count()
 
@@ -259,6 +265,8 @@ def _draws(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     count, seed, width = F.col("count"), F.lit(recipe.seed), recipe.block_words
     in_shard = Window.partitionBy("shard").orderBy("rank")
     counts = with_preceding(counts, "rank", ["shard"], first_draw=count)
+    # Few counts stand for many slots, so adaptive execution must not merge them into one task.
+    counts = counts.repartition(shuffle_partitions(counts.sparkSession), "shard")
     counts = counts.withColumn("first_slot", F.sum(count).over(in_shard) - count)
     draws = lookup(counts, sources, "rank", hot_keys=()).withColumn(
         "nth", F.explode(F.sequence(F.lit(0), count - 1))
@@ -275,7 +283,7 @@ def _draws(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
         permuted(slot, F.col("shard_size"), F.xxhash64(seed, "shard")).alias("slot"),
         "rank",
         epoch.alias("epoch"),
-        F.when(index < n_full, shuffled).otherwise(index).alias("block"),
+        _join_key(F.when(index < n_full, shuffled).otherwise(index)).alias("block"),
         (F.col("wanted") - epoch * F.col("source_size") - index * width).alias("words"),
     )
 
