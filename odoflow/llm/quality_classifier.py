@@ -61,25 +61,29 @@ def train_quality_model(
     unlabelled: DataFrame,
     text_column: str = "text",
     sample_size: int = SAMPLE_SIZE,
+    word_weight: float = 1,
 ) -> QualityModel:
     """Fit a model to whole texts. The positives should be typical of the good unlabelled ones.
 
     At most `sample_size` texts of each kind are collected, as features. If either kind has no
     rows, nothing can be learned and the model accepts everything.
+
+    By default style counts for more than vocabulary. Raise `word_weight` to about 3 where bad text
+    differs only in some of its words; the model then also turns against topics that nobody trusted.
     """
     with scratch_scope():
         texts = _distinct_features(positives, unlabelled, text_column)
-        return _fit(materialize(texts, "features", compression="zstd"), sample_size)
+        return _fit(materialize(texts, "features", compression="zstd"), sample_size, word_weight)
 
 
-def _fit(texts: DataFrame, sample_size: int) -> QualityModel:
+def _fit(texts: DataFrame, sample_size: int, word_weight: float) -> QualityModel:
     n_trusted, n_web = texts.agg(F.count_if("trusted"), F.count_if("web")).first()
     if not n_trusted or not n_web:
         return QualityModel()
 
     trusted, trusted_half = _sample(texts.where("trusted"), n_trusted, sample_size)
     web, web_half = _sample(texts.where("web"), n_web, sample_size)
-    baseline = Baseline.of(trusted)
+    baseline = Baseline.of(trusted, word_weight)
     trusted, web = baseline.departures(trusted), baseline.departures(web)
     over_corpus = partial(_corpus_sum, texts.where("web"), baseline)
 

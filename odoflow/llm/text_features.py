@@ -61,13 +61,15 @@ class Baseline:
 
     centre: np.ndarray
     leeway: np.ndarray
+    word_weight: float
 
     @classmethod
-    def of(cls, features: np.ndarray) -> "Baseline":
+    def of(cls, features: np.ndarray, word_weight: float = 1) -> "Baseline":
         features = features.astype(np.float32)
         low, middle, high = np.quantile(features[:, :N_STYLE], [0.05, 0.5, 0.95], axis=0)
         centre = np.concatenate([middle, features[:, N_STYLE:].mean(axis=0)])
-        return cls(centre.astype(np.float32), ((high - low) / 2 + 0.01).astype(np.float32))
+        leeway = (high - low) / 2 + 0.01
+        return cls(centre.astype(np.float32), leeway.astype(np.float32), word_weight)
 
     def departures(self, features: np.ndarray) -> np.ndarray:
         """The inputs of a linear model, with a constant last.
@@ -78,6 +80,7 @@ class Baseline:
         n_words = np.expm1(features[:, :1] * _LOG_LENGTH_SCALE)
         offsets = features - self.centre
         offsets[:, 1:] *= np.sqrt(n_words / (n_words + _NOISY_WORDS))
+        offsets[:, -_WORD_BUCKETS:] *= self.word_weight
         style = offsets[:, :N_STYLE] / self.leeway
         beyond = np.log(np.maximum(np.hstack([style, -style]), 1))
         return np.hstack([beyond, offsets[:, N_STYLE:], np.ones_like(n_words)])

@@ -58,19 +58,20 @@ def test_the_prior_is_estimated_over_more_than_the_sample(spark, share):
     assert scores(spark, model, good).min() >= 0.7 > scores(spark, model, bad).max()
 
 
-def test_a_difference_in_vocabulary_alone_is_learned(spark):
+@pytest.mark.parametrize("share, word_weight", [(0.3, 1), (0.15, 3)])
+def test_a_difference_in_vocabulary_alone_is_learned(spark, share, word_weight):
     rng = random.Random(5)
     topics = [prose(rng, 12).lower().rstrip(".").split() for _ in range(2)]
 
     def about(topic, count):
         texts = (prose(rng, 150).split(" ") for _ in range(count))
         return [
-            " ".join(rng.choice(topics[topic]) if rng.random() < 0.3 else word for word in text)
+            " ".join(rng.choice(topics[topic]) if rng.random() < share else word for word in text)
             for text in texts
         ]
 
     web = documents(spark, about(0, 700) + about(1, 300))
-    model = train_quality_model(documents(spark, about(0, 300)), web)
+    model = train_quality_model(documents(spark, about(0, 300)), web, word_weight=word_weight)
     assert (scores(spark, model, about(0, 100)) >= 0.7).mean() > 0.95
     assert (scores(spark, model, about(1, 100)) >= 0.7).mean() < 0.05
 
