@@ -6,6 +6,9 @@
    however large, in linear time.
 4. Whatever still lies apart in a bucket is compared in tiles: first by signature, and where that
    leaves a doubt, on the full sets. No bucket is capped.
+
+Pages of one template crowd a bucket without being duplicates. Two texts that each have enough
+shingles of their own cannot link, so in a crowded bucket such texts are not compared either.
 """
 
 import math
@@ -31,6 +34,10 @@ _SLOT_TYPE, _SLOT_BYTES = "<u2", 2
 # A text weighs 1 in a block, and 1 more for every so many shingles.
 _SHINGLES_PER_WEIGHT = 4096
 _SCREEN_DEVIATIONS = 5
+# From so many blocks on, counting a bucket's shingles costs less than tiling all of it.
+_CROWDED_BLOCKS = 16
+# The group in which the texts with enough shingles of their own are dealt to tiles.
+_DISTINCTIVE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -132,9 +139,9 @@ def _linked_components(docs: DataFrame, sketches: DataFrame, similarity: Similar
 
     leader_links = verified(_leader_tiles(members, similarity.block_weight))
     members = lookup(members, components(leader_links), "id", how="left", hot_keys=())
-    members = members.select(
-        "bucket", "band", "id", "weight", F.coalesce("component", "id").alias("group")
-    )
+    component = F.coalesce("component", "id").alias("component")
+    members = members.select("bucket", "band", "id", "weight", component)
+    members = _with_tile_groups(members, texts, similarity)
     tiles = materialize(deal_tiles(members, similarity.block_weight).drop("weight"), "tiles")
     signed = lookup(sketches.select("id", "n_shingles", "signature"), tiles, "id", hot_keys=())
     doubtful = map_tiles(signed, partial(_screen, similarity, tiles.columns), tiles.schema.toDDL())
@@ -157,7 +164,42 @@ def _leader_tiles(members: DataFrame, block_weight: int) -> DataFrame:
         "bucket", F.pmod(F.xxhash64("id"), "n_tiles"), F.lit(RIGHT), "id"
     )
     tiles = left.toDF("bucket", "tile", "side", "id").union(right)
-    return tiles.withColumn("group", F.col("id"))
+    return tiles.withColumns({"group": F.col("id"), "component": F.col("id")})
+
+
+def _with_tile_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the `group` within which nothing is compared: the component, or `_DISTINCTIVE`.
+
+    A Jaccard index of t needs an overlap of 2t / (1 + t) of the two sets' mean size. So of two
+    linked texts, one at least has that share of its shingles in common with other components.
+    """
+    weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    mixed = weights.groupBy("bucket").agg((F.sum("weight") - F.max("weight")).alias("weight"))
+    crowded = mixed.where(F.col("weight") > _CROWDED_BLOCKS * similarity.block_weight)
+    crowded = materialize(crowded.select("bucket"), "crowded")
+    if crowded.isEmpty():
+        return members.withColumn("group", F.col("component"))
+
+    inside = lookup(members, crowded, "bucket").select("id", "component").distinct()
+    lists = per_text(partial(_shingle_lists, similarity), "array<long>", F.col("text"))
+    shingles = lookup(texts, materialize(inside, "inside"), "id", hot_keys=()).select(
+        "id", "component", F.explode_outer(lists).alias("shingle")
+    )
+    shingles = materialize(shingles, "shingles")
+    is_common = (F.min("component") != F.max("component")).alias("is_common")
+    common = materialize(shingles.groupBy("shingle").agg(is_common).where("is_common"), "common")
+
+    percent = similarity.percent
+    can_link = (100 + percent) * F.count("is_common") >= 2 * percent * F.count("*")
+    group = F.when(~can_link, _DISTINCTIVE).alias("group")
+    groups = lookup(shingles, common, "shingle", how="left").groupBy("id").agg(group)
+    members = lookup(members, materialize(groups, "groups"), "id", how="left", hot_keys=())
+    return members.withColumn("group", F.coalesce("group", "component"))
+
+
+def _shingle_lists(similarity: Similarity, chunk: pa.Array) -> pa.Array:
+    sets = shingle_sets(chunk, similarity.shingle_words)
+    return pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
 
 
 def _sketch(similarity: Similarity, chunk: pa.Array) -> pa.Array:
@@ -202,8 +244,8 @@ def _verify(similarity: Similarity, rows: pa.Table, tiles: list[slice]) -> pa.Re
     _, first, text = np.unique(ids, return_index=True, return_inverse=True)
     sets = shingle_sets(rows["text"].take(first).combine_chunks(), similarity.shingle_words)
     sizes = np.array([len(each) for each in sets])[text]
-    groups, node = np.unique(group, return_inverse=True)
-    root = np.arange(len(groups))
+    labels, node = np.unique(rows["component"].to_numpy(), return_inverse=True)
+    root = np.arange(len(labels))
 
     for tile in tiles:
         pairs = _plausible(similarity, open_pairs(side[tile], group[tile]), sizes[tile])
@@ -217,7 +259,7 @@ def _verify(similarity: Similarity, rows: pa.Table, tiles: list[slice]) -> pa.Re
                 unite(root, np.full(len(linked), node[own]), node[linked])
 
     moved = np.flatnonzero(root != np.arange(len(root)))
-    return pa.record_batch({"a": groups[root[moved]], "b": groups[moved]})
+    return pa.record_batch({"a": labels[root[moved]], "b": labels[moved]})
 
 
 def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:

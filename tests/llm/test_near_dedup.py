@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from odoflow.llm import near_dedup
 from odoflow.llm.corpus import read_corpus
 from odoflow.llm.near_dedup import (
     Similarity,
@@ -100,6 +101,26 @@ def test_hard_groups_equal_brute_force(spark, block_weight, settings):
     assert groups == brute_force(dict(zip(ids, texts)))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(18)
+    template = prose(rng, 120)
+    texts = [f"{template} {prose(rng, 30)}" for _ in range(900)]
+    texts += [edited(rng, text, 2) for text in texts[:30]]
+    # Made of borrowed parts only, so it has to meet all pages, and links two of them.
+    texts.append(f"{texts[100]} {' '.join(texts[200].split()[-34:])}")
+    n_dealt = []
+
+    def counting_deal(members, block_weight):
+        tiles = deal_tiles(members, block_weight)
+        n_dealt.extend([members.count(), tiles.count()])
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "deal_tiles", counting_deal)
+    groups = rows_of(near_duplicate_groups(documents(spark, texts), Similarity(block_weight=2)))
+    assert groups == brute_force(dict(enumerate(texts))) and groups[200][2] == 100
+    assert n_dealt[1] < 2 * n_dealt[0]
+
+
 def test_odd_rows(spark):
     text = prose(random.Random(8), 60)
     docs = documents(spark, [text] * 5 + [None, None], ids=[3, 3, 4, None, None, 5, 6])
