@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from odoflow.llm.corpus import bounded_sample, one_row_per_id, read_corpus
 from odoflow.llm.e8 import LatticeHash
-from odoflow.llm.tiles import deal_tiles, map_tiles, open_pairs, shared_buckets
+from odoflow.llm.tiles import deal_tiles, map_tiles, open_pairs, shared_buckets, with_contents
 from odoflow.llm.union_find import components, unite
 from odoflow.operators.lookup import lookup
 from odoflow.sources.scratch import materialize
@@ -94,7 +94,7 @@ def _compare(distinct: DataFrame, lattice: LatticeHash, block_size: int) -> Data
     cells = F.arrow_udf(lambda vectors: _cell_lists(lattice, vectors), "array<long>")
     members = distinct.select("id", "group", F.explode_outer(cells("vector")).alias("bucket"))
     tiles = deal_tiles(shared_buckets(members).withColumn("weight", F.lit(1)), block_size)
-    tiles = tiles.select("bucket", "tile", "side", "id").join(distinct.drop("digest"), "id")
+    tiles = with_contents(tiles.select("bucket", "tile", "side", "id"), distinct.drop("digest"))
     return map_tiles(tiles, partial(_verify, lattice), "id long, n_links long, root long")
 
 

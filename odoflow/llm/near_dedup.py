@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from odoflow.llm.corpus import boxed, one_row_per_id, read_corpus
 from odoflow.llm.superminhash import shingle_sets, signatures
-from odoflow.llm.tiles import LEFT, RIGHT, deal_tiles, map_tiles, open_pairs, shared_buckets
+from odoflow.llm.tiles import (
+    LEFT,
+    RIGHT,
+    deal_tiles,
+    map_tiles,
+    open_pairs,
+    shared_buckets,
+    with_contents,
+)
 from odoflow.llm.union_find import components, unite
 from odoflow.llm.words import from_binary, per_text, to_binary
 from odoflow.operators.lookup import lookup
@@ -133,7 +141,7 @@ def _linked_components(docs: DataFrame, sketches: DataFrame, similarity: Similar
     texts = materialize(lookup(docs, suspects, "id", how="left_semi", hot_keys=()), "texts")
 
     def verified(tiles: DataFrame) -> DataFrame:
-        with_texts = lookup(texts, materialize(tiles, "tiles"), "id", hot_keys=())
+        with_texts = with_contents(tiles, texts)
         links = map_tiles(with_texts, partial(_verify, similarity), "a long, b long")
         return materialize(links, "links")
 
@@ -142,8 +150,8 @@ def _linked_components(docs: DataFrame, sketches: DataFrame, similarity: Similar
     component = F.coalesce("component", "id").alias("component")
     members = members.select("bucket", "band", "id", "weight", component)
     members = _with_tile_groups(members, texts, similarity)
-    tiles = materialize(deal_tiles(members, similarity.block_weight).drop("weight"), "tiles")
-    signed = lookup(sketches.select("id", "n_shingles", "signature"), tiles, "id", hot_keys=())
+    tiles = deal_tiles(members, similarity.block_weight).drop("weight")
+    signed = with_contents(tiles, sketches.select("id", "n_shingles", "signature"))
     doubtful = map_tiles(signed, partial(_screen, similarity, tiles.columns), tiles.schema.toDDL())
     return components(leader_links.union(verified(doubtful)))
 
@@ -157,13 +165,10 @@ def _leader_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     n_tiles = F.ceil(F.sum("weight") / block_weight).alias("n_tiles")
     leaders = materialize(followers.groupBy("bucket").agg(n_tiles), "leaders")
 
-    left = leaders.select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)), F.lit(LEFT), "bucket"
-    )
-    right = lookup(followers, leaders, "bucket").select(
-        "bucket", F.pmod(F.xxhash64("id"), "n_tiles"), F.lit(RIGHT), "id"
-    )
-    tiles = left.toDF("bucket", "tile", "side", "id").union(right)
+    tile = F.pmod(F.xxhash64("id"), "n_tiles").alias("tile")
+    right = lookup(followers, leaders, "bucket").select("bucket", tile, "id")
+    left = right.drop("id").distinct().withColumn("id", F.col("bucket"))
+    tiles = left.withColumn("side", F.lit(LEFT)).union(right.withColumn("side", F.lit(RIGHT)))
     return tiles.withColumns({"group": F.col("id"), "component": F.col("id")})
 
 

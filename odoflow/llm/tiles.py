@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odoflow.operators.lookup import lookup
+from odoflow.operators.lookup import fits_broadcast, lookup
 from odoflow.sources.scratch import materialize
 
 # A member's side in a tile: LEFT meets RIGHT, and BOTH meet each other.
 BOTH, LEFT, RIGHT = 0, 1, 2
 
 _RUN_ROWS = 1024
+# The blocks that a member meets are listed so many at a time.
+_LISTED_BLOCKS = 65_536
 
 TileFunction = Callable[[pa.Table, list[slice]], pa.RecordBatch]
 
@@ -54,15 +56,23 @@ def deal_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     own = F.when(crowded, n_mixed + F.pmod(draw, n_crowded)).otherwise(F.pmod(draw, n_mixed))
     n_met = F.when(crowded, n_mixed).otherwise(n_mixed + n_crowded)
     other = F.col("other")
+    last_listed = F.least(other + _LISTED_BLOCKS, n_met) - 1
     tile = F.least(own, other) * (n_mixed + n_crowded) + F.greatest(own, other)
     side = F.when(own == other, BOTH).when(own < other, LEFT).otherwise(RIGHT)
     return (
         lookup(members, materialize(layout, "layout"), "bucket")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1, F.lit(_LISTED_BLOCKS))))
+        .withColumn("other", F.explode(F.sequence(other, last_listed)))
         .select(*members.columns, tile.alias("tile"), side.alias("side"))
     )
 
 
+def with_contents(tiles: DataFrame, contents: DataFrame) -> DataFrame:
+    """Join tile members to their rows by `id`. An id that meets a crowd is in very many tiles."""
+    tiles = materialize(tiles, "tiles")
+    return lookup(contents, tiles, "id") if fits_broadcast(tiles) else lookup(tiles, contents, "id")
+
+
 def map_tiles(members: DataFrame, function: TileFunction, schema: str) -> DataFrame:
     """Call the function on runs of whole tiles, with the rows that each tile covers."""
 
