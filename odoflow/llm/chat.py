@@ -6,7 +6,8 @@ would weigh early turns many times over. Everything here is plain DataFrame code
 A log has the columns `conv_id`, `turn`, `role` and `text`; others are ignored. Turns are ordered
 by `turn` with null first, ties by a hash of their content. Only their order counts, not their
 numbers. A repeated row counts once, a null role is `unknown`, and a null text is empty. A row
-without a `conv_id` belongs to no conversation and is left out.
+without a `conv_id` belongs to no conversation and is left out. No text is shortened, and an empty
+log gives no rows.
 """
 
 from dataclasses import dataclass

@@ -54,7 +54,8 @@ def near_duplicate_vectors(
 
     Ids are integers. A vector that is null or zero, or holds a null or non-finite component, links
     with nothing, and neither do vectors of different lengths. Rows that share an id are one
-    vector. A row without an id links with nothing and is kept.
+    vector. A row without an id links with nothing and is kept. Other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = vectors.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     rows = one_row_per_id(rows, "id").withColumn("digest", _digest(F.col("vector")))

@@ -71,7 +71,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """`page_id`, `url` and the main `text` of every row, by given wrappers or ones induced here.
 
     Blocks are joined by one space, in page order and without any limit. Null html gives an empty
-    text. A page without a host or wrapper is judged alone. Repeated rows are each returned.
+    text. A page without a host or wrapper is judged alone. Repeated rows are each returned, other
+    columns are ignored, and an empty table gives no rows. Of equally heavy regions the first wins.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = lookup(_with_hosts(pages, "page_id"), wrappers, "host", how="left")

@@ -90,7 +90,8 @@ def scan_licenses(
     null. `digest` is that of the canonical text, so that unknown licences can be counted too.
 
     A null, empty or wordless text matches nothing. Texts of any length are read whole. Rows that
-    are equal in id and canonical text give one row; a null id is an id like any other.
+    are equal in id and canonical text give one row; a null id is an id like any other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     known = default_licenses(docs.sparkSession) if known is None else known
     texts = docs.select(

@@ -7,7 +7,8 @@ No block comes again before all of its source have come, and no text moves until
 
 All chance comes from hashes of the seed, so reruns agree however the input is partitioned. A null
 text has no words, and null is a source like any other. Rows that share an id are one document. A
-row without an id cannot be addressed and stays out of the mix.
+row without an id cannot be addressed and stays out of the mix. A long text simply spans many
+blocks. Other columns play no part, and a table without words gives an empty mix.
 """
 
 import math

@@ -83,7 +83,8 @@ def near_duplicate_groups(
     """Each document's `doc_id`, `n_shingles`, `component_id` (least linked id) and `kept`.
 
     Ids are integers. A null or wordless text has no shingles and links with nothing. Rows that
-    share an id are one document. A row without an id links with nothing and is kept.
+    share an id are one document. A row without an id links with nothing and is kept. Texts of any
+    length count whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return keep_only(lambda: _groups(one_row_per_id(docs, "id"), similarity), "groups")

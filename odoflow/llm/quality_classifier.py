@@ -4,6 +4,9 @@ It learns from trusted positives and unlabelled web text, by minimising the non-
 risk of `pu_learning`. The texts are turned into features once. The weights are fitted on bounded
 samples, while the class prior, and the level and slope of the unlabelled risk, are measured over
 the whole corpus. Copies of a text count once, so that a flood of them cannot pass for a class.
+
+A score depends on the whole text, however long, and on no other column. Equal texts tie, a null
+text scores as an empty one, and an empty table gives no rows.
 """
 
 from collections.abc import Callable, Iterator

@@ -89,7 +89,8 @@ def write_ledger(
     """Store `doc_id`, the measurements and `failed_bits` at a new path, and read them back.
 
     Every row gets an entry, a repeated row or one without an id too. A null or empty text has no
-    words and so is too short. A text of any length is measured whole. Nothing is shuffled.
+    words and so is too short. A text of any length is measured whole. Other columns are ignored,
+    and no rows give an empty ledger. Nothing is shuffled.
     """
     measured = docs.select(
         F.col(id_column).alias("doc_id"), measurements(F.col(text_column)).alias("measured")

@@ -33,7 +33,8 @@ def judge_urls(
     all paths, and a verdict other than `allow` blocks.
 
     Every row is returned, repeated ones too. A url that no rule fits gets a null rule and the
-    `default`; so does a null url or one without `://`, whose host and path are empty.
+    `default`; so does a null url or one without `://`, whose host and path are empty. A url may
+    have any length, and either table may be empty.
     """
     digests = materialize(_digest_rules(rules), "url_rules")
     prefixes = materialize(digests.select("prefix").distinct(), "url_prefixes")
