@@ -16,15 +16,13 @@ from odoflow.llm.corpus import read_corpus
 from odoflow.llm.pack_plan import Pattern, plan_patterns
 from odoflow.llm.running import random_slice, with_preceding
 from odoflow.llm.tokenizing import Encoding, tokenize_pieces
+from odoflow.llm.words import SHORT_BATCHES
 from odoflow.session import session_settings
 from odoflow.sources.scratch import materialize
 
 WINDOW = 2048
 DEPTH = 3
 
-# Python workers hold a tokenizer and its memo, so they are handed little text at a time.
-_SHORT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
 _PLACE_COLUMNS = (
     "length",
     "first_rank",
@@ -53,7 +51,8 @@ def pack_documents(
 
     `ids` holds little-endian unsigned integers of `encoding.id_bytes`. The arrays `doc_ids`,
     `starts` and `lengths` describe the pieces in order, for attention masks and provenance. A null
-    or empty text packs as its end id, and a repeated row is packed each time.
+    or empty text packs as its end id, and a repeated row is packed each time. Columns other than
+    `doc_id` and `text` are ignored, and an empty table gives no sequences.
 
     A piece that fills the window is a sequence as it stands, and is never shuffled. Sequence ids
     are therefore unique but not consecutive: odd for those, and even for the others.
@@ -84,7 +83,7 @@ def pack_documents(
 
 
 def _stored(pieces: DataFrame) -> DataFrame:
-    with session_settings(pieces.sparkSession, _SHORT_BATCHES):
+    with session_settings(pieces.sparkSession, SHORT_BATCHES):
         return materialize(pieces, "pieces", compression="zstd")
 
 

@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Session settings that hand Python little text at a time, which keeps its workers small.
+SHORT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Work arrays are many times larger than their text. At this size they stay in the CPU's cache.
 CHUNK_BYTES = 1 << 19
 # What a row counts for beyond its text, so that a chunk of empty texts is bounded as well.
