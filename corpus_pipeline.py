@@ -18,21 +18,31 @@ from odoflow.llm.packing import pack_documents
 from odoflow.llm.quality_classifier import drop_low_quality, train_on_labels
 from odoflow.llm.quality_rules import drop_failing
 from odoflow.llm.tokenizing import Encoding
+from odoflow.llm.words import SHORT_BATCHES
 from odoflow.sources.scratch import keep_only
 
 
+def _use_short_batches(spark: SparkSession) -> None:
+    """Left in force, since a stage's result is computed only after the stage has returned."""
+    for name, value in SHORT_BATCHES.items():
+        spark.conf.set(name, value)
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current policy rejects, which include null and empty texts."""
+    _use_short_batches(spark)
     return drop_failing(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are unlike the trusted ones among them; none if none is trusted."""
+    _use_short_batches(spark)
     return drop_low_quality(docs, train_on_labels(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group, once. Wordless texts and rows without an id all stay."""
+    _use_short_batches(spark)
     return drop_near_duplicates(docs)
 
 
