@@ -36,6 +36,7 @@ SAMPLE_SIZE = 10_000
 LEAST_SCORE = 0.7
 
 _SCORE_BINS = 256
+_LOT_ROWS = 500
 # The rankers score positives near one half; the risk is minimised from a start that accepts them.
 _START_MARGIN = 2.0
 
@@ -87,7 +88,7 @@ def _fit(texts: DataFrame, sample_size: int, word_weight: float) -> QualityModel
     trusted, trusted_half = _sample(texts.where("trusted"), n_trusted, sample_size)
     web, web_half = _sample(texts.where("web"), n_web, sample_size)
     baseline = Baseline.of(trusted, word_weight)
-    trusted, web = baseline.departures(trusted), baseline.departures(web)
+    trusted, web = (np.vstack([*map(baseline.departures, _lots(each))]) for each in (trusted, web))
     over_corpus = partial(_corpus_sum, texts.where("web"), baseline)
 
     # Each half of the texts is scored by a ranker fitted to the other half.
@@ -98,8 +99,8 @@ def _fit(texts: DataFrame, sample_size: int, word_weight: float) -> QualityModel
     start = rankers.mean(axis=0)
     start[-1] += _START_MARGIN
     draft = minimise_risk(trusted, partial(acceptance, web), prior, start)
-    exact = over_corpus(partial(_total_acceptance, draft)) / n_web
-    corrected = _anchored(web, draft, Acceptance(exact[0], exact[1:]))
+    exact = over_corpus(lambda inputs, _: _total_acceptance(draft, inputs)) / n_web
+    corrected = _anchored(web, draft, exact)
     return QualityModel(baseline, minimise_risk(trusted, corrected, prior, draft), prior)
 
 
@@ -150,6 +151,11 @@ def _sample(texts: DataFrame, n_texts: int, size: int) -> tuple[np.ndarray, np.n
     return _unpack(bounded_sample(texts.select("key", "features"), n_texts, "key", size).toArrow())
 
 
+def _lots(sample: np.ndarray) -> list[np.ndarray]:
+    """A sample in parts, so that the work arrays made from it stay small."""
+    return np.split(sample, range(_LOT_ROWS, len(sample), _LOT_ROWS))
+
+
 def _corpus_sum(texts: DataFrame, baseline: Baseline, summary: Callable) -> np.ndarray:
     """The sum over all batches of a vector of fixed length, made from their inputs and halves."""
 
@@ -167,16 +173,16 @@ def _held_out_histogram(rankers: np.ndarray, inputs: np.ndarray, half: np.ndarra
     return np.histogram(sigmoid(margins[np.arange(len(half)), half]), _SCORE_BINS, (0, 1))[0]
 
 
-def _total_acceptance(weights: np.ndarray, inputs: np.ndarray, _: np.ndarray) -> np.ndarray:
+def _total_acceptance(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     # In doubles, so that the total does not depend on how the rows are batched.
     return np.hstack(acceptance(inputs.astype(np.float64), weights)) * len(inputs)
 
 
-def _anchored(sample: np.ndarray, at: np.ndarray, exact: Acceptance) -> Callable:
+def _anchored(sample: np.ndarray, at: np.ndarray, exact: np.ndarray) -> Callable:
     """The sample's acceptance, tilted to have the corpus's value and gradient at given weights."""
-    sampled = acceptance(sample.astype(np.float64), at)
-    lift = np.round(exact.value - sampled.value, 9)
-    tilt = np.round(exact.gradient - sampled.gradient, 9)
+    sampled = sum(_total_acceptance(at, lot) for lot in _lots(sample)) / len(sample)
+    gap = np.round(exact - sampled, 9)
+    lift, tilt = gap[0], gap[1:]
 
     def corrected(weights: np.ndarray) -> Acceptance:
         value, gradient = acceptance(sample, weights)

@@ -65,9 +65,9 @@ class Baseline:
 
     @classmethod
     def of(cls, features: np.ndarray, word_weight: float = 1) -> "Baseline":
-        features = features.astype(np.float32)
-        low, middle, high = np.quantile(features[:, :N_STYLE], [0.05, 0.5, 0.95], axis=0)
-        centre = np.concatenate([middle, features[:, N_STYLE:].mean(axis=0)])
+        style = features[:, :N_STYLE].astype(np.float32)
+        low, middle, high = np.quantile(style, [0.05, 0.5, 0.95], axis=0)
+        centre = np.concatenate([middle, features[:, N_STYLE:].mean(axis=0, dtype=np.float32)])
         leeway = (high - low) / 2 + 0.01
         return cls(centre.astype(np.float32), leeway.astype(np.float32), word_weight)
 
