@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from odoflow.llm.corpus import read_corpus
 from odoflow.llm.running import with_preceding
 from odoflow.operators.lookup import lookup
+from odoflow.operators.ranking import number_rows
 from odoflow.sources.scratch import materialize
 
 TURNS_PER_PART = 4096
@@ -49,24 +50,7 @@ def maximal_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART)
     128-bit rolling sum, so a conversation's last sum equals an earlier sum of all that continue
     it. Only hashes are shuffled, and a common opening is combined before it is.
     """
-    turns = _turns(log, turns_per_part).select("conv_id", "slice", "turn", "content").distinct()
-    order = ["turn", "content"]
-    placed = with_preceding(materialize(turns, "turns"), "conv_id", order, place=F.lit(1))
-    own = {lane: F.xxhash64(F.lit(lane), "place", "content").cast("decimal(19)") for lane in _LANES}
-    hashed = materialize(placed.withColumns(own).drop("turn", "content"), "turn_hashes")
-
-    earlier = {f"{lane}_before": F.col(lane) for lane in _LANES}
-    continued = with_preceding(hashed, "conv_id", ["place"], **earlier).select(*earlier)
-    endings = hashed.groupBy("conv_id").agg(
-        F.count("*").alias("n_turns"), *(F.sum(lane).alias(lane) for lane in _LANES)
-    )
-    distinct = endings.groupBy(*_LANES).agg(
-        F.min("conv_id").alias("conv_id"),
-        F.min("n_turns").alias("n_turns"),
-        F.count("*").alias("n_copies"),
-    )
-    prefixes = continued.toDF(*_LANES).distinct()
-    return distinct.join(prefixes, list(_LANES), "left_anti").drop(*_LANES)
+    return _maximal(_places(log, turns_per_part))
 
 
 def format_chats(
@@ -75,11 +59,12 @@ def format_chats(
     """Render the maximal conversations as `text`, with the `loss_spans` to train on.
 
     A span runs from `start` up to `end`, in code points from 0, over one reply and its end marker.
-    A conversation is one row unless its turn numbers reach `turns_per_part`. It then continues in
+    A conversation is one row unless it has more than `turns_per_part` turns. It then continues in
     rows of higher `part`, so that a runaway session never has to fit into one task.
     """
-    kept = materialize(maximal_conversations(log, turns_per_part), "maximal")
-    turns = lookup(_turns(log, turns_per_part), kept, "conv_id")
+    places = _places(log, turns_per_part)
+    kept = materialize(_maximal(places), "maximal")
+    turns = _with_slices(lookup(_turns(log), kept, "conv_id"), places)
     part = ["conv_id", "slice", "n_turns", "n_copies"]
     # The set drops repeats before the shuffle, whose partitioning the later steps then reuse.
     turn = F.struct("turn", "content", "role", "text")
@@ -113,10 +98,51 @@ def format_chats(
     )
 
 
-def _turns(log: DataFrame, turns_per_part: int) -> DataFrame:
+def _places(log: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn's `place` in its conversation, and the `slice` of `turns_per_part` that holds it.
+
+    Turn numbers may be sparse or all alike, so places come from a range sort of the whole log.
+    """
+    order = ["conv_id", "turn", "content"]
+    turns = materialize(_turns(log).select(*order).distinct(), "turns")
+    numbered = number_rows(turns, order, "number")
+    starts = materialize(numbered.groupBy("conv_id").agg(F.min("number").alias("start")), "starts")
+    place = F.col("number") - F.col("start")
+    placed = lookup(numbered, starts, "conv_id").select(
+        *order, place.alias("place"), F.floor(place / turns_per_part).alias("slice")
+    )
+    return materialize(placed, "places")
+
+
+def _maximal(places: DataFrame) -> DataFrame:
+    own = {lane: F.xxhash64(F.lit(lane), "place", "content").cast("decimal(19)") for lane in _LANES}
+    hashed = places.withColumns(own).drop("turn", "content")
+
+    earlier = {f"{lane}_before": F.col(lane) for lane in _LANES}
+    continued = with_preceding(hashed, "conv_id", ["place"], **earlier).select(*earlier)
+    endings = hashed.groupBy("conv_id").agg(
+        F.count("*").alias("n_turns"), *(F.sum(lane).alias(lane) for lane in _LANES)
+    )
+    distinct = endings.groupBy(*_LANES).agg(
+        F.min("conv_id").alias("conv_id"),
+        F.min("n_turns").alias("n_turns"),
+        F.count("*").alias("n_copies"),
+    )
+    prefixes = continued.toDF(*_LANES).distinct()
+    return distinct.join(prefixes, list(_LANES), "left_anti").drop(*_LANES)
+
+
+def _with_slices(turns: DataFrame, places: DataFrame) -> DataFrame:
+    """Only turns beyond a first slice are looked up, which in most logs are none."""
+    # As a struct, because a null turn number on its own would match nothing.
+    key = F.struct("conv_id", "turn", "content")
+    later = materialize(places.where("slice > 0").select(key.alias("key"), "slice"), "later_turns")
+    return lookup(turns.withColumn("key", key), later, "key", how="left").fillna(0, ["slice"])
+
+
+def _turns(log: DataFrame) -> DataFrame:
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_part).alias("slice"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),

@@ -46,6 +46,18 @@ def test_snapshots_collapse_into_their_longest_continuations(spark, turns_per_pa
         assert_maximal_and_rendered(format_chats(log, turns_per_part=turns_per_part), conversations)
 
 
+@pytest.mark.parametrize("settings", [{}, STRAINED])
+def test_parts_follow_the_count_of_turns_and_not_their_numbers(spark, settings):
+    stamped = [(1, 1_700_000_000 + 5000 * n, "user", f"line {n}") for n in range(10)]
+    tied = [(2, 0, "user", f"line {n}") for n in range(25)]
+    unnumbered = [(3, None, "assistant", f"line {n}") for n in range(11)]
+    log = table(spark, (stamped + tied + unnumbered) * 2, LOG)
+    with session_settings(spark, settings):
+        parts = sorted(format_chats(log, turns_per_part=10).collect())
+    sizes = [(part.conv_id, part.part, part.text.count("<|im_end|>")) for part in parts]
+    assert sizes == [(1, 0, 10), (2, 0, 10), (2, 1, 10), (2, 2, 5), (3, 0, 10), (3, 1, 1)]
+
+
 def test_the_query_runs_no_python(spark, fleet, monkeypatch):
     conversations = {}
     for conv_id, _, role, text in sorted(read_corpus(spark, fleet, "conversations").collect()):
