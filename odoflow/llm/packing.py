@@ -17,6 +17,7 @@ from odoflow.llm.pack_plan import Pattern, plan_patterns
 from odoflow.llm.running import random_slice, with_preceding
 from odoflow.llm.tokenizing import Encoding, tokenize_pieces
 from odoflow.llm.words import SHORT_BATCHES
+from odoflow.operators.lookup import hot_values
 from odoflow.session import session_settings
 from odoflow.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
     its length is a power of two. Repeated pieces each get a place, and no pieces give no rows.
     Sequences of one pattern have neighbouring ids, so shuffle them for training.
     """
-    return _place(_stored(pieces), window, depth)
+    return _place(_stored(pieces), window, depth).drop("_content", "_serial")
 
 
 def pack_documents(
@@ -57,8 +58,7 @@ def pack_documents(
     A piece that fills the window is a sequence as it stands, and is never shuffled. Sequence ids
     are therefore unique but not consecutive: odd for those, and even for the others.
     """
-    pieces = tokenize_pieces(docs, window, encoding)
-    pieces = _stored(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    pieces = _stored(tokenize_pieces(docs, window, encoding))
     is_full = F.col("length") == window
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
     shared = (
@@ -68,7 +68,7 @@ def pack_documents(
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     )
     alone = pieces.where(is_full).withColumn("offset", F.lit(0).cast("long"))
-    alone = alone.select(2 * F.col("serial") + 1, "length", "length", F.array(piece))
+    alone = alone.select(2 * F.col("_serial") + 1, "length", "length", F.array(piece))
     padding = F.lit(pad_id.to_bytes(encoding.id_bytes, "little") * window)
     ids = F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)), padding)
     n_bytes = (F.col("padded_length") * encoding.id_bytes).cast("int")
@@ -83,8 +83,23 @@ def pack_documents(
 
 
 def _stored(pieces: DataFrame) -> DataFrame:
+    """The pieces with a hash of each, and a serial number that storing pins."""
+    marks = {"_content": F.xxhash64(*pieces.columns), "_serial": F.monotonically_increasing_id()}
     with session_settings(pieces.sparkSession, SHORT_BATCHES):
-        return materialize(pieces, "pieces", compression="zstd")
+        return materialize(pieces.withColumns(marks), "pieces", compression="zstd")
+
+
+def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Add each piece's `rank` among those of its length.
+
+    The order has no ties, so a task that is run again gives the same ranks. The copies of a piece
+    that floods the table are spread over the slices by their serial numbers.
+    """
+    content = F.col("_content")
+    salt = F.when(content.isin(hot_values(pieces, content)), F.col("_serial"))
+    n_alike = F.get(F.lit(histogram), F.col("length").cast("int"))
+    sliced = pieces.withColumn("slice", random_slice(n_alike, content, salt))
+    return with_preceding(sliced, "length", [content, "_serial"], rank=F.lit(1))
 
 
 def _place(pieces: DataFrame, window: int, depth: int) -> DataFrame:
@@ -94,10 +109,7 @@ def _place(pieces: DataFrame, window: int, depth: int) -> DataFrame:
             raise ValueError(f"a piece of {length} ids does not fit a window of {window}")
         histogram[length] = count
 
-    n_alike = F.get(F.lit(histogram), F.col("length").cast("int"))
-    sliced = pieces.withColumn("slice", random_slice(n_alike, "doc_id", "start"))
-    ranked = with_preceding(sliced, "length", ["doc_id", "start", "doc_tokens"], rank=F.lit(1))
-
+    ranked = _ranked(pieces, histogram)
     # Patterns use up lengths one after another, so the window alone bounds this table.
     places = F.broadcast(_places(pieces.sparkSession, plan_patterns(histogram, depth)))
     placed = ranked.join(places, "length").where("rank BETWEEN first_rank AND last_rank")

@@ -8,13 +8,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from odoflow.llm import packing
 from odoflow.llm.corpus import read_corpus
 from odoflow.llm.pack_plan import filling_combinations, nonnegative_least_squares, plan_patterns
-from odoflow.llm.packing import pack_documents, packed_pieces
+from odoflow.llm.packing import pack_documents, packed_pieces, place_pieces
+from odoflow.llm.running import with_preceding
 from odoflow.llm.tokenizing import Encoding, MemoizedTokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import rows_of
 
 FRAGMENTS = [*"aZ  \n\n\t.,!'s1é×ж\xa0\x85\u2003\x1c中🚗\x00", "'ll", " the", "<|endoftext|>"]
 
@@ -95,6 +99,32 @@ def test_the_query_places_every_id_once(spark, fleet, tokenizer):
     assert max(filled) <= 2048 and np.mean(filled) > 0.99 * 2048
 
 
+def pieces_without_ids(rows, ids):
+    return rows.selectExpr(
+        "BIGINT(NULL) AS doc_id", "0L AS start", "5L AS length", "5L AS doc_tokens", f"{ids} AS ids"
+    )
+
+
+def test_pieces_that_share_an_id_are_placed_alike_in_any_order(spark):
+    forwards = pieces_without_ids(spark.range(0, 300, 1, 2), "id")
+    backwards = pieces_without_ids(spark.range(299, -1, -1, 5), "id")
+    assert rows_of(place_pieces(forwards, 16)) == rows_of(place_pieces(backwards, 16))
+
+
+def test_no_slice_holds_a_flood_of_one_piece(spark, monkeypatch):
+    largest_slices = []
+
+    def recording(rows, *arguments, **amounts):
+        sizes = rows.groupBy("length", "slice").count()
+        largest_slices.append(sizes.agg(F.max("count")).first()[0])
+        return with_preceding(rows, *arguments, **amounts)
+
+    monkeypatch.setattr(packing, "with_preceding", recording)
+    placed = place_pieces(pieces_without_ids(spark.range(9000), "IF(id % 3 = 0, 0, id)"), 16)
+    assert len(set(rows_of(placed["sequence_id", "offset"]))) == 9000
+    assert max(largest_slices) < 200
+
+
 def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
     rng = random.Random(11)
     texts = [*ODD_TEXTS, prose(rng, 30_000), *[prose(rng, 30)] * 50, *[""] * 200]
