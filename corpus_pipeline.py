@@ -7,7 +7,6 @@ empty texts end at the first stage, and repeated rows at the third.
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +18,7 @@ from odoflow.llm.quality_classifier import drop_low_quality, train_on_labels
 from odoflow.llm.quality_rules import drop_failing
 from odoflow.llm.tokenizing import Encoding
 from odoflow.llm.words import SHORT_BATCHES
+from odoflow.session import session_settings
 from odoflow.sources.scratch import keep_only
 
 
@@ -66,11 +66,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = keep_only(partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to `documents`, storing each result as Parquet in the shared folder.
+
+    A stage's input is released once its result is stored, so at most two results exist at a time.
+    The session's settings are left as they were found.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return keep_only(lambda: stage(spark, after(earlier), sf_dir), name)
+
+    with session_settings(spark, SHORT_BATCHES):
+        return after(STAGES)
 
 
 def main() -> None:
