@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 
@@ -7,7 +8,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from odoflow.llm.corpus import read_corpus
 from odoflow.llm.tokenizing import Encoding
-from odoflow.sources.scratch import materialize
+from odoflow.llm.words import SHORT_BATCHES
+from odoflow.session import session_settings
+from odoflow.sources.scratch import materialize, shared_folder
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 from tests.llm.test_near_dedup import brute_force
 
@@ -60,3 +63,21 @@ def test_odd_rows(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert run_on(spark, tmp_path, documents(spark, [])) == []
+
+
+def test_a_run_keeps_only_what_it_still_needs(spark, fleet, monkeypatch):
+    folder, found = shared_folder(spark), []
+    others = set(os.listdir(folder))
+
+    def stored():
+        return [name.split("-")[1] for name in set(os.listdir(folder)) - others]
+
+    def stage(spark, docs, sf_dir):
+        found.append(stored())
+        return corpus_pipeline.apply_quality_rules(spark, docs, sf_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    with session_settings(spark, dict.fromkeys(SHORT_BATCHES, "32m")):
+        assert corpus_pipeline.run(spark, fleet).count()
+        assert {spark.conf.get(name) for name in SHORT_BATCHES} == {"32m"}
+    assert [*found, stored()] == [[], ["a"], ["b"], ["c"]]
