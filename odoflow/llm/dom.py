@@ -1,6 +1,7 @@
 """Block trees of HTML pages, and their alignment by simple tree matching (Yang, 1991)."""
 
 import re
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from html import unescape
 
@@ -176,14 +177,44 @@ def match_trees(left: Node, right: Node) -> list[tuple[Node, Node]]:
     return pairs
 
 
-def merge_into(skeleton: Node, tree: Node) -> dict[Node, Node]:
-    """Add to the skeleton what it lacks of a tree, and give each of the tree's nodes its place."""
+def merge_into(skeleton: Node, tree: Node, size: int, width: int) -> dict[Node, Node]:
+    """Add to the skeleton what it lacks of a tree, and give the tree's nodes their places.
+
+    The skeleton grows from the top down to `size` nodes. Those that one path of labels leads to
+    have at most `width` children in all, so aligning a page takes at most that many steps a node.
+    Where room is short, the nodes in the middle of a list stay without a place: a page's frame
+    lies before and after them.
+    """
     places = dict(match_trees(tree, skeleton))
-    for node in tree.walk():
-        siblings, at = places[node].children, 0
-        for child in node.children:
-            if child not in places:
-                places[child] = Node(child.label, places[node])
-                siblings.insert(at, siblings.pop())
-            at = siblings.index(places[child], at) + 1
+    room = size - sum(1 for _ in skeleton.walk())
+    paths = deque([([skeleton], [tree])])
+    while paths:
+        slots, nodes = paths.popleft()
+        new = [child for child in _children(nodes) if child not in places]
+        n_added = min(len(new), room, width - len(_children(slots)))
+        added = {*new[: n_added - n_added // 2], *new[len(new) - n_added // 2 :]}
+        room -= n_added
+        for node in nodes:
+            _place_children(node, added, places)
+
+        below = defaultdict(list)
+        for child in filter(places.get, _children(nodes)):
+            below[child.label].append(child)
+        for label, alike in below.items():
+            paths.append(([slot for slot in _children(slots) if slot.label == label], alike))
     return places
+
+
+def _children(nodes: list[Node]) -> list[Node]:
+    return [child for node in nodes for child in node.children]
+
+
+def _place_children(node: Node, added: set[Node], places: dict[Node, Node]) -> None:
+    """Insert a slot for each added child, after that of the child before it."""
+    siblings, at = places[node].children, 0
+    for child in node.children:
+        if child in added:
+            places[child] = Node(child.label, places[node])
+            siblings.insert(at, siblings.pop())
+        if child in places:
+            at = siblings.index(places[child], at) + 1

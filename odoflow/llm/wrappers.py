@@ -3,14 +3,15 @@
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import xxhash
 
 from odoflow.llm.dom import Block, Node, Page, match_trees, merge_into
 
-# A skeleton stops growing at this size; the nodes of a page beyond it are judged on their own.
-MAX_SLOTS = 2000
+# A skeleton stops growing at this size and width. The nodes of a page that then find no slot count
+# as varying, so no text is lost by it.
+MAX_SLOTS, MAX_WIDTH = 2000, 128
 
 # Elements, and words in class, id and role names, that by convention surround an article.
 _FURNITURE_TAGS = {"nav", "header", "aside", "footer", "form", "button", "dialog", "menu"}
@@ -43,10 +44,10 @@ def induce_skeleton(pages: list[Page]) -> list[dict]:
     """Merge a few pages' trees into slots: `label`, `parent`, and the `texts` that recur there."""
     skeleton, seen = Node("page"), defaultdict(Counter)
     for page in pages:
-        places = merge_into(skeleton, page.root)
-        for slot, key in {(places[node], text_key(text)) for node, text, _ in page.blocks}:
+        places = merge_into(skeleton, page.root, MAX_SLOTS, MAX_WIDTH)
+        for slot, key in {(places.get(node), text_key(text)) for node, text, _ in page.blocks}:
             seen[slot][key] += 1
-    numbers = {slot: n for n, slot in enumerate(islice(skeleton.walk(), MAX_SLOTS))}
+    numbers = {slot: n for n, slot in enumerate(skeleton.walk())}
     return [
         {
             "label": slot.label,

@@ -9,7 +9,7 @@ import pytest
 from odoflow.llm.corpus import read_corpus
 from odoflow.llm.dom import Page, match_trees
 from odoflow.llm.html_extraction import extract_main_text, induce_wrappers, page_texts
-from odoflow.llm.wrappers import Wrapper
+from odoflow.llm.wrappers import MAX_WIDTH, Wrapper, induce_skeleton
 from odoflow.session import session_settings
 from tests.llm.support import STRAINED, prose, table, with_clashing_columns
 from tests.support import in_order, rows_of
@@ -76,6 +76,25 @@ def test_articles_are_told_from_templates(spark, settings):
     assert [url for url, _, text in pages if found[url] != text] == []
 
 
+def mixed_article(rng, n_blocks, box="{}"):
+    """The html and text of paragraphs, headings and quotations in any order, boxed by tens."""
+    texts = [f"Block {rng.random()}" for _ in range(n_blocks)]
+    blocks = ["<{0}>{1}</{0}>".format(rng.choice(["p", "h2", "blockquote"]), t) for t in texts]
+    boxes = (box.format("".join(blocks[at : at + 10])) for at in range(0, n_blocks, 10))
+    return "".join(boxes), " ".join(texts)
+
+
+@pytest.mark.parametrize("box", ["{}", "<section>{}</section>"])
+def test_long_articles_come_whole_from_a_narrow_skeleton(box):
+    rng, layout = random.Random(18), '<div>Site</div><article>{}</article><div class="end">Imprint'
+    articles = [mixed_article(rng, 5000, box) for _ in range(3)]
+    pages = [Page(layout.format(html)) for html, _ in articles]
+    slots = induce_skeleton(pages)
+    assert len(slots) < 2 * MAX_WIDTH
+    assert slots[-1]["label"] == "div end" and slots[-1]["texts"]
+    assert [Wrapper(slots).main_text(page) for page in pages] == [text for _, text in articles]
+
+
 def test_a_wrapper_serves_new_pages_that_cannot_be_judged_alone(spark):
     *seen, (url, html, text) = site(random.Random(14), "soup", UNMARKED_LAYOUTS["soup"], 8)
     wrappers = induce_wrappers(table(spark, [(0, *page[:2]) for page in seen], PAGES))
