@@ -43,8 +43,8 @@ def text_key(text: str) -> int:
 def induce_skeleton(pages: list[Page]) -> list[dict]:
     """Merge a few pages' trees into slots: `label`, `parent`, and the `texts` that recur there."""
     skeleton, seen = Node("page"), defaultdict(Counter)
-    for page in pages:
-        places = merge_into(skeleton, page.root, MAX_SLOTS, MAX_WIDTH)
+    merged = [merge_into(skeleton, page.root, MAX_SLOTS, MAX_WIDTH) for page in pages]
+    for page, places in zip(pages, map(_pool_paragraphs, merged)):
         for slot, key in {(places.get(node), text_key(text)) for node, text, _ in page.blocks}:
             seen[slot][key] += 1
     numbers = {slot: n for n, slot in enumerate(skeleton.walk())}
@@ -72,8 +72,8 @@ class Wrapper:
         self.prose = {each["slot"]: each["prose"] for each in profile or ()}
 
     def slots_of(self, page: Page) -> dict[Node, int]:
-        pairs = match_trees(page.root, self.root) if self.root else ()
-        return {node: self.numbers[slot] for node, slot in pairs}
+        places = _pool_paragraphs(dict(match_trees(page.root, self.root))) if self.root else {}
+        return {node: self.numbers[slot] for node, slot in places.items()}
 
     def observe(self, page: Page) -> Counter:
         """A page's characters outside links, by slot and recurring text; None for other text."""
@@ -101,7 +101,9 @@ class Wrapper:
         for node, text, n_linked in blocks:
             prose[node] += len(text) - n_linked
             linked[node] += n_linked
-        weights = {node: n + self.prose.get(slots.get(node), n) for node, n in prose.items()}
+        sharing = Counter(map(slots.get, prose))
+        usual = {slot: self.prose[slot] / n for slot, n in sharing.items() if slot in self.prose}
+        weights = {node: n + usual.get(slots.get(node), n) for node, n in prose.items()}
         region = _region(weights, _paragraph_boxes(Counter(node for node, _, _ in blocks)))
         return " ".join(
             text
@@ -115,6 +117,15 @@ class Wrapper:
         return hardly_varies or 3 * _n_chars(_in_article(varying)) < _n_chars(_in_article(blocks))
 
 
+def _pool_paragraphs(places: dict[Node, Node]) -> dict[Node, Node]:
+    """Equal paragraphs of an element share one slot, since their places shift with the article."""
+    pooled = dict(places)
+    for node, slot in places.items():
+        first = {each.label: each for each in reversed(slot.children) if each.tag == "p"}
+        pooled |= {child: first[child.label] for child in node.children if child.label in first}
+    return pooled
+
+
 def _within(node: Node, label: re.Pattern) -> Node | None:
     return next((each for each in _lineage(node) if label.search(each.label)), None)
 

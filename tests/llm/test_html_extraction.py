@@ -95,6 +95,14 @@ def test_long_articles_come_whole_from_a_narrow_skeleton(box):
     assert [Wrapper(slots).main_text(page) for page in pages] == [text for _, text in articles]
 
 
+def test_a_constant_paragraph_is_template_wherever_the_article_pushes_it(spark):
+    rng, layout = random.Random(19), "<article>{}<p>Tell your friends about us.</p></article>"
+    articles = [mixed_article(rng, n_blocks) for n_blocks in [*range(5, 30), 1000]]
+    rows = [(n, f"x://h/{n}", layout.format(html)) for n, (html, _) in enumerate(articles)]
+    found = rows_of(extract_main_text(table(spark, rows, PAGES))["page_id", "text"])
+    assert found == in_order((n, text) for n, (_, text) in enumerate(articles))
+
+
 def test_a_wrapper_serves_new_pages_that_cannot_be_judged_alone(spark):
     *seen, (url, html, text) = site(random.Random(14), "soup", UNMARKED_LAYOUTS["soup"], 8)
     wrappers = induce_wrappers(table(spark, [(0, *page[:2]) for page in seen], PAGES))
