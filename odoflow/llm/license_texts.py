@@ -1,6 +1,6 @@
-"""The licences known by default: the public texts of short ones, and one-line notices.
+"""The licences known by default: texts of short ones, digests of long ones, and one-line notices.
 
-Long licences are best added from their published files; see `licenses.read_license_folder`.
+Others can be added from their published files; see `licenses.read_license_folder`.
 """
 
 from collections.abc import Iterator
@@ -28,11 +28,17 @@ LICENSES = {
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
     "CC0-1.0": ("public_domain", "CC0", "CC0 1.0 Universal"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
     "ISC": ("permissive",),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License, version 2"),
+    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "LGPLv3"),
     "MIT": ("permissive", "Expat License"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License, version 1.1", "Mozilla Public License 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
 }
 
@@ -126,6 +132,31 @@ FULL_TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The `digest` that `scan_licenses` gives for the published text of each long licence. A change of
+# the canonical form changes them. Apache-2.0 is also used without its appendix, and without the
+# line that ends its terms.
+DIGESTS = [
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Apache-2.0", "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1"),
+    ("CC0-1.0", "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644"),
+    ("GPL-2.0", "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-3.0", "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1"),
+    ("LGPL-2.0", "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af"),
+    ("LGPL-2.1", "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+]
+
+
+def known_digests() -> Iterator[tuple[str, str, str]]:
+    """(license, terms, digest) for every long licence."""
+    return ((spdx, LICENSES[spdx][0], digest) for spdx, digest in DIGESTS)
+
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """(license, terms, text) for every full text, with and without a title, and every notice."""

@@ -1,8 +1,9 @@
 """Recognising licences by the digest of their canonical text, in plain DataFrame code.
 
 Following the SPDX matching guidelines, the canonical form ignores case, white space, punctuation,
-list numbers, copyright lines and variant spellings. Known texts and documents are reduced alike
-and joined on SHA-256, so one changed word, such as an added "not", is no match.
+list numbers, copyright lines, variant spellings and the names that holders fill in. Known texts and
+documents are reduced alike and joined on SHA-256, so any other changed word, such as an added
+"not", is no match.
 
 A document is looked up as a whole, and so is each of its paragraphs and lines. That finds both
 licence files and the notices within other texts.
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoflow.llm.corpus import read_corpus
-from odoflow.llm.license_texts import known_texts
+from odoflow.llm.license_texts import known_digests, known_texts
 from odoflow.operators.lookup import lookup
 from odoflow.sources.scratch import materialize
+from odoflow.sources.tables import no_rows
 
-KNOWN_SCHEMA = "license string, terms string, text string"
+KNOWN_SCHEMA = "license string, terms string, text string, digest string"
 # From the freest to the strictest. Any other value counts as stricter still.
 TERMS = ("public_domain", "permissive", "copyleft", "restricted")
 
@@ -42,21 +44,36 @@ _SPELLINGS = {
     "whilst": "while",
 }
 
-# A copyright line has a sign or a year, unlike a wrapped line that starts "copyright notice".
-# Terms that follow on the same line are not part of it.
-_COPYRIGHT = (
-    r"(?:copyright\h*(?:\(c\)|©|\d|[<\[{])|©|\(c\)\h*\d)"
-    r"(?:(?!all rights reserved|(?:licen[sc]ed|released) under)[^\n])*+"
+# The clauses in which short licences name their holder, each with its form without the name.
+_NAMING_CLAUSES = {
+    "neitherthenames?of.{1,120}?maybeused": "nonamemaybeused",
+    "thenameof.{1,80}?maynotbeused": "nonamemaybeused",
+    "softwareisprovidedby.{1,80}?asisand": "softwareisprovidedasisand",
+    "innoeventshall.{1,80}?beliable": "innoeventshallanyonebeliable",
+}
+# All licences with such clauses have these words, which are quicker to look for.
+_DISCLAIMER = "innoeventshall"
+
+_DECORATION = r"[^\p{L}\p{N}\n(©]*+"
+# Terms that follow on the same line are not part of a copyright line.
+_HOLDER = r"(?:(?!all rights reserved|(?:licen[sc]ed|released) under)[^\n])"
+# Unlike a wrapped line that starts "copyright notice", a copyright line has a sign or a year, or
+# else is a short paragraph of its own.
+_COPYRIGHT = rf"(?:copyright\h*(?:\(c\)|©|\d|[<\[{{])|©|\(c\)\h*\d){_HOLDER}*+"
+_BARE_COPYRIGHT = (
+    rf"\n(?:(?<=\A\n)|{_DECORATION}\n){_DECORATION}"
+    rf"copyright\h(?!and |holder){_HOLDER}{{1,100}}+(?=\n{_DECORATION}\n)"
 )
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h+\p{L})"
-_LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n(©]*+(?:{_COPYRIGHT}|\(?{_LIST_NUMBER})"
+_LINE_OPENING = rf"\n{_DECORATION}(?:{_COPYRIGHT}|\(?{_LIST_NUMBER})"
 _FILLER = r"[^a-z\p{L}\p{N}\n]++"
 _RESERVATION = "allrightsreserved"
 
 
 def default_licenses(spark: SparkSession) -> DataFrame:
-    """The texts of `license_texts`, as one literal that the JVM unpacks."""
+    """The texts and digests of `license_texts`, as one literal that the JVM unpacks."""
     entries = [dict(zip(("license", "terms", "text"), each)) for each in known_texts()]
+    entries += [dict(zip(("license", "terms", "digest"), each)) for each in known_digests()]
     parsed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{KNOWN_SCHEMA}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
@@ -71,6 +88,7 @@ def read_license_folder(spark: SparkSession, folder: str, terms: str) -> DataFra
 def canonical_lines(text: Column) -> Column:
     """The canonical form of a text, but still with its line breaks."""
     text = F.lower(F.concat_ws("", F.lit("\n"), text))
+    text = F.regexp_replace(text, _BARE_COPYRIGHT, "\n")
     text = F.regexp_replace(text, _LINE_OPENING, "\n")
     for variant, usual in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
@@ -85,10 +103,12 @@ def scan_licenses(
 ) -> DataFrame:
     """For each document, the `license` that its entire text is, and all `notices` within it.
 
-    `known` has the columns of `KNOWN_SCHEMA`; of licences with one text the first by name counts.
     `terms` are those of the entire text's licence, or else the strictest of the notices, or else
     null. `digest` is that of the canonical text, so that unknown licences can be counted too.
 
+    `known` has the columns of `KNOWN_SCHEMA`. A licence needs either its `text` or the `digest`
+    that a scan gave for it. Of licences with one text the first by name counts.
+
     A null, empty or wordless text matches nothing. Texts of any length are read whole. Rows that
     are equal in id and canonical text give one row; a null id is an id like any other. Other
     columns are ignored, and an empty table gives no rows.
@@ -123,14 +143,18 @@ def scan_licenses(
 
 def _digest(lines: Column) -> Column:
     text = F.replace(lines, F.lit("\n"), F.lit(""))
-    text = F.replace(text, F.lit("copyrightowner"), F.lit("copyrightholder"))
     # Beside other terms the reservation belongs to the copyright line; alone it is a notice.
     rest = F.replace(text, F.lit(_RESERVATION), F.lit(""))
-    return F.unhex(F.sha2(F.when(text == _RESERVATION, text).otherwise(rest), 256))
+    nameless = rest = F.replace(rest, F.lit("copyrightowner"), F.lit("copyrightholder"))
+    for clause, without_name in _NAMING_CLAUSES.items():
+        nameless = F.regexp_replace(nameless, clause, without_name)
+    canonical = F.when(text == _RESERVATION, text).when(text.contains(_DISCLAIMER), nameless)
+    return F.unhex(F.sha2(canonical.otherwise(rest), 256))
 
 
 def _catalogue(known: DataFrame) -> DataFrame:
-    digest = _digest(canonical_lines(F.col("text")))
+    known = known.unionByName(no_rows(known.sparkSession, KNOWN_SCHEMA), allowMissingColumns=True)
+    digest = F.coalesce(F.unhex("digest"), _digest(canonical_lines(F.col("text"))))
     place = F.array_position(F.lit(list(TERMS)), F.col("terms"))
     strictness = F.when(place > 0, place).otherwise(len(TERMS) + 1).alias("strictness")
     entries = known.select(digest.alias("digest"), F.struct(strictness, "terms", "license"))

@@ -2,11 +2,12 @@
 
 import random
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from odoflow.llm.corpus import read_corpus
-from odoflow.llm.license_texts import FULL_TEXTS, LICENSES, MIT, RESERVED
+from odoflow.llm.license_texts import DIGESTS, FULL_TEXTS, LICENSES, MIT, RESERVED
 from odoflow.llm.licenses import document_licenses, read_license_folder, scan_licenses
 from odoflow.session import session_settings
 from tests.llm.support import (
@@ -28,6 +29,19 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
 }
 
+# Where Debian systems keep the published texts, some without the ".0" of their version.
+PUBLISHED = Path("/usr/share/common-licenses")
+
+
+def published_texts(names):
+    for name in names:
+        file = PUBLISHED / name
+        text = (file if file.exists() else PUBLISHED / name.removesuffix(".0")).read_text()
+        yield name, text
+        if name == "Apache-2.0":
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            yield from [(name, terms + end), (name, terms)]
+
 
 def entirely(license_id):
     return license_id, license_id, LICENSES[license_id][0]
@@ -38,6 +52,7 @@ def test_only_the_wording_decides(spark, settings):
     filler = prose(random.Random(12), 100_000)
     bsd = FULL_TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)")
     bsd = bsd.replace("COPYRIGHT HOLDER OR", "COPYRIGHT\nOWNER OR")
+    named = bsd.replace("the copyright holder", "Nobody, Inc.").replace("HOLDERS", "REGENTS")
     cases = {text: NOTHING for text in ODD_TEXTS}
     for name, text in FULL_TEXTS.items():
         for width in (23, 40, 57, 80, 10_000):
@@ -51,6 +66,12 @@ def test_only_the_wording_decides(spark, settings):
             f"BSD-3-Clause,{RESERVED}",
             "permissive",
         ),
+        f"Copyright The Nobody Authors\n{MIT}": entirely("MIT"),
+        f"MIT License\r\n\r\nCopyright Nobody and others\r\n{MIT}": entirely("MIT"),
+        f"Copyright Nobody. Released under the MIT License.\n{MIT}": NOTHING,
+        MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "A. NOBODY"): entirely("MIT"),
+        named: entirely("BSD-3-Clause"),
+        named.replace("Neither the name", "The name"): NOTHING,
         MIT.replace("is hereby granted", "is not granted"): NOTHING,
         MIT + "The Software shall be used for good.": NOTHING,
         "Not released under the MIT License.": NOTHING,
@@ -68,6 +89,18 @@ def test_only_the_wording_decides(spark, settings):
     assert found == list(cases.values())
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the published licence texts are not installed")
+def test_long_licences_are_known_by_their_digests(spark):
+    cases = {}
+    for name, text in published_texts(dict(DIGESTS)):
+        restyled = textwrap.indent(text.upper(), "# ").replace("\n", "\r\n")
+        cases[text] = cases[f"Copyright 2031 Nobody\n{restyled}"] = name
+        cases[text.replace(" not ", " ", 1)] = cases[f"{text}\nNo commercial use."] = None
+    scanned = sorted(scan_licenses(documents(spark, list(cases))).collect())
+    assert [row.license for row in scanned] == list(cases.values())
+    assert {(row.license, row.digest) for row in scanned if row.license} == set(DIGESTS)
+
+
 def test_the_query_finds_the_notices_and_runs_no_python(spark, fleet, monkeypatch):
     result = assert_native(monkeypatch, lambda: document_licenses(spark, fleet))
     expected = [
