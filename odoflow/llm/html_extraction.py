@@ -1,9 +1,10 @@
-"""The main text of web pages, by inducing a wrapper for each host.
+"""The main text of web pages, by inducing a wrapper for each layout of a host.
 
-1. A few seed pages of each host are aligned by simple tree matching and merged into a skeleton.
-2. All pages are aligned with their host's skeleton. Spark counts what they hold in each slot:
-   text that nearly every page repeats there is template, and the rest varies.
-3. Each page gives the varying text of the region where its host's pages have most of theirs.
+1. Pages are reduced to outlines, of which copies count once, and grouped by their frame's shape.
+2. A few seed pages of each layout are aligned by simple tree matching and merged into a skeleton.
+3. All pages are aligned with their layout's skeleton, and Spark counts every text that they hold.
+   What nearly every page repeats under the same path of labels is template, and the rest varies.
+4. Each page gives the varying text of the region where its layout's pages have most of theirs.
 
 Adverts and comments vary too. They are told from the article by lying outside that region, or by
 their markup. A host of one page has no constants, and is judged by that page alone.
@@ -13,73 +14,136 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odoflow.llm.corpus import read_corpus, url_host
 from odoflow.llm.dom import Page
-from odoflow.llm.wrappers import Wrapper, induce_skeleton
+from odoflow.llm.wrappers import Outline, Template, Wrapper, induce_skeleton, layout_key
 from odoflow.operators.lookup import lookup
 from odoflow.operators.ranking import top_rows
-from odoflow.sources.scratch import materialize
+from odoflow.sources.scratch import keep_only, materialize
 
 _SLOTS = "array<struct<label: string, parent: int, texts: array<long>>>"
 _SLOTS_TYPE = pa.list_(
     pa.struct({"label": pa.string(), "parent": pa.int32(), "texts": pa.list_(pa.int64())})
 )
-_SIGHTINGS = pa.schema(
-    {"host": pa.string(), **dict.fromkeys(("slot", "key", "n_pages", "prose"), pa.int64())}
-)
-# The slot under which every page of a host is counted.
-_WHOLE_PAGE = -1
+_LAYOUT = ("host", "layout")
+_OUTLINES = pa.schema({"host": pa.string(), "layout": pa.int64(), "outline": pa.string()})
+_COUNTS = ("layout", "layout_pages", "slot", "path", "key", "n_pages", "prose")
+_SIGHTINGS = pa.schema({"host": pa.string(), **dict.fromkeys(_COUNTS, pa.int64())})
+_WRAPPER_PARTS = ("slots", "profile", "template")
 _CACHED_WRAPPERS = 256
+_BUFFERED_SIGHTINGS = 50_000
 
 
 def induce_wrappers(
     pages: DataFrame, seed_pages: int = 6, constant_share: float = 0.8, least_pages: int = 3
 ) -> DataFrame:
-    """The stored wrapper of each `host` in rows of `url` and `html`: its `slots` and `profile`.
+    """The stored wrapper of each `host` and `layout` in rows of `url` and `html`.
 
-    `seed_pages` bounds the pages that meet in one task; the counts cover all pages. A text is
-    constant if `constant_share` of a host's pages, and `least_pages`, have it in the same slot.
+    Pages with the same tree and texts count once. `seed_pages` bounds the pages that meet in one
+    task; every text of every page is counted. A text is constant if `least_pages` have it under
+    one path of labels, and they are `constant_share` of the pages that it is measured against.
     """
-    pages = _with_hosts(pages).where((F.col("host") != "") & (F.col("html") != ""))
-    drawn = pages.select("host", "html", F.xxhash64("url", "html").alias("draw"))
-    seeds = top_rows(drawn, ["host"], ["draw"], seed_pages, "place")
-    skeletons = seeds.groupBy("host").applyInArrow(_skeleton, f"host string, slots {_SLOTS}")
-    skeletons = materialize(skeletons, "skeletons")
-
-    sightings = lookup(pages.select("host", "html"), skeletons, "host").mapInArrow(
-        _sightings, "host string, slot long, key long, n_pages long, prose long"
-    )
-    totals = sightings.groupBy("host", "slot", "key").agg(
-        F.sum("n_pages").alias("n_pages"), F.sum("prose").alias("prose")
-    )
-    # A host has one row per slot and recurring seed text here, however many pages it has.
-    host_pages = F.max("n_pages").over(Window.partitionBy("host"))
-    needed = F.greatest(F.col("host_pages") * constant_share, F.lit(least_pages))
-    constant = F.col("key").isNotNull() & (F.col("n_pages") >= needed)
-    slots = totals.withColumn("host_pages", host_pages).groupBy("host", "slot", "host_pages").agg(
-        F.collect_list(F.when(constant, F.col("key"))).alias("constants"),
-        (F.sum(F.when(constant, 0).otherwise(F.col("prose"))) / F.col("host_pages")).alias("prose"),
-    )
-    profile = F.collect_list(F.struct("slot", "constants", "prose")).alias("profile")
-    return materialize(slots.groupBy("host").agg(profile).join(skeletons, "host"), "wrappers")
+
+    def induce() -> DataFrame:
+        rows = _with_hosts(pages).where((F.col("host") != "") & (F.col("html") != ""))
+        outlines = rows.select("host", "html").mapInArrow(
+            _outlines, "host string, layout long, outline string"
+        )
+        outlines = materialize(outlines.distinct(), "outlines", compression="zstd")
+        skeletons = materialize(_skeletons(outlines, seed_pages), "skeletons")
+        sightings = lookup(outlines, skeletons, *_LAYOUT).mapInArrow(
+            _sightings, ", ".join(["host string", *(f"{name} long" for name in _COUNTS)])
+        )
+        sightings = materialize(sightings, "sightings", compression="zstd")
+        judged = _with_constants(sightings, constant_share, least_pages)
+        return _assemble(judged, skeletons, least_pages)
+
+    return keep_only(induce, "wrappers")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """`page_id`, `url` and the main `text` of every row, by given wrappers or ones induced here.
 
     Blocks are joined by one space, in page order and without any limit. Null html gives an empty
-    text. A page without a host or wrapper is judged alone. Repeated rows are each returned, other
-    columns are ignored, and an empty table gives no rows. Of equally heavy regions the first wins.
+    text. A page of an unknown layout takes the wrapper of its host's most common one, and a page
+    without a host or wrapper is judged alone. Repeated rows are each returned, other columns are
+    ignored, and an empty table gives no rows. Of equally heavy regions the first wins.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    rows = lookup(_with_hosts(pages, "page_id"), wrappers, "host", how="left")
-    main_text = F.arrow_udf(_main_texts, "string")("host", "html", "slots", "profile")
+    rows = _with_hosts(pages, "page_id").withColumn("layout", F.arrow_udf(_layouts, "long")("html"))
+    if wrappers is None:
+        rows, parts = lookup(rows, induce_wrappers(pages), *_LAYOUT, how="left"), _WRAPPER_PARTS
+    else:
+        common = materialize(wrappers.groupBy("host").agg(_most_common(*_WRAPPER_PARTS)), "common")
+        rows = lookup(lookup(rows, wrappers, *_LAYOUT, how="left"), common, "host", how="left")
+        parts = [F.coalesce(part, f"common.{part}") for part in _WRAPPER_PARTS]
+    main_text = F.arrow_udf(_main_texts, "string")("html", *_LAYOUT, *parts)
     return rows.select("page_id", "url", main_text.alias("text"))
 
 
+def _skeletons(outlines: DataFrame, seed_pages: int) -> DataFrame:
+    drawn = outlines.withColumn("draw", F.xxhash64("outline"))
+    seeds = top_rows(drawn, _LAYOUT, ["draw"], seed_pages, "place").groupBy(*_LAYOUT)
+    skeletons = seeds.applyInArrow(_skeleton, f"host string, layout long, slots {_SLOTS}")
+    sizes = outlines.groupBy(*_LAYOUT).agg(F.count("*").alias("layout_pages"))
+    return skeletons.join(sizes, list(_LAYOUT))
+
+
+def _with_constants(sightings: DataFrame, share: float, least_pages: int) -> DataFrame:
+    """Mark the texts that are `constant` on their host, and `shared` with other layouts."""
+
+    def recurring(*keys: str) -> DataFrame:
+        totals = sightings.groupBy("key", *keys).agg(F.sum("n_pages").alias("total"))
+        return totals.where(F.col("total") >= least_pages)
+
+    layouts = sightings.select(*_LAYOUT, "layout_pages").distinct()
+    hosts = layouts.groupBy("host").agg(F.sum("layout_pages").alias("host_pages"))
+    wide = lookup(recurring("host"), materialize(hosts, "hosts"), "host")
+    wide = wide.where(F.col("total") >= F.col("host_pages") * share)
+    wide = materialize(wide.select("key", "host", "total"), "constants")
+
+    return lookup(sightings, wide, "key", "host", how="left").withColumns(
+        {
+            "constant": F.col("total").isNotNull(),
+            "shared": F.col("total") - F.col("layout_pages") >= least_pages,
+        }
+    )
+
+
+def _assemble(judged: DataFrame, skeletons: DataFrame, least_pages: int) -> DataFrame:
+    """A row per layout. One with few pages weighs regions as its host's most common one does."""
+    kinds = {"constants": F.col("constant"), "shared": F.col("shared")}
+    varying = F.when(F.col("constant"), 0).otherwise(F.col("prose"))
+    slots = judged.groupBy(*_LAYOUT, "layout_pages", "slot").agg(
+        *(F.collect_set(F.when(test, F.col("key"))).alias(kind) for kind, test in kinds.items()),
+        F.sum(varying).alias("n_chars"),
+    )
+    prose = (F.col("n_chars") / F.col("layout_pages")).alias("prose")
+    layouts = slots.groupBy(*_LAYOUT).agg(
+        *(F.array_distinct(F.flatten(F.collect_list(kind))).alias(kind) for kind in kinds),
+        F.collect_list(F.struct("slot", prose)).alias("profile"),
+        F.sum("n_chars").alias("n_chars"),
+    )
+    layouts = materialize(layouts.join(skeletons, list(_LAYOUT)), "layouts")
+    host_prose = (F.sum("n_chars") / F.sum("layout_pages")).alias("host_prose")
+    hosts = layouts.groupBy("host").agg(host_prose, _most_common("slots", "profile"))
+    rows = lookup(layouts.withColumn("layout_prose", prose), materialize(hosts, "hosts"), "host")
+    few = F.col("layout_pages") < least_pages
+    regions = F.when(few, F.col("common")).otherwise(F.struct("slots", "profile"))
+    return rows.select(
+        *_LAYOUT,
+        "layout_pages",
+        *(regions[part].alias(part) for part in ("slots", "profile")),
+        F.struct(*Template._fields).alias("template"),
+    )
+
+
+def _most_common(*parts: str) -> Column:
+    return F.max_by(F.struct(*parts), F.struct("layout_pages", "layout")).alias("common")
+
+
 def _with_hosts(pages: DataFrame, *columns: str) -> DataFrame:
     url, html = F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit(""))
     return pages.select(*columns, url, url_host(url).alias("host"), html.alias("html"))
@@ -89,37 +153,59 @@ def _parse(html: pa.Scalar) -> Page:
     return Page(str(html.as_buffer(), errors="replace"))
 
 
+def _layouts(htmls: pa.Array) -> pa.Array:
+    return pa.array([layout_key(_parse(html)) for html in htmls], pa.int64())
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = zip(batch["host"].to_pylist(), map(_parse, batch["html"]))
+        rows = [(host, layout_key(page), Outline.encode(page)) for host, page in pages]
+        yield pa.record_batch(list(zip(*rows)), _OUTLINES)
+
+
 def _skeleton(seeds: pa.Table) -> pa.Table:
-    slots = induce_skeleton([_parse(html) for html in seeds.sort_by("place")["html"].unique()])
-    return pa.table({"host": seeds["host"][:1], "slots": pa.array([slots], _SLOTS_TYPE)})
+    slots = induce_skeleton([*map(Outline, seeds.sort_by("place")["outline"].to_pylist())])
+    return seeds.select(_LAYOUT)[:1].append_column("slots", pa.array([slots], _SLOTS_TYPE))
 
 
-def _wrappers(hosts: pa.Array, *parts: pa.Array) -> Iterator[Wrapper]:
-    """The wrapper of each row, built once for a host as long as few hosts alternate."""
+def _wrappers(hosts: pa.Array, layouts: pa.Array, *parts: pa.Array) -> Iterator[Wrapper]:
+    """The wrapper of each row, built once for a layout as long as few layouts alternate."""
     built = {}
-    for row, host in enumerate(hosts.to_pylist()):
-        if host not in built:
+    for row, layout in enumerate(zip(hosts.to_pylist(), layouts.to_pylist())):
+        if layout not in built:
             if len(built) >= _CACHED_WRAPPERS:
                 built.clear()
-            built[host] = Wrapper(*(part[row].as_py() for part in parts))
-        yield built[host]
+            built[layout] = Wrapper(*(part[row].as_py() for part in parts))
+        yield built[layout]
 
 
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_pages, prose = Counter(), Counter()
-        wrappers = _wrappers(batch["host"], batch["slots"])
-        for host, wrapper, html in zip(batch["host"].to_pylist(), wrappers, batch["html"]):
-            n_pages[host, _WHOLE_PAGE, None] += 1
-            for (slot, key), n_chars in wrapper.observe(_parse(html)).items():
-                n_pages[host, slot, key] += 1
-                prose[host, slot, key] += n_chars
-        rows = [(*place, n, prose[place]) for place, n in n_pages.items()]
-        yield pa.record_batch(list(zip(*rows)), _SIGHTINGS)
-
-
-def _main_texts(hosts: pa.Array, htmls: pa.Array, slots: pa.Array, profiles: pa.Array) -> pa.Array:
-    pages = zip(_wrappers(hosts, slots, profiles), map(_parse, htmls))
+        layouts = zip(*(batch[name].to_pylist() for name in (*_LAYOUT, "layout_pages")))
+        wrappers = _wrappers(batch["host"], batch["layout"], batch["slots"])
+        for layout, wrapper, outline in zip(layouts, wrappers, batch["outline"]):
+            counted = set()
+            for (slot, path, key), n_chars in wrapper.observe(Outline(outline.as_py())).items():
+                n_pages[*layout, slot, path, key] += key not in counted
+                prose[*layout, slot, path, key] += n_chars
+                counted.add(key)
+            if len(prose) >= _BUFFERED_SIGHTINGS:
+                yield _flush(n_pages, prose)
+        if prose:
+            yield _flush(n_pages, prose)
+
+
+def _flush(n_pages: Counter, prose: Counter) -> pa.RecordBatch:
+    rows = [(*place, n, prose[place]) for place, n in n_pages.items()]
+    n_pages.clear()
+    prose.clear()
+    return pa.record_batch(list(zip(*rows)), _SIGHTINGS)
+
+
+def _main_texts(htmls: pa.Array, *wrapper_columns: pa.Array) -> pa.Array:
+    pages = zip(_wrappers(*wrapper_columns), map(_parse, htmls))
     return pa.array([wrapper.main_text(page) for wrapper, page in pages], pa.string())
 
 

@@ -1,9 +1,11 @@
-"""A host's wrapper: the skeleton that its pages share, and what each slot of it holds."""
+"""A layout's wrapper: the skeleton that its pages share, their constants, and where they vary."""
 
+import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import xxhash
 
@@ -36,16 +38,55 @@ _PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure f
 _MARK_WEIGHT = 4
 
 
-def text_key(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) >> 1
+def text_key(text: str, path: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), path) >> 1
 
 
-def induce_skeleton(pages: list[Page]) -> list[dict]:
+def layout_key(page: Page) -> int:
+    """Equal for pages whose frames have one shape, whatever their articles consist of."""
+    nodes, shapes = list(page.root.walk()), {}
+    inner = [node.parent for node in nodes if node.tag == "h1"]
+    inner += [node for node in nodes if node.tag in ("article", "main")]
+    outer = {each for node in inner for each in _lineage(node.parent)}
+    for node in reversed(nodes):
+        has_paragraphs = any(child.tag == "p" for child in node.children)
+        if node.tag == "article" or has_paragraphs and node.parent and node not in outer:
+            parts = None
+        else:
+            parts = [*dict.fromkeys(shapes[n] for n in node.children if n.tag not in _PROSE_TAGS)]
+        shapes[node] = text_key(f"{node.label} {parts}")
+    return shapes[page.root]
+
+
+class Outline:
+    """A page without its words. Each block is a node, a text key and the characters outside links.
+
+    The key covers the text and its label path. Marked furniture counts as no characters.
+    """
+
+    def __init__(self, encoded: str):
+        nodes, blocks = json.loads(encoded)
+        nodes = _tree(nodes)
+        self.root, self.blocks = nodes[0], [(nodes[n], key, n_chars) for n, key, n_chars in blocks]
+
+    @staticmethod
+    def encode(page: Page) -> str:
+        paths, furniture = _label_paths(page.root), _furniture(page)
+        numbers = {node: number for number, node in enumerate(paths)}
+        nodes = [(node.label, numbers.get(node.parent)) for node in numbers]
+        blocks = [
+            (numbers[node], text_key(text, paths[node]), 0 if node in furniture else len(text) - n)
+            for node, text, n in page.blocks
+        ]
+        return json.dumps([nodes, blocks], separators=(",", ":"))
+
+
+def induce_skeleton(pages: list[Page] | list[Outline]) -> list[dict]:
     """Merge a few pages' trees into slots: `label`, `parent`, and the `texts` that recur there."""
     skeleton, seen = Node("page"), defaultdict(Counter)
     merged = [merge_into(skeleton, page.root, MAX_SLOTS, MAX_WIDTH) for page in pages]
     for page, places in zip(pages, map(_pool_paragraphs, merged)):
-        for slot, key in {(places.get(node), text_key(text)) for node, text, _ in page.blocks}:
+        for slot, key in {(places.get(node), text) for node, text, _ in page.blocks}:
             seen[slot][key] += 1
     numbers = {slot: n for n, slot in enumerate(skeleton.walk())}
     return [
@@ -58,44 +99,57 @@ def induce_skeleton(pages: list[Page]) -> list[dict]:
     ]
 
 
-class Wrapper:
-    """A skeleton, and optionally each slot's `constants` and mean `prose` over the whole host."""
+class Template(NamedTuple):
+    """The keys of a layout's `constants`, and of those that are `shared` with other layouts.
+
+    Beside them a page has on average `layout_prose` characters, and one of the host `host_prose`.
+    """
+
+    constants: Sequence[int] = ()
+    shared: Sequence[int] = ()
+    layout_prose: float = 0
+    host_prose: float = 0
+
 
-    def __init__(self, slots: list[dict] | None, profile: list[dict] | None = None):
-        nodes = []
-        for slot in slots or ():
-            nodes.append(Node(slot["label"], nodes[slot["parent"]] if nodes else None))
+class Wrapper:
+    """A skeleton, and optionally each slot's mean varying `prose` and the layout's `Template`."""
+
+    def __init__(
+        self,
+        slots: list[dict] | None,
+        profile: list[dict] | None = None,
+        template: dict | None = None,
+    ):
+        nodes = _tree([(slot["label"], slot["parent"]) for slot in slots or ()])
         self.root = nodes[0] if nodes else None
         self.numbers = {node: number for number, node in enumerate(nodes)}
-        self.recurring = [set(slot["texts"]) for slot in slots or ()]
-        self.constants = {each["slot"]: set(each["constants"]) for each in profile or ()}
         self.prose = {each["slot"]: each["prose"] for each in profile or ()}
+        constants, shared, layout_prose, host_prose = Template(**template or {})
+        self.templates = [(set(constants), layout_prose), (set(shared), host_prose)]
 
-    def slots_of(self, page: Page) -> dict[Node, int]:
+    def slots_of(self, page: Page | Outline) -> dict[Node, int]:
         places = _pool_paragraphs(dict(match_trees(page.root, self.root))) if self.root else {}
         return {node: self.numbers[slot] for node, slot in places.items()}
 
-    def observe(self, page: Page) -> Counter:
-        """A page's characters outside links, by slot and recurring text; None for other text."""
-        slots, found = self.slots_of(page), Counter()
-        for node, text, n_linked in page.blocks:
+    def observe(self, page: Outline) -> Counter:
+        """A page's characters by slot, label path and text key."""
+        slots, paths, found = self.slots_of(page), _label_paths(page.root), Counter()
+        for node, key, n_chars in page.blocks:
             if node in slots:
-                recurring = self.recurring[slots[node]]
-                key = text_key(text) if recurring else None
-                found[slots[node], key if key in recurring else None] += len(text) - n_linked
+                found[slots[node], paths[node], key] += n_chars
         return found
 
     def main_text(self, page: Page) -> str:
-        """The varying blocks of the region in which the host's pages have most of their prose."""
-        slots, furniture = self.slots_of(page), _furniture(page)
+        """The varying blocks of the region in which the layout's pages have most of their prose."""
+        slots, paths, furniture = self.slots_of(page), _label_paths(page.root), _furniture(page)
         blocks = [block for block in page.blocks if block[0] not in furniture]
-        varying = [
-            (node, text, n_linked)
-            for node, text, n_linked in blocks
-            if not (known := self.constants.get(slots.get(node))) or text_key(text) not in known
-        ]
-        if not self._mirrors_one_article(blocks, varying):
-            blocks = varying
+        keys = [text_key(text, paths[node]) for node, text, _ in blocks]
+        # A layout that only mirrors one article still sheds the template of the other layouts.
+        for constants, usual_prose in self.templates:
+            varying = [block for block, key in zip(blocks, keys) if key not in constants]
+            if not _mirrors_one_article(blocks, varying, usual_prose):
+                blocks = varying
+                break
 
         prose, linked = Counter(), Counter()
         for node, text, n_linked in blocks:
@@ -111,10 +165,27 @@ class Wrapper:
             if node in region and not _is_menu(node, prose[node], linked[node])
         )
 
-    def _mirrors_one_article(self, blocks: list[Block], varying: list[Block]) -> bool:
-        """Where a host repeats one article under many urls, constancy does not mean template."""
-        hardly_varies = 8 * sum(self.prose.values()) < _n_chars(blocks) - _n_chars(varying)
-        return hardly_varies or 3 * _n_chars(_in_article(varying)) < _n_chars(_in_article(blocks))
+
+def _mirrors_one_article(blocks: list[Block], varying: list[Block], usual_prose: float) -> bool:
+    """Where pages repeat one article under many urls, constancy does not mean template."""
+    hardly_varies = 8 * usual_prose < _n_chars(blocks) - _n_chars(varying)
+    return hardly_varies or 3 * _n_chars(_in_article(varying)) < _n_chars(_in_article(blocks))
+
+
+def _tree(listed: Sequence[tuple[str, int | None]]) -> list[Node]:
+    """Nodes from their labels and the numbers of their parents, the root first."""
+    nodes = []
+    for label, parent in listed:
+        nodes.append(Node(label, nodes[parent] if nodes else None))
+    return nodes
+
+
+def _label_paths(root: Node) -> dict[Node, int]:
+    """A key for the labels that lead to each node, in page order."""
+    paths = {}
+    for node in root.walk():
+        paths[node] = text_key(node.label, paths.get(node.parent, 0))
+    return paths
 
 
 def _pool_paragraphs(places: dict[Node, Node]) -> dict[Node, Node]:

@@ -76,6 +76,25 @@ def test_articles_are_told_from_templates(spark, settings):
     assert [url for url, _, text in pages if found[url] != text] == []
 
 
+def wrong_pages(spark, pages):
+    """The numbers of the pages that do not give their text, when all are on one host."""
+    rows = [(n, f"x://h/{url}", html) for n, (url, html, _) in enumerate(pages)]
+    found = dict(extract_main_text(table(spark, rows, PAGES))["page_id", "text"].collect())
+    return [n for n, (_, _, text) in enumerate(pages) if found[n] != text]
+
+
+def test_pages_that_are_crawled_six_times_lose_their_template(spark):
+    pages = [*site(random.Random(20), "soup", UNMARKED_LAYOUTS["soup"], 12)]
+    assert wrong_pages(spark, pages * 6) == []
+
+
+def test_constants_need_not_recur_among_the_seeds(spark):
+    pages = [*site(random.Random(21), "soup", UNMARKED_LAYOUTS["soup"], 12)]
+    frame = table(spark, [(n, *page[:2]) for n, page in enumerate(pages)], PAGES)
+    found = extract_main_text(frame, induce_wrappers(frame, seed_pages=1))
+    assert rows_of(found["url", "text"]) == in_order((url, text) for url, _, text in pages)
+
+
 def mixed_article(rng, n_blocks, box="{}"):
     """The html and text of paragraphs, headings and quotations in any order, boxed by tens."""
     texts = [f"Block {rng.random()}" for _ in range(n_blocks)]
