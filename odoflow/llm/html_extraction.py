@@ -92,21 +92,29 @@ def _skeletons(outlines: DataFrame, seed_pages: int) -> DataFrame:
 
 
 def _with_constants(sightings: DataFrame, share: float, least_pages: int) -> DataFrame:
-    """Mark the texts that are `constant` on their host, and `shared` with other layouts."""
+    """Mark the texts that are `constant` on their layout, or on all layouts that use their path.
+
+    The latter are `shared` if enough pages of other layouts have them.
+    """
 
     def recurring(*keys: str) -> DataFrame:
         totals = sightings.groupBy("key", *keys).agg(F.sum("n_pages").alias("total"))
         return totals.where(F.col("total") >= least_pages)
 
-    layouts = sightings.select(*_LAYOUT, "layout_pages").distinct()
-    hosts = layouts.groupBy("host").agg(F.sum("layout_pages").alias("host_pages"))
-    wide = lookup(recurring("host"), materialize(hosts, "hosts"), "host")
-    wide = wide.where(F.col("total") >= F.col("host_pages") * share)
+    own = recurring(*_LAYOUT, "layout_pages").where(F.col("total") >= F.col("layout_pages") * share)
+    own = materialize(own.select("key", *_LAYOUT, F.lit(True).alias("own")), "constants")
+
+    # Whole layouts count here, or a quotation would be constant wherever few articles have one.
+    users = sightings.select(*_LAYOUT, "layout_pages", "path").distinct()
+    paths = users.groupBy("host", "path").agg(F.sum("layout_pages").alias("path_pages"))
+    wide = lookup(recurring("host", "path"), materialize(paths, "paths"), "host", "path")
+    wide = wide.where(F.col("total") >= F.col("path_pages") * share)
     wide = materialize(wide.select("key", "host", "total"), "constants")
 
-    return lookup(sightings, wide, "key", "host", how="left").withColumns(
+    judged = lookup(sightings, own, "key", *_LAYOUT, how="left")
+    return lookup(judged, wide, "key", "host", how="left").withColumns(
         {
-            "constant": F.col("total").isNotNull(),
+            "constant": F.col("own").isNotNull() | F.col("total").isNotNull(),
             "shared": F.col("total") - F.col("layout_pages") >= least_pages,
         }
     )

@@ -95,6 +95,38 @@ def test_constants_need_not_recur_among_the_seeds(spark):
     assert rows_of(found["url", "text"]) == in_order((url, text) for url, _, text in pages)
 
 
+@pytest.mark.parametrize("n_other", [12, 4])
+@pytest.mark.parametrize(
+    "other",
+    [UNMARKED_LAYOUTS["table"], "<div><div><h1>{title}</h1>{body}</div></div><div><p>{legal}"],
+    ids=["other paths", "same paths"],
+)
+def test_each_layout_of_a_host_has_its_own_template(spark, other, n_other):
+    rng = random.Random(22)
+    pages = [*site(rng, "soup", UNMARKED_LAYOUTS["soup"], 40 - n_other)]
+    assert wrong_pages(spark, [*pages, *site(rng, "other", other, n_other)]) == []
+
+
+def test_copies_of_an_error_page_do_not_hide_the_template(spark):
+    pages = [*site(random.Random(23), "soup", UNMARKED_LAYOUTS["soup"], 20)]
+    errors = [(f"gone/{n}", "<center><p>No such page.", "No such page.") for n in range(10)]
+    assert wrong_pages(spark, pages + errors) == []
+
+
+def test_what_a_few_articles_share_is_not_template(spark):
+    rng = random.Random(24)
+    pages = [*site(rng, "soup", UNMARKED_LAYOUTS["soup"], 20)]
+    for n, (url, html, text) in enumerate(pages[:3]):
+        html = html.replace("<p>Tell", "<table><tr><td>Final score</table><p>Tell")
+        pages[n] = url, html, f"{text} Final score"
+    # Near copies of one article: in the usual frame with one more box, and in a frame of its own.
+    url, html, text = pages[-1]
+    for n in range(3):
+        pages.append((url, f"{html}<center>Visit {n}</center>", text))
+        pages.append((url, f"<section><p>{escape(text)}</section><center>Print {n}", text))
+    assert wrong_pages(spark, pages) == []
+
+
 def mixed_article(rng, n_blocks, box="{}"):
     """The html and text of paragraphs, headings and quotations in any order, boxed by tens."""
     texts = [f"Block {rng.random()}" for _ in range(n_blocks)]
