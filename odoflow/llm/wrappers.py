@@ -11,9 +11,10 @@ import xxhash
 
 from odoflow.llm.dom import Block, Node, Page, match_trees, merge_into
 
-# A skeleton stops growing at this size and width. The nodes of a page that then find no slot count
-# as varying, so no text is lost by it.
+# A skeleton stops growing at this size and width, which bounds the cost of aligning. Constants are
+# known by their label path, so they are also found in the nodes that get no slot.
 MAX_SLOTS, MAX_WIDTH = 2000, 128
+_NO_SLOT = -1
 
 # Elements, and words in class, id and role names, that by convention surround an article.
 _FURNITURE_TAGS = {"nav", "header", "aside", "footer", "form", "button", "dialog", "menu"}
@@ -135,8 +136,7 @@ class Wrapper:
         """A page's characters by slot, label path and text key."""
         slots, paths, found = self.slots_of(page), _label_paths(page.root), Counter()
         for node, key, n_chars in page.blocks:
-            if node in slots:
-                found[slots[node], paths[node], key] += n_chars
+            found[slots.get(node, _NO_SLOT), paths[node], key] += n_chars
         return found
 
     def main_text(self, page: Page) -> str:

@@ -127,6 +127,15 @@ def test_what_a_few_articles_share_is_not_template(spark):
     assert wrong_pages(spark, pages) == []
 
 
+def test_a_constant_without_a_slot_is_template(spark):
+    rng, pages = random.Random(25), []
+    for n in range(4):
+        (before, start), (after, end) = (mixed_article(rng, 2 * MAX_WIDTH) for _ in range(2))
+        html = f"<article>{before}<div><p>Tell your friends.</p></div>{after}</article>"
+        pages.append((n, html, f"{start} {end}"))
+    assert wrong_pages(spark, pages) == []
+
+
 def mixed_article(rng, n_blocks, box="{}"):
     """The html and text of paragraphs, headings and quotations in any order, boxed by tens."""
     texts = [f"Block {rng.random()}" for _ in range(n_blocks)]
