@@ -1,9 +1,10 @@
 """A quality classifier that needs no examples of bad text.
 
 It learns from trusted positives and unlabelled web text, by minimising the non-negative unbiased
-risk of `pu_learning`. The texts are turned into features once. The weights are fitted on bounded
-samples, while the class prior, and the level and slope of the unlabelled risk, are measured over
-the whole corpus. Copies of a text count once, so that a flood of them cannot pass for a class.
+risk of `pu_learning`. The texts are turned into features once. A draft is fitted on bounded
+samples. The class prior is measured over the whole corpus, and so is the unlabelled risk, again
+and again until the weights settle. Copies of a text count once, so that a flood of them cannot
+pass for a class.
 
 A score depends on the whole text, however long, and on no other column. Equal texts tie, a null
 text scores as an empty one, and an empty table gives no rows.
@@ -39,6 +40,8 @@ _SCORE_BINS = 256
 _LOT_ROWS = 500
 # The rankers score positives near one half; the risk is minimised from a start that accepts them.
 _START_MARGIN = 2.0
+# The weights have settled once a pass over the corpus moves them by this share of their length.
+_SETTLED = 0.005
 
 
 @dataclass(frozen=True)
@@ -99,9 +102,29 @@ def _fit(texts: DataFrame, sample_size: int, word_weight: float) -> QualityModel
     start = rankers.mean(axis=0)
     start[-1] += _START_MARGIN
     draft = minimise_risk(trusted, partial(acceptance, web), prior, start)
-    exact = over_corpus(lambda inputs, _: _total_acceptance(draft, inputs)) / n_web
-    corrected = _anchored(web, draft, exact)
-    return QualityModel(baseline, minimise_risk(trusted, corrected, prior, draft), prior)
+
+    def exact(weights: np.ndarray) -> np.ndarray:
+        return over_corpus(lambda inputs, _: _total_acceptance(weights, inputs)) / n_web
+
+    def refit(weights: np.ndarray) -> np.ndarray:
+        return minimise_risk(trusted, _anchored(web, weights, exact(weights)), prior, weights)
+
+    return QualityModel(baseline, _settle(refit, draft), prior)
+
+
+def _settle(refit: Callable, weights: np.ndarray) -> np.ndarray:
+    """Move the weights towards their own refit until they come to rest.
+
+    A refit overshoots for texts that the sample lacks, so the pace halves when it swings back.
+    Otherwise the pace falls slowly, which ensures an end.
+    """
+    pace, move = 1.0, refit(weights) - weights
+    while pace * np.linalg.norm(move) > _SETTLED * np.linalg.norm(weights):
+        weights = weights + pace * move
+        last, move = move, refit(weights) - weights
+        swings_back = move @ last < 0 and 2 * np.linalg.norm(move) > np.linalg.norm(last)
+        pace *= 0.5 if swings_back else 0.9
+    return weights + pace * move
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -2,11 +2,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from odoflow.llm.corpus import read_corpus
-from odoflow.llm.pu_learning import acceptance, estimate_prior, minimise_risk
+from odoflow.llm.pu_learning import acceptance, estimate_prior, minimise_risk, sigmoid
 from odoflow.llm.quality_classifier import (
     drop_low_quality,
     is_held_out,
@@ -14,6 +15,7 @@ from odoflow.llm.quality_classifier import (
     train_on_labels,
     train_quality_model,
 )
+from odoflow.llm.text_features import text_features
 from tests.llm.support import ODD_TEXTS, documents, junk, prose, table, with_clashing_columns
 
 
@@ -58,6 +60,20 @@ def test_the_prior_is_estimated_over_more_than_the_sample(spark, share):
     assert scores(spark, model, good).min() >= 0.7 > scores(spark, model, bad).max()
 
 
+def test_the_weights_minimise_the_risk_of_all_unlabelled_texts(spark):
+    rng = random.Random(7)
+    trusted = [prose(rng, 100) for _ in range(60)]
+    web = [(prose if n < 900 else junk)(rng, 100) for n in range(1000)]
+    model = train_quality_model(documents(spark, trusted), documents(spark, web), sample_size=60)
+
+    positive, corpus = (
+        model.baseline.departures(text_features(pa.array(texts, pa.large_string())))
+        for texts in (trusted, web)
+    )
+    best = minimise_risk(positive, lambda at: acceptance(corpus, at), model.prior, model.weights)
+    assert np.abs(sigmoid(corpus @ best) - sigmoid(corpus @ model.weights)).max() < 0.02
+
+
 @pytest.mark.parametrize("share, word_weight", [(0.3, 1), (0.15, 3)])
 def test_a_difference_in_vocabulary_alone_is_learned(spark, share, word_weight):
     rng = random.Random(5)
