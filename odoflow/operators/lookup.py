repeated_event_report: shuffle the readings once instead of twice

Symptom: The report wrote and read 184 MB of shuffle for 0.06 GB of readings.
Evidence: Most ids occur once, so grouping by variant and then by id moved 1.57 of 1.6 million rows twice (109 and 75 MB).
Fix: One window per id counts rows and variants. Ids that would fill a partition are found by a sketch and keep the two aggregates, so a flood does not land in one task.
Effect: at 1 GB of input CPU 271 -> 222 s, shuffle 1.86 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.87 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 790 -> 549 s, shuffle 11.19 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 5.20 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 470 -> 168 MB; with hot keys, at 1 GB of input CPU 235 -> 227 s, shuffle 1.87 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.86 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -75,3 +75,13 @@ def hot_values(rows: DataFrame, value: Column) -> list:
     sketch = F.call_function("approx_top_k", value, count, F.lit(_TRACKED_KEYS))
     top, total = rows.agg(sketch, F.count("*")).first()
     return [item for item, estimate in top if estimate * partitions > total]
+
+
+def split_hot(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that would fill a shuffle partition on their own, and all others.
+
+    The keys are read once to find them. If there is none, Spark drops the first part from the plan.
+    """
+    key = F.xxhash64(*keys)
+    is_hot = key.isin(hot_values(rows, key))
+    return rows.where(is_hot), rows.where(~is_hot)

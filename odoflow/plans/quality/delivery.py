@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odoflow.functions.times import (
@@ -17,7 +17,7 @@ from odoflow.functions.times import (
     shifted,
 )
 from odoflow.operators.counting import timed_alerts
-from odoflow.operators.lookup import lookup
+from odoflow.operators.lookup import lookup, split_hot
 from odoflow.operators.points import placed_readings
 from odoflow.operators.windows import Fold, with_running
 from odoflow.schemas import SENSOR_EVENT
@@ -118,11 +118,26 @@ def fast_clocks(readings: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame
     )
 
 
-def repeated_events(readings: DataFrame) -> DataFrame:
-    """The event ids that occur more than once; more than one variant means conflicting values."""
+def _tally_ids(readings: DataFrame) -> DataFrame:
+    """Each id's rows, variants and arrivals, from one shuffle that brings its rows to one task."""
+    variant = [name for name in SENSOR_EVENT.names if name != "event_id"]
+    window = Window.partitionBy("event_id").orderBy(*variant)
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    tallies = readings.select(
+        "event_id",
+        F.count("*").over(so_far).alias("n_rows"),
+        F.dense_rank().over(window).cast("long").alias("n_variants"),
+        F.min("received_at").over(so_far).alias("first_received"),
+        F.max("received_at").over(so_far).alias("last_received"),
+        F.lead("event_id").over(window).isNull().alias("_is_last"),
+    )
+    return tallies.where("_is_last").drop("_is_last")
+
+
+def _tally_hot_ids(readings: DataFrame) -> DataFrame:
+    """The same from two shuffles: copies collapse before the first, which spreads the variants."""
     return (
-        readings.dropna(subset="event_id")
-        .groupBy(*SENSOR_EVENT.names)
+        readings.groupBy(*SENSOR_EVENT.names)
         .agg(
             F.count("*").alias("n_rows"),
             F.min("received_at").alias("first_received"),
@@ -135,10 +150,15 @@ def repeated_events(readings: DataFrame) -> DataFrame:
             F.min("first_received").alias("first_received"),
             F.max("last_received").alias("last_received"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 
+def repeated_events(readings: DataFrame) -> DataFrame:
+    """The event ids that occur more than once; more than one variant means conflicting values."""
+    hot, others = split_hot(readings.dropna(subset="event_id"), "event_id")
+    return _tally_ids(others).unionByName(_tally_hot_ids(hot)).where(F.col("n_rows") > 1)
+
+
 def late_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window of the alert topic, the alerts that arrive after it would have closed."""
     return audit_late_alerts(timed_alerts(read_table(spark, data_dir, "alert_messages"), "speed"))

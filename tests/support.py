@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from odoflow import schemas
 from odoflow.operators.lookup import BROADCAST_SETTING
+from odoflow.session import session_settings
 from odoflow.streaming.runtime import RunOptions
 
 MIDNIGHT = datetime(2025, 3, 9)
@@ -101,6 +102,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame):
+    """Run a frame that has not run yet, and count the rows that all its shuffles write."""
+
+    def written(node):
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 class Feed:
     """Runs a streaming job on one batch after another, restarting it for each."""
 
