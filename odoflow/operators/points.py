stuck_sensor_runs: form points and runs from one shuffle

Symptom: Finding frozen units wrote and read 83 MB of shuffle for 0.06 GB of readings.
Evidence: 1.52 million points were shuffled by car and time (37 MB), again by car and slice (38 MB), and then the slice edges (8 MB).
Fix: greatest_points picks each instant's point in the shuffle and sort by car and slice that find_spans needs; floods of one instant are still aggregated first. As those tasks get more rows, unwanted single-point runs are dropped before they enter the hash tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 277 -> 219 s, shuffle 0.87 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 537 -> 185 MB; at 6 GB of input CPU 824 -> 518 s, shuffle 5.27 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.89 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1007 -> 604 MB; with hot keys, at 1 GB of input CPU 288 -> 216 s, shuffle 0.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 537 -> 218 MB.

@@ -1,12 +1,18 @@
 """Reducing a car's readings to one point per instant, the first step of every time series job.
 
-It is a plain aggregate, so any number of copies of a reading collapse before the shuffle.
+As a plain aggregate it collapses any number of copies of a reading before its shuffle. A job that
+goes on to a window can save that shuffle: it aggregates only floods, and the window does the rest.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odoflow.functions.rules import in_normal_range
+from odoflow.functions.times import period_no
+from odoflow.operators.lookup import split_hot
+from odoflow.operators.windows import last_of_each_time
 
 
 def placed_readings(readings: DataFrame) -> DataFrame:
@@ -14,22 +20,41 @@ def placed_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("car_id").isNotNull() & F.col("event_time").isNotNull())
 
 
+def collapse_floods(readings: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregate a car's readings of one instant only if they would fill a shuffle partition.
+
+    `measures` are aggregates that read and write columns of the same name. Those columns are
+    returned, with the car and the time.
+    """
+    floods, others = split_hot(readings, "car_id", "event_time")
+    points = floods.groupBy("car_id", "event_time").agg(*measures)
+    return others.select(points.columns).unionByName(points)
+
+
 def speed_points(readings: DataFrame) -> DataFrame:
     """Each car's greatest plausible speed at each instant."""
     plausible = placed_readings(readings).where(in_normal_range("speed"))
     return plausible.groupBy("car_id", "event_time").agg(F.max("speed").alias("speed"))
 
 
-def greatest_points(readings: DataFrame, major: str, minor: str) -> DataFrame:
+def greatest_points(
+    readings: DataFrame, major: str, minor: str, slice_length: timedelta | None = None
+) -> DataFrame:
     """Each car's greatest pair of two int measures at each instant, of the rows that have both.
 
     The pair is packed into a bigint: Spark aggregates that by hashing, but a struct by sorting.
+
+    With a `slice_length` the points get a `_slice`, and come shuffled and sorted by car and slice,
+    which is how `find_spans` needs them.
     """
     unsigned_minor = F.col(minor).cast("long") + 2**31
     packed = F.shiftleft(F.col(major).cast("long"), 32).bitwiseOR(unsigned_minor)
-    return (
-        placed_readings(readings)
-        .where(F.col(major).isNotNull() & F.col(minor).isNotNull())
-        .groupBy("car_id", "event_time")
-        .agg(F.max(major).alias(major), F.max_by(minor, packed).alias(minor))
-    )
+    greatest = F.max(major).alias(major), F.max_by(minor, packed).alias(minor)
+    complete = placed_readings(readings).where(F.col(major).isNotNull() & F.col(minor).isNotNull())
+    if slice_length is None:
+        return complete.groupBy("car_id", "event_time").agg(*greatest)
+
+    slice_no = period_no("event_time", slice_length)
+    sliced = collapse_floods(complete, *greatest).withColumn("_slice", slice_no)
+    window = Window.partitionBy("car_id", "_slice").orderBy("event_time", major, minor)
+    return last_of_each_time(sliced, "event_time", window)

@@ -49,25 +49,32 @@ def find_spans(
     """Merge points, or spans that do not overlap, however many of them one key has.
 
     Spans are first merged within slices of time. Only the first and the last of a slice can go
-    on in another, so at most two per slice meet in the window over the whole key.
+    on in another, so at most two per slice meet in the window over the whole key. Spans that
+    bring their own `_slice`, a number that rises with `start`, keep it, so that an earlier shuffle
+    by key and slice serves the first merge too.
 
     Only finished spans for which `keep` holds are returned.
     """
     keep = F.lit(True) if keep is None else keep
-    sliced = spans.withColumn("_slice", period_no("start", slice_length))
-    pieces = _merge(sliced, rule, [*rule.keys, "_slice"])
+    if "_slice" not in spans.columns:
+        spans = spans.withColumn("_slice", period_no("start", slice_length))
+    pieces = _merge(spans, rule, [*rule.keys, "_slice"], keep)
 
     # A finished piece gets a lane of its own and passes through the second merge unchanged.
     is_finished = (F.col("_span_no") > 1) & ~F.col("_is_last")
     pieces = pieces.where(~is_finished | keep).withColumn(
         "_lane", F.when(is_finished, F.col("start"))
     )
-    whole = _merge(pieces, rule, [*rule.keys, "_lane"], must_differ="_slice")
+    whole = _merge(pieces, rule, [*rule.keys, "_lane"], keep, must_differ="_slice")
     return whole.where(keep).drop("_lane", "_span_no", "_is_last")
 
 
 def _merge(
-    spans: DataFrame, rule: SpanRule, partition: Sequence[str], must_differ: str | None = None
+    spans: DataFrame,
+    rule: SpanRule,
+    partition: Sequence[str],
+    keep: Column | None = None,
+    must_differ: str | None = None,
 ) -> DataFrame:
     window = Window.partitionBy(*partition).orderBy("start")
     reached = F.max("end").over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -83,14 +90,16 @@ def _merge(
     for name, amount in (rule.bridge(window) if rule.bridge else {}).items():
         marks[name] = F.col(name) + F.when(continues, amount).otherwise(0)
     span_no = F.sum("_opens").over(window.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        spans.withColumns(marks)
-        .withColumn("_span_no", span_no)
-        .groupBy(*partition, "_span_no", *rule.same)
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.max("_is_last").alias("_is_last"),
-            *rule.measures,
-        )
+    is_lone = (F.col("_opens") == 1) & (F.lead("_opens", default=0).over(window) == 1)
+    numbered = spans.withColumns(marks).withColumns({"_span_no": span_no, "_is_lone": is_lone})
+    if keep is not None:
+        # A row between two others that joins neither is a finished span already. Judging it here
+        # keeps the unwanted ones out of the aggregate's hash tables.
+        is_finished = (F.col("_span_no") > 1) & F.col("_is_lone")
+        numbered = numbered.where(~is_finished | keep)
+    return numbered.groupBy(*partition, "_span_no", *rule.same).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.max("_is_last").alias("_is_last"),
+        *rule.measures,
     )

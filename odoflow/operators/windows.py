@@ -26,6 +26,12 @@ class Fold(NamedTuple):
     value: Column
 
 
+def last_of_each_time(rows: DataFrame, time: str, window: WindowSpec) -> DataFrame:
+    """Keep the last of the rows that share a time, in a window that orders by time first."""
+    is_last = ~F.lead(time).over(window).eqNullSafe(F.col(time))
+    return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
+
 def look_back(
     points: DataFrame,
     keys: Sequence[str],

@@ -10,7 +10,7 @@ from odoflow.functions.rules import MEASURES, in_normal_range
 from odoflow.functions.times import MINUTE, micros, micros_between
 from odoflow.operators.points import greatest_points, placed_readings
 from odoflow.operators.spans import SpanRule, as_spans, find_spans
-from odoflow.operators.windows import look_back
+from odoflow.operators.windows import TIME_SLICE, look_back
 from odoflow.sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def health_by_car(readings: DataFrame, cars: DataFrame) -> DataFrame:
 def frozen_runs(readings: DataFrame, minimum_points: int = 5) -> DataFrame:
     """Stretches in which a moving car keeps reporting the same speed and rpm."""
     frozen = ["speed", "rpm"]
-    points = greatest_points(readings, *frozen).withColumn("n_points", F.lit(1))
+    points = greatest_points(readings, *frozen, TIME_SLICE).withColumn("n_points", F.lit(1))
     runs = find_spans(
         as_spans(points, "event_time"),
         SpanRule(["car_id"], same=frozen, measures=sums_of("n_points")),

@@ -3,6 +3,8 @@
 All readings here are made up for the tests.
 """
 
+import re
+
 import pytest
 
 from odoflow.catalog import QUERIES
@@ -52,3 +54,42 @@ def test_variants_of_an_event_treat_null_as_a_value(query, others):
         ("blank", 2, 1, at(seconds=3), at(seconds=7)),
         ("moved", 5, 5, at(), at()),
     ]
+
+
+def test_frozen_runs_shuffle_and_sort_once_for_the_slices_and_once_for_their_edges(query):
+    plan = plan_of(query("stuck_sensor_runs", DRIVE))
+    assert plan.count("Exchange") == plan.count("Sort [") == 2
+
+
+def test_lone_points_are_judged_before_they_are_aggregated(query):
+    below_aggregates = plan_of(query("stuck_sensor_runs", DRIVE)).rpartition("Aggregate")[2]
+    assert re.search("Filter .*_span_no.*_opens", below_aggregates)
+
+
+def test_a_flood_of_one_instant_is_one_point_of_a_frozen_run(query):
+    flood = [reading(20, 50 - n % 2, 2000 + n % 2 * n - n % 7) for n in range(300)]
+    runs = query("stuck_sensor_runs", DRIVE + flood + [reading(5 * n) for n in range(4)])
+    assert len(DRIVE) <= shuffled_rows(runs) < len(DRIVE) + 30
+    assert rows_of(runs) == [(1, at(), at(seconds=20), 5, 50, 2000)]
+
+
+@pytest.mark.parametrize("others", [[], DRIVE])
+def test_frozen_runs_take_the_greatest_complete_reading_of_an_instant(query, others):
+    seconds = (-1, 0, 299.999999, 300, 90_000)
+    readings = [reading(second, car=car) for second in seconds for car in (1, 1, 2, None)]
+    readings += [reading(0, 49, 9000), reading(0, 50, -1), reading(0, 99, None), reading(1, None)]
+    readings += [reading(None), reading(300, rpm=2001, car=2)]
+    readings += [reading(second, car=3) for second in (0, 1, 2, 3, 3)]
+    readings += [reading(second, 0, car=4) for second in range(5)]
+    assert rows_of(query("stuck_sensor_runs", readings + others)) == [
+        (1, at(seconds=-1), at(seconds=90_000), 5, 50, 2000)
+    ]
+
+
+@pytest.mark.parametrize("step", [1, 60, 75, 300])
+def test_a_lone_point_ends_a_frozen_run(query, step):
+    speeds = [50] * 4 + [60] + [50] * 5 + [60] + [50] * 4
+    readings = [reading(n * step, speed) for n, speed in enumerate(speeds)]
+    assert rows_of(query("stuck_sensor_runs", readings)) == [
+        (1, at(seconds=5 * step), at(seconds=9 * step), 5, 50, 2000)
+    ]
