fill_missing_measures: merge and fill readings in one shuffle

Symptom: Filling dropouts wrote and read 86 MB of shuffle for 0.06 GB of readings.
Evidence: 1.55 million points were shuffled by car and time (32 MB), and again by car and slice with three helper timestamps on every row (53 MB).
Fix: look_back can merge the rows of an instant in its own shuffle and sort, so the helper columns are computed afterwards. Floods of one instant are still aggregated first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 266 -> 230 s, shuffle 0.92 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.28 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 793 -> 632 s, shuffle 5.60 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.67 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 268 -> 240 s, shuffle 0.92 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -38,22 +38,28 @@ def look_back(
     time: str,
     reach: timedelta,
     columns: Callable[[WindowSpec], dict[str, Column]],
+    *,
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
     """Add `columns(window)`, where the window orders a key's points by time.
 
     Every point at most `reach` older than the current one is in its window. Older ones may or
     may not be, so the expressions have to test the age of what they find.
+
+    If a key can have several rows of one time, `maxima` names all their other columns. They become
+    one point with the greatest value of each, in the shuffle and sort that the window needs anyway.
     """
     length = reach * _REACHES_PER_SLICE
     own_slice = period_no(time, length)
     reached_slices = F.sequence(own_slice, period_no(shifted(time, reach), length))
+    sliced = points.withColumn("_slice", F.explode(reached_slices))
+    if maxima:
+        instant = Window.partitionBy(*keys, "_slice", time).orderBy(time)
+        greatest = {name: F.max(name).over(instant) for name in maxima}
+        merged = sliced.repartition(*keys, "_slice").withColumns(greatest)
+        sliced = last_of_each_time(merged, time, instant)
     window = Window.partitionBy(*keys, "_slice").orderBy(time)
-    return (
-        points.withColumn("_slice", F.explode(reached_slices))
-        .withColumns(columns(window))
-        .where(F.col("_slice") == own_slice)
-        .drop("_slice")
-    )
+    return sliced.withColumns(columns(window)).where(F.col("_slice") == own_slice).drop("_slice")
 
 
 def consecutive_pairs(

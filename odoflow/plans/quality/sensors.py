@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from odoflow.functions.counters import maxima_of, sums_of
 from odoflow.functions.rules import MEASURES, in_normal_range
 from odoflow.functions.times import MINUTE, micros, micros_between
-from odoflow.operators.points import greatest_points, placed_readings
+from odoflow.operators.points import collapse_floods, greatest_points, placed_readings
 from odoflow.operators.spans import SpanRule, as_spans, find_spans
 from odoflow.operators.windows import TIME_SLICE, look_back
 from odoflow.sources.tables import read_table
@@ -52,7 +52,7 @@ def frozen_runs(readings: DataFrame, minimum_points: int = 5) -> DataFrame:
 
 def fill_dropouts(readings: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     """One row per car and time, with missing measures taken from the car's last recent value."""
-    points = placed_readings(readings).groupBy("car_id", "event_time").agg(*maxima_of(*MEASURES))
+    rows = collapse_floods(placed_readings(readings), *maxima_of(*MEASURES))
 
     def last_known(window: WindowSpec) -> dict[str, Column]:
         so_far = window.rowsBetween(Window.unboundedPreceding, 0)
@@ -64,7 +64,7 @@ def fill_dropouts(readings: DataFrame, max_age: timedelta = MINUTE) -> DataFrame
         return values
 
     was_filled = (F.col(name).isNull() & F.col(f"last_{name}").isNotNull() for name in MEASURES)
-    return look_back(points, ["car_id"], "event_time", max_age, last_known).select(
+    return look_back(rows, ["car_id"], "event_time", max_age, last_known, maxima=MEASURES).select(
         "car_id",
         "event_time",
         *(F.col(f"last_{name}").alias(name) for name in MEASURES),

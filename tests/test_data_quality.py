@@ -8,7 +8,7 @@ import re
 import pytest
 
 from odoflow.catalog import QUERIES
-from tests.support import at, plan_of, rows_of, shuffled_rows, write_tables
+from tests.support import at, in_order, plan_of, rows_of, shuffled_rows, write_tables
 
 
 def reading(second, speed=50, rpm=2000, gear=2, *, car=1, event_id=None, arrival=0):
@@ -93,3 +93,42 @@ def test_a_lone_point_ends_a_frozen_run(query, step):
     assert rows_of(query("stuck_sensor_runs", readings)) == [
         (1, at(seconds=5 * step), at(seconds=9 * step), 5, 50, 2000)
     ]
+
+
+def test_filling_shuffles_once_and_nothing_but_the_readings_and_their_slice(query):
+    plan = plan_of(query("fill_missing_measures", DRIVE))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert "CASE WHEN" not in plan.partition("Exchange")[2]
+
+
+def test_a_flood_of_one_instant_is_one_source_for_filling(query):
+    flood = [reading(599, n, 3000 - n, None) for n in range(300)]
+    readings = [reading(590, gear=4), *flood, reading(601, None, None, None)]
+    without_flood = shuffled_rows(query("fill_missing_measures", DRIVE))
+    filled = query("fill_missing_measures", DRIVE + readings)
+    assert without_flood < shuffled_rows(filled) < without_flood + 10
+    assert rows_of(filled.where("car_id = 1")) == [
+        (1, at(seconds=590), 50, 2000, 4, 0),
+        (1, at(seconds=599), 299, 3000, 4, 1),
+        (1, at(seconds=601), 299, 3000, 4, 3),
+    ]
+
+
+@pytest.mark.parametrize("others", [[], DRIVE])
+def test_filling_takes_the_greatest_own_values_of_the_last_minute(query, others):
+    shared_instant = [(70, None, None), (-15, 3000, None), (None, 900, None), (None, None, None)]
+    readings = [reading(570, *measures) for measures in shared_instant * 2]
+    readings += [reading(560, 99, 9000, 3), reading(None), reading(570, car=None)]
+    readings += [reading(second, None, None, None) for second in (620, 630, 630, 630.000001)]
+    readings += [reading(571, None, None, None, car=2)]
+    filled = query("fill_missing_measures", readings + others)
+    assert [row for row in rows_of(filled) if row[0] != 99] == in_order(
+        [
+            (1, at(seconds=560), 99, 9000, 3, 0),
+            (1, at(seconds=570), 70, 3000, 3, 1),
+            (1, at(seconds=620), 70, 3000, 3, 3),
+            (1, at(seconds=630), 70, 3000, None, 2),
+            (1, at(seconds=630.000001), None, None, None, 0),
+            (2, at(seconds=571), None, None, None, 0),
+        ]
+    )
